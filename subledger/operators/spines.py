@@ -18,9 +18,10 @@ def pack_months(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
 
 
 def spread_for_expansion(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by a unique `key`, as a later join on it needs, into a fixed number of tasks.
+    """Do the shuffle by `key` that the next join or window needs, into a fixed number of tasks.
 
-    Adaptive execution would merge partitions that are small only until they are expanded.
+    Adaptive execution would merge partitions that are small only until they are expanded. No key
+    should have many rows.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), key)
 

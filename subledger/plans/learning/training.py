@@ -14,7 +14,8 @@ from subledger.functions.measures import or_zero
 
 log = logging.getLogger(__name__)
 
-_EXAMPLES_PER_TASK = 200_000
+_MIN_TASKS = 8
+_EXAMPLES_PER_TASK = 100_000
 
 # Tasks add up their gradients in the order they finish, which stirs the last digits of a score.
 _SCORE_DECIMALS = 6
@@ -37,7 +38,7 @@ def feature_array(features: Mapping[str, Column]) -> Column:
 
 def in_fixed_order(examples: DataFrame, count: int, *key: str) -> DataFrame:
     """Lay out `count` examples by their content alone, so that training is repeatable."""
-    tasks = max(1, math.ceil(count / _EXAMPLES_PER_TASK))
+    tasks = max(_MIN_TASKS, math.ceil(count / _EXAMPLES_PER_TASK))
     return examples.repartition(tasks, *key).sortWithinPartitions(*key)
 
 

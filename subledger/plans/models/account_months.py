@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subledger.functions.dates import month_date, month_number
 from subledger.functions.measures import flag, money, money_total, money_totals, total, totals
 from subledger.operators.rows import stack
-from subledger.operators.spines import expand_months
+from subledger.operators.spines import expand_months, spread_for_expansion
 from subledger.operators.timelines import so_far
 from subledger.plans.models.observation import Observation
 from subledger.plans.models.subscription_months import sum_usage_by_month
@@ -51,7 +51,8 @@ def account_ledger(tables: Tables, calendar: Calendar, with_usage: bool = False)
     """
     running = so_far(["account_id"], "since")
     next_change = F.lead("since").over(Window.partitionBy("account_id").orderBy("since"))
-    steps = _revenue_changes(_account_events(tables, calendar, with_usage), calendar).withColumns(
+    events = spread_for_expansion(_account_events(tables, calendar, with_usage), "account_id")
+    steps = _revenue_changes(events, calendar).withColumns(
         {
             "through": next_change - 1,
             "subscriptions": F.sum("starts").over(running),

@@ -43,12 +43,12 @@ class Observation:
 def observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the monthly models cover, with their days inside the observation range."""
     tables = Tables(spark, data_dir)
-    span = observation_range(tables).first()
-    bounds = {name: F.lit(span[name]).cast("date") for name in ("min_date", "max_date")}
+    span = observation_range(tables).select(F.struct("min_date", "max_date")).scalar()
     return (
         tables.raw("calendar")
-        .where(F.col("cl_date").between(bounds["min_date"], bounds["max_date"]))
-        .groupBy(month_start("cl_date").alias("month_trunc"))
+        .withColumn("span", span)
+        .where(F.col("cl_date").between(F.col("span.min_date"), F.col("span.max_date")))
+        .groupBy(month_start("cl_date").alias("month_trunc"), "span")
         .agg(F.count("*").cast("int").alias("days_in_range"))
-        .withColumns(bounds)
+        .select("month_trunc", "days_in_range", "span.*")
     )

@@ -75,7 +75,7 @@ def non_paying_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     mentions = [
         tables.accounts.select("account_id"),
         tables.subscriptions.select("account_id", F.lit(True).alias("subscribed")),
-        ledger.withColumn("observed", F.col("subscriptions") > 0),
+        ledger.where(F.col("subscriptions") > 0).withColumn("observed", F.lit(True)),
     ]
     reason = (
         F.when(~is_true("subscribed"), "no_subscription")

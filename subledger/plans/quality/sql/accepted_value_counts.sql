@@ -7,8 +7,8 @@ FROM (
             'Reactivate', 'Expansion', 'Contraction', 'Suspended') AS accepted
     FROM account_monthly_mart GROUP BY 3
     UNION ALL SELECT 'daily_usage_mart', 'usage_status', usage_status, count(*),
-        usage_status
-            ~ 'Correct|(Incorrect|Correct Not) Used (Before Start|After Churn|After Expiration)'
+        regexp_full_match(usage_status,
+            'Correct|(Incorrect|Correct Not) Used (Before Start|After Churn|After Expiration)')
         FROM daily_usage_mart GROUP BY 3
     UNION ALL SELECT 'subscriptions', 'plan_tier', plan_tier, count(*),
         plan_tier IN (SELECT plan_tier FROM plan_features) FROM subscriptions GROUP BY 3

@@ -57,7 +57,7 @@ WITH counted(model, test, column_name, violations) AS (
             'Reactivate', 'Expansion', 'Contraction', 'Suspended')
     UNION ALL SELECT 'daily_usage_mart', 'accepted_values', 'usage_status',
         count(DISTINCT usage_status) FROM daily_usage_mart
-        WHERE usage_status
-            !~ 'Correct|(Incorrect|Correct Not) Used (Before Start|After Churn|After Expiration)'
+        WHERE NOT regexp_full_match(usage_status,
+            'Correct|(Incorrect|Correct Not) Used (Before Start|After Churn|After Expiration)')
 )
 SELECT *, violations = 0 AS passed FROM counted

@@ -8,7 +8,7 @@ WITH texts(table_name, column_name, raw_value) AS (
     UNION ALL SELECT 'support_tickets', 'closed_at', closed_at FROM support_tickets
 ), parsed AS (
     SELECT *,
-        CASE WHEN raw_value ~ '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?'
+        CASE WHEN regexp_full_match(raw_value, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
             AND raw_value >= '0001' THEN try_cast(raw_value AS TIMESTAMP) END AS moment
     FROM texts
 )

@@ -1,4 +1,4 @@
 SELECT * REPLACE (
-    CASE WHEN signup_date ~ '\d{4}-\d\d-\d\d' AND signup_date >= '0001'
+    CASE WHEN regexp_full_match(signup_date, '\d{4}-\d\d-\d\d') AND signup_date >= '0001'
         THEN try_cast(signup_date AS DATE) END AS signup_date)
 FROM accounts
