@@ -30,6 +30,11 @@ def parse_timestamp_day(text: Column) -> Column:
     return parse_timestamp(text).cast("date")
 
 
+def date_literal(day: date) -> Column:
+    """`day` as a column, for dates that came from the data; `lit` fails before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """`moment` as a zoneless timestamp; `lit` would read it in the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

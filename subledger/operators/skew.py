@@ -11,6 +11,9 @@ from subledger.session import shuffle_partitions
 # Rarer keys are never salted, which bounds the list of hot keys at 1,000.
 _MIN_HOT_SHARE = 0.001
 
+# Portions of a hot key reach the tasks by hash. Many small ones even out their collisions.
+_PORTIONS_PER_TASK = 32
+
 
 def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """The values of `key` estimated to hold at least `min_share` of its non-null rows.
@@ -35,22 +38,17 @@ def salted_join(
     """Join `rows`, in which one key may be very frequent, to a `lookup` with few rows per key.
 
     A first pass over the first column of `on` finds the keys that would fill more than half a
-    task. Their rows, and rows with a null key, are spread over all tasks by the hash of
+    task. Their rows, and rows with a null key, are spread over the tasks by the hash of
     `spread_by`, and only their lookup rows are copied. Adaptive execution cannot do this where
     the lookup is itself an aggregate on the key. Spark may still broadcast a lookup that it finds
     small enough.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    key = F.col(on[0])
-    tasks = shuffle_partitions(rows.sparkSession)
-    hot = heavy_hitters(rows, on[0], max(0.5 / tasks, _MIN_HOT_SHARE)).collect()
-    is_hot = key.isin([row[0] for row in hot])
-
-    # Several salts per task even out the hash collisions between them.
-    salts = 4 * tasks
-    salt = F.when(is_hot | key.isNull(), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salts, spread = _salts_needed(rows, on[0]), F.hash(spread_by)
+    # A null key matches nothing, so it can take any salt without a copy in the lookup.
+    salt = F.when(F.isnull(on[0]), spread).otherwise(F.pmod(spread, salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         rows.withColumn("_salt", salt)
         .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
@@ -58,6 +56,21 @@ def salted_join(
     )
 
 
+def _salts_needed(rows: DataFrame, key: str) -> Column:
+    """The number of portions to cut each value of `key` into: 1, or more in step with its rows.
+
+    All hot keys together thus need about `_PORTIONS_PER_TASK` copies of a lookup row per task.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    hot = heavy_hitters(rows, key, max(0.5 / tasks, _MIN_HOT_SHARE)).collect()
+    if not hot:
+        return F.lit(1)
+    values = [value for value, _, _ in hot]
+    portions = [math.ceil(_PORTIONS_PER_TASK * tasks * count / total) for _, count, total in hot]
+    portions_of = F.map_from_arrays(F.lit(values), F.lit(portions))
+    return F.when(F.col(key).isin(values), portions_of[F.col(key)]).otherwise(1)
+
+
 def scan_position() -> Column:
     """A `spread_by` value for rows without a unique id, which tells even exact copies apart.
 

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.functions.dates import date_literal
 from subledger.functions.measures import totals
 from subledger.operators.rows import stack
 from subledger.operators.spines import expand_days
@@ -88,7 +89,8 @@ def new_matches(churns: DataFrame, usage_days: DataFrame, batch: int) -> DataFra
     matches = [usage_after(churns, usage_days.where(is_new))]
     first, last = churns.where(is_new).agg(F.min("day"), F.max("day")).first()
     if batch > 0 and first is not None:
-        watched = F.col("day").between(first, F.date_add(F.lit(last), WATCH_DAYS))
+        last_watched = F.date_add(date_literal(last), WATCH_DAYS)
+        watched = F.col("day").between(date_literal(first), last_watched)
         earlier = (
             usage_days.where(~is_new & watched)
             .groupBy("account_id", "day")
