@@ -19,9 +19,9 @@ def at_offset(offset: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
 
 
-def each_offset() -> Column:
-    """A generator of all offsets that a day can have from the first of its month."""
-    return F.explode(F.sequence(F.lit(0), F.lit(MAX_DAYS - 1)))
+def all_offsets() -> Column:
+    """The array of all offsets that a day can have from the first of its month."""
+    return F.sequence(F.lit(0), F.lit(MAX_DAYS - 1))
 
 
 def of_day(day: Column | str) -> Column:

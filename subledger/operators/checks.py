@@ -86,7 +86,7 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         _selected_keys(models[model], [entry for entry in selections if entry[2].model == model])
         for model in dict.fromkeys(selection.model for _, _, selection in selections)
     )
-    counts = keys.groupBy("number", "key").agg(
+    counts = keys.groupBy(keys.drop("is_parent").columns).agg(
         F.count_if(~F.col("is_parent")).alias("rows"), F.count_if("is_parent").alias("parents")
     )
     number, rows, parents = F.col("number"), F.col("rows"), F.col("parents")
@@ -106,16 +106,25 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
 
 def _selected_keys(model: DataFrame, selections: list[tuple[int, bool, Selection]]) -> DataFrame:
-    """A row of check number, role and key for each row of `model` and selection it falls in."""
+    """A row of check number, role and key for each row of `model` and selection it falls in.
+
+    Key columns are named by type and place, such as `date_2`, so that the keys of all tests fit
+    into a few shared columns without a cast.
+    """
+    keys = [
+        {f"{model.schema[name].dataType.typeName()}_{at}": name for at, name in enumerate(s.key)}
+        for _, _, s in selections
+    ]
+    slots = sorted(set().union(*keys))
     entries = [
         F.struct(
+            selection.where.alias("selected"),
             F.lit(number).alias("number"),
             F.lit(is_parent).alias("is_parent"),
-            F.when(
-                selection.where, F.array(*(F.col(name).cast("string") for name in selection.key))
-            ).alias("key"),
+            *((F.col(key[slot]) if slot in key else F.lit(None)).alias(slot) for slot in slots),
         )
-        for number, is_parent, selection in selections
+        for (number, is_parent, selection), key in zip(selections, keys)
     ]
     concerned = reduce(operator.or_, (selection.where for _, _, selection in selections))
-    return model.where(concerned).select(F.inline(F.array(*entries))).dropna(subset=["key"])
+    listed = model.where(concerned).select(F.inline(F.array(*entries)))
+    return listed.where("selected").drop("selected")

@@ -6,7 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.session import shuffle_partitions
+from subledger.functions.measures import total
+from subledger.session import checkpoint, shuffle_partitions
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 # Rarer keys are never salted, which bounds the list of hot keys at 1,000.
 _MIN_HOT_SHARE = 0.001
@@ -66,11 +69,32 @@ def _salts_needed(rows: DataFrame, key: str) -> Column:
     if not hot:
         return F.lit(1)
     values = [value for value, _, _ in hot]
-    portions = [math.ceil(_PORTIONS_PER_TASK * tasks * count / total) for _, count, total in hot]
+    portions = [math.ceil(_PORTIONS_PER_TASK * tasks * part / whole) for _, part, whole in hot]
     portions_of = F.map_from_arrays(F.lit(values), F.lit(portions))
     return F.when(F.col(key).isin(values), portions_of[F.col(key)]).otherwise(1)
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Column | str,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Join `rows` to a computed `lookup` that is usually small, but need not be.
+
+    Spark learns the size of such a lookup only after it has begun to shuffle `rows`. Here the
+    lookup is computed and measured first. It is broadcast if its rows take at most `max_bytes` as
+    JSON; otherwise this is a `salted_join`.
+    """
+    lookup = checkpoint(lookup)
+    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if size <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by)
+
+
 def scan_position() -> Column:
     """A `spread_by` value for rows without a unique id, which tells even exact copies apart.
 

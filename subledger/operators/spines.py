@@ -44,7 +44,7 @@ def expand_days(rows: DataFrame, month: str, days: Column) -> DataFrame:
     return (
         rows.withColumn("_days", days)
         .where(F.col("_days") != 0)
-        .withColumn("_offset", day_sets.each_offset())
+        .withColumn("_offset", F.explode(day_sets.all_offsets()))
         .withColumn("day", day_sets.at_offset(F.col("_offset")))
         .where(day_sets.overlaps(F.col("_days"), F.col("day")))
         .withColumn("cl_date", F.date_add(month, F.col("_offset")))
@@ -59,7 +59,7 @@ def expand_runs(rows: DataFrame, days: str, breaks: Column) -> DataFrame:
     return (
         rows.withColumn("_unbroken", unbroken)
         .withColumn("_starts", day_sets.run_starts(F.col("_unbroken")))
-        .withColumn("_offset", day_sets.each_offset())
+        .withColumn("_offset", F.explode(day_sets.all_offsets()))
         .where(day_sets.overlaps(F.col("_starts"), start))
         .withColumn(
             days, day_sets.common(F.col(days), day_sets.run_from(F.col("_unbroken"), start))

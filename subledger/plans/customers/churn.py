@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subledger.functions.measures import money_total, money_totals, or_zero, ratio, total, totals
 from subledger.functions.terms import is_trial
 from subledger.operators.rows import stack
+from subledger.operators.skew import salted_join
 from subledger.operators.timelines import days_around, join_nearest, level_changes, so_far
 from subledger.plans.models.activity import account_usage_by_day
 from subledger.settings import TODAY, day_before
@@ -102,8 +103,6 @@ def activity_before(moments: DataFrame, usage_days: DataFrame, tickets: DataFram
     ever = Window.unboundedPreceding
     return (
         stack([wanted, usage_days, _recent_ticket_changes(tickets, 90)])
-        .withColumn("of_interest", F.bool_or("wanted").over(Window.partitionBy("account_id")))
-        .where("of_interest")
         .select(
             "account_id",
             "day",
@@ -122,6 +121,8 @@ def activity_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage and support activity of each account in the weeks before it churned."""
     tables = Tables(spark, data_dir)
     churns = tables.churn_events.select("account_id", F.col("churn_date").alias("day"))
-    usage_days = account_usage_by_day(tables.feature_usage, tables.subscriptions)
+    leavers = churns.select("account_id").distinct()
+    terms = salted_join(tables.subscriptions, leavers, ["account_id"], "inner", "subscription_id")
+    usage_days = account_usage_by_day(tables.feature_usage, terms)
     activity = activity_before(churns, usage_days, tables.support_tickets)
     return activity.withColumnRenamed("day", "churn_date")

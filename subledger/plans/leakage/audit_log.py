@@ -5,7 +5,7 @@ All three work on the audit's monthly rows, the `months` of `UsageAudit.all_mont
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.functions import day_sets
@@ -110,23 +110,27 @@ def usage_status_periods(
 def sample_days(months: DataFrame, draws: int, seed: int) -> DataFrame:
     """`draws` subscription days from each month and status, each day with the same chance.
 
-    Every day gets a lot from 0 to 1 by hashing it with the seed, and the lowest lots win. Lots
-    too high to win are not sorted: about `4 * draws + 100` remain in a stratum, and the chance
-    that fewer than `draws` do is below 1e-20.
+    Every day gets a lot by hashing it with the seed, and the lowest lots win. The winners can
+    only lie in the `draws` subscription months with the lowest lots, so only those are expanded.
     """
     stratum = ["cal_month", "usage_status"]
+
+    def lot(day: Column) -> Column:
+        return F.when(day_sets.overlaps(day, F.col("days")), F.xxhash64("month_hash", day))
+
+    lots = F.transform(day_sets.all_offsets(), lambda offset: lot(day_sets.at_offset(offset)))
     statuses = split_by_status(months)
+    rated = statuses.withColumn(
+        "month_hash", F.xxhash64(F.lit(seed), "subscription_id", "cal_month")
+    ).withColumn("lowest_lot", F.array_min(lots))
+    finalists = first_per_group(rated, stratum, ["lowest_lot", "subscription_id"], draws, "place")
+
+    days = expand_days(finalists, "cal_month", F.col("days")).withColumn("lot", lot(F.col("day")))
     sizes = statuses.groupBy(*stratum).agg(F.sum(day_sets.size("days")).alias("stratum_days"))
-    lot = F.xxhash64(F.lit(seed), "subscription_id", "cl_date") / 2.0**64 + 0.5
-    # There are at most seven strata in each month of the calendar.
-    candidates = (
-        expand_days(statuses.join(F.broadcast(sizes), stratum), "cal_month", F.col("days"))
-        .withColumn("lot", lot)
-        .where(F.col("lot") * F.col("stratum_days") <= 4 * draws + 100)
-    )
-    order = ["lot", "subscription_id", "cl_date"]
-    return first_per_group(candidates, stratum, order, draws, "draw").select(
-        *stratum, "draw", "stratum_days", "subscription_id", "cl_date"
+    return (
+        first_per_group(days, stratum, ["lot", "subscription_id", "cl_date"], draws, "draw")
+        .join(sizes, stratum)
+        .select(*stratum, "draw", "stratum_days", "subscription_id", "cl_date")
     )
 
 

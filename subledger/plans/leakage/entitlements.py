@@ -10,39 +10,32 @@ from subledger.functions.dates import month_date
 from subledger.functions.measures import is_true, money, or_zero, totals
 from subledger.functions.terms import in_force_on, is_priced
 from subledger.operators.rows import stack
-from subledger.operators.skew import salted_join
+from subledger.operators.skew import salted_join, scan_position
 from subledger.operators.timelines import level_changes, levels, merge_intervals, so_far
 from subledger.plans.models.activity import account_usage_by_day
 from subledger.plans.models.usage_audit import used_days_by_month
 from subledger.settings import TODAY, day_before
+from subledger.sources.price_list import PriceList
 from subledger.sources.tables import Tables
 
 
-def excluded_features(plan_features: DataFrame) -> DataFrame:
-    """Per `plan_tier`, the list `excluded` of the features that only other tiers include."""
-    offered = plan_features.agg(F.collect_set("feature_name")).scalar()
-    tiers = plan_features.groupBy("plan_tier").agg(F.collect_set("feature_name").alias("included"))
-    return tiers.select("plan_tier", F.array_except(offered, "included").alias("excluded"))
+def use_beyond_plan(subscriptions: DataFrame, usage: DataFrame, price_list: PriceList) -> DataFrame:
+    """Per subscription and feature, the use within its term of features that its tier lacks.
 
-
-def use_beyond_plan(
-    subscriptions: DataFrame, usage: DataFrame, plan_features: DataFrame
-) -> DataFrame:
-    """Per subscription and feature, the use within its term of features that its tier lacks."""
-    plans = salted_join(
-        subscriptions, excluded_features(plan_features), ["plan_tier"], "inner", "subscription_id"
+    Use of the features that every tier includes is dropped as it is read.
+    """
+    feature, day = F.col("feature_name"), F.col("usage_date")
+    premium = usage.where(feature.isin(price_list.premium_features)).select(
+        "subscription_id", feature, day, "usage_count"
     )
     return (
-        usage.groupBy("subscription_id", "feature_name", "usage_date")
-        .agg(*totals("usage_count"))
-        .join(plans, "subscription_id")
-        .where(F.array_contains("excluded", F.col("feature_name")))
-        .where(in_force_on(F.col("usage_date")))
+        salted_join(premium, subscriptions, ["subscription_id"], "inner", scan_position())
+        .where(price_list.excludes(F.col("plan_tier"), feature) & in_force_on(day))
         .groupBy("subscription_id", "feature_name", "account_id", "plan_tier")
         .agg(
-            F.min("usage_date").alias("first_used"),
-            F.max("usage_date").alias("last_used"),
-            F.count("*").cast("int").alias("used_days"),
+            F.min(day).alias("first_used"),
+            F.max(day).alias("last_used"),
+            F.count_distinct(day).cast("int").alias("used_days"),
             *totals("usage_count"),
         )
     )
@@ -52,7 +45,7 @@ def premium_use_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame
     """Downgraded subscriptions that go on using features which their plan does not include."""
     tables = Tables(spark, data_dir)
     downgraded = tables.subscriptions.where(is_true("downgrade_flag"))
-    return use_beyond_plan(downgraded, tables.feature_usage, tables.raw("plan_features"))
+    return use_beyond_plan(downgraded, tables.feature_usage, tables.price_list)
 
 
 def days_without_cover(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
@@ -67,8 +60,10 @@ def days_without_cover(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
     changes_first = so_far(["account_id"], "day", F.asc_nulls_last("change"))
     # While nothing is in force, the latest change is the day after the last term ended.
     latest_change = F.max(F.when(F.col("change").isNotNull(), F.col("day"))).over(changes_first)
+    # Use within its own subscription's term is covered, and need not be summed by account.
+    outside_term = ~in_force_on(F.col("usage_date")).eqNullSafe(True)
     return (
-        stack([account_usage_by_day(usage, subscriptions), changes])
+        stack([account_usage_by_day(usage, subscriptions, outside_term), changes])
         .select(
             "account_id",
             F.col("day").alias("usage_date"),

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions import day_sets
-from subledger.functions.dates import month_number
 from subledger.functions.measures import or_zero, totals
 from subledger.operators.rows import first_per_group
 from subledger.plans.models.usage_audit import (
@@ -31,11 +30,11 @@ def leaking_months(audit: UsageAudit, usage: DataFrame) -> DataFrame:
     return months.where(F.col("leak_days") != 0)
 
 
-def leakage_by_subscription(
-    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
-) -> DataFrame:
-    """Days of improper use per subscription, by kind, and their worth at its own monthly price."""
-    tables = Tables(spark, data_dir)
+def value_leaks(leaking: DataFrame) -> DataFrame:
+    """Per subscription in `leaking_months`: its leak days by kind, and their worth.
+
+    A day is worth the subscription's monthly price divided by the days of its month.
+    """
     leaks = F.col("leak_days")
 
     def days_in(phase: str) -> Column:
@@ -43,28 +42,28 @@ def leakage_by_subscription(
 
     parts_per_day = (F.lit(_PARTS_PER_MONTH) / F.dayofmonth(F.last_day("cal_month"))).cast("bigint")
     leaked_months = F.sum(day_sets.size(leaks) * parts_per_day) / _PARTS_PER_MONTH
-    return (
-        leaking_months(UsageAudit.of(tables, audit_start), tables.feature_usage)
-        .groupBy("subscription_id", "account_id")
-        .agg(
-            days_in("before_start_days").alias("days_before_start"),
-            days_in("after_churn_days").alias("days_after_churn"),
-            days_in("after_expiry_days").alias("days_after_expiration"),
-            F.min(day_sets.earliest("cal_month", leaks)).alias("first_leak"),
-            F.max(day_sets.latest("cal_month", leaks)).alias("last_leak"),
-            (or_zero(F.max("mrr_amount")) * leaked_months).alias("leaked_usd"),
-        )
+    return leaking.groupBy("subscription_id", "account_id").agg(
+        days_in("before_start_days").alias("days_before_start"),
+        days_in("after_churn_days").alias("days_after_churn"),
+        days_in("after_expiry_days").alias("days_after_expiration"),
+        F.min(day_sets.earliest("cal_month", leaks)).alias("first_leak"),
+        F.max(day_sets.latest("cal_month", leaks)).alias("last_leak"),
+        (or_zero(F.max("mrr_amount")) * leaked_months).alias("leaked_usd"),
     )
 
 
-def top_leaking_accounts(
-    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START, places: int = 10
+def leakage_by_subscription(
+    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """The accounts with the most days of improper use in each month, for follow-up."""
+    """Days of improper use per subscription, by kind, and their worth at its own monthly price."""
     tables = Tables(spark, data_dir)
-    accounts = (
-        leaking_months(UsageAudit.of(tables, audit_start), tables.feature_usage)
-        .where(F.col("account_id").isNotNull())
+    return value_leaks(leaking_months(UsageAudit.of(tables, audit_start), tables.feature_usage))
+
+
+def rank_leaking_accounts(leaking: DataFrame, accounts: DataFrame, places: int) -> DataFrame:
+    """Each month's first accounts by their leak days in `leaking_months`, then by id."""
+    by_account = (
+        leaking.where(F.col("account_id").isNotNull())
         .groupBy("cal_month", "account_id")
         .agg(
             F.sum(day_sets.size("leak_days")).alias("leak_days"),
@@ -73,33 +72,44 @@ def top_leaking_accounts(
     )
     order = [F.desc("leak_days"), "account_id"]
     return (
-        first_per_group(accounts, ["cal_month"], order, places, "place")
-        .join(tables.accounts, "account_id", "left")
+        first_per_group(by_account, ["cal_month"], order, places, "place")
+        .join(accounts, "account_id", "left")
         .select("cal_month", "place", "account_id", "account_name", "leak_days", "subscriptions")
     )
 
 
-def leakage_by_feature(
-    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
+def top_leaking_accounts(
+    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START, places: int = 10
 ) -> DataFrame:
-    """Which features are used before the start, after churn or after expiry, and how heavily."""
+    """The accounts with the most days of improper use in each month, for follow-up."""
     tables = Tables(spark, data_dir)
-    volumes = totals("usage_count", "usage_duration_secs")
-    feature_days = (
-        tables.feature_usage.groupBy("subscription_id", "usage_date", "feature_name")
-        .agg(F.count("*").alias("usage_rows"), *volumes)
-        .withColumn("month", month_number("usage_date"))
-        .withColumn("used_days", day_sets.of_day("usage_date"))
-    )
+    leaking = leaking_months(UsageAudit.of(tables, audit_start), tables.feature_usage)
+    return rank_leaking_accounts(leaking, tables.accounts, places)
+
+
+def sum_leaks_by_feature(audit: UsageAudit, usage: DataFrame) -> DataFrame:
+    """Rows, subscriptions and volume of the improper `usage`, per feature and status.
+
+    A feature is used about once per subscription and day, so summing first would only add a
+    shuffle. The rows meet their terms directly, and few of them are left after that.
+    """
+    volumes = ["usage_count", "usage_duration_secs"]
     status = usage_status(F.col("used_days"), is_used=F.lit(True))
     return (
-        UsageAudit.of(tables, audit_start)
-        .classify(feature_days)
+        audit.classify_each(usage.select("subscription_id", "usage_date", "feature_name", *volumes))
         .where(leak_days() != 0)
         .groupBy("feature_name", status.alias("usage_status"))
         .agg(
-            *totals("usage_rows"),
+            F.count("*").alias("usage_rows"),
             F.count_distinct("subscription_id").alias("subscriptions"),
-            *volumes,
+            *totals(*volumes),
         )
     )
+
+
+def leakage_by_feature(
+    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
+) -> DataFrame:
+    """Which features are used before the start, after churn or after expiry, and how heavily."""
+    tables = Tables(spark, data_dir)
+    return sum_leaks_by_feature(UsageAudit.of(tables, audit_start), tables.feature_usage)

@@ -20,8 +20,7 @@ _STARTS = 3
 
 def usage_profiles(tables: Tables) -> DataFrame:
     """Per account with enough usage, the `shares` of its rows that each listed feature has."""
-    # The features of the price list are the model's dimensions; they do not grow with usage.
-    features = sorted(tables.raw("plan_features").agg(F.collect_set("feature_name")).first()[0])
+    features = tables.price_list.features
     counts = (
         tables.raw("feature_usage")
         .where(F.col("feature_name").isin(features))

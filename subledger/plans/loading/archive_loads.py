@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subledger.operators.rows import greatest_per_key, stack
-from subledger.session import warehouse_folder
+from subledger.operators.rows import stack
+from subledger.operators.spines import spread_for_expansion
+from subledger.session import checkpoint, warehouse_folder
 from subledger.sources.archives import unpack_archives
 from subledger.sources.schemas import EXPORTED_TABLES, exported_columns, exported_fields
 from subledger.sources.staging import stage
@@ -76,19 +77,16 @@ class ArchiveLoader:
 
     def _unpack(self, archives: DataFrame) -> DataFrame:
         """The records of new archives with their `destination`, and rows for the ledger."""
-        arrived = self._not_in_ledger(archives, "archive_id")
-        digested = arrived.select(
-            F.sha2("content", 256).alias("digest"),
-            F.bitwise_not("archive_id").alias("lowest_id_first"),
-            "archive_id",
-            F.col("landed_at").alias("loaded_at"),
-            "content",
-        )
-        originals = greatest_per_key(digested, ["digest"], ["lowest_id_first"])
-        records = unpack_archives(
-            self._not_in_ledger(originals, "digest").drop("lowest_id_first"),
-            {name: exported_columns(name) for name in self.tables},
+        archives = self._from_first_new(archives)
+        digests = archives.select("archive_id", F.sha2("content", 256).alias("digest"))
+        arrived = self._not_in_ledger(digests, "archive_id")
+        originals = arrived.groupBy("digest").agg(F.min("archive_id").alias("archive_id"))
+        contents = (
+            spread_for_expansion(archives, "archive_id")
+            .join(self._not_in_ledger(checkpoint(originals), "digest"), "archive_id")
+            .select("archive_id", "digest", F.col("landed_at").alias("loaded_at"), "content")
         )
+        records = unpack_archives(contents, {name: exported_columns(name) for name in self.tables})
         is_record = F.col("table_name").isNotNull()
         destination = (
             F.when(~is_record, "ledger")
@@ -102,6 +100,13 @@ class ArchiveLoader:
             .withColumn("destination", destination)
         )
 
+    def _from_first_new(self, archives: DataFrame) -> DataFrame:
+        """Skip the ids below the lowest new one, so that files of loaded archives stay unread."""
+        if not self.ledger.exists():
+            return archives
+        (first_new,) = self._not_in_ledger(archives, "archive_id").agg(F.min("archive_id")).first()
+        return archives.where(F.col("archive_id") >= F.lit(first_new))
+
     def _not_in_ledger(self, archives: DataFrame, column: str) -> DataFrame:
         if not self.ledger.exists():
             return archives

@@ -1,10 +1,10 @@
 """Usage reduced to subscriptions and accounts.
 
-Usage is always aggregated before it meets subscriptions. A subscription with a third of all rows
+Here usage is aggregated before it meets subscriptions. A subscription with a third of all rows
 then reaches the join with no more rows than there are days.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.measures import totals
@@ -22,11 +22,18 @@ def with_account(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return rows.join(owners.where(F.col("account_id").isNotNull()), "subscription_id")
 
 
-def account_usage_by_day(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """`usage_rows` and `usage_count` per account and `day`, for dated usage of known accounts."""
+def account_usage_by_day(
+    usage: DataFrame, subscriptions: DataFrame, only: Column | None = None
+) -> DataFrame:
+    """`usage_rows` and `usage_count` per account and `day`, for dated usage of known accounts.
+
+    `only` narrows the usage by a condition on its date and on the columns of its subscription.
+    """
+    days = usage_by_day(usage).join(subscriptions, "subscription_id")
+    if only is not None:
+        days = days.where(only)
     return (
-        with_account(usage_by_day(usage), subscriptions)
-        .where(F.col("usage_date").isNotNull())
+        days.where(F.isnotnull("account_id") & F.isnotnull("usage_date"))
         .groupBy("account_id", F.col("usage_date").alias("day"))
         .agg(*totals("usage_rows", "usage_count"))
     )

@@ -20,8 +20,9 @@ from subledger.functions import day_sets
 from subledger.functions.dates import month_date, month_number
 from subledger.functions.measures import flag, or_zero
 from subledger.operators.rows import COPY_BLOCK, repeat_rows
-from subledger.operators.skew import salted_join
+from subledger.operators.skew import salted_join, scan_position
 from subledger.operators.spines import expand_days, expand_months, pack_months, spread_for_expansion
+from subledger.session import shuffle_partitions
 from subledger.settings import AUDIT_START, OPEN_END
 from subledger.sources.calendar import Calendar
 from subledger.sources.tables import Tables
@@ -86,6 +87,12 @@ class UsageAudit:
         """
         return self._with_phases(rows.join(self.terms, "subscription_id"))
 
+    def classify_each(self, usage: DataFrame) -> DataFrame:
+        """`classify` for usage rows as they are read from files; each is its own `used_days`."""
+        rows = salted_join(usage, self.terms, ["subscription_id"], "inner", scan_position())
+        dated = {"month": month_number("usage_date"), "used_days": day_sets.of_day("usage_date")}
+        return self._with_phases(rows.withColumns(dated))
+
     def _with_phases(self, rows: DataFrame) -> DataFrame:
         month = F.col("month")
         audited = F.when(month >= F.col("lead_in_month"), self.calendar.days_of(month)).otherwise(0)
@@ -168,35 +175,63 @@ def usage_status(day: Column, is_used: Column) -> Column:
     return status
 
 
-def split_by_status(months: DataFrame) -> DataFrame:
-    """A row for each `usage_status` that occurs in a subscription month, with its `days`."""
+def _days_by_status() -> dict[str, Column]:
+    """For each label, the set of a subscription month's days that have it."""
     days_of = {SERVED: F.col("served_days")}
     for phase, (used, unused) in UNSERVED_LABELS.items():
         days_of[used] = day_sets.common(F.col(phase), F.col("used_days"))
         days_of[unused] = day_sets.without(F.col(phase), F.col("used_days"))
+    return days_of
+
+
+def split_by_status(months: DataFrame) -> DataFrame:
+    """A row for each `usage_status` that occurs in a subscription month, with its `days`."""
     kept = ["subscription_id", "account_id", "subscription_tier", "cal_month"]
     kept += ["listed_days", "used_days"]
-    statuses = [days.alias(label) for label, days in days_of.items()]
+    statuses = [days.alias(label) for label, days in _days_by_status().items()]
     return (
         months.select(*kept, *statuses)
-        .unpivot(kept, list(days_of), "usage_status", "days")
+        .unpivot(kept, list(USAGE_STATUSES), "usage_status", "days")
         .where(F.col("days") != 0)
     )
 
 
+def _mart_parts(months: DataFrame) -> DataFrame:
+    """The sets of `days` that the mart lists, and in how many `copies`.
+
+    A month has one copy of all its days, and more of each day with several churn notices.
+    """
+    whole_month = F.array(F.struct(F.col("listed_days").alias("days"), F.lit(1).alias("copies")))
+    repeats = F.try_element_at("repeats", F.col("month"))
+    parts = F.coalesce(F.concat(whole_month, repeats), whole_month)
+    return months.select("*", F.inline(parts)).drop("repeats")
+
+
+def count_mart_statuses(months: DataFrame) -> DataFrame:
+    """The `row_count` of each `usage_status` in `daily_mart_rows`, without making those rows."""
+    counts = [
+        F.sum(day_sets.size(day_sets.common(days, F.col("days"))) * F.col("copies")).alias(label)
+        for label, days in _days_by_status().items()
+    ]
+    return (
+        _mart_parts(months)
+        .agg(*counts)
+        .unpivot([], list(USAGE_STATUSES), "usage_status", "row_count")
+        .where(F.col("row_count") > 0)
+    )
+
+
 def daily_mart_rows(months: DataFrame, for_storage: bool = False) -> DataFrame:
     """Expand audited months to days. A day appears once for each churn notice it has, if any.
 
     `for_storage` adds `cal_month` and orders the rows by month, subscription, account and day.
     The shuffle this takes moves the monthly rows; the daily ones never leave their task.
     """
-    whole_month = F.array(F.struct(F.col("listed_days").alias("days"), F.lit(1).alias("copies")))
-    repeats = F.try_element_at("repeats", F.col("month"))
-    parts = months.select("*", F.inline(F.coalesce(F.concat(whole_month, repeats), whole_month)))
-    parts = repeat_rows(parts.drop("repeats"), "copies")
+    parts = repeat_rows(_mart_parts(months), "copies")
     if for_storage:
-        order = ["cal_month", "subscription_id"]
-        parts = parts.repartitionByRange(*order, COPY_BLOCK).sortWithinPartitions(*order)
+        # The number of tasks is fixed, since the shuffled rows are yet to grow thirtyfold.
+        tasks, order = shuffle_partitions(months.sparkSession), ["cal_month", "subscription_id"]
+        parts = parts.repartitionByRange(tasks, *order, COPY_BLOCK).sortWithinPartitions(*order)
 
     day = F.col("day")
     is_used = day_sets.overlaps(day, F.col("used_days"))

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions import day_sets
-from subledger.functions.dates import month_start
+from subledger.functions.dates import month_number
 from subledger.functions.measures import is_true, money_total, total, totals
 from subledger.functions.terms import is_priced, is_trial
 from subledger.operators.rows import stack
 from subledger.operators.skew import salted_join
 from subledger.plans.models.account_months import account_ledger, revenue_history
-from subledger.plans.models.activity import usage_by_day
 from subledger.plans.models.observation import Observation
 from subledger.plans.models.usage_audit import audited_months
 from subledger.settings import AUDIT_START
+from subledger.sources.calendar import Calendar
 from subledger.sources.tables import Tables
 
 
@@ -42,25 +42,33 @@ def billing_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmatched_usage(
-    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
+def unaudited_usage(
+    usage: DataFrame, subscriptions: DataFrame, calendar: Calendar, audit_start: date
 ) -> DataFrame:
-    """Usage that the daily audit never shows, by subscription and first cause."""
-    tables = Tables(spark, data_dir)
+    """The rows and count of the `usage` that falls on no audited day, by subscription and cause.
+
+    Only the lead-in depends on the subscription, and it begins with a month. Usage is therefore
+    summed by month, and by what its date alone decides, before it meets the subscriptions.
+    """
     day = F.col("usage_date")
+    months = usage.groupBy(
+        "subscription_id",
+        month_number(day).alias("month"),
+        (day < F.lit(audit_start)).alias("is_early"),
+        calendar.lists_day(day).alias("is_listed"),
+    ).agg(F.count("*").alias("usage_rows"), *totals("usage_count"))
+    starts = subscriptions.select("subscription_id", "start_date", F.lit(True).alias("known"))
     reason = (
-        F.when(F.col("subscription_id").isNull(), "no_subscription_id")
+        F.when(F.isnull("subscription_id"), "no_subscription_id")
         .when(~is_true("known"), "unknown_subscription")
-        .when(day.isNull(), "no_usage_date")
-        .when(F.col("start_date").isNull(), "no_start_date")
-        .when(day < F.lit(audit_start), "before_log")
-        .when(day < F.add_months(month_start("start_date"), -1), "before_lead_in")
-        .when(~tables.calendar.lists_day(day), "outside_calendar")
+        .when(F.isnull("month"), "no_usage_date")
+        .when(F.isnull("start_date"), "no_start_date")
+        .when(F.col("is_early"), "before_log")
+        .when(F.col("month") < month_number("start_date") - 1, "before_lead_in")
+        .when(~F.col("is_listed"), "outside_calendar")
     )
-    starts = tables.subscriptions.select("subscription_id", "start_date")
     return (
-        usage_by_day(tables.feature_usage)
-        .join(starts.withColumn("known", F.lit(True)), "subscription_id", "left")
+        months.join(starts, "subscription_id", "left")
         .withColumn("reason", reason)
         .dropna(subset=["reason"])
         .groupBy("subscription_id", "reason")
@@ -68,6 +76,14 @@ def unmatched_usage(
     )
 
 
+def unmatched_usage(
+    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
+) -> DataFrame:
+    """Usage that the daily audit never shows, by subscription and first cause."""
+    tables = Tables(spark, data_dir)
+    return unaudited_usage(tables.feature_usage, tables.subscriptions, tables.calendar, audit_start)
+
+
 def non_paying_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that the revenue mart leaves out, and why."""
     tables = Tables(spark, data_dir)

@@ -1,5 +1,6 @@
 """The rows and values behind the data tests, for whoever has to mend them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from subledger.plans.models.usage_audit import (
     USAGE_STATUSES,
     audited_months,
     churn_days,
-    daily_mart_rows,
+    count_mart_statuses,
 )
 from subledger.plans.models.views import DAILY_MART, MONTHLY_MART
 from subledger.plans.quality.suite import REQUIRED_COLUMNS, UNIQUE_KEYS, is_recent_day
@@ -126,13 +127,20 @@ def orphan_churn_events(spark: SparkSession, data_dir: str, today: date = TODAY)
     )
 
 
-def count_values(rows: DataFrame, model: str, column: str) -> DataFrame:
-    """The number of rows with each non-null value of `column`."""
-    return (
-        rows.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("checked_value"))
-        .agg(F.count("*").alias("row_count"))
-        .select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "*")
+def count_values(rows: DataFrame, column: str) -> DataFrame:
+    """The `row_count` of each non-null value of `column`."""
+    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
+
+
+def mark_accepted(counts: DataFrame, model: str, accepted: Sequence[str]) -> DataFrame:
+    """Label the `count_values` of a model's column, and tell which values are `accepted`."""
+    column = counts.columns[0]
+    return counts.select(
+        F.lit(model).alias("model"),
+        F.lit(column).alias("column_name"),
+        F.col(column).alias("checked_value"),
+        "row_count",
+        F.col(column).isin(list(accepted)).alias("accepted"),
     )
 
 
@@ -141,27 +149,16 @@ def accepted_value_counts(
 ) -> DataFrame:
     """How often each status, tier and feature name occurs, and whether it is an accepted one."""
     tables = Tables(spark, data_dir)
-    audited = audited_months(tables, audit_start)
-
-    def against_labels(rows: DataFrame, model: str, column: str, labels: tuple) -> DataFrame:
-        accepted = F.col("checked_value").isin(*labels)
-        return count_values(rows, model, column).withColumn("accepted", accepted)
-
-    def against_plans(table: str, column: str) -> DataFrame:
-        listed = tables.raw("plan_features").select(
-            F.col(column).alias("checked_value"), F.lit(True).alias("accepted")
-        )
-        counts = count_values(tables.raw(table), table, column)
-        return counts.join(listed.distinct(), "checked_value", "left").fillna({"accepted": False})
-
+    payments = count_values(revenue_history(tables), "payment_status")
+    audited = count_mart_statuses(audited_months(tables, audit_start))
+    tiers = count_values(tables.subscriptions, "plan_tier")
+    features = count_values(tables.feature_usage, "feature_name")
     return stack(
         [
-            against_labels(
-                revenue_history(tables), MONTHLY_MART, "payment_status", PAYMENT_STATUSES
-            ),
-            against_labels(daily_mart_rows(audited), DAILY_MART, "usage_status", USAGE_STATUSES),
-            against_plans("subscriptions", "plan_tier"),
-            against_plans("feature_usage", "feature_name"),
+            mark_accepted(payments, MONTHLY_MART, PAYMENT_STATUSES),
+            mark_accepted(audited, DAILY_MART, USAGE_STATUSES),
+            mark_accepted(tiers, "subscriptions", tables.price_list.tiers),
+            mark_accepted(features, "feature_usage", tables.price_list.features),
         ]
     )
 

@@ -10,6 +10,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side turns out to fit this size in every task need not sort the other.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Sketches are kept for some thousand groups; past this many, Spark sorts their input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Jobs share many stages; keeping their generated code spares compiling and warming it again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.

@@ -1,0 +1,55 @@
+"""The features of each plan tier, as a lookup that column expressions can use without a join."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A price list is written by hand and does not grow with the business.
+MAX_ENTRIES = 100_000
+
+
+@dataclass(frozen=True)
+class PriceList:
+    """The sorted features of each tier, from the tier with the fewest to the one with the most."""
+
+    features_by_tier: dict[str, list[str]]
+
+    @classmethod
+    def from_table(cls, plan_features: DataFrame) -> "PriceList":
+        """Read the pairs of `plan_tier` and `feature_name`."""
+        entries = plan_features.select("plan_tier", "feature_name").take(MAX_ENTRIES + 1)
+        if len(entries) > MAX_ENTRIES:
+            raise ValueError(f"plan_features has more than {MAX_ENTRIES} rows")
+        tiers: dict[str, list[str]] = {}
+        for tier, feature in sorted(set(entries)):
+            tiers.setdefault(tier, []).append(feature)
+        return cls(dict(sorted(tiers.items(), key=lambda entry: len(entry[1]))))
+
+    @property
+    def tiers(self) -> list[str]:
+        """All tiers, the smallest first."""
+        return list(self.features_by_tier)
+
+    @property
+    def features(self) -> list[str]:
+        """All features, sorted."""
+        return sorted(set().union(*self.features_by_tier.values()))
+
+    @property
+    def premium_features(self) -> list[str]:
+        """The features that at least one tier lacks, sorted."""
+        return sorted(set().union(*map(self._lacked_by, self.tiers)))
+
+    def excludes(self, tier: Column, feature: Column) -> Column:
+        """Whether both are listed, and the tier does not include the feature."""
+        rules = (F.when(tier == name, feature.isin(self._lacked_by(name))) for name in self.tiers)
+        return F.coalesce(*rules, F.lit(False))
+
+    def size_of(self, tier: Column) -> Column:
+        """The number of features that the tier includes; 0 if it is not listed."""
+        sizes = (F.when(tier == name, len(has)) for name, has in self.features_by_tier.items())
+        return F.coalesce(*sizes, F.lit(0))
+
+    def _lacked_by(self, tier: str) -> list[str]:
+        return sorted(set(self.features).difference(self.features_by_tier[tier]))

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from subledger.sources.calendar import Calendar
+from subledger.sources.price_list import PriceList
 from subledger.sources.schemas import RAW_SCHEMAS
 from subledger.sources.staging import stage
 
@@ -82,6 +83,10 @@ class Tables:
     def calendar(self) -> Calendar:
         return Calendar.from_table(self.raw("calendar"))
 
+    @cached_property
+    def price_list(self) -> PriceList:
+        return PriceList.from_table(self.raw("plan_features"))
+
     def _path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.dates import date_literal
@@ -17,7 +17,7 @@ from subledger.plans.models.usage_audit import UsageAudit, usage_status
 from subledger.session import checkpoint
 from subledger.settings import AUDIT_START
 from subledger.sources.tables import Tables
-from subledger.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
+from subledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 WATCH_DAYS = 30
 
@@ -32,6 +32,24 @@ def leakage_alerts(audit: UsageAudit, usage: DataFrame) -> DataFrame:
     )
 
 
+def _in_span(rows: DataFrame, day: str, days_after: int = 0) -> Column:
+    """Whether `day` lies from the earliest such date in `rows` to `days_after` the latest.
+
+    The bounds are literals, so a scan can skip the files of all other days.
+    """
+    first, last = rows.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return F.lit(False)
+    return F.col(day).between(date_literal(first), F.date_add(date_literal(last), days_after))
+
+
+def not_yet_raised(alerts: DataFrame, raised: DataFrame) -> DataFrame:
+    """The `alerts` whose subscription and day are not among those `raised` before."""
+    alerts = checkpoint(alerts)
+    same_days = raised.where(_in_span(alerts, "usage_date"))
+    return alerts.join(same_days, ["subscription_id", "usage_date"], "left_anti")
+
+
 def stream_leakage_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -41,13 +59,20 @@ def stream_leakage_alerts(
 ) -> DataFrame:
     """Raise one alert per subscription and day used before the start, after churn or expiry.
 
-    Usage is held against subscriptions and churn as they are when the job starts.
+    Usage is held against subscriptions and churn as they are when the job starts. The stored
+    alerts are all that the job remembers; proper use leaves no state behind.
     """
     job = StreamJob("stream_leakage_alerts", Tables(spark, data_dir), warehouse, pace)
     audit = UsageAudit.of(job.tables, audit_start)
     audit = replace(audit, terms=checkpoint(audit.terms))
-    used_days = first_arrivals(job.source("feature_usage").select("subscription_id", "usage_date"))
-    return job.run_into(used_days, job.table("alerts"), lambda days: leakage_alerts(audit, days))
+    raised = job.table("alerts")
+
+    def new_alerts(usage: DataFrame) -> DataFrame:
+        alerts = leakage_alerts(audit, usage)
+        return not_yet_raised(alerts, raised.read()) if raised.exists() else alerts
+
+    usage = job.source("feature_usage").select("subscription_id", "usage_date")
+    return job.run_into(usage, raised, new_alerts)
 
 
 def usage_after(churns: DataFrame, usage_days: DataFrame) -> DataFrame:
@@ -87,10 +112,8 @@ def new_matches(churns: DataFrame, usage_days: DataFrame, batch: int) -> DataFra
     """
     is_new = F.col("batch") == batch
     matches = [usage_after(churns, usage_days.where(is_new))]
-    first, last = churns.where(is_new).agg(F.min("day"), F.max("day")).first()
-    if batch > 0 and first is not None:
-        last_watched = F.date_add(date_literal(last), WATCH_DAYS)
-        watched = F.col("day").between(date_literal(first), last_watched)
+    if batch > 0:
+        watched = _in_span(churns.where(is_new), "day", WATCH_DAYS)
         earlier = (
             usage_days.where(~is_new & watched)
             .groupBy("account_id", "day")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.dates import month_start
-from subledger.functions.measures import is_true, totals
+from subledger.functions.measures import totals
 from subledger.operators.rows import greatest_per_key
-from subledger.operators.skew import salted_join, scan_position
+from subledger.operators.skew import lookup_join, scan_position
 from subledger.operators.timelines import merge_intervals
-from subledger.plans.models.activity import usage_by_day
 from subledger.plans.quality.suite import RECENT_DAYS
 from subledger.sources.staging import stage
 from subledger.sources.tables import Tables
@@ -57,10 +56,18 @@ def unite_spells(spells: DataFrame) -> DataFrame:
 
 
 def usage_spells(usage: DataFrame) -> DataFrame:
-    """Each subscription's longest runs of used days at most `SPELL_PAUSE_DAYS` apart."""
-    days = usage_by_day(usage.dropna(subset=["subscription_id", "usage_date"]))
-    day = F.col("usage_date")
-    return unite_spells(days.withColumns({"first_date": day, "last_date": day}))
+    """Each subscription's longest runs of used days at most `SPELL_PAUSE_DAYS` apart.
+
+    Time is first cut into slots too short to hold a longer pause, so each is part of one spell.
+    """
+    slot = F.floor(F.unix_date("usage_date") / (SPELL_PAUSE_DAYS + 1))
+    parts = usage.groupBy("subscription_id", slot.alias("slot")).agg(
+        F.min("usage_date").alias("first_date"),
+        F.max("usage_date").alias("last_date"),
+        F.count("*").alias("usage_rows"),
+        *totals("usage_count"),
+    )
+    return unite_spells(parts.dropna(subset=["subscription_id", "first_date"]))
 
 
 def stream_usage_spells(
@@ -71,20 +78,28 @@ def stream_usage_spells(
     Spells of different batches unite by the same rule as days do, so the job needs no state.
     """
     job = StreamJob("stream_usage_spells", Tables(spark, data_dir), warehouse, pace)
-    spells = job.table("spells", unite_spells)
-    return job.run_into(job.source("feature_usage"), spells, usage_spells)
+    usage = job.source("feature_usage").select("subscription_id", "usage_date", "usage_count")
+    return job.run_into(usage, job.table("spells", unite_spells), usage_spells)
 
 
 def with_fault(raw_usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Stage usage read from files, keep its `raw_date`, and add the first of `FAULTS` as `reason`."""
+    """Stage usage read from files, keep its `raw_date` and add the first of `FAULTS` as `reason`.
+
+    Only the distinct ids are looked up. As long as few are unknown, no usage row is shuffled.
+    """
     usage = stage("feature_usage", raw_usage.withColumn("raw_date", F.col("usage_date")))
-    known = subscriptions.select("subscription_id", F.lit(True).alias("known"))
+    strangers = (
+        usage.select("subscription_id")
+        .distinct()
+        .join(subscriptions, "subscription_id", "left_anti")
+        .withColumn("unknown", F.lit(True))
+    )
     reason = (
         F.when(F.isnull("usage_id") | F.isnull("subscription_id"), "null_key")
         .when(F.isnull("usage_date"), "bad_date")
-        .when(~is_true("known"), "unknown")
+        .when(F.col("unknown"), "unknown")
     )
-    joined = salted_join(usage, known, ["subscription_id"], "left", scan_position())
+    joined = lookup_join(usage, strangers, ["subscription_id"], "left", scan_position())
     return joined.select(*usage.columns, reason.alias("reason"))
 
 
@@ -116,13 +131,10 @@ def stream_usage_checks(
     counts = job.table("counts", _add_up_days)
 
     def store(usage: DataFrame, batch: int) -> None:
-        checked = with_fault(usage, subscriptions).persist()
-        try:
-            passed.append(checked.where(F.isnull("reason")).drop("raw_date", "reason"), batch)
-            quarantine.append(checked.where(F.isnotnull("reason")), batch)
-            counts.append(count_faults(checked), batch)
-        finally:
-            checked.unpersist()
+        checked = with_fault(usage, subscriptions)
+        passed.append(checked.where(F.isnull("reason")).drop("raw_date", "reason"), batch)
+        quarantine.append(checked.where(F.isnotnull("reason")), batch)
+        counts.append(count_faults(checked), batch)
 
     job.run(job.raw_source("feature_usage"), store)
     return counts.read()

@@ -19,7 +19,7 @@ from subledger.operators.ordered import (
     with_ordered,
 )
 from subledger.operators.rows import COPY_BLOCK, first_per_group, from_values, repeat_rows
-from subledger.operators.skew import heavy_hitters, salted_join
+from subledger.operators.skew import heavy_hitters, lookup_join, salted_join
 from subledger.operators.spines import expand_days, expand_runs
 from subledger.operators.timelines import join_nearest, level_changes, levels, merge_intervals
 from subledger.plans.customers.plan_changes import trace_renewals
@@ -64,6 +64,16 @@ def test_a_salted_join_refuses_to_return_lookup_copies(skewed):
         salted_join(skewed, skewed, ["key"], "full", "id")
 
 
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(1000, True), (10, False)])
+def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed, capsys, max_bytes, is_broadcast):
+    lookup = from_values(spark, [("hot", 1), ("5", 3), (None, 4)], "key string, found int")
+    joined = lookup_join(skewed, lookup, ["key"], "left", "id", max_bytes)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+    assert largest_task_share(checkpoint(joined)) < 0.4
+
+
 def test_heavy_hitters_are_found_among_more_keys_than_the_sketch_holds(spark):
     key = "CASE WHEN id % 8 = 0 THEN '' WHEN id % 20 = 1 THEN 'warm' ELSE string(id) END AS key"
     (found,) = heavy_hitters(spark.range(80_000).selectExpr(key), "key", 0.1).collect()
