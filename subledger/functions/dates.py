@@ -3,7 +3,7 @@
 Nothing here depends on the session's time zone or on ANSI mode.
 """
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +51,16 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
+def midnight(day: Column) -> Column:
+    """The zoneless time at which `day` begins."""
+    return day.cast("timestamp_ntz")
+
+
+def last_day_before(moment: Column) -> Column:
+    """The last day touched by a span that ends at `moment`; midnight belongs to the day before."""
+    return (moment - timedelta(microseconds=1)).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of `day`'s month."""
     return F.trunc(day, "month")

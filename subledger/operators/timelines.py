@@ -5,6 +5,7 @@ partition therefore depends on the length of the history and not on how many row
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -110,16 +111,17 @@ def merge_intervals(
     first: str,
     last: str,
     aggregates: Sequence[Column],
-    max_step: int = 1,
+    max_step: int | timedelta = 1,
 ) -> DataFrame:
-    """Unite a key's intervals that overlap or begin at most `max_step` days after another ends.
+    """Unite a key's intervals that overlap or begin at most `max_step` after another ends.
 
+    The bounds are dates with a step in days, or timestamps with a `timedelta`.
     Returns the keys, `first`, `last` and the `aggregates` over each united interval's parts.
     """
     in_order = Window.partitionBy(*keys).orderBy(first, last)
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        intervals.withColumn("_apart", F.datediff(first, reached) > max_step)
+        intervals.withColumn("_apart", F.col(first) > reached + max_step)
         .withColumn("_united", F.count_if("_apart").over(in_order))
         .groupBy(*keys, "_united")
         .agg(F.min(first).alias(first), F.max(last).alias(last), *aggregates)

@@ -7,7 +7,7 @@ decimal credit-seconds, and become credits only for display, so that ranks and t
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subledger.functions.dates import seconds_between
+from subledger.functions.dates import last_day_before, midnight, seconds_between
 from subledger.functions.measures import ratio, total, totals
 from subledger.functions.text import query_pattern
 from subledger.operators.ordered import GroupSum, RunningSum, cut_into_ranges, with_ordered
@@ -37,7 +37,8 @@ def as_credits(cost: Column) -> Column:
 
 def priced_queries(history: DataFrame, *columns: str) -> DataFrame:
     """Each query once, with `columns` and its `cost`. Rows of one query are exact copies."""
-    return history.select(*BILLING_COLUMNS, *columns).distinct().withColumn("cost", credit_seconds())
+    queries = history.select(*BILLING_COLUMNS, *columns).distinct()
+    return queries.withColumn("cost", credit_seconds())
 
 
 def cost_by_day(history: DataFrame) -> DataFrame:
@@ -48,12 +49,12 @@ def cost_by_day(history: DataFrame) -> DataFrame:
     """
     price, start, end = F.col("credits_per_hour"), F.col("start_time"), F.col("end_time")
     first_day, last_day, day = F.col("first_day"), F.col("last_day"), F.col("cost_date")
-    before_start = seconds_between(first_day.cast("timestamp_ntz"), start)
-    after_end = seconds_between(end, F.date_add(last_day, 1).cast("timestamp_ntz"))
+    before_start = seconds_between(midnight(first_day), start)
+    after_end = seconds_between(end, midnight(F.date_add(last_day, 1)))
     spans = (
         priced_queries(history.where(is_billed()), "warehouse_name")
         .withColumn("first_day", start.cast("date"))
-        .withColumn("last_day", (end - F.expr("INTERVAL 1 MICROSECOND")).cast("date"))
+        .withColumn("last_day", last_day_before(end))
         .groupBy("warehouse_name", "first_day", "last_day")
         .agg(
             F.count("*").alias("queries"),

@@ -16,6 +16,7 @@ from subledger.plans.leakage.improper_use import (
     leakage_by_subscription,
     top_leaking_accounts,
 )
+from subledger.plans.leakage.tiers import plan_fit
 
 __all__ = [
     "audit_sample",
@@ -23,6 +24,7 @@ __all__ = [
     "leakage_by_subscription",
     "overlapping_subscriptions",
     "paid_but_unused",
+    "plan_fit",
     "premium_use_after_downgrade",
     "top_leaking_accounts",
     "uncovered_usage_days",

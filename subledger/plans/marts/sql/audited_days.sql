@@ -22,7 +22,8 @@ WITH days AS (
 SELECT *,
     coalesce(
         if(is_used = 1, 'Incorrect Used ', 'Correct Not Used ') || CASE
-            WHEN cl_date BETWEEN start_date AND end_date THEN if(is_churned = 1, 'After Churn', NULL)
+            WHEN cl_date BETWEEN start_date AND end_date
+                THEN if(is_churned = 1, 'After Churn', NULL)
             WHEN cl_date >= end_date THEN 'After Expiration'
             ELSE 'Before Start'
         END,

@@ -158,6 +158,13 @@ def _revenue_changes(events: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def with_single_refunds(ledger: DataFrame) -> DataFrame:
+    """The ledger with each refund deducted once, instead of once for every subscription."""
+    deducted = money(F.when(F.col("subscriptions") > 0, F.col("refund_usd")))
+    earned = F.col("act_month_usd") + F.col("refund_amount_usd") - deducted
+    return ledger.withColumns({"refund_amount_usd": deducted, "act_month_usd": money(earned)})
+
+
 def paying_accounts_only(ledger: DataFrame) -> DataFrame:
     """All months of the accounts whose expected and actual revenue both add up to more than 0."""
     account = Window.partitionBy("account_id")

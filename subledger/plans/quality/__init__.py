@@ -7,6 +7,7 @@ from subledger.plans.quality.consistency import (
     unmatched_usage,
 )
 from subledger.plans.quality.suite import data_test_report
+from subledger.plans.quality.timeliness import usage_load_delays
 from subledger.plans.quality.violations import (
     accepted_value_counts,
     duplicate_daily_grain,
@@ -30,4 +31,5 @@ __all__ = [
     "orphan_churn_events",
     "unmatched_usage",
     "unreadable_dates",
+    "usage_load_delays",
 ]

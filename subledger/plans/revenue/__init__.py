@@ -5,6 +5,7 @@ from subledger.plans.revenue.breakdowns import (
     revenue_by_segment,
     revenue_concentration,
     revenue_gap_by_month,
+    single_refund_revenue,
 )
 from subledger.plans.revenue.contracted import daily_mrr
 from subledger.plans.revenue.movements import (
@@ -13,19 +14,23 @@ from subledger.plans.revenue.movements import (
     starts_and_churns,
 )
 from subledger.plans.revenue.outlook import lifetime_value, payment_status_outlook
+from subledger.plans.revenue.recognition import deferred_revenue, prorated_revenue
 from subledger.plans.revenue.retention import cohort_retention, net_revenue_retention
 
 __all__ = [
     "cohort_retention",
     "daily_mrr",
+    "deferred_revenue",
     "lifetime_value",
     "mrr_movements",
     "net_revenue_retention",
     "payment_status_outlook",
     "payment_status_transitions",
+    "prorated_revenue",
     "refund_overcount",
     "revenue_by_segment",
     "revenue_concentration",
     "revenue_gap_by_month",
+    "single_refund_revenue",
     "starts_and_churns",
 ]

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from subledger.functions.measures import money, money_total, money_totals, ratio, totals
 from subledger.operators.ordered import GroupSum, RunningSum, cut_into_ranges, with_ordered
-from subledger.plans.models.account_months import account_ledger, revenue_history
+from subledger.plans.models.account_months import (
+    account_ledger,
+    paying_accounts_only,
+    revenue_history,
+    with_payment_status,
+    with_single_refunds,
+)
 from subledger.plans.models.observation import Observation
 from subledger.plans.models.subscription_months import subscription_months
 from subledger.sources.tables import Tables
@@ -104,3 +110,16 @@ def refund_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
         "act_month_usd",
         money(F.col("act_month_usd") + deducted - refund).alias("corrected_usd"),
     )
+
+
+def single_refund_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue mart's accounts, amounts and statuses if each refund is deducted only once.
+
+    `mart_usd` is the actual revenue under the mart's own rule, to compare with.
+    """
+    tables = Tables(spark, data_dir)
+    ledger = account_ledger(tables, Observation(tables).reported)
+    corrected = with_single_refunds(ledger.withColumn("mart_usd", F.col("act_month_usd")))
+    return paying_accounts_only(with_payment_status(corrected)).select(
+        "account_id", "cal_month", "mrr_amount", "act_month_usd", "mart_usd", "payment_status"
+    )

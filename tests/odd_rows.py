@@ -55,8 +55,9 @@ class OddRows:
             if (row["cl_year"], row["cl_month"]) != (2023, 6) and self.random.random() < 0.9
         ]
         change_ids = self.random.sample(range(-50, 1000), 200)
+        listed_accounts = self.account_ids[:3] + self.account_ids[6:]
         return {
-            "accounts": [self._account(name) for name in self.account_ids[:3] + self.account_ids[6:]],
+            "accounts": [self._account(name) for name in listed_accounts],
             "subscriptions": [self._subscription(name) for name in self.subscription_ids],
             "churn_events": self._with_copies([self._churn_event() for _ in range(70)]),
             "feature_usage": self._with_copies([self._usage() for _ in range(2500)]),

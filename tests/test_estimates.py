@@ -89,7 +89,8 @@ def test_the_sample_fills_every_stratum_whatever_the_order(spark, odd_rows, odd_
 
 def test_the_sample_favours_no_subscription_and_no_day(spark, tmp_path):
     terms = [subscription(f"s{number}", "a", "2022-01-01") for number in range(50)]
-    data = write_tables(tmp_path, subscriptions=terms, calendar=calendar("2023-01-01", "2024-12-31"))
+    days = calendar("2023-01-01", "2024-12-31")
+    data = write_tables(tmp_path, subscriptions=terms, calendar=days)
     rows = leakage.audit_sample(spark, data, draws=100).collect()
     by_subscription = Counter(row.subscription_id for row in rows)
     by_day = Counter(row.cl_date.day for row in rows if row.cl_date.day <= 28)

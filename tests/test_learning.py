@@ -52,7 +52,8 @@ def test_trial_scores_rank_later_trials(spark, data):
     scores = learning.trial_conversion_scores(spark, data).toPandas()
     trials = """SELECT account_id, trial_date, (days_to_pay IS NOT NULL)::INT FROM first_trials
         WHERE trial_date BETWEEN DATE '2024-01-01' AND DATE '2024-11-30'"""
-    assert as_tuples(scores, "account_id", "trial_date", "converted") == Counter(exact(data, trials))
+    listed = as_tuples(scores, "account_id", "trial_date", "converted")
+    assert listed == Counter(exact(data, trials))
     assert scores.chance.between(0, 1).all()
     assert len(scores) < 300 or area_under_roc(scores, "converted", "chance") >= 0.62
 

@@ -1,4 +1,4 @@
-"""Archives, change feeds and resent usage. The damaged files and records are made up for the test."""
+"""Archives, change feeds and resent usage. Damaged files and records are made up for the test."""
 
 import csv
 import io
@@ -55,7 +55,8 @@ def read_one_by_one(content: bytes):
             if table not in EXPORTED_TABLES:
                 continue
             text = io.StringIO(archive.read(member).decode("utf-8-sig"), newline="")
-            kinds = {f.name: PLAIN_VALUES[f.dataType.simpleString()] for f in exported_fields(table)}
+            fields = exported_fields(table)
+            kinds = {field.name: PLAIN_VALUES[field.dataType.simpleString()] for field in fields}
             for row in csv.DictReader(text):
                 whole = None not in row and None not in row.values()
                 if whole and all(re.fullmatch(kinds[n][0], v) for n, v in row.items() if v):
