@@ -41,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _marts(spark: SparkSession, options: argparse.Namespace) -> Marts:
-    return Marts(Tables(spark, options.data), options.warehouse, options.audit_start)
+    return Marts(Tables(spark, options.data).summarized(), options.warehouse, options.audit_start)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:

@@ -24,6 +24,11 @@ def all_offsets() -> Column:
     return F.sequence(F.lit(0), F.lit(MAX_DAYS - 1))
 
 
+def single_days() -> Column:
+    """The array of all sets that hold exactly one day."""
+    return F.expr(f"array({', '.join(f'{1 << offset}L' for offset in range(MAX_DAYS))})")
+
+
 def of_day(day: Column | str) -> Column:
     """The set that holds only `day`."""
     return at_offset(F.dayofmonth(day) - 1)

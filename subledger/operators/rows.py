@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COPY_BLOCK = "copy_block"
-_COPIES_PER_BLOCK = 10_000
+FIRST_COPY = "first_copy"
+_PARTS_PER_STEP = 10_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -51,17 +51,23 @@ def first_per_group(
     return numbered.where(F.col(place) <= count)
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as many times as its column `copies` says, which must be at least 1.
+def split_copies(rows: DataFrame, copies: str, most: int) -> DataFrame:
+    """Split each row that stands for many `copies` into rows that stand for at most `most`.
 
-    Copies are made in blocks, so that no huge array is needed for a huge count. The added column
-    `COPY_BLOCK` numbers the blocks; partitioning by it spreads the copies of one row over tasks.
+    The added column `FIRST_COPY` tells a row's parts apart; partitioning by it spreads them over
+    tasks. The split takes two steps, so that even a huge count needs no huge array.
     """
-    last_block = F.floor((F.col(copies) - 1) / _COPIES_PER_BLOCK)
-    remaining = F.col(copies) - F.col(COPY_BLOCK) * _COPIES_PER_BLOCK
-    in_block = F.least(remaining, F.lit(_COPIES_PER_BLOCK))
-    return (
-        rows.withColumn(COPY_BLOCK, F.explode(F.sequence(F.lit(0), last_block)))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block)))
-        .drop("_copy", copies)
-    )
+    count, skipped = F.col(copies), F.col("_skipped")
+    rows = rows.withColumn(FIRST_COPY, F.lit(0))
+    for size in (most * _PARTS_PER_STEP, most):
+        starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(size)))
+        rows = rows.withColumn("_skipped", starts).withColumns(
+            {FIRST_COPY: F.col(FIRST_COPY) + skipped, copies: F.least(count - skipped, F.lit(size))}
+        )
+    return rows.drop("_skipped")
+
+
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as its column `copies` says. Use `split_copies` on large counts."""
+    each = F.explode(F.sequence(F.lit(1), F.col(copies)))
+    return rows.withColumn(copies, each).drop(copies)

@@ -118,7 +118,7 @@ def sample_days(months: DataFrame, draws: int, seed: int) -> DataFrame:
     def lot(day: Column) -> Column:
         return F.when(day_sets.overlaps(day, F.col("days")), F.xxhash64("month_hash", day))
 
-    lots = F.transform(day_sets.all_offsets(), lambda offset: lot(day_sets.at_offset(offset)))
+    lots = F.transform(day_sets.single_days(), lot)
     statuses = split_by_status(months)
     rated = statuses.withColumn(
         "month_hash", F.xxhash64(F.lit(seed), "subscription_id", "cal_month")

@@ -55,7 +55,7 @@ def merge_subscription_changes(
     tables = Tables(spark, data_dir)
     changes = tables.staged("subscription_changes")
     path = f"{warehouse_folder(spark, warehouse)}/current_subscriptions"
-    stored = MergedTable(spark, path, latest_states)
+    stored = MergedTable(spark, path, latest_states, ["subscription_id"])
     if not stored.exists():
         stored.replace(as_states(tables.subscriptions, changes))
     stored.merge(changes)

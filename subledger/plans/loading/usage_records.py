@@ -31,7 +31,7 @@ class UsageRecords:
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.current = MergedTable(spark, f"{warehouse}/usage_records", latest_records)
+        self.current = MergedTable(spark, f"{warehouse}/usage_records", latest_records, RECORD_KEY)
         self.quarantine = MergedTable(spark, f"{warehouse}/usage_records_quarantine", _most_copies)
 
     def upsert(self, load: DataFrame) -> None:

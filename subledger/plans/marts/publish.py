@@ -11,7 +11,7 @@ from subledger.functions.measures import flag, total
 from subledger.operators.rows import stack
 from subledger.plans.models.account_months import monthly_mart_rows
 from subledger.plans.models.observation import Observation
-from subledger.plans.models.usage_audit import UsageAudit, daily_mart_rows, used_days_by_month
+from subledger.plans.models.usage_audit import UsageAudit, daily_mart_rows
 from subledger.plans.models.views import (
     DAILY_MART,
     MONTHLY_MART,
@@ -66,11 +66,7 @@ class Marts:
 
     def build_daily(self) -> None:
         """Replace the usage audit in full."""
-        self.build_daily_from(self.tables.feature_usage)
-
-    def build_daily_from(self, usage: DataFrame) -> None:
-        """Replace the usage audit with one that knows only this staged `usage`."""
-        months = self.audit.all_months(used_days_by_month(usage))
+        months = self.audit.all_months(self.tables.usage_months)
         self.daily.replace(daily_mart_rows(months, for_storage=True))
 
     def read_daily(self) -> DataFrame:
@@ -167,7 +163,7 @@ def build_and_test_all(
     audit_start: date = AUDIT_START,
 ) -> DataFrame:
     """Rebuild both marts, run all data tests, and list each model with its rows and failures."""
-    marts = Marts(Tables(spark, data_dir), warehouse, audit_start)
+    marts = Marts(Tables(spark, data_dir).summarized(), warehouse, audit_start)
     marts.build()
     marts.test(today)
     return marts.summary()

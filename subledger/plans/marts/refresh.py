@@ -18,7 +18,7 @@ from subledger.plans.models.usage_audit import (
     usage_status,
     used_days_by_month,
 )
-from subledger.session import checkpoint
+from subledger.session import checkpoint, materialize
 from subledger.settings import AUDIT_START, INITIAL_LOAD_END
 from subledger.sources.stored import StoredTable
 from subledger.sources.tables import Tables
@@ -78,12 +78,13 @@ def refresh_daily_mart(
 
     If the warehouse has no audit yet, one is first built from what was loaded before.
     """
-    marts = Marts(Tables(spark, data_dir), warehouse, audit_start)
-    usage = marts.tables.feature_usage
+    tables = Tables(spark, data_dir)
     is_new = F.col("loaded_at") >= timestamp_literal(loaded_since)
+    earlier = tables.replacing(feature_usage=tables.raw("feature_usage").where(~is_new))
+    marts = Marts(earlier, warehouse, audit_start)
     if not marts.daily.exists():
-        marts.build_daily_from(usage.where(~is_new))
-    return add_usage_to_mart(marts.daily, marts.audit, usage.where(is_new))
+        marts.build_daily()
+    return add_usage_to_mart(marts.daily, marts.audit, tables.feature_usage.where(is_new))
 
 
 def compare_monthly_marts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -117,13 +118,13 @@ def monthly_mart_restatement(
     The mart is rebuilt in full, since one changed end date can add a month to every account. If
     the warehouse has no mart yet, one is first built from the subscriptions as exported.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).summarized()
     exported = Marts(tables, warehouse)
     if not exported.monthly.exists():
         exported.build_monthly()
     old = exported.monthly.read()
 
     current = apply_changes(tables.raw("subscriptions"), tables.raw("subscription_changes"))
-    restated = Marts(tables.replacing(subscriptions=checkpoint(current)), exported.warehouse)
+    restated = Marts(tables.replacing(subscriptions=materialize(current)), exported.warehouse)
     restated.build_monthly()
     return compare_monthly_marts(old, restated.monthly.read())

@@ -14,7 +14,6 @@ from subledger.operators.rows import stack
 from subledger.operators.spines import expand_months, spread_for_expansion
 from subledger.operators.timelines import so_far
 from subledger.plans.models.observation import Observation
-from subledger.plans.models.subscription_months import sum_usage_by_month
 from subledger.sources.calendar import Calendar
 from subledger.sources.tables import Tables
 
@@ -111,7 +110,7 @@ def _account_events(tables: Tables, calendar: Calendar, with_usage: bool) -> Dat
     ).where(F.col("account_id").isNotNull() & calendar.lists_month(F.col("month")))
     events = [starts, notices]
     if with_usage:
-        events.append(_usage_since_start(tables.feature_usage, terms))
+        events.append(_usage_since_start(tables.usage_months, terms))
     return (
         stack(events)
         .groupBy("account_id", "month", F.coalesce("billed_until", "month").alias("billed_until"))
@@ -119,17 +118,13 @@ def _account_events(tables: Tables, calendar: Calendar, with_usage: bool) -> Dat
     )
 
 
-def _usage_since_start(usage: DataFrame, terms: DataFrame) -> DataFrame:
+def _usage_since_start(usage_months: DataFrame, terms: DataFrame) -> DataFrame:
     """Monthly usage under its account. Undated usage and usage before the start month count 0."""
-    used_in, start_month = month_number("usage_month"), F.col("start_month")
-    return (
-        sum_usage_by_month(usage)
-        .join(terms, "subscription_id")
-        .select(
-            "account_id",
-            F.greatest(used_in, start_month).alias("month"),
-            F.when(used_in >= start_month, F.col("usage_count")).alias("usage_count"),
-        )
+    used_in, start_month = F.col("month"), F.col("start_month")
+    return usage_months.join(terms, "subscription_id").select(
+        "account_id",
+        F.greatest(used_in, start_month).alias("month"),
+        F.when(used_in >= start_month, F.col("usage_count")).alias("usage_count"),
     )
 
 

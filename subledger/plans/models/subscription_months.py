@@ -29,10 +29,10 @@ REVENUE_COLUMNS = [
 ]
 
 
-def sum_usage_by_month(usage: DataFrame) -> DataFrame:
+def monthly_usage_counts(tables: Tables) -> DataFrame:
     """The usage count of each subscription and month. Null ids and months are groups too."""
-    months = usage.groupBy("subscription_id", month_start("usage_date").alias("usage_month"))
-    return months.agg(F.sum("usage_count").alias("usage_count"))
+    usage_month = month_date("month").alias("usage_month")
+    return tables.usage_months.select("subscription_id", usage_month, "usage_count")
 
 
 def sum_refunds_by_month(churn_events: DataFrame) -> DataFrame:
@@ -56,10 +56,7 @@ def subscription_months(tables: Tables, calendar: Calendar) -> DataFrame:
         .where(calendar.lists_month(F.col("month")))
     )
     refunds = pack_months(churn_months, "account_id", "refund_amount_usd", "refunds")
-    usage_months = sum_usage_by_month(tables.feature_usage).withColumn(
-        "month", month_number("usage_month")
-    )
-    usage = pack_months(usage_months, "subscription_id", "usage_count", "usage")
+    usage = pack_months(tables.usage_months, "subscription_id", "usage_count", "usage")
 
     month, start_month = F.col("month"), F.col("start_month")
     terms = tables.subscriptions.withColumns(
@@ -96,7 +93,7 @@ def subscription_months(tables: Tables, calendar: Calendar) -> DataFrame:
 
 def usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly usage of each subscription. Every row counts, so the total equals the table's."""
-    return sum_usage_by_month(Tables(spark, data_dir).feature_usage)
+    return monthly_usage_counts(Tables(spark, data_dir))
 
 
 def refund_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from subledger.functions import day_sets
 from subledger.functions.dates import month_date, month_number
 from subledger.functions.measures import flag, or_zero
-from subledger.operators.rows import COPY_BLOCK, repeat_rows
+from subledger.operators.rows import FIRST_COPY, repeat_rows, split_copies
 from subledger.operators.skew import salted_join, scan_position
 from subledger.operators.spines import expand_days, expand_months, pack_months, spread_for_expansion
 from subledger.session import shuffle_partitions
@@ -126,7 +126,7 @@ class UsageAudit:
 
 def audited_months(tables: Tables, audit_start: date = AUDIT_START) -> DataFrame:
     """Every audited subscription month, held against all usage in `tables`."""
-    return UsageAudit.of(tables, audit_start).all_months(used_days_by_month(tables.feature_usage))
+    return UsageAudit.of(tables, audit_start).all_months(tables.usage_months)
 
 
 def churn_days(churn_events: DataFrame, calendar: Calendar) -> DataFrame:
@@ -139,10 +139,11 @@ def churn_days(churn_events: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _churn_by_account(churn_events: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per account: each month's first churn day, and by month the days with further notices."""
-    repeat = F.struct(
-        day_sets.of_day("churn_date").alias("days"), (F.col("notices") - 1).alias("copies")
-    )
+    """Per account: each month's first churn day, and `repeats`.
+
+    These map a month, and then a day with several notices, to their number.
+    """
+    repeat = F.when(F.col("notices") > 1, F.struct(day_sets.of_day("churn_date"), "notices"))
     repeats_of_month = F.when(F.size("repeats") > 0, F.struct("month", "repeats"))
     return (
         churn_days(churn_events, calendar)
@@ -150,7 +151,7 @@ def _churn_by_account(churn_events: DataFrame, calendar: Calendar) -> DataFrame:
         .groupBy("account_id", month_number("churn_date").alias("month"))
         .agg(
             F.min("churn_date").alias("churn_date"),
-            F.collect_list(F.when(F.col("notices") > 1, repeat)).alias("repeats"),
+            F.map_from_entries(F.collect_list(repeat)).alias("repeats"),
         )
         .groupBy("account_id")
         .agg(
@@ -199,12 +200,17 @@ def split_by_status(months: DataFrame) -> DataFrame:
 def _mart_parts(months: DataFrame) -> DataFrame:
     """The sets of `days` that the mart lists, and in how many `copies`.
 
-    A month has one copy of all its days, and more of each day with several churn notices.
+    A month is one part, unless it has a day with several churn notices; then each day is one.
     """
-    whole_month = F.array(F.struct(F.col("listed_days").alias("days"), F.lit(1).alias("copies")))
-    repeats = F.try_element_at("repeats", F.col("month"))
-    parts = F.coalesce(F.concat(whole_month, repeats), whole_month)
-    return months.select("*", F.inline(parts)).drop("repeats")
+    days, listed = F.col("days"), F.col("listed_days")
+    parts = F.when(F.isnull("repeats"), F.array(listed)).otherwise(day_sets.single_days())
+    return (
+        months.withColumn("repeats", F.try_element_at("repeats", F.col("month")))
+        .withColumn("days", F.explode(parts))
+        .where(day_sets.overlaps(days, listed))
+        .withColumn("copies", F.coalesce(F.try_element_at("repeats", days), F.lit(1)))
+        .drop("repeats")
+    )
 
 
 def count_mart_statuses(months: DataFrame) -> DataFrame:
@@ -225,17 +231,19 @@ def daily_mart_rows(months: DataFrame, for_storage: bool = False) -> DataFrame:
     """Expand audited months to days. A day appears once for each churn notice it has, if any.
 
     `for_storage` adds `cal_month` and orders the rows by month, subscription, account and day.
-    The shuffle this takes moves the monthly rows; the daily ones never leave their task.
+    Only the monthly rows are shuffled and sorted for that; the daily ones come out in order.
     """
-    parts = repeat_rows(_mart_parts(months), "copies")
+    # No part yields more rows than a month has days, so even ranges of parts are even in rows.
+    parts = split_copies(_mart_parts(months), "copies", day_sets.MAX_DAYS)
     if for_storage:
         # The number of tasks is fixed, since the shuffled rows are yet to grow thirtyfold.
-        tasks, order = shuffle_partitions(months.sparkSession), ["cal_month", "subscription_id"]
-        parts = parts.repartitionByRange(tasks, *order, COPY_BLOCK).sortWithinPartitions(*order)
+        tasks = shuffle_partitions(months.sparkSession)
+        order = ["cal_month", "subscription_id", "days", FIRST_COPY]
+        parts = parts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
     day = F.col("day")
     is_used = day_sets.overlaps(day, F.col("used_days"))
-    rows = expand_days(parts, "cal_month", F.col("days")).select(
+    rows = repeat_rows(expand_days(parts, "cal_month", F.col("days")), "copies").select(
         "subscription_id",
         "account_id",
         "cl_date",
@@ -248,6 +256,4 @@ def daily_mart_rows(months: DataFrame, for_storage: bool = False) -> DataFrame:
         usage_status(day, is_used).alias("usage_status"),
         "cal_month",
     )
-    if for_storage:
-        return rows.sortWithinPartitions("cal_month", "subscription_id", "account_id", "cl_date")
-    return rows.drop("cal_month")
+    return rows if for_storage else rows.drop("cal_month")

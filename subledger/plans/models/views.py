@@ -9,8 +9,8 @@ from subledger.plans.models.observation import Observation
 from subledger.plans.models.subscription_months import (
     FACT_COLUMNS,
     REVENUE_COLUMNS,
+    monthly_usage_counts,
     subscription_months,
-    sum_usage_by_month,
 )
 from subledger.plans.models.usage_audit import audited_months, daily_mart_rows
 from subledger.sources.schemas import EXPORTED_TABLES, exported_columns
@@ -30,7 +30,7 @@ def intermediate_models(tables: Tables, observation: Observation) -> dict[str, D
     """The monthly models of usage and of subscriptions."""
     months = subscription_months(tables, observation.observed)
     return {
-        "usage_by_month": sum_usage_by_month(tables.feature_usage),
+        "usage_by_month": monthly_usage_counts(tables),
         "subscription_month_fact": months.select(FACT_COLUMNS),
         "actual_revenue": months.select(REVENUE_COLUMNS),
     }

@@ -96,7 +96,7 @@ def data_test_report(
     spark: SparkSession, data_dir: str, today: date = TODAY, audit_start: date = AUDIT_START
 ) -> DataFrame:
     """Run all data tests on the models as the raw tables give them now, storing nothing."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).summarized()
     observation = Observation(tables)
     views = staging_models(tables) | intermediate_models(tables, observation)
     return check_models(views | mart_models(tables, observation, audit_start), today)

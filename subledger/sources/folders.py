@@ -13,9 +13,13 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._files.exists(self._path(name))
+
     def names_in(self, name: str) -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
-        if not self._files.exists(self._path(name)):
+        if not self.exists(name):
             return []
         entries = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))

@@ -7,14 +7,22 @@ table. Nothing is ever removed, so a reader keeps the version that it opened.
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from subledger.session import using_settings
 from subledger.sources.folders import Folder
 
+# With a writer per partition, Spark need not sort the rows, and files keep their order.
+_KEEP_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": str(2**31 - 1)}
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012}.json"
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -28,7 +36,8 @@ class StoredTable:
     """A table at `path` with one writer at a time.
 
     Writes may carry a rising `batch` number. It is recorded together with the rows, and a batch
-    that the table already holds is skipped, so a restarted job can simply write it again.
+    that the table already holds is skipped, so a restarted job can simply write it again. Rows for
+    a partitioned table should be laid out so that each task holds only a few partitions.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -36,6 +45,7 @@ class StoredTable:
         self.path = path
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._seen = _Version()
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -78,10 +88,11 @@ class StoredTable:
         return [f"{self.path}/data/{name}" for name in unused]
 
     def _current(self) -> _Version:
-        names = self._folder.names_in("versions")
-        if not names:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"versions/{names[-1]}")))
+        """The last version. Streams write many, so they are listed only if there is a newer."""
+        if self._seen.number == 0 or self._folder.exists(_version_file(self._seen.number + 1)):
+            for name in self._folder.names_in("versions")[-1:]:
+                self._seen = _Version(**json.loads(self._folder.read_text(f"versions/{name}")))
+        return self._seen
 
     def _scan(self, schema_json: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(schema_json)
@@ -99,7 +110,8 @@ class StoredTable:
             return
         number = old.number + 1
         target = f"data/write=v{number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{target}", partitionBy=self.partition_by)
+        with using_settings(rows.sparkSession, _KEEP_ORDER if self.partition_by else {}):
+            rows.write.parquet(f"{self.path}/{target}", partitionBy=self.partition_by)
         written = [target]
         if self.partition_by:
             written = [f"{target}/{name}" for name in self._folder.names_in(target)]
@@ -109,7 +121,8 @@ class StoredTable:
             folders=choose_folders(old.folders, written),
             last_batch=old.last_batch if batch is None else batch,
         )
-        self._folder.create_text(f"versions/{number:012}.json", json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(number), json.dumps(asdict(version)))
+        self._seen = version
 
 
 class MergedTable(StoredTable):
@@ -118,6 +131,9 @@ class MergedTable(StoredTable):
     `combine` reduces any rows of the table to their current state, for instance the latest row
     or the sum for each key. It must give the same result however its input was combined before.
     Updates are appended and combined on reading, and are folded together once they pile up.
+
+    If `combine` works within each value of a `key` that is never null, naming that key keeps the
+    bulk of the table out of it: rows whose key no update has are read as they are.
     """
 
     def __init__(
@@ -125,10 +141,12 @@ class MergedTable(StoredTable):
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
+        key: Sequence[str] = (),
         max_folders: int = 16,
     ):
         super().__init__(spark, path)
         self.combine = combine
+        self.key = list(key)
         self.max_folders = max_folders
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -157,5 +175,13 @@ class MergedTable(StoredTable):
             self._write(folded, None, lambda old, new: old[:keep] + new)
 
     def _scan(self, schema_json: dict, folders: list[str]) -> DataFrame:
-        rows = super()._scan(schema_json, folders)
-        return self.combine(rows).select(rows.columns) if len(folders) > 1 else rows
+        if len(folders) == 1:
+            return super()._scan(schema_json, folders)
+        if not self.key:
+            rows = super()._scan(schema_json, folders)
+            return self.combine(rows).select(rows.columns)
+
+        bulk = super()._scan(schema_json, folders[:1])
+        updates = super()._scan(schema_json, folders[1:])
+        changed = self.combine(bulk.join(updates, self.key, "left_semi").unionByName(updates))
+        return bulk.join(updates, self.key, "left_anti").unionByName(changed).select(bulk.columns)

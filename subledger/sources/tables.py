@@ -3,7 +3,11 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from subledger.functions import day_sets
+from subledger.functions.dates import month_date, month_number
+from subledger.session import materialize
 from subledger.sources.calendar import Calendar
 from subledger.sources.price_list import PriceList
 from subledger.sources.schemas import RAW_SCHEMAS
@@ -26,10 +30,23 @@ class Tables:
         self._raw = {
             name: rows.select(RAW_SCHEMAS[name].names) for name, rows in raw_tables.items()
         }
+        self._usage_summary: DataFrame | None = None
 
     def replacing(self, **raw_tables: DataFrame) -> "Tables":
         """The same input with other rows in some of its raw tables."""
-        return Tables(self.spark, self.data_dir, **(self._raw | raw_tables))
+        tables = Tables(self.spark, self.data_dir, **(self._raw | raw_tables))
+        if "feature_usage" not in raw_tables:
+            tables._usage_summary = self._usage_summary
+        return tables
+
+    def summarized(self) -> "Tables":
+        """The same input with `usage_months` computed now, for jobs that build several models.
+
+        Usage is by far the largest table, and that summary is all that the models need of it.
+        """
+        tables = self.replacing()
+        tables._usage_summary = materialize(self.usage_months)
+        return tables
 
     def raw(self, table: str) -> DataFrame:
         """The table as it was loaded, with its declared schema."""
@@ -74,10 +91,30 @@ class Tables:
     def support_tickets(self) -> DataFrame:
         return self.staged("support_tickets")
 
+    @cached_property
+    def usage_months(self) -> DataFrame:
+        """The `usage_count` and the set of `used_days` per subscription and `month` number.
+
+        Null ids and months are groups too.
+        """
+        if self._usage_summary is not None:
+            return self._usage_summary
+        month = month_number("usage_date").alias("month")
+        return self.feature_usage.groupBy("subscription_id", month).agg(
+            F.sum("usage_count").alias("usage_count"),
+            F.bit_or(day_sets.of_day("usage_date")).alias("used_days"),
+        )
+
     @cached_property
     def usage_dates(self) -> DataFrame:
-        """The dates that occur in usage. Parses each distinct text instead of each row."""
-        return stage("feature_usage", self.raw("feature_usage").select("usage_date").distinct())
+        """Dates that occur in usage, the earliest and the latest among them."""
+        if self._usage_summary is None:
+            # Parses each distinct text instead of each row.
+            return stage("feature_usage", self.raw("feature_usage").select("usage_date").distinct())
+        month, days = month_date("month"), F.col("used_days")
+        ends = F.array(day_sets.earliest(month, days), day_sets.latest(month, days))
+        months = self.usage_months.groupBy("month").agg(F.bit_or(days).alias("used_days"))
+        return months.select(F.explode(ends).alias("usage_date"))
 
     @cached_property
     def calendar(self) -> Calendar:

@@ -14,7 +14,7 @@ from subledger.operators.timelines import days_around
 from subledger.plans.leakage.improper_use import leaking_months
 from subledger.plans.models.activity import account_usage_by_day
 from subledger.plans.models.usage_audit import UsageAudit, usage_status
-from subledger.session import checkpoint
+from subledger.session import checkpoint, materialize
 from subledger.settings import AUDIT_START
 from subledger.sources.tables import Tables
 from subledger.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -64,7 +64,7 @@ def stream_leakage_alerts(
     """
     job = StreamJob("stream_leakage_alerts", Tables(spark, data_dir), warehouse, pace)
     audit = UsageAudit.of(job.tables, audit_start)
-    audit = replace(audit, terms=checkpoint(audit.terms))
+    audit = replace(audit, terms=materialize(audit.terms.drop("repeats")))
     raised = job.table("alerts")
 
     def new_alerts(usage: DataFrame) -> DataFrame:

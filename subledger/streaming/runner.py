@@ -4,14 +4,13 @@ Spark's checkpoint replays an unfinished batch under the same number, and stored
 batch numbers that they already hold. No job has a watermark: no row may be dropped as late.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.session import warehouse_folder
+from subledger.session import using_settings, warehouse_folder
 from subledger.sources.staging import stage
 from subledger.sources.stored import MergedTable
 from subledger.sources.tables import Tables
@@ -69,10 +68,12 @@ class StreamJob:
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new or updated rows and its number to `store`."""
-        interval = self.pace.interval
+        spark, interval = self.tables.spark, self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        with _defaults(self.tables.spark, _STATE_SETTINGS):
+        # The session's own choices win. A stream copies the settings as it starts.
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        with using_settings(spark, settings):
             query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
@@ -109,16 +110,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the `settings` that the session leaves unset. A stream copies them as it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

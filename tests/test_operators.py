@@ -18,7 +18,13 @@ from subledger.operators.ordered import (
     cut_into_ranges,
     with_ordered,
 )
-from subledger.operators.rows import COPY_BLOCK, first_per_group, from_values, repeat_rows
+from subledger.operators.rows import (
+    FIRST_COPY,
+    first_per_group,
+    from_values,
+    repeat_rows,
+    split_copies,
+)
 from subledger.operators.skew import heavy_hitters, lookup_join, salted_join
 from subledger.operators.spines import expand_days, expand_runs
 from subledger.operators.timelines import join_nearest, level_changes, levels, merge_intervals
@@ -114,11 +120,16 @@ def test_the_first_rows_of_a_group_are_picked_before_the_shuffle(skewed, capsys)
         first_per_group(skewed, ["key"], ["id"], 100_000, "place")
 
 
-def test_many_copies_of_a_row_come_in_blocks(spark):
+@pytest.mark.parametrize("most", [1, 31, 10_000])
+def test_many_copies_of_a_row_come_in_blocks(spark, most):
     counts = [1, 10_000, 10_001, 25_000]
     rows = from_values(spark, [(count, count) for count in counts], "wanted int, copies bigint")
-    repeated = repeat_rows(rows, "copies").groupBy("wanted").agg(F.count("*"), F.max(COPY_BLOCK))
-    assert sorted(repeated.collect()) == list(zip(counts, counts, [0, 0, 1, 2]))
+    repeated = repeat_rows(split_copies(rows, "copies", most), "copies")
+    assert sorted(repeated.groupBy("wanted", FIRST_COPY).count().collect()) == [
+        (count, first, min(most, count - first))
+        for count in counts
+        for first in range(0, count, most)
+    ]
 
 
 def test_day_sets_agree_with_python_sets(spark):
