@@ -9,8 +9,9 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from subledger.catalog import JOBS, SUBJECTS
+from subledger.plans.loading.archive_loads import with_archives
 from subledger.plans.marts.publish import Marts, log_failures
-from subledger.plans.quality import data_test_report
+from subledger.plans.quality.suite import check_views
 from subledger.session import build_session, checkpoint
 from subledger.settings import AUDIT_START, TODAY
 from subledger.sources.tables import Tables
@@ -21,6 +22,17 @@ TESTS_FAILED = 3
 # Jobs that report data tests, with the condition that marks a failure in their rows.
 _FAILURE_CONDITIONS = {"data_test_report": "NOT passed", "build_and_test_all": "failed_tests > 0"}
 
+_OUTPUT_OPTIONS = {
+    "parquet": {},
+    "json": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 _OPTION_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): str}
 
 
@@ -40,8 +52,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if options.action(spark, options) else TESTS_FAILED
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    tables = Tables(spark, options.data)
+    if options.with_archives:
+        tables = with_archives(tables, options.warehouse)
+    return tables.summarized()
+
+
 def _marts(spark: SparkSession, options: argparse.Namespace) -> Marts:
-    return Marts(Tables(spark, options.data).summarized(), options.warehouse, options.audit_start)
+    return Marts(_tables(spark, options), options.warehouse, options.audit_start)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -54,7 +73,7 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run all data tests: on the stored marts, or without a warehouse on computed ones."""
     if options.warehouse:
         return _marts(spark, options).test(options.today)
-    report = data_test_report(spark, options.data, options.today, options.audit_start)
+    report = check_views(_tables(spark, options), options.today, options.audit_start)
     return log_failures(report) == 0
 
 
@@ -76,7 +95,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     if failure:
         rows = checkpoint(rows)
     if options.output:
-        rows.write.parquet(options.output)
+        rows.write.save(options.output, options.format, **_OUTPUT_OPTIONS[options.format])
     else:
         rows.show(options.show, truncate=False)
     return failure is None or rows.where(failure).isEmpty()
@@ -107,7 +126,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data", required=True, help="folder of the raw tables")
+    common.add_argument("--data", required=True, help="folder of the raw tables, or catalog:SCHEMA")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
 
     parser = argparse.ArgumentParser(prog="subledger", description=__doc__)
@@ -116,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, action in {"build": _build, "test": _test, "build-and-test": _build_and_test}.items():
         command = commands.add_parser(name, parents=[common], help=_summary(action))
         command.add_argument("--warehouse", required=name != "test", help="folder of the marts")
+        command.add_argument(
+            "--with-archives", action="store_true", help="load delivered archives and include them"
+        )
         _add_option(command, "audit_start", AUDIT_START)
         if name != "build":
             _add_option(command, "today", TODAY)
@@ -126,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         command = jobs.add_parser(name, parents=[common], description=inspect.getdoc(job))
-        command.add_argument("--output", help="new folder to write the rows to, as Parquet")
+        command.add_argument("--output", help="new folder to write the rows to")
+        command.add_argument("--format", choices=_OUTPUT_OPTIONS, default="parquet")
         command.add_argument("--show", type=int, default=30, help="rows to print without --output")
         for option, default in _defaults_of(job).items():
             _add_option(command, option, default)

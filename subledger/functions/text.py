@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scripts that are written without blanks, in which every character counts as a word.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー\p{IsThai}"
 _WORD = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+"
 
 # Punctuation and line breaks that end a clause.
@@ -39,6 +39,11 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(ascii_lower(text)), F.lit(_WORD), 0)
 
 
+def as_written(phrase: Column | str) -> Column:
+    """Blank-separated `words` without the blanks that their script would not have."""
+    return F.regexp_replace(phrase, rf"(?<=[{_UNSPACED}]) (?=[{_UNSPACED}])", "")
+
+
 def word_pairs(word_list: Column) -> Column:
     """Each two neighbouring words, joined by a blank."""
     pairs = F.greatest(F.size(word_list) - 1, F.lit(0))

@@ -79,7 +79,11 @@ def cost_by_day(history: DataFrame) -> DataFrame:
 
 
 def daily_credit_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost timeline: credits used per day and warehouse, from the query history."""
+    """The cost timeline: credits used per day and warehouse, from the query history.
+
+    Each query is charged for its whole running time, even if others ran beside it. One that
+    crosses midnight is split between the days.
+    """
     return cost_by_day(Tables(spark, data_dir).raw("query_history"))
 
 
@@ -111,12 +115,18 @@ def rank_spenders(history: DataFrame, *by: str) -> DataFrame:
 
 
 def credit_cost_by_user_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whose queries, and which kinds of query, took the most credits."""
+    """Whose queries, and which kinds of query, took the most credits.
+
+    Failed queries cost as much as others, and are also shown apart. Equal costs share a rank.
+    """
     return rank_spenders(Tables(spark, data_dir).raw("query_history"), "user_name", "query_type")
 
 
 def costliest_query_patterns(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
-    """The recurring query shapes that took the most credits, which are the ones worth tuning."""
+    """The recurring query shapes that took the most credits, which are the ones worth tuning.
+
+    Queries have the same shape if they differ only in numbers, white space and ASCII letter case.
+    """
     history = Tables(spark, data_dir).raw("query_history")
     billed = history.where(is_billed() & F.col("query_text").isNotNull())
     order = [F.desc("cost"), "pattern"]

@@ -42,10 +42,10 @@ def up_periods(history: DataFrame, idle_seconds: int) -> DataFrame:
 
 
 def warehouse_uptime_cost(spark: SparkSession, data_dir: str, idle_seconds: int = 60) -> DataFrame:
-    """Uptime and its credits per day and warehouse, if it suspends after `idle_seconds`.
+    """Uptime and its credits per day and warehouse, when concurrent queries share the time.
 
-    Running it with several values shows what a shorter wait would save in credits, and what it
-    would cost in further starts.
+    A warehouse suspends after `idle_seconds` without a query. Trying several values shows what a
+    shorter wait would save in credits, and what it would cost in further starts.
     """
     seconds = F.sum(seconds_between(F.col("up"), F.col("down")))
     return (

@@ -47,7 +47,11 @@ def summarize_reasons(notices: DataFrame, subscriptions: DataFrame) -> DataFrame
 
 
 def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why accounts leave, what is refunded and how many come back, per quarter and reason."""
+    """Why accounts leave, what is refunded and how many come back, per quarter and reason.
+
+    Identical notices count once. A notice is `won_back` if the account starts another subscription
+    within 180 days.
+    """
     tables = Tables(spark, data_dir)
     return summarize_reasons(tables.staged_once("churn_events"), tables.subscriptions)
 
@@ -70,7 +74,11 @@ def survival_curves(subscriptions: DataFrame, today: date) -> DataFrame:
 
 
 def subscription_survival(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Survival curves of regular subscriptions by tier, allowing for those that still run."""
+    """Survival curves of regular subscriptions by tier, allowing for those that still run.
+
+    One row per tier and age in days at which a subscription ended, with the Kaplan-Meier estimate
+    of outliving that age.
+    """
     return survival_curves(Tables(spark, data_dir).subscriptions.where(~is_trial()), today)
 
 
@@ -118,7 +126,11 @@ def activity_before(moments: DataFrame, usage_days: DataFrame, tickets: DataFram
 
 
 def activity_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage and support activity of each account in the weeks before it churned."""
+    """Usage and support activity of each account in the weeks before it churned.
+
+    One row per account and day of notice: the usage of the 30 days before and of the 30 before
+    those, the last used day, and the distinct tickets of the 90 days before.
+    """
     tables = Tables(spark, data_dir)
     churns = tables.churn_events.select("account_id", F.col("churn_date").alias("day"))
     leavers = churns.select("account_id").distinct()

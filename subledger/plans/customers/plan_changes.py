@@ -39,7 +39,11 @@ def count_plan_moves(subscriptions: DataFrame) -> DataFrame:
 
 
 def plan_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Moves between plan tiers from one subscription to the next, trials aside, and their price."""
+    """Moves between plan tiers from one subscription to the next, trials aside, and their price.
+
+    An account's subscriptions follow each other in the order of their starts. A renewal in the
+    same tier is a move too.
+    """
     return count_plan_moves(Tables(spark, data_dir).subscriptions.where(~is_trial()))
 
 
@@ -135,5 +139,9 @@ def _follow_links(terms: Column) -> Column:
 
 
 def renewal_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subscription traced back through its renewals to the one that began the chain."""
+    """Each subscription traced back through its renewals to the one that began the chain.
+
+    A subscription renews the one of its account that ended last, 1 to 31 days before its start.
+    Chains may branch, and may be of any length.
+    """
     return trace_renewals(Tables(spark, data_dir).subscriptions)

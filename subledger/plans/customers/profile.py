@@ -30,7 +30,11 @@ def usage_by_account(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def account_profile(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """One row per customer with subscriptions, usage, support and churn, for account managers."""
+    """One row per customer with subscriptions, usage, support and churn, for account managers.
+
+    `current_mrr` is the price of what was in force on the day before `today`; all other figures
+    cover the whole history. `top_feature` is the one with the most usage rows.
+    """
     tables = Tables(spark, data_dir)
     current_price = F.when(in_force_on(F.lit(day_before(today))), F.col("mrr_amount"))
     terms = tables.subscriptions.groupBy("account_id").agg(

@@ -58,7 +58,11 @@ def service_levels(tickets: DataFrame) -> DataFrame:
 
 
 def support_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly support response, resolution, escalation and satisfaction by priority."""
+    """Monthly support response, resolution, escalation and satisfaction by priority.
+
+    The median and the 90th percentile of resolution hours are exact. Impossible values, such as
+    negative times, are left out of their measure.
+    """
     return service_levels(Tables(spark, data_dir).staged_once("support_tickets"))
 
 
@@ -118,6 +122,10 @@ def backlog_by_day(tickets: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def ticket_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets opened, closed and still open on every day, with the age of the oldest."""
+    """Tickets opened, closed and still open on every day, with the age of the oldest.
+
+    A ticket leaves the backlog on the day it is closed. Tickets without a submission day, or
+    closed before it, are left out.
+    """
     tables = Tables(spark, data_dir)
     return backlog_by_day(tables.staged_once("support_tickets"), tables.raw("calendar"))

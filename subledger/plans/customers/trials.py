@@ -36,7 +36,11 @@ def first_trials(subscriptions: DataFrame) -> DataFrame:
 
 
 def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trials turn into paid subscriptions, and how soon, by month and referral source."""
+    """How many trials turn into paid subscriptions, and how soon, by month and referral source.
+
+    Only an account's first trial counts. It converts if a priced, regular subscription starts
+    within 30 days of its own start.
+    """
     tables = Tables(spark, data_dir)
     trials, conversions = F.count("*"), F.count("days_to_pay")
     return (

@@ -58,7 +58,10 @@ def count_statuses_by_day(months: DataFrame) -> DataFrame:
 def usage_status_by_day(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """The daily usage log in summary: subscriptions and accounts per day, tier and status."""
+    """The daily usage log in summary: subscriptions and accounts per day, tier and status.
+
+    An account counts under each tier and status that one of its subscriptions has that day.
+    """
     return count_statuses_by_day(audited_months(Tables(spark, data_dir), audit_start))
 
 
@@ -103,7 +106,10 @@ def status_periods(months: DataFrame) -> DataFrame:
 def usage_status_periods(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """The usage audit in compact form: unbroken periods of one status for each subscription."""
+    """The usage audit in compact form: unbroken periods of one status for each subscription.
+
+    Days that the calendar lacks neither count in a period nor end it.
+    """
     return status_periods(audited_months(Tables(spark, data_dir), audit_start))
 
 
@@ -141,5 +147,9 @@ def audit_sample(
     draws: int = 20,
     seed: int = 0,
 ) -> DataFrame:
-    """A repeatable random sample of audited days from each month and status, to check by hand."""
+    """A repeatable random sample of audited days from each month and status, to check by hand.
+
+    Each month and status gives `draws` different subscription days, or all that it has. Another
+    `seed` gives another sample.
+    """
     return sample_days(audited_months(Tables(spark, data_dir), audit_start), draws, seed)

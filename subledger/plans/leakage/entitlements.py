@@ -42,7 +42,11 @@ def use_beyond_plan(subscriptions: DataFrame, usage: DataFrame, price_list: Pric
 
 
 def premium_use_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Downgraded subscriptions that go on using features which their plan does not include."""
+    """Downgraded subscriptions that go on using features which their plan does not include.
+
+    One row per subscription and feature. Only use within the term counts, and only features that
+    the price list has for some other tier.
+    """
     tables = Tables(spark, data_dir)
     downgraded = tables.subscriptions.where(is_true("downgrade_flag"))
     return use_beyond_plan(downgraded, tables.feature_usage, tables.price_list)
@@ -78,7 +82,11 @@ def days_without_cover(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
 
 
 def uncovered_usage_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account used the service while none of its subscriptions was in force."""
+    """Days on which an account used the service while none of its subscriptions was in force.
+
+    Unlike the audit, this accepts use under an expired subscription while another one runs, and
+    covers all history. `last_covered` is the last earlier day on which one was in force.
+    """
     tables = Tables(spark, data_dir)
     return days_without_cover(tables.subscriptions, tables.feature_usage)
 
@@ -130,7 +138,11 @@ def idle_stretches(terms: DataFrame, usage: DataFrame, min_days: int) -> DataFra
 def paid_but_unused(
     spark: SparkSession, data_dir: str, today: date = TODAY, min_days: int = 60
 ) -> DataFrame:
-    """Long stretches in which a paid subscription was in force but never used."""
+    """Long stretches in which a paid subscription was in force but never used.
+
+    One row per run of at least `min_days` unused days before `today`, be it at the start of the
+    term, in its middle or at its end.
+    """
     tables = Tables(spark, data_dir)
     return idle_stretches(paid_terms(tables.subscriptions, today), tables.feature_usage, min_days)
 
@@ -150,5 +162,9 @@ def overlaps(terms: DataFrame) -> DataFrame:
 
 
 def overlapping_subscriptions(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Possible double billing: periods in which an account pays for several subscriptions."""
+    """Possible double billing: periods in which an account pays for several subscriptions.
+
+    One row per unbroken run of past days with at least two priced subscriptions in force, with the
+    most subscriptions and the highest total price on any of its days.
+    """
     return overlaps(paid_terms(Tables(spark, data_dir).subscriptions, today))

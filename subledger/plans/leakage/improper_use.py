@@ -55,7 +55,11 @@ def value_leaks(leaking: DataFrame) -> DataFrame:
 def leakage_by_subscription(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """Days of improper use per subscription, by kind, and their worth at its own monthly price."""
+    """Days of improper use per subscription, by kind, and their worth at its own monthly price.
+
+    Lists only subscriptions that have such a day. A day is worth the price divided by the number
+    of days in its month.
+    """
     tables = Tables(spark, data_dir)
     return value_leaks(leaking_months(UsageAudit.of(tables, audit_start), tables.feature_usage))
 
@@ -81,7 +85,10 @@ def rank_leaking_accounts(leaking: DataFrame, accounts: DataFrame, places: int)
 def top_leaking_accounts(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START, places: int = 10
 ) -> DataFrame:
-    """The accounts with the most days of improper use in each month, for follow-up."""
+    """The accounts with the most days of improper use in each month, for follow-up.
+
+    A day counts once for each subscription that is misused on it. Ties go to the smaller id.
+    """
     tables = Tables(spark, data_dir)
     leaking = leaking_months(UsageAudit.of(tables, audit_start), tables.feature_usage)
     return rank_leaking_accounts(leaking, tables.accounts, places)
@@ -110,6 +117,10 @@ def sum_leaks_by_feature(audit: UsageAudit, usage: DataFrame) -> DataFrame:
 def leakage_by_feature(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """Which features are used before the start, after churn or after expiry, and how heavily."""
+    """Which features are used before the start, after churn or after expiry, and how heavily.
+
+    Each usage row takes the audit status of its subscription and day. Rows on days of proper
+    service, or on no audited day, are left out.
+    """
     tables = Tables(spark, data_dir)
     return sum_leaks_by_feature(UsageAudit.of(tables, audit_start), tables.feature_usage)

@@ -58,9 +58,10 @@ def fit_plans(terms: DataFrame, usage: DataFrame, price_list: PriceList) -> Data
 
 
 def plan_fit(spark: SparkSession, data_dir: str, today: date = TODAY, days: int = 90) -> DataFrame:
-    """Who has outgrown their tier and who could do with a smaller one, by the last `days` of use.
+    """Who has outgrown their tier and who could do with a smaller one, going by recent use.
 
-    The former are revenue to be won, the latter revenue at risk.
+    One row per paying subscription, judged by the last `days`. Tiers that are too small are
+    revenue to be won, and those that are too large or unused are revenue at risk.
     """
     tables = Tables(spark, data_dir)
     recent = F.col("usage_date").between(today - timedelta(days), day_before(today))

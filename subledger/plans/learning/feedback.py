@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.measures import money_total, ratio, totals
-from subledger.functions.text import clauses, has_content, word_pairs, words
+from subledger.functions.text import as_written, clauses, has_content, word_pairs, words
 from subledger.operators.rows import greatest_per_key
 from subledger.operators.skew import salted_join
 from subledger.operators.timelines import level_changes, levels_on
@@ -123,44 +123,55 @@ def _losses(notices: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return levels_on(departures, changes, ["account_id"], list(price))
 
 
-def churn_feedback_themes(spark: SparkSession, data_dir: str, min_accounts: int = 2) -> DataFrame:
-    """Themes that recur in the feedback of at least `min_accounts`, with the revenue lost to each.
-
-    A theme is a key phrase, shown with its commonest wording. `lost_mrr_usd` is what its accounts
-    paid per month on the day they gave notice; a departure with several themes counts in full
-    under each. A low `top_reason_share` marks a theme that cuts across the reason codes.
-    """
-    tables = Tables(spark, data_dir)
-    notices = tables.staged_once("churn_events")
-    mentions = checkpoint(_mentions(notices))
-    themed = checkpoint(
-        salted_join(mentions, _themes_of_clauses(mentions), ["clause"], "inner", "churn_event_id")
-    )
-
-    distinct_notices = F.count_distinct("churn_event_id").alias("notices")
-    top_reason = F.max(F.struct("notices", "reason_code"))
-    reasons = (
+def _top_reasons(themed: DataFrame) -> DataFrame:
+    """Each theme's commonest reason code, and its share among the theme's coded notices."""
+    top = F.max(F.struct("notices", "reason_code"))
+    return (
         themed.where(F.isnotnull("reason_code"))
         .groupBy("theme", "reason_code")
-        .agg(distinct_notices)
+        .agg(F.count_distinct("churn_event_id").alias("notices"))
         .groupBy("theme")
         .agg(
-            top_reason["reason_code"].alias("top_reason"),
-            ratio(top_reason["notices"], F.sum("notices")).alias("top_reason_share"),
+            top["reason_code"].alias("top_reason"),
+            ratio(top["notices"], F.sum("notices")).alias("top_reason_share"),
         )
     )
+
+
+def summarize_themes(notices: DataFrame, subscriptions: DataFrame, min_accounts: int) -> DataFrame:
+    """The themes in the feedback of at least `min_accounts`, with their notices and losses."""
+    mentions = checkpoint(_mentions(notices))
+    themed = checkpoint(
+        salted_join(mentions, _themes_of_clauses(mentions), ["clause"], "inner", "churn_event_id")
+    )
     return (
         themed.groupBy("theme", "account_id", "day")
-        .agg(distinct_notices, F.max(F.struct("clause_uses", "clause")).alias("commonest"))
-        .join(_losses(notices, tables.subscriptions), ["account_id", "day"], "left")
+        .agg(
+            F.count_distinct("churn_event_id").alias("notices"),
+            F.max(F.struct("clause_uses", "clause")).alias("commonest"),
+        )
+        .join(_losses(notices, subscriptions), ["account_id", "day"], "left")
         .groupBy("theme")
         .agg(
-            F.max("commonest")["clause"].alias("wording"),
+            as_written(F.max("commonest")["clause"]).alias("wording"),
             *totals("notices"),
             F.count_distinct("account_id").alias("accounts"),
             money_total("mrr_amount").alias("lost_mrr_usd"),
             money_total("refund_amount_usd").alias("refund_usd"),
         )
         .where(F.col("accounts") >= min_accounts)
-        .join(reasons, "theme", "left")
+        .join(_top_reasons(themed), "theme", "left")
+        .withColumn("theme", as_written("theme"))
     )
+
+
+def churn_feedback_themes(spark: SparkSession, data_dir: str, min_accounts: int = 2) -> DataFrame:
+    """Themes that recur in the feedback of leaving customers, with the revenue lost to each.
+
+    A theme is a key phrase, shown with its commonest wording. `lost_mrr_usd` is what its accounts
+    paid per month on the day they gave notice; a departure with several themes counts in full
+    under each. A low `top_reason_share` marks a theme that cuts across the reason codes, as mere
+    courtesies do too.
+    """
+    tables = Tables(spark, data_dir)
+    return summarize_themes(tables.staged_once("churn_events"), tables.subscriptions, min_accounts)

@@ -70,6 +70,10 @@ def cluster_profiles(profiles: DataFrame, segments: int) -> DataFrame:
 
 
 def account_usage_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
-    """Accounts clustered by the mix of features they use, with how typical each one is."""
+    """Accounts clustered by the mix of features they use, with how typical each one is.
+
+    Covers accounts with at least 20 usage rows of listed features. `distance` is how far an
+    account's shares of the features lie from the mean of its segment.
+    """
     clustered = cluster_profiles(usage_profiles(Tables(spark, data_dir)), segments)
     return clustered.select("account_id", "usage_rows", "segment", "distance")

@@ -139,6 +139,24 @@ class ArchiveLoader:
         self.ledger.append(entries, batch)
 
 
+def _load_raw_tables(tables: Tables, warehouse: str | None) -> ArchiveLoader:
+    folder = f"{warehouse_folder(tables.spark, warehouse)}/raw"
+    loader = ArchiveLoader(tables.spark, folder, EXPORTED_TABLES)
+    loader.load(tables.raw("landing_archives"))
+    return loader
+
+
+def with_archives(tables: Tables, warehouse: str | None) -> Tables:
+    """Load new archives into `warehouse`, and add all records loaded there so far to `tables`.
+
+    Records are added as they came, so an id that is delivered again fails its uniqueness test.
+    """
+    loaded = _load_raw_tables(tables, warehouse).tables
+    return tables.replacing(
+        **{name: stack([tables.raw(name), table.read()]) for name, table in loaded.items()}
+    )
+
+
 def load_raw_archives(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
@@ -147,9 +165,7 @@ def load_raw_archives(
     An archive is 'loaded', 'unreadable', or a 'duplicate' of the bytes of an earlier one. Records
     with the wrong number of fields or a mistyped field go to a quarantine table with the reason.
     """
-    loader = ArchiveLoader(spark, f"{warehouse_folder(spark, warehouse)}/raw", EXPORTED_TABLES)
-    loader.load(Tables(spark, data_dir).raw("landing_archives"))
-    return loader.ledger.read().drop("digest")
+    return _load_raw_tables(Tables(spark, data_dir), warehouse).ledger.read().drop("digest")
 
 
 def load_usage_archives(

@@ -96,7 +96,11 @@ def versions(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
 def subscription_history(
     spark: SparkSession, data_dir: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Store every version of each subscription's tier, seats, price and end, with its validity."""
+    """Store every version of each subscription's tier, seats, price and end, with its validity.
+
+    A version lasts from the change that brought its values until the next change to one of them,
+    or a deletion. The exported row's version has no `valid_from`, and a current one no `valid_to`.
+    """
     tables = Tables(spark, data_dir)
     history = StoredTable(spark, f"{warehouse_folder(spark, warehouse)}/subscription_history")
     history.replace(versions(tables.subscriptions, tables.staged("subscription_changes")))

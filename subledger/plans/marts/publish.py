@@ -41,7 +41,9 @@ class Marts:
         self.audit_start = audit_start
         self.warehouse = warehouse_folder(tables.spark, warehouse)
         self.monthly = StoredTable(tables.spark, f"{self.warehouse}/{MONTHLY_MART}")
-        self.daily = StoredTable(tables.spark, f"{self.warehouse}/{DAILY_MART}", "cal_month")
+        self.daily = StoredTable(
+            tables.spark, f"{self.warehouse}/{DAILY_MART}", "cal_month", keep_order=True
+        )
         self.test_report = StoredTable(tables.spark, f"{self.warehouse}/data_test_report")
 
     @cached_property

@@ -207,7 +207,11 @@ def monthly_mart_rows(tables: Tables, observation: Observation) -> DataFrame:
 
 
 def account_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, refunds and usage per account and month, also for accounts that the mart drops."""
+    """Revenue, refunds and usage per account and month, also for accounts that the mart drops.
+
+    An account has rows from its first subscription on; subscriptions without an account form one
+    group. `subscriptions` counts ended ones too, and each of them bears the month's whole refund.
+    """
     tables = Tables(spark, data_dir)
     ledger = account_ledger(tables, Observation(tables).observed, with_usage=True)
     return ledger.where(F.col("subscriptions") > 0).select(

@@ -41,7 +41,10 @@ class Observation:
 
 
 def observed_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months that the monthly models cover, with their days inside the observation range."""
+    """The months that the monthly models cover, with their days inside the observation range.
+
+    The range runs from the earliest start or use through the latest end or use.
+    """
     tables = Tables(spark, data_dir)
     span = observation_range(tables).select(F.struct("min_date", "max_date")).scalar()
     return (

@@ -102,12 +102,20 @@ def refund_by_account_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subscription_month_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless month series per subscription with price in force, churn, refunds and usage."""
+    """A gapless month series per subscription with price in force, churn, refunds and usage.
+
+    The series goes on after the end, at a price of 0. `is_churned` marks a month in which the
+    account gave notice, and `churn_flg` stays 1 from the first such month on.
+    """
     tables = Tables(spark, data_dir)
     return subscription_months(tables, Observation(tables).observed).select(FACT_COLUMNS)
 
 
 def actual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each subscription really earns per month, after churn and refunds; may be negative."""
+    """What each subscription really earns per month, after churn and refunds; may be negative.
+
+    Has the rows of `subscription_month_fact`. `act_month_usd` is the price, or 0 after the first
+    churn month, less the account's refunds of the month.
+    """
     tables = Tables(spark, data_dir)
     return subscription_months(tables, Observation(tables).observed).select(REVENUE_COLUMNS)

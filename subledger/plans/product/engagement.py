@@ -40,7 +40,10 @@ def adoption_by_month(usage: DataFrame) -> DataFrame:
 
 
 def feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach, first-time users, volume and errors of each feature per month."""
+    """Reach, first-time users, volume and errors of each feature per month.
+
+    Users are subscriptions. `reach` is the feature's share of those that used anything that month.
+    """
     return adoption_by_month(Tables(spark, data_dir).feature_usage)
 
 
@@ -76,7 +79,11 @@ def count_active(active: DataFrame, days: DataFrame, lengths: tuple[int, ...]) -
 
 
 def rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and four-week active accounts for every calendar day."""
+    """Exact daily, weekly and four-week active accounts for every calendar day.
+
+    An account is active if any of its subscriptions is used. `stickiness` is the daily figure over
+    the four-week one.
+    """
     tables = Tables(spark, data_dir)
     days = tables.raw("calendar").select(F.col("cl_date").alias("day"))
     return (
@@ -110,5 +117,9 @@ def find_spikes(
 
 
 def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a subscription's usage jumps far above its own recent level."""
+    """Days on which a subscription's usage jumps far above its own recent level.
+
+    A spike is more than five times the mean of the used days among the 28 before, of which there
+    must be at least five.
+    """
     return find_spikes(Tables(spark, data_dir).feature_usage)

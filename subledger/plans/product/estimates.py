@@ -42,7 +42,11 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme usage durations per feature and plan tier; count and maximum exact."""
+    """Typical and extreme usage durations per feature and plan tier; count and maximum exact.
+
+    The three quantiles are estimates, off by at most a thousandth of the rows in rank. Negative
+    durations are left out, and usage of unknown subscriptions has no tier.
+    """
     tables = Tables(spark, data_dir)
     seconds = F.col("usage_duration_secs")
     timed = tables.raw("feature_usage").select("subscription_id", "feature_name", seconds)

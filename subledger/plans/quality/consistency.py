@@ -20,7 +20,10 @@ from subledger.sources.tables import Tables
 
 
 def billing_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions whose dates, prices or flags contradict each other or their account."""
+    """Subscriptions whose dates, prices or flags contradict each other or their account.
+
+    One row per subscription and broken `rule`. A comparison with a missing value breaks none.
+    """
     tables = Tables(spark, data_dir)
     start, end, price = F.col("start_date"), F.col("end_date"), F.col("mrr_amount")
     rules = {
@@ -79,13 +82,21 @@ def unaudited_usage(
 def unmatched_usage(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """Usage that the daily audit never shows, by subscription and first cause."""
+    """Usage that the daily audit never shows, by subscription and first cause.
+
+    Such usage lacks a known subscription, a date or a start to be held against, or lies outside
+    the subscription's audited days.
+    """
     tables = Tables(spark, data_dir)
     return unaudited_usage(tables.feature_usage, tables.subscriptions, tables.calendar, audit_start)
 
 
 def non_paying_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that the revenue mart leaves out, and why."""
+    """The accounts that the revenue mart leaves out, and why.
+
+    The `reason` is the first that applies: the account has no subscription, none in the observed
+    months, no expected revenue in all, or no actual revenue in all.
+    """
     tables = Tables(spark, data_dir)
     ledger = account_ledger(tables, Observation(tables).observed, with_usage=True)
     mentions = [
@@ -144,7 +155,11 @@ def reconcile(revenue: DataFrame, audited: DataFrame) -> DataFrame:
 def mart_reconciliation(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """Account months in which the revenue mart and the usage audit contradict each other."""
+    """Account months in which the revenue mart and the usage audit contradict each other.
+
+    The `finding` is 'served_not_paid' for use in a month without positive revenue, and
+    'paid_not_served' for revenue in a month without a single day of proper service.
+    """
     tables = Tables(spark, data_dir)
     revenue = revenue_history(tables).where(F.col("cal_month") >= F.lit(audit_start))
     return reconcile(revenue, audited_months(tables, audit_start))

@@ -92,11 +92,19 @@ def check_models(models: dict[str, DataFrame], today: date = TODAY) -> DataFrame
     return run_checks(models, [check for check in declared_checks(today) if check.model in models])
 
 
-def data_test_report(
-    spark: SparkSession, data_dir: str, today: date = TODAY, audit_start: date = AUDIT_START
-) -> DataFrame:
-    """Run all data tests on the models as the raw tables give them now, storing nothing."""
-    tables = Tables(spark, data_dir).summarized()
+def check_views(tables: Tables, today: date, audit_start: date) -> DataFrame:
+    """The report of all declared tests, with the marts computed from `tables` on the way."""
     observation = Observation(tables)
     views = staging_models(tables) | intermediate_models(tables, observation)
     return check_models(views | mart_models(tables, observation, audit_start), today)
+
+
+def data_test_report(
+    spark: SparkSession, data_dir: str, today: date = TODAY, audit_start: date = AUDIT_START
+) -> DataFrame:
+    """Run all data tests on the models as the raw tables give them now, storing no mart.
+
+    One row per test with its number of `violations`. Tests of grain and relationships look only at
+    rows that are recent on `today`.
+    """
+    return check_views(Tables(spark, data_dir).summarized(), today, audit_start)

@@ -40,5 +40,9 @@ def summarize_delays(usage: DataFrame) -> DataFrame:
 
 
 def usage_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each month's usage was loaded, and so how long its figures stay provisional."""
+    """How late each month's usage was loaded, and so how long its figures stay provisional.
+
+    A delay is the days from the use to its load. A row is late if the tests on recent days would
+    never have seen it.
+    """
     return summarize_delays(Tables(spark, data_dir).feature_usage)

@@ -55,7 +55,11 @@ def repeated_values(rows: DataFrame, key: str) -> DataFrame:
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that should be unique but are not, telling plain repeats from conflicting versions."""
+    """Ids that should be unique but are not, telling plain repeats from conflicting versions.
+
+    One row per table and repeated id. `versions` counts its different rows, so 1 means that the
+    same row was merely delivered again.
+    """
     tables = Tables(spark, data_dir)
     return stack(
         repeated_values(tables.raw(table), key).select(F.lit(table).alias("table_name"), "*")
@@ -64,7 +68,10 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_usage_grain(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Usage records with several rows, and whether the test on recent rows would notice."""
+    """Usage records with several rows, and whether the test on recent rows would notice.
+
+    A record is a usage id together with a subscription id; missing ids are equal to each other.
+    """
     return (
         Tables(spark, data_dir)
         .feature_usage.groupBy("usage_id", "subscription_id")
@@ -147,7 +154,11 @@ def mark_accepted(counts: DataFrame, model: str, accepted: Sequence[str]) -> Dat
 def accepted_value_counts(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
-    """How often each status, tier and feature name occurs, and whether it is an accepted one."""
+    """How often each status, tier and feature name occurs, and whether it is an accepted one.
+
+    Statuses are held against the marts' own lists, tiers and features against the price list.
+    Nulls pass and are not listed.
+    """
     tables = Tables(spark, data_dir)
     payments = count_values(revenue_history(tables), "payment_status")
     audited = count_mart_statuses(audited_months(tables, audit_start))

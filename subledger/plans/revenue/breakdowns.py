@@ -48,7 +48,11 @@ def segment_cube(history: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly revenue by industry, country and referral source, with all subtotals."""
+    """Yearly revenue by industry, country and referral source, with all subtotals.
+
+    A subtotal has nulls in the columns that it sums over. To tell those from missing values,
+    `rolled_up` adds 4 for industry, 2 for country and 1 for referral source.
+    """
     tables = Tables(spark, data_dir)
     return segment_cube(revenue_history(tables), tables.accounts)
 
@@ -76,12 +80,19 @@ def rank_by_revenue(history: DataFrame) -> DataFrame:
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All paying accounts ranked by lifetime revenue, to show how few of them carry the total."""
+    """All paying accounts ranked by lifetime revenue, to show how few of them carry the total.
+
+    `running_share` is the part of all revenue that an account and those above it bring in.
+    """
     return rank_by_revenue(revenue_history(Tables(spark, data_dir)))
 
 
 def revenue_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap between expected and actual revenue as churn and refunds, per month and tier."""
+    """The gap between expected and actual revenue as churn and refunds, per month and tier.
+
+    Covers all subscriptions, also those of accounts that the mart drops. `realization` is actual
+    over expected revenue.
+    """
     tables = Tables(spark, data_dir)
     return (
         subscription_months(tables, Observation(tables).observed)
@@ -97,7 +108,11 @@ def revenue_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far revenue is understated because each subscription bears its account's whole refund."""
+    """How far revenue is understated because each subscription bears its account's whole refund.
+
+    One row per account and month with a refund. `corrected_usd` is the revenue if the refund is
+    deducted once.
+    """
     tables = Tables(spark, data_dir)
     refund, deducted = F.col("refund_usd"), F.col("refund_amount_usd")
     ledger = account_ledger(tables, Observation(tables).observed)

@@ -32,7 +32,10 @@ def in_force_by_day(subscriptions: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def daily_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracted recurring revenue, subscriptions, seats and customers on every calendar day."""
+    """Contracted recurring revenue, subscriptions, seats and customers on every calendar day.
+
+    Counts what is in force by its dates, trials included, whether or not the account gave notice.
+    """
     tables = Tables(spark, data_dir)
     days = tables.raw("calendar").select(F.col("cl_date").alias("day"))
     return in_force_by_day(tables.subscriptions, days).withColumnRenamed("day", "cl_date")

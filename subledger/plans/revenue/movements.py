@@ -25,7 +25,11 @@ def sum_by_status(history: DataFrame) -> DataFrame:
 
 
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who started, grew, shrank, stopped or came back each month, and for how much."""
+    """Who started, grew, shrank, stopped or came back each month, and for how much.
+
+    One row per month and payment status. A month's `act_change` values add up to the change in
+    total actual revenue.
+    """
     return sum_by_status(revenue_history(Tables(spark, data_dir)))
 
 
@@ -43,7 +47,10 @@ def count_starts_and_churns(history: DataFrame) -> DataFrame:
 
 
 def starts_and_churns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that start and churn each month, against the paying base."""
+    """Accounts that start and churn each month, against the paying base.
+
+    `churn_rate` is the share of the previous month's payers that give notice in this one.
+    """
     return count_starts_and_churns(revenue_history(Tables(spark, data_dir)))
 
 
@@ -65,5 +72,8 @@ def count_transitions(history: DataFrame) -> DataFrame:
 
 
 def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often accounts move from one payment status to the next, and the revenue involved."""
+    """How often accounts move from one payment status to the next, and the revenue involved.
+
+    Staying in a status is a move too. `share` is among all moves out of the same status.
+    """
     return count_transitions(revenue_history(Tables(spark, data_dir)))

@@ -60,6 +60,8 @@ class StatusChain:
 
     def paying_months(self, discount: float) -> dict[str, float]:
         """The discounted number of paid months that lie ahead of each status, without end."""
+        if not 0 <= discount < 1:
+            raise ValueError("the monthly discount factor must be at least 0 and below 1")
         # The series v = Dr + D²r + ..., with D the discounted chances, solves v = Dr + Dv.
         step = discount * self.chances
         value = np.linalg.solve(np.eye(len(step)) - step, step @ self.pay_rates)
@@ -67,7 +69,11 @@ class StatusChain:
 
 
 def payment_status_outlook(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
-    """How today's accounts are expected to spread over the payment statuses in coming months."""
+    """How today's accounts are expected to spread over the payment statuses in coming months.
+
+    Starts from the mart's last month and applies past moves between statuses as chances. No new
+    accounts are assumed.
+    """
     chain = StatusChain.fit(revenue_history(Tables(spark, data_dir)))
     expected = [
         (ahead, status, accounts)
@@ -79,7 +85,7 @@ def payment_status_outlook(spark: SparkSession, data_dir: str, months: int = 12)
     )
 
 
-def value_accounts(history: DataFrame, discount: float = MONTHLY_DISCOUNT) -> DataFrame:
+def value_accounts(history: DataFrame, discount: float) -> DataFrame:
     """Each account's mean payment times the paid months to be expected from its last status."""
     paying_months = from_values(
         history.sparkSession,
@@ -99,6 +105,12 @@ def value_accounts(history: DataFrame, discount: float = MONTHLY_DISCOUNT) -> Da
     )
 
 
-def lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The discounted revenue still to be expected from each account, given its payment status."""
-    return value_accounts(revenue_history(Tables(spark, data_dir)))
+def lifetime_value(
+    spark: SparkSession, data_dir: str, discount: float = MONTHLY_DISCOUNT
+) -> DataFrame:
+    """The discounted revenue still to be expected from each account, given its payment status.
+
+    It is the account's mean payment times the paid months that lie ahead of its last status, going
+    by how all accounts have moved between statuses so far.
+    """
+    return value_accounts(revenue_history(Tables(spark, data_dir)), discount)

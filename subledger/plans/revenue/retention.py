@@ -32,7 +32,11 @@ def revenue_retention(history: DataFrame, months: int = 12) -> DataFrame:
 
 
 def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year-over-year net and gross revenue retention for each month."""
+    """Year-over-year net and gross revenue retention for each month.
+
+    Follows the accounts that paid twelve months earlier. The net figure takes what they pay now;
+    the gross one counts at most what each paid then, and at least 0.
+    """
     return revenue_retention(revenue_history(Tables(spark, data_dir)))
 
 
@@ -55,5 +59,9 @@ def retention_triangle(history: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention triangle: accounts still paying, and their revenue, by cohort and age."""
+    """The retention triangle: accounts still paying, and their revenue, by cohort and age.
+
+    A cohort is the accounts whose first positive revenue fell in the same month. An account that
+    paused counts again in every month in which it pays.
+    """
     return retention_triangle(revenue_history(Tables(spark, data_dir)))

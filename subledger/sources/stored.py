@@ -36,14 +36,23 @@ class StoredTable:
     """A table at `path` with one writer at a time.
 
     Writes may carry a rising `batch` number. It is recorded together with the rows, and a batch
-    that the table already holds is skipped, so a restarted job can simply write it again. Rows for
-    a partitioned table should be laid out so that each task holds only a few partitions.
+    that the table already holds is skipped, so a restarted job can simply write it again.
+
+    With `keep_order`, the files of a partitioned table have their rows in the order given. A task
+    then keeps a file open for each of its partitions, so it should hold only a few.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        keep_order: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.keep_order = keep_order
         self._folder = Folder(spark, path)
         self._seen = _Version()
 
@@ -110,7 +119,7 @@ class StoredTable:
             return
         number = old.number + 1
         target = f"data/write=v{number}-{uuid.uuid4().hex}"
-        with using_settings(rows.sparkSession, _KEEP_ORDER if self.partition_by else {}):
+        with using_settings(rows.sparkSession, _KEEP_ORDER if self.keep_order else {}):
             rows.write.parquet(f"{self.path}/{target}", partitionBy=self.partition_by)
         written = [target]
         if self.partition_by:

@@ -1,4 +1,4 @@
-"""The input folder: one Parquet file or folder per raw table, named `<table>.parquet`."""
+"""The input of a job: the raw tables, their staged views and the lookups made from them."""
 
 from functools import cached_property
 
@@ -10,14 +10,11 @@ from subledger.functions.dates import month_date, month_number
 from subledger.session import materialize
 from subledger.sources.calendar import Calendar
 from subledger.sources.price_list import PriceList
+from subledger.sources.readers import read_table, stream_table
 from subledger.sources.schemas import RAW_SCHEMAS
 from subledger.sources.staging import stage
 
 
-class MissingColumnsError(ValueError):
-    """A raw table lacks columns that its declared schema names."""
-
-
 class Tables:
     """Raw and staged views of the tables in `data_dir`. A table is opened on first use.
 
@@ -51,8 +48,7 @@ class Tables:
     def raw(self, table: str) -> DataFrame:
         """The table as it was loaded, with its declared schema."""
         if table not in self._raw:
-            self._require_columns(table)
-            self._raw[table] = self.spark.read.schema(RAW_SCHEMAS[table]).parquet(self._path(table))
+            self._raw[table] = read_table(self.spark, self.data_dir, table)
         return self._raw[table]
 
     def staged(self, table: str) -> DataFrame:
@@ -65,11 +61,7 @@ class Tables:
 
     def raw_stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive, with its declared schema."""
-        self._require_columns(table)
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[table])
-        # As a glob, the name may be a single file too; a plain path would have to be a folder.
-        pattern = f"{self.data_dir}/{{{table}.parquet}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return stream_table(self.spark, self.data_dir, table, files_per_batch)
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -123,13 +115,3 @@ class Tables:
     @cached_property
     def price_list(self) -> PriceList:
         return PriceList.from_table(self.raw("plan_features"))
-
-    def _path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
-
-    def _require_columns(self, table: str) -> None:
-        """Fail early: under a declared schema, Spark reads a missing column as all nulls."""
-        found = {name.lower() for name in self.spark.read.parquet(self._path(table)).columns}
-        missing = [name for name in RAW_SCHEMAS[table].names if name not in found]
-        if missing:
-            raise MissingColumnsError(f"{self._path(table)} lacks {', '.join(missing)}")

@@ -41,7 +41,11 @@ def stream_usage_by_month(
 def stream_usage_dedup(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Stage arriving usage so that a row is stored once, however often and late it is resent."""
+    """Stage arriving usage so that a row is stored once, however often and late it is resent.
+
+    Rows are the same if they are equal in all but the loader's stamp, so a corrected row is kept
+    beside the original.
+    """
     job = StreamJob("stream_usage_dedup", Tables(spark, data_dir), warehouse, pace)
     deliveries = first_arrivals(job.source("feature_usage").drop("loaded_at"))
     return job.run_into(deliveries, job.table("deliveries"))

@@ -1,11 +1,14 @@
 """The command line and its exit codes."""
 
+from pathlib import Path
+
 import pytest
 
 from subledger.catalog import JOBS
 from subledger.cli import TESTS_FAILED, main
 from subledger.sources.stored import StoredTable
-from tests.tables import calendar, churn, subscription, usage, write_tables
+from tests.odd_rows import zipped
+from tests.tables import calendar, churn, deliver, subscription, usage, write_tables
 
 
 @pytest.fixture
@@ -26,6 +29,11 @@ def test_every_job_is_listed(capsys):
     assert not [name for name in JOBS if name not in listed]
 
 
+def test_every_job_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert not [name for name in JOBS if f"| `{name}` |" not in readme]
+
+
 def test_a_violation_fails_the_tests_only_while_it_is_recent(spark, data, warehouse):
     folders = ["--data", data, "--warehouse", warehouse]
     assert main(["build", *folders]) == 0
@@ -42,6 +50,24 @@ def test_the_tests_signal_failure_without_a_warehouse(data, command):
     assert main([*command, "--data", data, "--today", "2023-02-11"]) == TESTS_FAILED
 
 
+def test_delivered_archives_reach_the_marts_once(spark, data, warehouse):
+    export = "usage_id,subscription_id,usage_date,usage_count\nu,s,2023-01-09,5\n"
+    archive = {"archive_id": 1, "content": zipped({"feature_usage.csv": export})}
+    deliver(data, "landing_archives", [archive])
+    for _ in range(2):
+        assert main(["build", "--data", data, "--warehouse", warehouse, "--with-archives"]) == 0
+    months = spark.table("account_monthly_mart").orderBy("cal_month").collect()
+    assert [row.usage_count for row in months] == [5, 1]
+    assert spark.table("daily_usage_mart").where("usage_status LIKE 'Incorrect%'").count() == 1
+
+
+def test_a_report_can_be_written_as_csv(data, tmp_path):
+    options = ["--output", str(tmp_path / "report"), "--format", "csv"]
+    assert main(["run", "usage_by_month", "--data", data, *options]) == 0
+    (written,) = (tmp_path / "report").glob("*.csv")
+    assert written.read_text() == "subscription_id,usage_month,usage_count\ns,2023-02-01,1\n"
+
+
 def test_a_job_takes_its_parameters_as_options(spark, data, tmp_path):
     output = str(tmp_path / "idle")
     options = ["--today", "2023-03-10", "--min-days", "30", "--output", output]

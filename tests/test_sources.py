@@ -1,6 +1,8 @@
 """Reading raw tables, and the guarantees of stored ones."""
 
 import logging
+import os
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,8 +13,10 @@ from pyspark.sql import functions as F
 from subledger.plans import models, revenue, staging
 from subledger.session import shared_folder, warehouse_folder
 from subledger.sources.folders import Folder
+from subledger.sources.readers import MissingColumnsError
 from subledger.sources.stored import MergedTable, StoredTable
-from subledger.sources.tables import MissingColumnsError
+from subledger.sources.tables import Tables
+from tests.compare import assert_same_rows, defined_result
 from tests.odd_rows import UNREADABLE_DAYS
 from tests.tables import usage, write_tables
 
@@ -27,6 +31,40 @@ def test_a_missing_column_is_an_error(spark, tmp_path):
         staging.stage_accounts(spark, str(tmp_path))
 
 
+def test_a_csv_export_is_read_by_its_header_and_stamped_with_its_time(spark, tmp_path):
+    export = tmp_path / "feature_usage.csv"
+    export.write_text(
+        "note,USAGE_ID,subscription_id,usage_date,is_beta_feature,feature_name,usage_count,"
+        "usage_duration_secs,error_count\n"
+        'x,u1, s1 ,2024-02-29,True,"a,""b""\nc",-3,4294967296,\n'
+    )
+    os.utime(export, (86_400, 86_400))
+    assert Tables(spark, tmp_path).feature_usage.collect() == [
+        ("u1", " s1 ", date(2024, 2, 29), 'a,"b"\nc', -3, 2**32, None, True, datetime(1970, 1, 2))
+    ]
+
+    (tmp_path / "accounts.csv").write_text("account_id\na\n")
+    with pytest.raises(MissingColumnsError, match="signup_date"):
+        Tables(spark, tmp_path).raw("accounts")
+
+
+def test_catalog_tables_may_have_typed_dates_and_upper_case_names(spark, odd_tables):
+    for table in ("subscriptions", "calendar"):
+        rows = Tables(spark, odd_tables).staged(table)
+        rows.toDF(*map(str.upper, rows.columns)).createOrReplaceGlobalTempView(table)
+    in_force = revenue.daily_mrr(spark, "catalog:global_temp")
+    assert_same_rows(in_force, defined_result("daily_mrr", odd_tables))
+
+
+def test_models_of_a_summarized_input_do_not_read_usage_again(spark, small_sample):
+    tables = Tables(spark, small_sample).summarized()
+    restated = tables.replacing(subscriptions=tables.raw("subscriptions"))
+    for rows in (tables.usage_dates, tables.usage_months, restated.usage_months):
+        assert not [name for name in rows.inputFiles() if "feature_usage" in name]
+    unused = tables.replacing(feature_usage=tables.raw("feature_usage").where("false"))
+    assert unused.usage_months.isEmpty()
+
+
 def test_unreadable_dates_become_null_and_are_reported(spark, tmp_path, caplog):
     rows = [usage("s", day) for day in (*UNREADABLE_DAYS, None, "2024-02-29")]
     with caplog.at_level(logging.INFO, "subledger"):
