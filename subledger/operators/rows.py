@@ -1,6 +1,6 @@
 """Stacking, picking and repeating rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -51,6 +51,12 @@ def first_per_group(
     return numbered.where(F.col(place) <= count)
 
 
+def with_broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Each row once for each of the named conditions that is true, with the name in `rule`."""
+    broken = F.array(*(F.when(condition, name) for name, condition in rules.items()))
+    return rows.withColumn("rule", F.explode(broken)).dropna(subset=["rule"])
+
+
 def split_copies(rows: DataFrame, copies: str, most: int) -> DataFrame:
     """Split each row that stands for many `copies` into rows that stand for at most `most`.
 

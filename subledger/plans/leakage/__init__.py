@@ -16,10 +16,12 @@ from subledger.plans.leakage.improper_use import (
     leakage_by_subscription,
     top_leaking_accounts,
 )
+from subledger.plans.leakage.refunds import excess_refunds
 from subledger.plans.leakage.tiers import plan_fit
 
 __all__ = [
     "audit_sample",
+    "excess_refunds",
     "leakage_by_feature",
     "leakage_by_subscription",
     "overlapping_subscriptions",

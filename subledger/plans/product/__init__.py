@@ -1,5 +1,6 @@
 """Reports on how the product is used."""
 
+from subledger.plans.product.attribution import revenue_by_feature
 from subledger.plans.product.engagement import (
     feature_adoption,
     rolling_active_accounts,
@@ -16,6 +17,7 @@ __all__ = [
     "approx_duration_quantiles",
     "approx_heavy_subscriptions",
     "feature_adoption",
+    "revenue_by_feature",
     "rolling_active_accounts",
     "usage_spikes",
 ]

@@ -6,6 +6,7 @@ from subledger.plans.quality.consistency import (
     non_paying_accounts,
     unmatched_usage,
 )
+from subledger.plans.quality.feeds import change_feed_health
 from subledger.plans.quality.suite import data_test_report
 from subledger.plans.quality.timeliness import usage_load_delays
 from subledger.plans.quality.violations import (
@@ -21,6 +22,7 @@ from subledger.plans.quality.violations import (
 __all__ = [
     "accepted_value_counts",
     "billing_inconsistencies",
+    "change_feed_health",
     "data_test_report",
     "duplicate_daily_grain",
     "duplicate_keys",

@@ -9,7 +9,7 @@ from subledger.functions import day_sets
 from subledger.functions.dates import month_number
 from subledger.functions.measures import is_true, money_total, total, totals
 from subledger.functions.terms import is_priced, is_trial
-from subledger.operators.rows import stack
+from subledger.operators.rows import stack, with_broken_rules
 from subledger.operators.skew import salted_join
 from subledger.plans.models.account_months import account_ledger, revenue_history
 from subledger.plans.models.observation import Observation
@@ -36,13 +36,9 @@ def billing_inconsistencies(spark: SparkSession, data_dir: str) -> DataFrame:
         "unknown_account": ~is_true("known"),
         "before_signup": start < F.col("signup_date"),
     }
-    broken = F.array(*(F.when(condition, rule) for rule, condition in rules.items()))
     accounts = tables.accounts.select("account_id", "signup_date", F.lit(True).alias("known"))
-    return (
-        salted_join(tables.subscriptions, accounts, ["account_id"], "left", "subscription_id")
-        .select("subscription_id", F.explode(broken).alias("rule"), "account_id", "mrr_amount")
-        .dropna(subset=["rule"])
-    )
+    terms = salted_join(tables.subscriptions, accounts, ["account_id"], "left", "subscription_id")
+    return with_broken_rules(terms, rules).select("subscription_id", "rule", "account_id", price)
 
 
 def unaudited_usage(

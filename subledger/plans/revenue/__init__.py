@@ -7,7 +7,7 @@ from subledger.plans.revenue.breakdowns import (
     revenue_gap_by_month,
     single_refund_revenue,
 )
-from subledger.plans.revenue.contracted import daily_mrr
+from subledger.plans.revenue.contracted import daily_mrr, mrr_bridge
 from subledger.plans.revenue.movements import (
     mrr_movements,
     payment_status_transitions,
@@ -22,6 +22,7 @@ __all__ = [
     "daily_mrr",
     "deferred_revenue",
     "lifetime_value",
+    "mrr_bridge",
     "mrr_movements",
     "net_revenue_retention",
     "payment_status_outlook",

@@ -1,9 +1,12 @@
-"""Recurring revenue under contract, day by day. Churn notices play no part in it."""
+"""Recurring revenue under contract, by its dates alone. Churn notices play no part in it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.measures import flag, money
+from subledger.functions.dates import month_start
+from subledger.functions.measures import flag, money, money_total, money_totals
+from subledger.functions.terms import is_priced
+from subledger.operators.rows import stack
 from subledger.operators.timelines import level_changes, levels_on, so_far
 from subledger.sources.tables import Tables
 
@@ -39,3 +42,58 @@ def daily_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     days = tables.raw("calendar").select(F.col("cl_date").alias("day"))
     return in_force_by_day(tables.subscriptions, days).withColumnRenamed("day", "cl_date")
+
+
+def _month_end_moves(subscriptions: DataFrame) -> DataFrame:
+    """The `change` in an account's price in force at a month's end, and the price `after` it."""
+    last_month_end = F.date_sub(month_start(F.date_add("end_date", 1)), 1)
+    changes = level_changes(
+        subscriptions.where(is_priced() & F.isnotnull("account_id")),
+        ["account_id"],
+        month_start("start_date"),
+        last_month_end,
+        {"change": F.col("mrr_amount")},
+    )
+    until_now = so_far(["account_id"], "day")
+    return changes.select(
+        F.col("day").alias("cal_month"),
+        "change",
+        F.sum("change").over(until_now).alias("after"),
+        (F.count("*").over(until_now) == 1).alias("is_first"),
+    )
+
+
+def bridge_months(subscriptions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per listed month, the signed movements that lead from the opening to the closing price."""
+    change, after, is_first = F.col("change"), F.col("after"), F.col("is_first")
+    movements = {
+        "new_usd": is_first,
+        "returned_usd": ~is_first & (after == change),
+        "expansion_usd": (change > 0) & (after > change),
+        "contraction_usd": (change < 0) & (after > 0),
+        "lost_usd": after == 0,
+    }
+    listed = calendar.select(month_start("cl_date").alias("cal_month"), F.lit(True).alias("listed"))
+    closing = F.sum(change).over(so_far([], "cal_month"))
+    return (
+        stack([_month_end_moves(subscriptions), listed])
+        .groupBy("cal_month")
+        .agg(
+            F.bool_or("listed").alias("listed"),
+            *money_totals("change"),
+            *(money_total(F.when(rule, change)).alias(name) for name, rule in movements.items()),
+        )
+        .withColumns({"opening_usd": money(closing - change), "closing_usd": money(closing)})
+        .where("listed")
+        .select("cal_month", "opening_usd", *movements, "closing_usd")
+    )
+
+
+def mrr_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From one month end's contracted revenue to the next: new, returned, grown, shrunk and lost.
+
+    Compares each account's priced subscriptions in force on the last day of both months. Unlike
+    in `mrr_movements`, a renewal at the same price or a refund is therefore no movement.
+    """
+    tables = Tables(spark, data_dir)
+    return bridge_months(tables.subscriptions, tables.raw("calendar"))

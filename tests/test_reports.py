@@ -24,6 +24,25 @@ def test_a_renewal_month_counts_twice_unless_it_is_prorated(spark, tmp_path):
     ]
 
 
+def test_the_bridge_ignores_renewals_and_tells_new_from_returned_accounts(spark, tmp_path):
+    terms = [
+        subscription("first", "a", "2024-01-05", "2024-02-10"),
+        subscription("renewal", "a", "2024-02-11", "2024-05-30"),
+        subscription("add-on", "a", "2024-03-31", "2024-03-31", price=3),
+        subscription("comeback", "a", "2024-06-01", price=20),
+    ]
+    days = calendar("2024-01-01", "2024-06-30")
+    rows = revenue.mrr_bridge(spark, write_tables(tmp_path, subscriptions=terms, calendar=days))
+    assert [row[1:] for row in sorted(rows.collect())] == [
+        (0, 10, 0, 0, 0, 0, 10),
+        (10, 0, 0, 0, 0, 0, 10),
+        (10, 0, 0, 3, 0, 0, 13),
+        (13, 0, 0, 0, -3, 0, 10),
+        (10, 0, 0, 0, 0, -10, 0),
+        (0, 0, 20, 0, 0, 0, 20),
+    ]
+
+
 def test_a_yearly_invoice_is_earned_by_the_day_and_in_full_when_the_term_ends(spark, tmp_path):
     yearly = {"billing_frequency": "Annual", "arr_amount": Decimal(365)}
     terms = [subscription("s", "a", "2022-01-22", "2023-02-05", **yearly)]
