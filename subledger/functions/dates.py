@@ -8,21 +8,28 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
-_TIME_OF_DAY = r" \d\d:\d\d:\d\d"
+_TIMESTAMP = r"\A(?!0000)\d\d\d\d-\d\d-\d\d( \d\d:\d\d:\d\d)?\z"
 
 
 def parse_date(text: Column) -> Column:
     """The date that `text` names as exactly yyyy-MM-dd, else null.
 
-    A bare cast would also accept '2024-1-5', '2024' and surrounding blanks.
+    A bare cast would also accept '2024-1-5', '2024-01-5T', the year 0 and surrounding blanks. A
+    few tests of the shape rule those out; this runs on every usage row, and a pattern is slower.
     """
-    return F.when(text.rlike(rf"{_DAY}\z"), text.try_cast("date"))
+    has_shape = (
+        (F.octet_length(text) == 10)
+        & (F.locate("-", text) == 5)
+        & (F.locate("-", text, 6) == 8)
+        & text.substr(10, 1).between("0", "9")
+        & (text >= "0001")
+    )
+    return F.when(has_shape, text.try_cast("date"))
 
 
 def parse_timestamp(text: Column) -> Column:
     """The zoneless time that `text` names as yyyy-MM-dd with optional HH:mm:ss, else null."""
-    return F.when(text.rlike(rf"{_DAY}({_TIME_OF_DAY})?\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
 def parse_timestamp_day(text: Column) -> Column:

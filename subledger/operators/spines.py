@@ -14,7 +14,9 @@ def pack_months(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     Joining such a map before a row is expanded spares joining its many expanded rows.
     """
     entry = F.when(F.col("month").isNotNull(), F.struct("month", value))
-    return rows.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+    # Lists that were begun before the shuffle would be no smaller than their rows.
+    by_key = rows.repartition(key).groupBy(key)
+    return by_key.agg(F.map_from_entries(F.collect_list(entry)).alias(name))
 
 
 def spread_for_expansion(rows: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,6 @@ from subledger.functions.terms import in_force_on, is_priced
 from subledger.operators.rows import stack
 from subledger.operators.skew import salted_join, scan_position
 from subledger.operators.timelines import level_changes, levels, merge_intervals, so_far
-from subledger.plans.models.activity import account_usage_by_day
 from subledger.plans.models.usage_audit import used_days_by_month
 from subledger.settings import TODAY, day_before
 from subledger.sources.price_list import PriceList
@@ -52,6 +51,18 @@ def premium_use_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame
     return use_beyond_plan(downgraded, tables.feature_usage, tables.price_list)
 
 
+def _use_outside_term(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per account and `day`, the little usage that its own subscription does not cover."""
+    day = F.col("usage_date")
+    rows = usage.select("subscription_id", day, "usage_count")
+    return (
+        salted_join(rows, subscriptions, ["subscription_id"], "inner", scan_position())
+        .where(F.isnotnull("account_id") & day.isNotNull() & ~in_force_on(day).eqNullSafe(True))
+        .groupBy("account_id", day.alias("day"))
+        .agg(F.count("*").alias("usage_rows"), *totals("usage_count"))
+    )
+
+
 def days_without_cover(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
     """An account's used days with no subscription in force, and the last day that had one."""
     changes = level_changes(
@@ -64,10 +75,8 @@ def days_without_cover(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
     changes_first = so_far(["account_id"], "day", F.asc_nulls_last("change"))
     # While nothing is in force, the latest change is the day after the last term ended.
     latest_change = F.max(F.when(F.col("change").isNotNull(), F.col("day"))).over(changes_first)
-    # Use within its own subscription's term is covered, and need not be summed by account.
-    outside_term = ~in_force_on(F.col("usage_date")).eqNullSafe(True)
     return (
-        stack([account_usage_by_day(usage, subscriptions, outside_term), changes])
+        stack([_use_outside_term(subscriptions, usage), changes])
         .select(
             "account_id",
             F.col("day").alias("usage_date"),

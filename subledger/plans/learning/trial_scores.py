@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subledger.functions.measures import flag, total, totals
 from subledger.functions.terms import is_trial
 from subledger.operators.rows import stack
+from subledger.operators.skew import salted_join, scan_position
 from subledger.plans.customers.trials import CONVERSION_DAYS, first_trials
 from subledger.plans.learning.training import feature_array, log_scale, score_chance, shrunk_mean
 from subledger.session import checkpoint
@@ -23,20 +24,19 @@ _TRIAL = ["account_id", "trial_date"]
 def _trial_use(tables: Tables) -> DataFrame:
     """The seats and early use of the trial subscriptions that start on each account and day."""
     trials = tables.subscriptions.where(is_trial()).withColumnRenamed("start_date", "trial_date")
+    usage = tables.feature_usage.select("subscription_id", "usage_date", "error_count")
+    owners = trials.select("subscription_id", *_TRIAL)
     age = F.datediff("usage_date", "trial_date")
-    used_days = (
-        tables.feature_usage.groupBy("subscription_id", "usage_date")
-        .agg(F.count("*").alias("uses"), F.count_if(F.col("error_count") > 0).alias("failed_uses"))
-        .join(trials.select("subscription_id", *_TRIAL), "subscription_id")
-        .where(age < OBSERVED_DAYS)
-    )
+    used = salted_join(usage, owners, ["subscription_id"], "inner", scan_position())
     return (
-        stack([used_days, trials.select(*_TRIAL, "seats")])
+        stack([used.where(age < OBSERVED_DAYS), trials.select(*_TRIAL, "seats")])
         .groupBy(_TRIAL)
         .agg(
-            *totals("seats", "uses", "failed_uses"),
-            F.count("usage_date").alias("used_days"),
-            total(F.when(age >= OBSERVED_DAYS / 2, F.col("uses"))).alias("late_uses"),
+            *totals("seats"),
+            F.count("usage_date").alias("uses"),
+            F.count_if(F.col("error_count") > 0).alias("failed_uses"),
+            F.count_distinct("usage_date").alias("used_days"),
+            F.count_if(age >= OBSERVED_DAYS / 2).alias("late_uses"),
         )
     )
 

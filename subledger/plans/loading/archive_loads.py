@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from subledger.operators.rows import stack
 from subledger.operators.spines import spread_for_expansion
-from subledger.session import checkpoint, warehouse_folder
+from subledger.session import checkpoint, using_settings, warehouse_folder
 from subledger.sources.archives import unpack_archives
 from subledger.sources.schemas import EXPORTED_TABLES, exported_columns, exported_fields
 from subledger.sources.staging import stage
@@ -31,6 +31,9 @@ _PLAIN_FORMS = {
     T.BooleanType: r"(?i)(true|false)",
 }
 
+# The checks of all tables' fields would make one method that is too long for the JVM to compile.
+_SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def _field(place: int) -> Column:
     return F.nullif(F.get("fields", place), F.lit(""))
@@ -72,7 +75,8 @@ class ArchiveLoader:
         """Load those of `archives` that the ledger does not have yet."""
         if self._latest_load.last_batch() > self.ledger.last_batch():
             self._distribute()
-        self._latest_load.replace(self._unpack(archives), self.ledger.last_batch() + 1)
+        with using_settings(archives.sparkSession, _SMALL_METHODS):
+            self._latest_load.replace(self._unpack(archives), self.ledger.last_batch() + 1)
         self._distribute()
 
     def _unpack(self, archives: DataFrame) -> DataFrame:

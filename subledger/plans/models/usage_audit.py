@@ -187,14 +187,10 @@ def _days_by_status() -> dict[str, Column]:
 
 def split_by_status(months: DataFrame) -> DataFrame:
     """A row for each `usage_status` that occurs in a subscription month, with its `days`."""
-    kept = ["subscription_id", "account_id", "subscription_tier", "cal_month"]
-    kept += ["listed_days", "used_days"]
-    statuses = [days.alias(label) for label, days in _days_by_status().items()]
-    return (
-        months.select(*kept, *statuses)
-        .unpivot(kept, list(USAGE_STATUSES), "usage_status", "days")
-        .where(F.col("days") != 0)
-    )
+    pairs = [part for label, days in _days_by_status().items() for part in (F.lit(label), days)]
+    # Unlike `unpivot`, a generator lets Spark remember that rows are partitioned by subscription.
+    statuses = F.stack(F.lit(len(USAGE_STATUSES)), *pairs).alias("usage_status", "days")
+    return months.select("*", statuses).where(F.col("days") != 0)
 
 
 def _mart_parts(months: DataFrame) -> DataFrame:

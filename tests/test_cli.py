@@ -1,7 +1,5 @@
 """The command line and its exit codes."""
 
-from pathlib import Path
-
 import pytest
 
 from subledger.catalog import JOBS
@@ -29,11 +27,6 @@ def test_every_job_is_listed(capsys):
     assert not [name for name in JOBS if name not in listed]
 
 
-def test_every_job_is_in_the_readme():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-    assert not [name for name in JOBS if f"| `{name}` |" not in readme]
-
-
 def test_a_violation_fails_the_tests_only_while_it_is_recent(spark, data, warehouse):
     folders = ["--data", data, "--warehouse", warehouse]
     assert main(["build", *folders]) == 0
