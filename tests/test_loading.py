@@ -166,6 +166,14 @@ def test_a_stopped_load_is_finished_and_loads_no_archive_twice(spark, tmp_path,
     assert (loader.quarantine.read().count(), loader.ledger.read().count()) == (1, 3)
 
 
+def test_an_archive_with_a_lower_id_may_land_later(spark, tmp_path, warehouse):
+    data = write_tables(tmp_path)
+    for number in (5, 2):
+        deliver(data, "landing_archives", archives({number: usage_file(f"u{number},s,,,,,,")}))
+        rows = loading.load_usage_archives(spark, data, warehouse)
+    assert sorted(rows.select("usage_id", "archive_id").collect()) == [("u2", 2), ("u5", 5)]
+
+
 def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path, warehouse):
     def merged(folder: str, *changes: tuple[int, str, str]) -> list[tuple]:
         feed = [

@@ -157,6 +157,21 @@ def test_each_stored_month_is_in_order(spark, as_if_large, odd_tables, warehouse
         assert min(day for _, day in keys) >= date(2024, 9, 17)
 
 
+def test_a_flood_of_notices_on_one_day_is_written_evenly_and_in_order(spark, tmp_path, warehouse):
+    data = write_tables(
+        tmp_path,
+        calendar=calendar("2023-01-01", "2023-01-31"),
+        subscriptions=[subscription("s", "a", "2023-01-01")],
+        churn_events=[churn("a", "2023-01-15")] * 5000,
+    )
+    stored = Marts(Tables(spark, data), warehouse)
+    stored.build_daily()
+    files = [pq.ParquetFile(name).read()["cl_date"] for name in files_by_month(stored)["2023-01"]]
+    days = [day.day for column in files for day in column.to_pylist()]
+    assert days == [*range(1, 15), *[15] * 5000, *range(16, 32)]
+    assert max(map(len, files)) < 0.4 * len(days)
+
+
 @pytest.mark.parametrize("mart", ["account_monthly_mart", "daily_usage_mart"])
 def test_a_stopped_build_leaves_the_earlier_mart_and_can_be_rerun(spark, tmp_path, warehouse, mart):
     data = write_audit_cases(tmp_path)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from subledger.plans import models, revenue, staging
 from subledger.session import shared_folder, warehouse_folder
 from subledger.sources.folders import Folder
+from subledger.sources.price_list import MAX_ENTRIES, PriceList
 from subledger.sources.readers import MissingColumnsError
 from subledger.sources.stored import MergedTable, StoredTable
 from subledger.sources.tables import Tables
@@ -65,6 +66,12 @@ def test_models_of_a_summarized_input_do_not_read_usage_again(spark, small_sampl
     assert unused.usage_months.isEmpty()
 
 
+def test_a_table_too_large_to_be_a_price_list_is_refused(spark):
+    columns = ["'Team' AS plan_tier", "string(id) AS feature_name"]
+    with pytest.raises(ValueError, match="plan_features"):
+        PriceList.from_table(spark.range(MAX_ENTRIES + 1).selectExpr(*columns))
+
+
 def test_unreadable_dates_become_null_and_are_reported(spark, tmp_path, caplog):
     rows = [usage("s", day) for day in (*UNREADABLE_DAYS, None, "2024-02-29")]
     with caplog.at_level(logging.INFO, "subledger"):
@@ -127,11 +134,12 @@ def test_two_runs_cannot_commit_the_same_version(spark, warehouse):
     assert (folder.names_in("versions"), folder.read_text("versions/1")) == (["1"], "first")
 
 
-def test_small_updates_are_folded_without_rewriting_the_bulk(spark, warehouse):
+@pytest.mark.parametrize("key", [[], ["id"]])
+def test_small_updates_are_folded_without_rewriting_the_bulk(spark, warehouse, key):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
 
-    table = MergedTable(spark, warehouse, add_up, max_folders=3)
+    table = MergedTable(spark, warehouse, add_up, key, max_folders=3)
     table.merge(spark.range(50_000).withColumn("amount", F.lit(1)))
     bulk = set(table.read().inputFiles())
     for batch in range(6):
