@@ -1,36 +1,48 @@
 """Finding the keys that dominate a table, and joining on them without a straggler task."""
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.measures import total
+from subledger.functions.measures import total, totals
 from subledger.session import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Rarer keys are never salted, which bounds the list of hot keys at 1,000.
+# Rarer keys are never salted, which bounds the list of hot keys at about 1,000.
 _MIN_HOT_SHARE = 0.001
 
 # Portions of a hot key reach the tasks by hash. Many small ones even out their collisions.
 _PORTIONS_PER_TASK = 32
 
+# A large scan makes too many sketches for one task to merge, so this many groups share the work.
+_MERGE_GROUPS = 128
+
 
 def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """The values of `key` estimated to hold at least `min_share` of its non-null rows.
 
-    Returns at most `1 / min_share` rows of `key`, `estimated_rows` and the exact `total_rows`.
-    One pass fills a frequent-items sketch in each task, and only the sketches are shuffled. An
-    estimate is off by less than a fifth of `min_share` of the total.
+    Returns up to about `1 / min_share` rows of `key`, `estimated_rows` and the exact `total_rows`.
+    One pass fills a frequent-items sketch in each task, and only the sketches are shuffled. Each
+    group of them reports all keys with a tenth of `min_share` of its own rows, and these counts
+    are added up. An estimate is off by less than a fifth of `min_share` of the total.
     """
     most_keys = math.ceil(1 / min_share)
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(most_keys), F.lit(32 * most_keys))
+    reported, tracked = F.lit(10 * most_keys), F.lit(32 * most_keys)
+    frequent = F.call_function("approx_top_k", F.col(key), reported, tracked)
     return (
-        rows.where(F.col(key).isNotNull())
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
+        rows.where(F.isnotnull(key))
+        .select(key, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group"))
+        .groupBy("_group")
+        .agg(frequent.alias("frequent"), F.count("*").alias("total_rows"))
+        .agg(F.flatten(F.collect_list("frequent")).alias("frequent"), *totals("total_rows"))
         .select(F.inline("frequent").alias(key, "estimated_rows"), "total_rows")
+        .groupBy(key)
+        .agg(*totals("estimated_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("estimated_rows") >= F.col("total_rows") * min_share)
     )
 
@@ -40,17 +52,19 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows`, in which one key may be very frequent, to a `lookup` with few rows per key.
 
-    A first pass over the first column of `on` finds the keys that would fill more than half a
-    task. Their rows, and rows with a null key, are spread over the tasks by the hash of
-    `spread_by`, and only their lookup rows are copied. Adaptive execution cannot do this where
-    the lookup is itself an aggregate on the key. Spark may still broadcast a lookup that it finds
-    small enough.
+    A first pass finds the keys that would fill more than half a task. Their rows, and rows with a
+    null in the key, are spread over the tasks by the hash of `spread_by`, and only their lookup
+    rows are copied. Adaptive execution cannot do this where the lookup is itself an aggregate on
+    the key. Spark may still broadcast a lookup that it finds small enough.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    salts, spread = _salts_needed(rows, on[0]), F.hash(spread_by)
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+        raise TypeError(f"{', '.join(on)} must have the same type on both sides to hash alike")
+    is_whole = reduce(operator.and_, map(F.isnotnull, on))
+    salts, spread = _salts_needed(rows.where(is_whole), F.xxhash64(*on)), F.hash(spread_by)
     # A null key matches nothing, so it can take any salt without a copy in the lookup.
-    salt = F.when(F.isnull(on[0]), spread).otherwise(F.pmod(spread, salts))
+    salt = F.when(is_whole, F.pmod(spread, salts)).otherwise(spread)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         rows.withColumn("_salt", salt)
@@ -59,19 +73,20 @@ def salted_join(
     )
 
 
-def _salts_needed(rows: DataFrame, key: str) -> Column:
+def _salts_needed(rows: DataFrame, key: Column) -> Column:
     """The number of portions to cut each value of `key` into: 1, or more in step with its rows.
 
     All hot keys together thus need about `_PORTIONS_PER_TASK` copies of a lookup row per task.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    hot = heavy_hitters(rows, key, max(0.5 / tasks, _MIN_HOT_SHARE)).collect()
+    min_share = max(0.5 / tasks, _MIN_HOT_SHARE)
+    hot = heavy_hitters(rows.select(key.alias("key")), "key", min_share).collect()
     if not hot:
         return F.lit(1)
     values = [value for value, _, _ in hot]
     portions = [math.ceil(_PORTIONS_PER_TASK * tasks * part / whole) for _, part, whole in hot]
-    portions_of = F.map_from_arrays(F.lit(values), F.lit(portions))
-    return F.when(F.col(key).isin(values), portions_of[F.col(key)]).otherwise(1)
+    portions_of = F.map_from_arrays(F.lit(values).cast("array<bigint>"), F.lit(portions))
+    return F.when(key.isin(values), portions_of[key]).otherwise(1)
 
 
 def lookup_join(

@@ -65,6 +65,20 @@ def test_a_salted_join_spreads_hot_and_null_keys(skewed):
     assert largest_task_share(checkpoint(salted_join(skewed, lookup, ["key"], "left", "id"))) < 0.4
 
 
+def test_a_salted_join_takes_keys_of_several_columns_with_equal_types(skewed):
+    key = ["key", "value"]
+    lookup = skewed.groupBy(key).agg(F.count("*").alias("rows"))
+    salted = salted_join(skewed, lookup, key, "left", "id")
+    assert_same_rows(salted, skewed.join(lookup, key, "left"))
+    with pytest.raises(TypeError, match="same type"):
+        salted_join(skewed, lookup.withColumn("value", F.col("rows")), key, "left", "id")
+
+
+def test_no_rows_have_no_heavy_hitters(skewed):
+    for none in ("false", "id < 0"):
+        assert heavy_hitters(skewed.where(none), "key", 0.1).collect() == []
+
+
 def test_a_salted_join_refuses_to_return_lookup_copies(skewed):
     with pytest.raises(ValueError, match="copies"):
         salted_join(skewed, skewed, ["key"], "full", "id")
@@ -80,9 +94,11 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed, capsys, max_byt
     assert largest_task_share(checkpoint(joined)) < 0.4
 
 
-def test_heavy_hitters_are_found_among_more_keys_than_the_sketch_holds(spark):
+@pytest.mark.parametrize("tasks", [4, 300])
+def test_heavy_hitters_are_found_among_more_keys_than_the_sketch_holds(spark, tasks):
     key = "CASE WHEN id % 8 = 0 THEN '' WHEN id % 20 = 1 THEN 'warm' ELSE string(id) END AS key"
-    (found,) = heavy_hitters(spark.range(80_000).selectExpr(key), "key", 0.1).collect()
+    rows = spark.range(0, 80_000, numPartitions=tasks).selectExpr(key)
+    (found,) = heavy_hitters(rows, "key", 0.1).collect()
     assert (found.key, found.total_rows) == ("", 80_000)
     assert found.estimated_rows == pytest.approx(10_000, abs=0.1 / 5 * 80_000)
 
