@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from subledger.llm.arrays import owners_of, ranges, runs
 from subledger.llm.fm_index import FmIndex
 from subledger.llm.texts import Words, bounded_batches, code_point_offsets, split_words, utf8_bytes
+from subledger.operators.skew import lookup_join
 from subledger.session import materialize
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -40,9 +41,9 @@ def find_contamination(
     """Where each document repeats `window_words` consecutive words of a benchmark item.
 
     A-Z are lower-cased, and ASCII characters other than letters and digits only separate words. A
-    shorter item is a single window. Returns `doc_id`, `n_words`, `n_hit` (the words inside an
-    occurrence), the sorted distinct `item_ids` as strings, and the merged `spans`. A span has its
-    place in words and in code points, from 0 and with exclusive ends.
+    shorter item is a single window. Returns `doc_id`, `text_hash`, `n_words`, `n_hit` (the words
+    inside an occurrence), the sorted distinct `item_ids` as strings, and the merged `spans`. A span
+    has its place in words and in code points, from 0 and with exclusive ends.
 
     A benchmark larger than `benchmark_bytes` is searched in parts, with one pass over the documents
     for each. Null and empty texts have no words, on either side. An item with a null id hits words
@@ -64,10 +65,22 @@ def find_contamination(
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     item_ids = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
     return found.select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), "spans"
+        "doc_id", "text_hash", "n_words", n_hit.alias("n_hit"), item_ids.alias("item_ids"), "spans"
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """The rows in which `find_contamination` hits no word, with all their columns.
+
+    Each row is judged by its own text, also where ids are null or repeated.
+    """
+    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    hit = find_contamination(docs, benchmark, window_words).where("n_hit > 0")
+    hit = hit.select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return lookup_join(rows, hit.toDF("key").distinct(), ["key"], "left_anti", "key").select("row.*")
+
+
 def without_spans(text: Column, spans: Column) -> Column:
     """`text` with the `spans` of `find_contamination` cut out. Null stays null."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))

@@ -5,12 +5,37 @@ lang), `labels` (doc_id, quality), `benchmark` (item_id, text), `embeddings` (ve
 and `pages` (page_id, url), each as `<table>.parquet`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.llm.decontamination import find_contamination
 from subledger.llm.embeddings import near_duplicate_vectors
+from subledger.llm.katz import KatzModel
+from subledger.llm.language import identify_language, learn_profiles
+from subledger.llm.packing import cut_pieces, pack_pieces
+from subledger.llm.pii import find_personal_data, train_tagger
+from subledger.llm.pii_examples import weakly_labelled
+from subledger.llm.pii_patterns import KINDS
+from subledger.llm.quality import learn_quality, score_quality
+from subledger.llm.sampling import is_held_out
 from subledger.llm.simhash import near_duplicates
+from subledger.llm.token_counts import count_tokens
+from subledger.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    SiteRule,
+    apply_site_rules,
+    judge_urls,
+    mine_block_rules,
+)
+
+SITE_RULES = (
+    SiteRule(ALLOW, "org", "/"),
+    SiteRule(BLOCK, "example.org", "/es/"),
+    SiteRule(BLOCK, "example.org", "/en/1"),
+    SiteRule(ALLOW, "com", "/fr/"),
+    SiteRule(BLOCK, "com", "/de/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -40,3 +65,62 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    docs = read(spark, data_dir, "documents")
+    found = find_personal_data(docs, train_tagger(weakly_labelled(docs)))
+    kinds = F.col("pattern_spans.kind")
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in KINDS
+    ]
+    digest = F.sha2(_spelt_out("pattern_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _spelt_out("spans").alias("spans"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third is held out of learning, to measure accuracy."""
+    docs, held_out = read(spark, data_dir, "documents"), is_held_out(3)
+    predicted = identify_language(docs, learn_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def likelihoods(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under a model of four fifths of the corpus."""
+    docs, held_out = read(spark, data_dir, "documents"), is_held_out(5)
+    model = KatzModel.train(docs.where(~held_out), order)
+    scores = model.word_scores(docs).join(model.score(docs), "doc_id")
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    counts = "n_tokens", "n_known", train_tokens
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
+def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens in each line of each document, and those between its lines."""
+    return count_tokens(read(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good. A third is held out of learning."""
+    docs, held_out = read(spark, data_dir, "documents"), is_held_out(3)
+    model = learn_quality(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page. The URLs that `SITE_RULES` decide are the labels for the others."""
+    ruled = apply_site_rules(read(spark, data_dir, "pages"), SITE_RULES)
+    return judge_urls(ruled, mine_block_rules(ruled))
+
+
+def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
+    pieces = cut_pieces(read(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _spelt_out(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
