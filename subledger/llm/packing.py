@@ -136,7 +136,7 @@ class _Stock:
             pair = self._pair(gap - length)
             self.counts[length] += 1
             if pair:
-                return [*pair, length]
+                return sorted([*pair, length], reverse=True)
         return None
 
 
