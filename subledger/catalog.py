@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from subledger import streaming
 from subledger.plans import (
+    billing,
     cost,
     customers,
     leakage,
@@ -26,6 +27,7 @@ SUBJECTS = (
     marts,
     quality,
     revenue,
+    billing,
     leakage,
     customers,
     product,

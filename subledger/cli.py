@@ -33,7 +33,12 @@ _OUTPUT_OPTIONS = {
     },
 }
 
-_OPTION_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, type(None): str}
+_OPTION_PARSERS = {
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda numbers: tuple(map(int, numbers.split(","))),
+    type(None): str,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -37,9 +37,13 @@ def parse_timestamp_day(text: Column) -> Column:
     return parse_timestamp(text).cast("date")
 
 
-def date_literal(day: date) -> Column:
-    """`day` as a column, for dates that came from the data; `lit` fails before the year 1000."""
-    return F.lit(day.isoformat()).cast("date")
+# The parsers in Spark SQL, for views that other sessions read. `{0}` stands for the text.
+_TIMESTAMP_SQL = f"if({{0}} RLIKE r'{_TIMESTAMP}', try_cast({{0}} AS TIMESTAMP_NTZ), NULL)"
+SQL_FORMS = {
+    parse_date: f"if(length({{0}}) = 10, CAST({_TIMESTAMP_SQL} AS DATE), NULL)",
+    parse_timestamp: _TIMESTAMP_SQL,
+    parse_timestamp_day: f"CAST({_TIMESTAMP_SQL} AS DATE)",
+}
 
 
 def timestamp_literal(moment: datetime) -> Column:

@@ -13,9 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.measures import flag, or_zero
+from subledger.functions.measures import flag, or_zero, total
 from subledger.operators.rows import from_values, stack
 
+# A model with this column lets each of its rows stand for so many.
+WEIGHT = "_weight"
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -86,8 +89,10 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
         _selected_keys(models[model], [entry for entry in selections if entry[2].model == model])
         for model in dict.fromkeys(selection.model for _, _, selection in selections)
     )
-    counts = keys.groupBy(keys.drop("is_parent").columns).agg(
-        F.count_if(~F.col("is_parent")).alias("rows"), F.count_if("is_parent").alias("parents")
+    is_parent, weight = F.col("is_parent"), F.col(WEIGHT)
+    counts = keys.groupBy(keys.drop("is_parent", WEIGHT).columns).agg(
+        total(F.when(~is_parent, weight)).alias("rows"),
+        total(F.when(is_parent, weight)).alias("parents"),
     )
     number, rows, parents = F.col("number"), F.col("rows"), F.col("parents")
     by_rule = [F.when(number == n, c.violations(rows, parents)) for n, c in enumerate(checks)]
@@ -126,5 +131,6 @@ def _selected_keys(model: DataFrame, selections: list[tuple[int, bool, Selection
         for (number, is_parent, selection), key in zip(selections, keys)
     ]
     concerned = reduce(operator.or_, (selection.where for _, _, selection in selections))
-    listed = model.where(concerned).select(F.inline(F.array(*entries)))
+    weight = F.col(WEIGHT) if WEIGHT in model.columns else F.lit(1).alias(WEIGHT)
+    listed = model.where(concerned).select(F.inline(F.array(*entries)), weight)
     return listed.where("selected").drop("selected")

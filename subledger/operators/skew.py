@@ -13,15 +13,15 @@ from subledger.session import checkpoint, shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Rarer keys are never salted, which bounds the list of hot keys at about 1,000.
-_MIN_HOT_SHARE = 0.001
-
 # Portions of a hot key reach the tasks by hash. Many small ones even out their collisions.
 _PORTIONS_PER_TASK = 32
 
 # A large scan makes too many sketches for one task to merge, so this many groups share the work.
 _MERGE_GROUPS = 128
 
+# The most keys that Spark's frequent-items sketch can track.
+_SKETCH_LIMIT = 1_000_000
+
 
 def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     """The values of `key` estimated to hold at least `min_share` of its non-null rows.
@@ -32,7 +32,7 @@ def heavy_hitters(rows: DataFrame, key: str, min_share: float) -> DataFrame:
     are added up. An estimate is off by less than a fifth of `min_share` of the total.
     """
     most_keys = math.ceil(1 / min_share)
-    reported, tracked = F.lit(10 * most_keys), F.lit(32 * most_keys)
+    reported, tracked = (F.lit(min(times * most_keys, _SKETCH_LIMIT)) for times in (10, 32))
     frequent = F.call_function("approx_top_k", F.col(key), reported, tracked)
     return (
         rows.where(F.isnotnull(key))
@@ -76,11 +76,11 @@ def salted_join(
 def _salts_needed(rows: DataFrame, key: Column) -> Column:
     """The number of portions to cut each value of `key` into: 1, or more in step with its rows.
 
-    All hot keys together thus need about `_PORTIONS_PER_TASK` copies of a lookup row per task.
+    There are at most two hot keys per task, and together they need about `_PORTIONS_PER_TASK`
+    copies of a lookup row per task.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    min_share = max(0.5 / tasks, _MIN_HOT_SHARE)
-    hot = heavy_hitters(rows.select(key.alias("key")), "key", min_share).collect()
+    hot = heavy_hitters(rows.select(key.alias("key")), "key", 0.5 / tasks).collect()
     if not hot:
         return F.lit(1)
     values = [value for value, _, _ in hot]
@@ -103,7 +103,18 @@ def lookup_join(
     lookup is computed and measured first. It is broadcast if its rows take at most `max_bytes` as
     JSON; otherwise this is a `salted_join`.
     """
-    lookup = checkpoint(lookup)
+    return measured_join(rows, checkpoint(lookup), on, how, spread_by, max_bytes)
+
+
+def measured_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Column | str,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """`lookup_join` for a lookup that is already stored or persisted."""
     (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
     if size <= max_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions import day_sets
+from subledger.functions.dates import month_number
 from subledger.session import shuffle_partitions
 from subledger.sources.calendar import Calendar
 
@@ -41,6 +42,15 @@ def expand_months(
     return rows.withColumn("month", F.explode(months)).where(calendar.lists_month(F.col("month")))
 
 
+def months_through(first_day: str, last_day: str, horizon: int) -> Column:
+    """A generator of the month numbers from one day's through another's, and at most `horizon`.
+
+    No last day means up to the horizon, and no first day means no months.
+    """
+    first, last = month_number(first_day), F.least(month_number(last_day), F.lit(horizon))
+    return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
 def expand_days(rows: DataFrame, month: str, days: Column) -> DataFrame:
     """A row for each day in the set `days`: its date in `cl_date`, and as a set in `day`."""
     return (

@@ -13,9 +13,9 @@ from subledger.functions.measures import flag, total, totals
 from subledger.operators.rows import first_per_group
 from subledger.operators.spines import expand_days, expand_runs
 from subledger.operators.timelines import so_far
-from subledger.plans.models.usage_audit import audited_months, split_by_status
+from subledger.plans.models.stored_marts import mart_months
+from subledger.plans.models.usage_audit import split_by_status
 from subledger.settings import AUDIT_START
-from subledger.sources.tables import Tables
 
 
 def count_statuses_by_day(months: DataFrame) -> DataFrame:
@@ -56,13 +56,16 @@ def count_statuses_by_day(months: DataFrame) -> DataFrame:
 
 
 def usage_status_by_day(
-    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
+    spark: SparkSession,
+    data_dir: str,
+    audit_start: date = AUDIT_START,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The daily usage log in summary: subscriptions and accounts per day, tier and status.
 
     An account counts under each tier and status that one of its subscriptions has that day.
     """
-    return count_statuses_by_day(audited_months(Tables(spark, data_dir), audit_start))
+    return count_statuses_by_day(mart_months(spark, data_dir, warehouse, audit_start))
 
 
 def status_periods(months: DataFrame) -> DataFrame:
@@ -104,13 +107,16 @@ def status_periods(months: DataFrame) -> DataFrame:
 
 
 def usage_status_periods(
-    spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
+    spark: SparkSession,
+    data_dir: str,
+    audit_start: date = AUDIT_START,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The usage audit in compact form: unbroken periods of one status for each subscription.
 
     Days that the calendar lacks neither count in a period nor end it.
     """
-    return status_periods(audited_months(Tables(spark, data_dir), audit_start))
+    return status_periods(mart_months(spark, data_dir, warehouse, audit_start))
 
 
 def sample_days(months: DataFrame, draws: int, seed: int) -> DataFrame:
@@ -146,10 +152,11 @@ def audit_sample(
     audit_start: date = AUDIT_START,
     draws: int = 20,
     seed: int = 0,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """A repeatable random sample of audited days from each month and status, to check by hand.
 
     Each month and status gives `draws` different subscription days, or all that it has. Another
     `seed` gives another sample.
     """
-    return sample_days(audited_months(Tables(spark, data_dir), audit_start), draws, seed)
+    return sample_days(mart_months(spark, data_dir, warehouse, audit_start), draws, seed)

@@ -10,27 +10,25 @@ from subledger.functions.dates import month_date
 from subledger.functions.measures import is_true, money, or_zero, totals
 from subledger.functions.terms import in_force_on, is_priced
 from subledger.operators.rows import stack
-from subledger.operators.skew import salted_join, scan_position
+from subledger.operators.skew import lookup_join, salted_join, scan_position
+from subledger.operators.spines import expand_runs
 from subledger.operators.timelines import level_changes, levels, merge_intervals, so_far
 from subledger.plans.models.usage_audit import used_days_by_month
 from subledger.settings import TODAY, day_before
-from subledger.sources.price_list import PriceList
 from subledger.sources.tables import Tables
 
 
-def use_beyond_plan(subscriptions: DataFrame, usage: DataFrame, price_list: PriceList) -> DataFrame:
-    """Per subscription and feature, the use within its term of features that its tier lacks.
-
-    Use of the features that every tier includes is dropped as it is read.
-    """
-    feature, day = F.col("feature_name"), F.col("usage_date")
-    premium = usage.where(feature.isin(price_list.premium_features)).select(
-        "subscription_id", feature, day, "usage_count"
-    )
-    return (
-        salted_join(premium, subscriptions, ["subscription_id"], "inner", scan_position())
-        .where(price_list.excludes(F.col("plan_tier"), feature) & in_force_on(day))
-        .groupBy("subscription_id", "feature_name", "account_id", "plan_tier")
+def use_beyond_plan(terms: DataFrame, usage: DataFrame, plan_features: DataFrame) -> DataFrame:
+    """Per subscription and feature, the use within its term of features of other tiers only."""
+    day = F.col("usage_date")
+    listed = terms.join(plan_features.select("plan_tier").distinct(), "plan_tier", "left_semi")
+    listed = listed.select("subscription_id", "account_id", "plan_tier", "start_date", "end_date")
+    rows = usage.select("subscription_id", "feature_name", day, "usage_count")
+    key = ["subscription_id", "feature_name", "account_id", "plan_tier"]
+    used = (
+        lookup_join(rows, listed, ["subscription_id"], "inner", scan_position())
+        .where(in_force_on(day))
+        .groupBy(key)
         .agg(
             F.min(day).alias("first_used"),
             F.max(day).alias("last_used"),
@@ -38,6 +36,11 @@ def use_beyond_plan(subscriptions: DataFrame, usage: DataFrame, price_list: Pric
             *totals("usage_count"),
         )
     )
+    return (
+        used.join(plan_features, ["plan_tier", "feature_name"], "left_anti")
+        .join(plan_features, "feature_name", "left_semi")
+        .select(used.columns)
+    )
 
 
 def premium_use_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def premium_use_after_downgrade(spark: SparkSession, data_dir: str) -> DataFrame
     """
     tables = Tables(spark, data_dir)
     downgraded = tables.subscriptions.where(is_true("downgrade_flag"))
-    return use_beyond_plan(downgraded, tables.feature_usage, tables.price_list)
+    return use_beyond_plan(downgraded, tables.feature_usage, tables.plan_features)
 
 
 def _use_outside_term(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
@@ -112,11 +115,9 @@ def paid_terms(subscriptions: DataFrame, today: date) -> DataFrame:
 def idle_stretches(terms: DataFrame, usage: DataFrame, min_days: int) -> DataFrame:
     """The longest runs of unused days in each of the `paid_terms`, if at least `min_days` long.
 
-    Such a run cannot lie between two used days of one month, so the first and the last used day
-    of each month are enough to find it.
+    The first and the last used day of each month give all runs but those between two used days of
+    one month, which are sought only if they can be long enough.
     """
-    if min_days < day_sets.MAX_DAYS - 1:
-        raise ValueError(f"min_days must be at least {day_sets.MAX_DAYS - 1}")
     month, used = month_date("month"), F.col("used_days")
     in_term = day_sets.common(used, day_sets.between(month, "start_date", "last_day"))
     by_month = Window.partitionBy("subscription_id").orderBy("month")
@@ -136,8 +137,17 @@ def idle_stretches(terms: DataFrame, usage: DataFrame, min_days: int) -> DataFra
         F.greatest("idle_since", "free_from").alias("idle_from"),
         F.when(F.col("is_last"), F.col("last_day")).alias("idle_to"),
     )
+    stretches = [months.select("*", F.inline(F.array(before_use, at_the_end)))]
+    if min_days <= day_sets.MAX_DAYS - 2:
+        enclosed = day_sets.between(month, "first_use", day_sets.latest(month, used))
+        unused = months.where(used != 0).withColumn("idle", day_sets.without(enclosed, used))
+        ends = {
+            "idle_from": day_sets.earliest(month, F.col("idle")),
+            "idle_to": day_sets.latest(month, F.col("idle")),
+        }
+        stretches.append(expand_runs(unused, "idle", breaks=used).withColumns(ends))
     return (
-        months.select("*", F.inline(F.array(before_use, at_the_end)))
+        stack(stretches)
         .withColumn("idle_days", F.datediff("idle_to", "idle_from") + 1)
         .where(F.col("idle_days") >= min_days)
         .select("subscription_id", "idle_from", "idle_to", "idle_days", "account_id", "mrr_amount")

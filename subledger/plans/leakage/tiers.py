@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from subledger.functions.measures import or_zero
 from subledger.functions.terms import in_force_on, is_priced, is_trial
+from subledger.operators.skew import lookup_join, scan_position
 from subledger.settings import TODAY, day_before
-from subledger.sources.price_list import PriceList
 from subledger.sources.tables import Tables
 
 
@@ -17,40 +17,38 @@ def current_terms(subscriptions: DataFrame, today: date) -> DataFrame:
     return subscriptions.where(in_force_on(F.lit(day_before(today))) & is_priced() & ~is_trial())
 
 
-def fit_plans(terms: DataFrame, usage: DataFrame, price_list: PriceList) -> DataFrame:
+def fit_plans(terms: DataFrame, usage: DataFrame, plan_features: DataFrame) -> DataFrame:
     """Each of `terms` with a listed tier, and the smallest tier that covers its `usage`.
 
     `fit` is 'too_small' if its own tier lacks a used feature, 'too_large' if one with fewer
     features would do, 'unused' if it used no listed feature, and otherwise 'right'.
     """
-    feature, own, needed = F.col("feature_name"), F.col("plan_tier"), F.get("covering", 0)
-    covering = [
-        F.when(F.bool_and(feature.isin(included)), tier)
-        for tier, included in price_list.features_by_tier.items()
-    ]
+    own, needed = F.col("plan_tier"), F.array_min("covering")
+    sizes = plan_features.groupBy(own).agg(F.count("*").alias("size"))
+    tiers = F.collect_list(F.struct("size", own)).alias("tiers")
+    offers = plan_features.join(sizes, "plan_tier").groupBy("feature_name").agg(tiers)
+    rows = usage.select("subscription_id", "feature_name")
     needs = (
-        usage.where(feature.isin(price_list.features))
+        lookup_join(rows, offers, ["feature_name"], "inner", scan_position())
         .groupBy("subscription_id")
-        .agg(
-            F.count("*").alias("usage_rows"),
-            F.array_compact(F.array(*covering).cast("array<string>")).alias("covering"),
-        )
+        .agg(F.count("*").alias("usage_rows"), F.collect_set("tiers").alias("tiers"))
+        .withColumn("covering", F.aggregate("tiers", F.col("tiers")[0], F.array_intersect))
     )
     fit = (
         F.when(F.isnull("usage_rows"), "unused")
-        .when(~F.array_contains("covering", own), "too_small")
-        .when(price_list.size_of(needed) < price_list.size_of(own), "too_large")
+        .when(~F.array_contains("covering.plan_tier", own), "too_small")
+        .when(needed["size"] < F.col("size"), "too_large")
         .otherwise("right")
     )
     return (
-        terms.where(own.isin(price_list.tiers))
+        lookup_join(terms, sizes, ["plan_tier"], "inner", "subscription_id")
         .join(needs, "subscription_id", "left")
         .select(
             "subscription_id",
             "account_id",
             "mrr_amount",
             own,
-            needed.alias("needed_tier"),
+            needed["plan_tier"].alias("needed_tier"),
             or_zero("usage_rows").alias("usage_rows"),
             fit.alias("fit"),
         )
@@ -66,4 +64,4 @@ def plan_fit(spark: SparkSession, data_dir: str, today: date = TODAY, days: int
     tables = Tables(spark, data_dir)
     recent = F.col("usage_date").between(today - timedelta(days), day_before(today))
     terms = current_terms(tables.subscriptions, today)
-    return fit_plans(terms, tables.feature_usage.where(recent), tables.price_list)
+    return fit_plans(terms, tables.feature_usage.where(recent), tables.plan_features)

@@ -18,8 +18,6 @@ from subledger.session import checkpoint
 from subledger.settings import BACKTEST_CUTOFF
 from subledger.sources.tables import Tables
 
-TRAINING_QUARTERS = 8
-
 _EXAMPLE = ["account_id", "quarter"]
 
 
@@ -32,8 +30,9 @@ def _quarter_end(cutoff: date) -> Column:
     return F.last_day(month_date(F.col("quarter") * 3 + month_number_of(cutoff)))
 
 
-def _every_quarter() -> Column:
-    return F.explode(F.sequence(F.lit(-TRAINING_QUARTERS), F.lit(0)))
+def _quarters_from(first: Column) -> Column:
+    """Every quarter from `first` through the one to score."""
+    return F.explode(F.when(first <= 0, F.sequence(first, F.lit(0))))
 
 
 def _this_and_next(quarter: Column) -> Column:
@@ -45,8 +44,8 @@ def _payers(subscriptions: DataFrame, cutoff: date) -> DataFrame:
     day = _quarter_end(cutoff)
     pays = in_force_on(day) & is_priced()
     return (
-        subscriptions.withColumn("quarter", _every_quarter())
-        .where(F.col("account_id").isNotNull() & (F.col("start_date") <= day))
+        subscriptions.withColumn("quarter", _quarters_from(_quarter("start_date", cutoff)))
+        .where(F.col("account_id").isNotNull())
         .groupBy(_EXAMPLE)
         .agg(
             F.sum(F.when(pays, F.col("mrr_amount"))).alias("mrr_amount"),
@@ -101,7 +100,7 @@ def _churn(churn_events: DataFrame, cutoff: date) -> DataFrame:
     """Earlier notices, which are a feature, and those of the next quarter, which are the label."""
     ahead = _quarter("churn_date", cutoff) - F.col("quarter")
     return (
-        churn_events.withColumn("quarter", _every_quarter())
+        churn_events.withColumn("quarter", _quarters_from(_quarter("churn_date", cutoff) - 1))
         .groupBy(_EXAMPLE)
         .agg(F.max(flag(ahead <= 0)).alias("left_before"), F.max(flag(ahead == 1)).alias("churned"))
     )
@@ -135,7 +134,7 @@ def churn_risk_scores(
 ) -> DataFrame:
     """The risk that each account paying at the end of `cutoff`'s month churns within a quarter.
 
-    Learned from the quarters that had ended by then. `churned` tells what really happened.
+    Learned from all quarters that had ended by then. `churned` tells what really happened.
     """
     examples = checkpoint(churn_examples(Tables(spark, data_dir), cutoff))
     past, present = examples.where(F.col("quarter") < 0), examples.where(F.col("quarter") == 0)

@@ -1,26 +1,21 @@
-"""What leaving customers write: its reason code, and the themes that recur in it."""
+"""Reason codes predicted from what leaving customers write."""
 
 import logging
 from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StopWordsRemover, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.measures import money_total, ratio, totals
-from subledger.functions.text import as_written, clauses, has_content, word_pairs, words
-from subledger.operators.rows import greatest_per_key
-from subledger.operators.skew import salted_join
-from subledger.operators.timelines import level_changes, levels_on
+from subledger.functions.text import has_content, word_pairs, words
 from subledger.session import checkpoint
 from subledger.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 TRAINED_BEFORE = date(2024, 7, 1)
-STOP_WORD_LANGUAGES = ("english", "german", "french", "spanish")
 
 
 def predict_reasons(training: DataFrame, notices: DataFrame) -> DataFrame:
@@ -67,111 +62,3 @@ def churn_reason_from_feedback(
     right, coded = predicted.agg(F.count_if(is_right), F.count("reason_code")).first()
     log.info("predicted_reason: accuracy %.3f on %d coded notices", right / max(coded, 1), coded)
     return predicted
-
-
-def _mentions(notices: DataFrame) -> DataFrame:
-    """A row for each notice and distinct `clause` of its feedback, as lower-case words."""
-    wordings = F.transform(clauses("feedback_text"), lambda part: F.array_join(words(part), " "))
-    return notices.select(
-        "churn_event_id",
-        "account_id",
-        F.col("churn_date").alias("day"),
-        "reason_code",
-        F.explode(F.array_distinct(wordings)).alias("clause"),
-    )
-
-
-def _themes_of_clauses(mentions: DataFrame) -> DataFrame:
-    """Each clause's `theme`: the most widely used pair of neighbouring content words in it."""
-    stop_words = [
-        word
-        for language in STOP_WORD_LANGUAGES
-        for word in StopWordsRemover.loadDefaultStopWords(language)
-    ]
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="content", stopWords=stop_words, caseSensitive=True
-    )
-    content = F.col("content")
-    phrases = F.when(F.size(content) == 1, content).otherwise(word_pairs(content))
-    wordings = (
-        mentions.where(F.col("clause") != "")
-        .groupBy("clause")
-        .agg(F.count("*").alias("clause_uses"))
-        .withColumn("words", F.split("clause", " "))
-    )
-    candidates = checkpoint(
-        remover.transform(wordings).select(
-            "clause", "clause_uses", F.explode(F.array_distinct(phrases)).alias("theme")
-        )
-    )
-    uses = candidates.groupBy("theme").agg(F.sum("clause_uses").alias("theme_uses"))
-    rated = salted_join(candidates, uses, ["theme"], "inner", "clause")
-    return greatest_per_key(rated, ["clause"], ["theme_uses"])
-
-
-def _losses(notices: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Per account and churn `day`: the refunds, and the monthly revenue that was in force."""
-    departures = (
-        notices.dropna(subset=["account_id", "churn_date"])
-        .groupBy("account_id", F.col("churn_date").alias("day"))
-        .agg(*totals("refund_amount_usd"))
-    )
-    price = {"mrr_amount": F.col("mrr_amount")}
-    changes = level_changes(
-        subscriptions, ["account_id"], F.col("start_date"), F.col("end_date"), price
-    )
-    return levels_on(departures, changes, ["account_id"], list(price))
-
-
-def _top_reasons(themed: DataFrame) -> DataFrame:
-    """Each theme's commonest reason code, and its share among the theme's coded notices."""
-    top = F.max(F.struct("notices", "reason_code"))
-    return (
-        themed.where(F.isnotnull("reason_code"))
-        .groupBy("theme", "reason_code")
-        .agg(F.count_distinct("churn_event_id").alias("notices"))
-        .groupBy("theme")
-        .agg(
-            top["reason_code"].alias("top_reason"),
-            ratio(top["notices"], F.sum("notices")).alias("top_reason_share"),
-        )
-    )
-
-
-def summarize_themes(notices: DataFrame, subscriptions: DataFrame, min_accounts: int) -> DataFrame:
-    """The themes in the feedback of at least `min_accounts`, with their notices and losses."""
-    mentions = checkpoint(_mentions(notices))
-    themed = checkpoint(
-        salted_join(mentions, _themes_of_clauses(mentions), ["clause"], "inner", "churn_event_id")
-    )
-    return (
-        themed.groupBy("theme", "account_id", "day")
-        .agg(
-            F.count_distinct("churn_event_id").alias("notices"),
-            F.max(F.struct("clause_uses", "clause")).alias("commonest"),
-        )
-        .join(_losses(notices, subscriptions), ["account_id", "day"], "left")
-        .groupBy("theme")
-        .agg(
-            as_written(F.max("commonest")["clause"]).alias("wording"),
-            *totals("notices"),
-            F.count_distinct("account_id").alias("accounts"),
-            money_total("mrr_amount").alias("lost_mrr_usd"),
-            money_total("refund_amount_usd").alias("refund_usd"),
-        )
-        .where(F.col("accounts") >= min_accounts)
-        .join(_top_reasons(themed), "theme", "left")
-        .withColumn("theme", as_written("theme"))
-    )
-
-
-def churn_feedback_themes(spark: SparkSession, data_dir: str, min_accounts: int = 2) -> DataFrame:
-    """Themes that recur in the feedback of leaving customers, with the revenue lost to each.
-
-    A theme is a key phrase, shown with its commonest wording. `lost_mrr_usd` is what its accounts
-    paid per month on the day they gave notice; a departure with several themes counts in full
-    under each. A low `top_reason_share` marks a theme that cuts across the reason codes, as mere
-    courtesies do too.
-    """
-    tables = Tables(spark, data_dir)
-    return summarize_themes(tables.staged_once("churn_events"), tables.subscriptions, min_accounts)

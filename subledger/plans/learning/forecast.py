@@ -1,5 +1,6 @@
 """A forecast of month-end recurring revenue per plan tier."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,18 +37,20 @@ def month_end_revenue(tables: Tables, cutoff: date, back: int, ahead: int) -> Da
     return levels_on(month_ends, changes, ["plan_tier"], ["mrr_amount"])
 
 
-def fit_trends(known: DataFrame, ahead: int) -> DataFrame:
+def fit_trends(
+    known: DataFrame, ahead: int, trend_months: Sequence[int], backtests: int
+) -> DataFrame:
     """Per tier, the last `level` and the monthly `trend` whose length has forecast best so far."""
     by_month = Window.partitionBy("plan_tier").orderBy("step")
     level = F.col("mrr_amount").cast("double")
-    slopes = {n: (level - F.lag(level, n).over(by_month)) / n for n in TREND_MONTHS}
+    slopes = {n: (level - F.lag(level, n).over(by_month)) / n for n in trend_months}
     trends = [F.struct(F.lit(n).alias("months"), s.alias("trend")) for n, s in slopes.items()]
     miss = F.abs(F.col("outcome") - level - ahead * F.col("trend"))
     latest = F.max_by(F.struct(level.alias("level"), "trend"), "step")
     return (
         known.withColumn("outcome", F.lead(level, ahead).over(by_month))
         .withColumn("trends", F.array(*trends))
-        .where(F.col("step") > -(ahead + BACKTESTS))
+        .where(F.col("step") > -(ahead + backtests))
         .select("*", F.inline("trends"))
         .groupBy("plan_tier", "months")
         .agg(F.round(F.avg(miss), 2).alias("miss"), latest.alias("latest"))
@@ -58,18 +61,24 @@ def fit_trends(known: DataFrame, ahead: int) -> DataFrame:
 
 
 def revenue_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF, months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = BACKTEST_CUTOFF,
+    months: int = 3,
+    trend_months: Sequence[int] = TREND_MONTHS,
+    backtests: int = BACKTESTS,
 ) -> DataFrame:
     """Month-end recurring revenue per tier as forecast at `cutoff`, beside what it really was.
 
     The forecast sees only month ends up to the cutoff, which later starts and ends do not touch.
+    It extends the trend over that one of `trend_months` which did best in the last `backtests`.
     """
-    back = max(TREND_MONTHS) + BACKTESTS + months
+    back = max(trend_months) + backtests + months
     series = month_end_revenue(Tables(spark, data_dir), cutoff, back, months)
     step = F.col("step")
     return (
         series.where(step > 0)
-        .join(fit_trends(series.where(step <= 0), months), "plan_tier")
+        .join(fit_trends(series.where(step <= 0), months, trend_months, backtests), "plan_tier")
         .select(
             "plan_tier",
             F.col("day").alias("month_end"),

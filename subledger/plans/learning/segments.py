@@ -20,17 +20,16 @@ _STARTS = 3
 
 def usage_profiles(tables: Tables) -> DataFrame:
     """Per account with enough usage, the `shares` of its rows that each listed feature has."""
-    features = tables.price_list.features
+    features = tables.plan_features.agg(F.sort_array(F.collect_set("feature_name"))).scalar()
     counts = (
         tables.raw("feature_usage")
-        .where(F.col("feature_name").isin(features))
         .groupBy("subscription_id", "feature_name")
         .agg(F.count("*").alias("usage_rows"))
+        .join(tables.plan_features, "feature_name", "left_semi")
     )
     by_feature = F.map_from_entries(F.collect_list(F.struct("feature_name", "usage_rows")))
     shares = F.transform(
-        F.lit(features).cast("array<string>"),
-        lambda name: or_zero(F.try_element_at("by_feature", name)) / F.col("usage_rows"),
+        "listed", lambda name: or_zero(F.try_element_at("by_feature", name)) / F.col("usage_rows")
     )
     return (
         with_account(counts, tables.subscriptions)
@@ -39,6 +38,7 @@ def usage_profiles(tables: Tables) -> DataFrame:
         .groupBy("account_id")
         .agg(*totals("usage_rows"), by_feature.alias("by_feature"))
         .where(F.col("usage_rows") >= MIN_USAGE_ROWS)
+        .withColumn("listed", features)
         .select("account_id", "usage_rows", shares.alias("shares"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subledger.functions.measures import flag, total, totals
 from subledger.functions.terms import is_trial
 from subledger.operators.rows import stack
-from subledger.operators.skew import salted_join, scan_position
+from subledger.operators.skew import lookup_join, scan_position
 from subledger.plans.customers.trials import CONVERSION_DAYS, first_trials
 from subledger.plans.learning.training import feature_array, log_scale, score_chance, shrunk_mean
 from subledger.session import checkpoint
@@ -27,7 +27,7 @@ def _trial_use(tables: Tables) -> DataFrame:
     usage = tables.feature_usage.select("subscription_id", "usage_date", "error_count")
     owners = trials.select("subscription_id", *_TRIAL)
     age = F.datediff("usage_date", "trial_date")
-    used = salted_join(usage, owners, ["subscription_id"], "inner", scan_position())
+    used = lookup_join(usage, owners, ["subscription_id"], "inner", scan_position())
     return (
         stack([used.where(age < OBSERVED_DAYS), trials.select(*_TRIAL, "seats")])
         .groupBy(_TRIAL)

@@ -143,7 +143,8 @@ class ArchiveLoader:
         self.ledger.append(entries, batch)
 
 
-def _load_raw_tables(tables: Tables, warehouse: str | None) -> ArchiveLoader:
+def load_raw_tables(tables: Tables, warehouse: str | None) -> ArchiveLoader:
+    """Load the new archives of `tables` into the five raw tables in `warehouse`."""
     folder = f"{warehouse_folder(tables.spark, warehouse)}/raw"
     loader = ArchiveLoader(tables.spark, folder, EXPORTED_TABLES)
     loader.load(tables.raw("landing_archives"))
@@ -155,7 +156,7 @@ def with_archives(tables: Tables, warehouse: str | None) -> Tables:
 
     Records are added as they came, so an id that is delivered again fails its uniqueness test.
     """
-    loaded = _load_raw_tables(tables, warehouse).tables
+    loaded = load_raw_tables(tables, warehouse).tables
     return tables.replacing(
         **{name: stack([tables.raw(name), table.read()]) for name, table in loaded.items()}
     )
@@ -166,10 +167,11 @@ def load_raw_archives(
 ) -> DataFrame:
     """Load zipped CSV exports into the five raw tables, and account for each archive and record.
 
-    An archive is 'loaded', 'unreadable', or a 'duplicate' of the bytes of an earlier one. Records
-    with the wrong number of fields or a mistyped field go to a quarantine table with the reason.
+    An archive is 'loaded', 'unreadable', or a 'duplicate' of the bytes of an earlier one. Among
+    archives that land together the lowest id is the earlier, but one that is loaded stays loaded.
+    Records with the wrong number of fields or a mistyped field go to a quarantine with the reason.
     """
-    return _load_raw_tables(Tables(spark, data_dir), warehouse).ledger.read().drop("digest")
+    return load_raw_tables(Tables(spark, data_dir), warehouse).ledger.read().drop("digest")
 
 
 def load_usage_archives(

@@ -12,7 +12,7 @@ from subledger.operators.ordered import Next, Previous, RunningSum, cut_into_ran
 from subledger.operators.rows import greatest_per_key, stack
 from subledger.session import warehouse_folder
 from subledger.sources.schemas import exported_columns
-from subledger.sources.stored import MergedTable, StoredTable
+from subledger.sources.stored import KeyedTable, StoredTable
 from subledger.sources.tables import Tables
 
 TRACKED_COLUMNS = ["plan_tier", "seats", "mrr_amount", "end_date"]
@@ -55,10 +55,10 @@ def merge_subscription_changes(
     tables = Tables(spark, data_dir)
     changes = tables.staged("subscription_changes")
     path = f"{warehouse_folder(spark, warehouse)}/current_subscriptions"
-    stored = MergedTable(spark, path, latest_states, ["subscription_id"])
+    stored = KeyedTable(spark, path, ["subscription_id"])
     if not stored.exists():
         stored.replace(as_states(tables.subscriptions, changes))
-    stored.merge(changes)
+    stored.merge(changes, latest_states)
     return current_subscriptions(stored.read())
 
 

@@ -9,7 +9,7 @@ from subledger.functions.dates import timestamp_literal
 from subledger.operators.rows import greatest_per_key
 from subledger.session import warehouse_folder
 from subledger.settings import INITIAL_LOAD_END
-from subledger.sources.stored import MergedTable
+from subledger.sources.stored import KeyedTable, RunningTable
 from subledger.sources.tables import Tables
 
 RECORD_KEY = ["usage_id", "subscription_id"]
@@ -27,19 +27,19 @@ def _most_copies(rows: DataFrame) -> DataFrame:
 class UsageRecords:
     """The stored current records, and the quarantine of rows whose key is incomplete.
 
-    An upsert writes only its own load. Loads may be applied in any order, and more than once.
+    An upsert rewrites the buckets of its own records. Loads may come in any order, and twice.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
-        self.current = MergedTable(spark, f"{warehouse}/usage_records", latest_records, RECORD_KEY)
-        self.quarantine = MergedTable(spark, f"{warehouse}/usage_records_quarantine", _most_copies)
+        self.current = KeyedTable(spark, f"{warehouse}/usage_records", RECORD_KEY)
+        self.quarantine = RunningTable(spark, f"{warehouse}/usage_records_quarantine", _most_copies)
 
     def upsert(self, load: DataFrame) -> None:
         """Merge a load of staged usage rows."""
         reason = F.coalesce(*(F.when(F.isnull(name), f"null_{name}") for name in RECORD_KEY))
         keyless = load.where(reason.isNotNull()).withColumn("reason", reason)
         self.quarantine.append(keyless.groupBy(keyless.columns).agg(F.count("*").alias("copies")))
-        self.current.merge(load.dropna(subset=RECORD_KEY))
+        self.current.merge(load.dropna(subset=RECORD_KEY), latest_records)
 
 
 def upsert_usage(

@@ -11,7 +11,12 @@ from subledger.functions.measures import flag, total
 from subledger.operators.rows import stack
 from subledger.plans.models.account_months import monthly_mart_rows
 from subledger.plans.models.observation import Observation
-from subledger.plans.models.usage_audit import UsageAudit, daily_mart_rows
+from subledger.plans.models.usage_audit import (
+    BY_MONTH,
+    BY_SUBSCRIPTION,
+    UsageAudit,
+    daily_mart_rows,
+)
 from subledger.plans.models.views import (
     DAILY_MART,
     MONTHLY_MART,
@@ -30,8 +35,7 @@ log = logging.getLogger(__name__)
 class Marts:
     """The stored marts and test report in `warehouse`, and the raw tables they are built from.
 
-    The usage audit is partitioned by month and ordered by subscription, account and day within
-    each. A build that stops half way leaves the earlier tables as they were.
+    A build that stops half way leaves the earlier tables as they were.
     """
 
     def __init__(
@@ -66,10 +70,14 @@ class Marts:
         """Replace the revenue mart in full."""
         self.monthly.replace(monthly_mart_rows(self.tables, self.observation))
 
-    def build_daily(self) -> None:
-        """Replace the usage audit in full."""
+    def build_daily(self, by_month: bool = True) -> None:
+        """Replace the usage audit in full, ordered by subscription, account and day.
+
+        `by_month` gives each month a partition with that order, which a refresh can replace.
+        """
         months = self.audit.all_months(self.tables.usage_months)
-        self.daily.replace(daily_mart_rows(months, for_storage=True))
+        table = self.daily if by_month else StoredTable(self.tables.spark, self.daily.path)
+        table.replace(daily_mart_rows(months, BY_MONTH if by_month else BY_SUBSCRIPTION))
 
     def read_daily(self) -> DataFrame:
         """The stored usage audit without its partition column."""
@@ -132,7 +140,7 @@ def account_monthly_mart(
 
     Replaces the stored mart, tests its keys, grain and statuses, and returns it.
     """
-    marts = Marts(Tables(spark, data_dir), warehouse)
+    marts = Marts(Tables(spark, data_dir).summarized(), warehouse)
     marts.build_monthly()
     stored = marts.monthly.read()
     log_failures(check_models({MONTHLY_MART: stored}, today))
@@ -148,10 +156,11 @@ def daily_usage_mart(
 ) -> DataFrame:
     """Store the audit of every subscription and day for use before start, after churn or expiry.
 
-    Replaces the stored mart, tests its grain and statuses, and returns it.
+    Replaces the stored mart, in one order by subscription, account and day, tests its grain and
+    statuses, and returns it.
     """
     marts = Marts(Tables(spark, data_dir), warehouse, audit_start)
-    marts.build_daily()
+    marts.build_daily(by_month=False)
     stored = marts.read_daily()
     log_failures(check_models({DAILY_MART: stored}, today))
     return stored

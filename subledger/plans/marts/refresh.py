@@ -12,7 +12,10 @@ from subledger.functions.measures import or_zero
 from subledger.operators.spines import expand_days
 from subledger.plans.loading.subscription_changes import apply_changes
 from subledger.plans.marts.publish import Marts
+from subledger.plans.models.account_months import monthly_mart_rows
+from subledger.plans.models.observation import Observation
 from subledger.plans.models.usage_audit import (
+    BY_MONTH,
     UsageAudit,
     daily_mart_rows,
     usage_status,
@@ -24,8 +27,12 @@ from subledger.sources.stored import StoredTable
 from subledger.sources.tables import Tables
 
 
-def add_usage_to_mart(mart: StoredTable, audit: UsageAudit, usage: DataFrame) -> DataFrame:
-    """Mark the days of newly loaded `usage` as used in the stored audit; return those that change.
+def add_usage_to_mart(
+    mart: StoredTable, changes: StoredTable, audit: UsageAudit, usage: DataFrame
+) -> None:
+    """Mark the days of newly loaded `usage` as used in the stored audit, and add them to `changes`.
+
+    The changes are stored first, since the updated mart can no longer tell them.
 
     Earlier usage is not read again, because the mart knows the used days. Only months in which a
     day changes are rewritten, so adding the same usage twice changes nothing. `audit` must hold
@@ -45,16 +52,20 @@ def add_usage_to_mart(mart: StoredTable, audit: UsageAudit, usage: DataFrame) ->
     )
     changed = audit.classify(used.where(F.col("used_days") != F.col("known_days")))
     changed = changed.where(new_days != 0)
-    if months := _months_in(changed):
-        rebuilt = replace(audit, calendar=audit.calendar.only_months(months)).all_months(used)
-        mart.replace_partitions(daily_mart_rows(rebuilt, for_storage=True))
-    return expand_days(changed, "cal_month", new_days).select(
+    listed = expand_days(changed, "cal_month", new_days).select(
         "subscription_id",
         "cl_date",
         "account_id",
         usage_status(F.col("day"), is_used=F.lit(False)).alias("old_status"),
         usage_status(F.col("day"), is_used=F.lit(True)).alias("new_status"),
     )
+    if changes.exists():
+        listed = listed.join(changes.read(), ["subscription_id", "cl_date"], "left_anti")
+    changes.append(listed)
+
+    if months := _months_in(changed):
+        rebuilt = replace(audit, calendar=audit.calendar.only_months(months)).all_months(used)
+        mart.replace_partitions(daily_mart_rows(rebuilt, BY_MONTH), set(map(month_date_of, months)))
 
 
 def _months_in(rows: DataFrame) -> set[int]:
@@ -63,8 +74,8 @@ def _months_in(rows: DataFrame) -> set[int]:
 
 def _stored_use(mart: StoredTable, months: set[int]) -> DataFrame:
     """The used days that the stored mart has in these months; other partitions are not read."""
-    in_months = F.col("cal_month").isin([month_date_of(month) for month in sorted(months)])
-    return used_days_by_month(mart.read().where(in_months & (F.col("is_used") == 1)), "cl_date")
+    stored = mart.read(set(map(month_date_of, months)))
+    return used_days_by_month(stored.where(F.col("is_used") == 1), "cl_date")
 
 
 def refresh_daily_mart(
@@ -76,15 +87,18 @@ def refresh_daily_mart(
 ) -> DataFrame:
     """Add newly loaded and late usage to the stored usage audit, and list the days that changed.
 
-    If the warehouse has no audit yet, one is first built from what was loaded before.
+    If the warehouse has no audit in monthly partitions yet, one is first built from what was loaded
+    before. The list is kept under `loaded_since`, so a rerun returns all of it again.
     """
     tables = Tables(spark, data_dir)
     is_new = F.col("loaded_at") >= timestamp_literal(loaded_since)
     earlier = tables.replacing(feature_usage=tables.raw("feature_usage").where(~is_new))
     marts = Marts(earlier, warehouse, audit_start)
-    if not marts.daily.exists():
+    if not (marts.daily.exists() and marts.daily.is_partitioned()):
         marts.build_daily()
-    return add_usage_to_mart(marts.daily, marts.audit, tables.feature_usage.where(is_new))
+    changes = StoredTable(spark, f"{marts.daily.path}_changes/{loaded_since:%Y%m%dT%H%M%S%f}")
+    add_usage_to_mart(marts.daily, changes, marts.audit, tables.feature_usage.where(is_new))
+    return changes.read()
 
 
 def compare_monthly_marts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -115,16 +129,17 @@ def monthly_mart_restatement(
 ) -> DataFrame:
     """Restate the stored revenue mart for the subscription change feed, and list what differs.
 
-    The mart is rebuilt in full, since one changed end date can add a month to every account. If
-    the warehouse has no mart yet, one is first built from the subscriptions as exported.
+    The mart is rebuilt in full, since one changed end date can add a month to every account. It is
+    compared with the mart of the subscriptions as exported, so a rerun lists the same rows. The
+    list is stored before the mart is replaced.
     """
-    tables = Tables(spark, data_dir).summarized()
-    exported = Marts(tables, warehouse)
-    if not exported.monthly.exists():
-        exported.build_monthly()
-    old = exported.monthly.read()
-
-    current = apply_changes(tables.raw("subscriptions"), tables.raw("subscription_changes"))
-    restated = Marts(tables.replacing(subscriptions=materialize(current)), exported.warehouse)
-    restated.build_monthly()
-    return compare_monthly_marts(old, restated.monthly.read())
+    exported = Tables(spark, data_dir).summarized()
+    current = apply_changes(exported.raw("subscriptions"), exported.raw("subscription_changes"))
+    marts = Marts(exported.replacing(subscriptions=materialize(current)), warehouse)
+    old = monthly_mart_rows(exported, Observation(exported))
+    new = materialize(monthly_mart_rows(marts.tables, marts.observation))
+
+    changes = StoredTable(spark, f"{marts.monthly.path}_changes")
+    changes.replace(compare_monthly_marts(old, new))
+    marts.monthly.replace(new)
+    return changes.read()

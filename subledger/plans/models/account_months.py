@@ -14,6 +14,7 @@ from subledger.operators.rows import stack
 from subledger.operators.spines import expand_months, spread_for_expansion
 from subledger.operators.timelines import so_far
 from subledger.plans.models.observation import Observation
+from subledger.settings import NO_STATUS
 from subledger.sources.calendar import Calendar
 from subledger.sources.tables import Tables
 
@@ -167,6 +168,11 @@ def paying_accounts_only(ledger: DataFrame) -> DataFrame:
     return ledger.dropna(subset=["account_id"]).withColumn("pays", pays).where("pays").drop("pays")
 
 
+def previous_revenue() -> Column:
+    """An account's actual revenue a row earlier, or else 0."""
+    return money(F.lag("act_month_usd").over(Window.partitionBy("account_id").orderBy("month")))
+
+
 def with_payment_status(ledger: DataFrame) -> DataFrame:
     """Add `payment_status` and `previous_usd`, the actual revenue a row earlier or else 0.
 
@@ -175,7 +181,7 @@ def with_payment_status(ledger: DataFrame) -> DataFrame:
     now, previous = F.col("act_month_usd"), F.col("previous_usd")
     until_now = so_far(["account_id"], "month")
     lookback = {
-        "previous_usd": money(F.lag(now).over(Window.partitionBy("account_id").orderBy("month"))),
+        "previous_usd": previous_revenue(),
         "_best": F.max(now).over(until_now),
         "_payments": F.count_if(now != 0).over(until_now),
     }
@@ -187,7 +193,8 @@ def with_payment_status(ledger: DataFrame) -> DataFrame:
         .when((now != 0) & (previous == 0), "Reactivate")
         .when(now > previous, "Expansion")
         .when(now < previous, "Contraction")
-        .otherwise("Suspended")
+        .when((now == 0) & (previous == 0), "Suspended")
+        .otherwise(NO_STATUS)
     )
     return (
         ledger.withColumns(lookback).withColumn("payment_status", status).drop("_best", "_payments")
@@ -212,7 +219,7 @@ def account_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     An account has rows from its first subscription on; subscriptions without an account form one
     group. `subscriptions` counts ended ones too, and each of them bears the month's whole refund.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).summarized()
     ledger = account_ledger(tables, Observation(tables).observed, with_usage=True)
     return ledger.where(F.col("subscriptions") > 0).select(
         "account_id",

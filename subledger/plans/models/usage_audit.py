@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from subledger.functions import day_sets
 from subledger.functions.dates import month_date, month_number
 from subledger.functions.measures import flag, or_zero
+from subledger.operators.checks import WEIGHT
 from subledger.operators.rows import FIRST_COPY, repeat_rows, split_copies
 from subledger.operators.skew import salted_join, scan_position
 from subledger.operators.spines import expand_days, expand_months, pack_months, spread_for_expansion
 from subledger.session import shuffle_partitions
-from subledger.settings import AUDIT_START, OPEN_END
+from subledger.settings import AUDIT_START, NO_STATUS, OPEN_END
 from subledger.sources.calendar import Calendar
 from subledger.sources.tables import Tables
 
@@ -36,6 +37,10 @@ UNSERVED_LABELS = {
 }
 USAGE_STATUSES = (SERVED, *(label for pair in UNSERVED_LABELS.values() for label in pair))
 
+# The orders in which the mart can be stored; both go on by day.
+BY_SUBSCRIPTION = ("subscription_id", "cal_month")
+BY_MONTH = ("cal_month", "subscription_id")
+
 
 def used_days_by_month(usage: DataFrame, day: str = "usage_date") -> DataFrame:
     """The set of `used_days` of each subscription and `month`. Any row counts as use."""
@@ -173,7 +178,7 @@ def usage_status(day: Column, is_used: Column) -> Column:
     for phase, (used, unused) in UNSERVED_LABELS.items():
         in_phase = day_sets.overlaps(day, F.col(phase))
         status = status.when(in_phase, F.when(is_used, used).otherwise(unused))
-    return status
+    return status.when(day_sets.overlaps(day, F.col("listed_days")), NO_STATUS)
 
 
 def _days_by_status() -> dict[str, Column]:
@@ -182,14 +187,15 @@ def _days_by_status() -> dict[str, Column]:
     for phase, (used, unused) in UNSERVED_LABELS.items():
         days_of[used] = day_sets.common(F.col(phase), F.col("used_days"))
         days_of[unused] = day_sets.without(F.col(phase), F.col("used_days"))
-    return days_of
+    phases = map(F.col, ["served_days", *UNSERVED_LABELS])
+    return days_of | {NO_STATUS: day_sets.without(F.col("listed_days"), *phases)}
 
 
 def split_by_status(months: DataFrame) -> DataFrame:
     """A row for each `usage_status` that occurs in a subscription month, with its `days`."""
     pairs = [part for label, days in _days_by_status().items() for part in (F.lit(label), days)]
     # Unlike `unpivot`, a generator lets Spark remember that rows are partitioned by subscription.
-    statuses = F.stack(F.lit(len(USAGE_STATUSES)), *pairs).alias("usage_status", "days")
+    statuses = F.stack(F.lit(len(pairs) // 2), *pairs).alias("usage_status", "days")
     return months.select("*", statuses).where(F.col("days") != 0)
 
 
@@ -218,28 +224,50 @@ def count_mart_statuses(months: DataFrame) -> DataFrame:
     return (
         _mart_parts(months)
         .agg(*counts)
-        .unpivot([], list(USAGE_STATUSES), "usage_status", "row_count")
+        .unpivot([], [*USAGE_STATUSES, NO_STATUS], "usage_status", "row_count")
         .where(F.col("row_count") > 0)
     )
 
 
-def daily_mart_rows(months: DataFrame, for_storage: bool = False) -> DataFrame:
+def weighted_mart_rows(months: DataFrame, daily_from: date) -> DataFrame:
+    """The keys and statuses of `daily_mart_rows` for the data tests, without making those rows.
+
+    Days are listed singly from the month of `daily_from` on. In earlier months, one row under its
+    first day stands for all with a status. Repeats of a day only add to its weight.
+    """
+    days, piece = F.col("days"), F.col("piece")
+    is_recent = F.col("cal_month") >= F.lit(daily_from.replace(day=1))
+    pieces = F.when(is_recent, day_sets.single_days()).otherwise(F.array(days))
+    return (
+        split_by_status(_mart_parts(months).withColumnRenamed("days", "part"))
+        .withColumn("days", day_sets.common(days, F.col("part")))
+        .withColumn("piece", F.explode(pieces))
+        .where(day_sets.overlaps(piece, days))
+        .select(
+            "subscription_id",
+            "account_id",
+            day_sets.earliest("cal_month", piece).alias("cl_date"),
+            "usage_status",
+            (day_sets.size(piece) * F.col("copies")).alias(WEIGHT),
+        )
+    )
+
+
+def daily_mart_rows(months: DataFrame, layout: tuple[str, str]) -> DataFrame:
     """Expand audited months to days. A day appears once for each churn notice it has, if any.
 
-    `for_storage` adds `cal_month` and orders the rows by month, subscription, account and day.
-    Only the monthly rows are shuffled and sorted for that; the daily ones come out in order.
+    The rows have `cal_month` too, and the order `BY_SUBSCRIPTION` or `BY_MONTH`. Only the monthly
+    rows are shuffled and sorted for that; the daily ones come out in order.
     """
     # No part yields more rows than a month has days, so even ranges of parts are even in rows.
     parts = split_copies(_mart_parts(months), "copies", day_sets.MAX_DAYS)
-    if for_storage:
-        # The number of tasks is fixed, since the shuffled rows are yet to grow thirtyfold.
-        tasks = shuffle_partitions(months.sparkSession)
-        order = ["cal_month", "subscription_id", "days", FIRST_COPY]
-        parts = parts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # The number of tasks is fixed, since the shuffled rows are yet to grow thirtyfold.
+    tasks, order = shuffle_partitions(months.sparkSession), [*layout, "days", FIRST_COPY]
+    parts = parts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
     day = F.col("day")
     is_used = day_sets.overlaps(day, F.col("used_days"))
-    rows = repeat_rows(expand_days(parts, "cal_month", F.col("days")), "copies").select(
+    return repeat_rows(expand_days(parts, "cal_month", F.col("days")), "copies").select(
         "subscription_id",
         "account_id",
         "cl_date",
@@ -252,4 +280,3 @@ def daily_mart_rows(months: DataFrame, for_storage: bool = False) -> DataFrame:
         usage_status(day, is_used).alias("usage_status"),
         "cal_month",
     )
-    return rows if for_storage else rows.drop("cal_month")

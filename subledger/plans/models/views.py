@@ -1,10 +1,7 @@
-"""All models by name, from the staged tables to the rows of the two marts."""
-
-from datetime import date
+"""The names of all models, and those of them that are views."""
 
 from pyspark.sql import DataFrame
 
-from subledger.plans.models.account_months import monthly_mart_rows
 from subledger.plans.models.observation import Observation
 from subledger.plans.models.subscription_months import (
     FACT_COLUMNS,
@@ -12,18 +9,17 @@ from subledger.plans.models.subscription_months import (
     monthly_usage_counts,
     subscription_months,
 )
-from subledger.plans.models.usage_audit import audited_months, daily_mart_rows
 from subledger.sources.schemas import EXPORTED_TABLES, exported_columns
 from subledger.sources.tables import Tables
 
 MONTHLY_MART = "account_monthly_mart"
 DAILY_MART = "daily_usage_mart"
+STAGED_MODELS = (*EXPORTED_TABLES, "calendar")
 
 
 def staging_models(tables: Tables) -> dict[str, DataFrame]:
     """The five exported tables and the calendar, staged."""
-    names = (*EXPORTED_TABLES, "calendar")
-    return {name: tables.staged(name).select(exported_columns(name)) for name in names}
+    return {name: tables.staged(name).select(exported_columns(name)) for name in STAGED_MODELS}
 
 
 def intermediate_models(tables: Tables, observation: Observation) -> dict[str, DataFrame]:
@@ -34,13 +30,3 @@ def intermediate_models(tables: Tables, observation: Observation) -> dict[str, D
         "subscription_month_fact": months.select(FACT_COLUMNS),
         "actual_revenue": months.select(REVENUE_COLUMNS),
     }
-
-
-def mart_models(
-    tables: Tables, observation: Observation, audit_start: date
-) -> dict[str, DataFrame]:
-    """The rows of both marts as the raw tables give them now, without storing anything."""
-    return {
-        MONTHLY_MART: monthly_mart_rows(tables, observation),
-        DAILY_MART: daily_mart_rows(audited_months(tables, audit_start)),
-    }

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from subledger.functions.dates import month_start
 from subledger.functions.measures import totals
 from subledger.operators.skew import heavy_hitters, salted_join, scan_position
-from subledger.plans.models.activity import with_account
 from subledger.sources.tables import Tables
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _HLL_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1000
+# A quantile sketch of this size is off by about a thousandth of the rows in rank.
+_QUANTILE_SKETCH_SIZE = 4096
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,19 +22,16 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     cell = ["usage_month", "feature_name"]
-    used = (
-        tables.feature_usage.withColumn("usage_month", month_start("usage_date"))
-        .dropna(subset=cell)
-        .groupBy("subscription_id", *cell)
-        .agg(F.count("*").alias("usage_rows"))
-    )
+    used = tables.feature_usage.withColumn("usage_month", month_start("usage_date"))
+    used = used.select("subscription_id", *cell).dropna()
+    owners = tables.subscriptions.select("subscription_id", "account_id").dropna()
     # The sketch would ignore an empty id, but not its hash.
     sketch = F.hll_sketch_agg(F.xxhash64("account_id"), _HLL_BITS)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        with_account(used, tables.subscriptions)
+        salted_join(used, owners, ["subscription_id"], "inner", scan_position())
         .groupBy(*cell)
-        .agg(*totals("usage_rows"), sketch.alias("sketch"))
+        .agg(F.count("*").alias("usage_rows"), sketch.alias("sketch"))
         .cube(*cell)
         .agg(*totals("usage_rows"), estimate.alias("accounts"))
     )
@@ -44,21 +40,24 @@ def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme usage durations per feature and plan tier; count and maximum exact.
 
-    The three quantiles are estimates, off by at most a thousandth of the rows in rank. Negative
-    durations are left out, and usage of unknown subscriptions has no tier.
+    Each quantile is a duration of its group, off by about a thousandth of the rows in rank; the
+    sketch is randomised, so large groups vary that much between runs. Negative durations are left
+    out, and usage of unknown subscriptions has no tier.
     """
     tables = Tables(spark, data_dir)
     seconds = F.col("usage_duration_secs")
     timed = tables.raw("feature_usage").select("subscription_id", "feature_name", seconds)
     tiers = tables.subscriptions.select("subscription_id", "plan_tier")
     shares = {"p50_secs": 0.5, "p90_secs": 0.9, "p99_secs": 0.99}
-    quantiles = F.percentile_approx(seconds, list(shares.values()), _QUANTILE_ACCURACY)
+    # Unlike `percentile_approx`, this sketch does not round its values to doubles.
+    sketch = F.kll_sketch_agg_bigint(seconds, _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(shares.values())))
     return (
         salted_join(timed.where(seconds >= 0), tiers, ["subscription_id"], "left", scan_position())
         .groupBy("feature_name", "plan_tier")
         .agg(
             F.count("*").alias("usage_rows"),
-            *(F.least(quantiles[i], F.max(seconds)).alias(name) for i, name in enumerate(shares)),
+            *(quantiles[i].alias(name) for i, name in enumerate(shares)),
             F.max(seconds).alias("max_secs"),
         )
     )

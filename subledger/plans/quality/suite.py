@@ -1,6 +1,6 @@
 """The data tests that guard every layer."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +14,13 @@ from subledger.operators.checks import (
     run_checks,
     unique,
 )
-from subledger.plans.models.account_months import PAYMENT_STATUSES
+from subledger.plans.models.account_months import PAYMENT_STATUSES, monthly_mart_rows
 from subledger.plans.models.observation import Observation
-from subledger.plans.models.usage_audit import USAGE_STATUSES
+from subledger.plans.models.usage_audit import USAGE_STATUSES, audited_months, weighted_mart_rows
 from subledger.plans.models.views import (
     DAILY_MART,
     MONTHLY_MART,
     intermediate_models,
-    mart_models,
     staging_models,
 )
 from subledger.settings import AUDIT_START, TODAY
@@ -96,7 +95,12 @@ def check_views(tables: Tables, today: date, audit_start: date) -> DataFrame:
     """The report of all declared tests, with the marts computed from `tables` on the way."""
     observation = Observation(tables)
     views = staging_models(tables) | intermediate_models(tables, observation)
-    return check_models(views | mart_models(tables, observation, audit_start), today)
+    audited = audited_months(tables, audit_start)
+    marts = {
+        MONTHLY_MART: monthly_mart_rows(tables, observation),
+        DAILY_MART: weighted_mart_rows(audited, today - timedelta(RECENT_DAYS)),
+    }
+    return check_models(views | marts, today)
 
 
 def data_test_report(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import month_start
 from subledger.functions.measures import is_true
-from subledger.operators.rows import stack
+from subledger.operators.rows import from_values, stack
 from subledger.operators.skew import salted_join, scan_position
 from subledger.plans.models.account_months import PAYMENT_STATUSES, revenue_history
 from subledger.plans.models.usage_audit import (
@@ -139,18 +139,23 @@ def count_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
 
 
-def mark_accepted(counts: DataFrame, model: str, accepted: Sequence[str]) -> DataFrame:
-    """Label the `count_values` of a model's column, and tell which values are `accepted`."""
+def mark_accepted(counts: DataFrame, model: str, accepted: DataFrame) -> DataFrame:
+    """Label the `count_values` of a model's column, and tell which of them `accepted` has too."""
     column = counts.columns[0]
-    return counts.select(
+    listed = accepted.select(column, F.lit(True).alias("accepted")).distinct()
+    return counts.join(listed, column, "left").select(
         F.lit(model).alias("model"),
         F.lit(column).alias("column_name"),
         F.col(column).alias("checked_value"),
         "row_count",
-        F.col(column).isin(list(accepted)).alias("accepted"),
+        is_true("accepted").alias("accepted"),
     )
 
 
+def _labels(spark: SparkSession, column: str, labels: Sequence[str]) -> DataFrame:
+    return from_values(spark, [(label,) for label in labels], f"{column} string")
+
+
 def accepted_value_counts(
     spark: SparkSession, data_dir: str, audit_start: date = AUDIT_START
 ) -> DataFrame:
@@ -159,17 +164,17 @@ def accepted_value_counts(
     Statuses are held against the marts' own lists, tiers and features against the price list.
     Nulls pass and are not listed.
     """
-    tables = Tables(spark, data_dir)
-    payments = count_values(revenue_history(tables), "payment_status")
+    tables = Tables(spark, data_dir).summarized()
+    paid = count_values(revenue_history(tables), "payment_status")
     audited = count_mart_statuses(audited_months(tables, audit_start))
     tiers = count_values(tables.subscriptions, "plan_tier")
     features = count_values(tables.feature_usage, "feature_name")
     return stack(
         [
-            mark_accepted(payments, MONTHLY_MART, PAYMENT_STATUSES),
-            mark_accepted(audited, DAILY_MART, USAGE_STATUSES),
-            mark_accepted(tiers, "subscriptions", tables.price_list.tiers),
-            mark_accepted(features, "feature_usage", tables.price_list.features),
+            mark_accepted(paid, MONTHLY_MART, _labels(spark, "payment_status", PAYMENT_STATUSES)),
+            mark_accepted(audited, DAILY_MART, _labels(spark, "usage_status", USAGE_STATUSES)),
+            mark_accepted(tiers, "subscriptions", tables.plan_features),
+            mark_accepted(features, "feature_usage", tables.plan_features),
         ]
     )
 

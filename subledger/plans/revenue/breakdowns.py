@@ -10,11 +10,11 @@ from subledger.operators.ordered import GroupSum, RunningSum, cut_into_ranges, w
 from subledger.plans.models.account_months import (
     account_ledger,
     paying_accounts_only,
-    revenue_history,
     with_payment_status,
     with_single_refunds,
 )
 from subledger.plans.models.observation import Observation
+from subledger.plans.models.stored_marts import mart_history
 from subledger.plans.models.subscription_months import subscription_months
 from subledger.sources.tables import Tables
 
@@ -47,14 +47,15 @@ def segment_cube(history: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_segment(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Yearly revenue by industry, country and referral source, with all subtotals.
 
     A subtotal has nulls in the columns that it sums over. To tell those from missing values,
     `rolled_up` adds 4 for industry, 2 for country and 1 for referral source.
     """
-    tables = Tables(spark, data_dir)
-    return segment_cube(revenue_history(tables), tables.accounts)
+    return segment_cube(mart_history(spark, data_dir, warehouse), Tables(spark, data_dir).accounts)
 
 
 def rank_by_revenue(history: DataFrame) -> DataFrame:
@@ -79,12 +80,14 @@ def rank_by_revenue(history: DataFrame) -> DataFrame:
     )
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """All paying accounts ranked by lifetime revenue, to show how few of them carry the total.
 
     `running_share` is the part of all revenue that an account and those above it bring in.
     """
-    return rank_by_revenue(revenue_history(Tables(spark, data_dir)))
+    return rank_by_revenue(mart_history(spark, data_dir, warehouse))
 
 
 def revenue_gap_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

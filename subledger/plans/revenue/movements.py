@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.measures import money_total, money_totals, ratio
-from subledger.plans.models.account_months import revenue_history
-from subledger.sources.tables import Tables
+from subledger.plans.models.stored_marts import mart_history
 
 
 def _change() -> Column:
@@ -24,13 +23,13 @@ def sum_by_status(history: DataFrame) -> DataFrame:
     )
 
 
-def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_movements(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Who started, grew, shrank, stopped or came back each month, and for how much.
 
     One row per month and payment status. A month's `act_change` values add up to the change in
     total actual revenue.
     """
-    return sum_by_status(revenue_history(Tables(spark, data_dir)))
+    return sum_by_status(mart_history(spark, data_dir, warehouse))
 
 
 def count_starts_and_churns(history: DataFrame) -> DataFrame:
@@ -46,12 +45,14 @@ def count_starts_and_churns(history: DataFrame) -> DataFrame:
     )
 
 
-def starts_and_churns(spark: SparkSession, data_dir: str) -> DataFrame:
+def starts_and_churns(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Accounts that start and churn each month, against the paying base.
 
     `churn_rate` is the share of the previous month's payers that give notice in this one.
     """
-    return count_starts_and_churns(revenue_history(Tables(spark, data_dir)))
+    return count_starts_and_churns(mart_history(spark, data_dir, warehouse))
 
 
 def count_transitions(history: DataFrame) -> DataFrame:
@@ -71,9 +72,11 @@ def count_transitions(history: DataFrame) -> DataFrame:
     )
 
 
-def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_status_transitions(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """How often accounts move from one payment status to the next, and the revenue involved.
 
     Staying in a status is a move too. `share` is among all moves out of the same status.
     """
-    return count_transitions(revenue_history(Tables(spark, data_dir)))
+    return count_transitions(mart_history(spark, data_dir, warehouse))

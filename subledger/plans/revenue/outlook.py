@@ -10,14 +10,32 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subledger.functions.measures import ratio
+from subledger.functions.measures import ratio, totals
 from subledger.operators.rows import from_values
-from subledger.plans.models.account_months import revenue_history
-from subledger.sources.tables import Tables
+from subledger.plans.models.stored_marts import mart_history
+from subledger.session import checkpoint
 
 MONTHLY_DISCOUNT = 0.99
 
 
+def account_moves(history: DataFrame) -> DataFrame:
+    """Per account and pair of statuses: its `months`, and the number and sum of their payments.
+
+    An account's last month has no `next_status`.
+    """
+    following = F.lead("payment_status").over(Window.partitionBy("account_id").orderBy("month"))
+    payment = F.when(F.col("act_month_usd") > 0, F.col("act_month_usd"))
+    return (
+        history.withColumn("next_status", following)
+        .groupBy("account_id", "payment_status", "next_status")
+        .agg(
+            F.count("*").alias("months"),
+            F.count(payment).alias("payments"),
+            F.sum(payment).alias("paid_usd"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class StatusChain:
     """Per status: the chances of each next one, today's accounts and the share of paid months."""
@@ -28,15 +46,10 @@ class StatusChain:
     pay_rates: np.ndarray
 
     @classmethod
-    def fit(cls, history: DataFrame) -> "StatusChain":
-        """Pool the moves of all accounts. A status that was never left stays as it is."""
-        following = F.lead("payment_status").over(Window.partitionBy("account_id").orderBy("month"))
-        counts = (
-            history.withColumn("next_status", following)
-            .groupBy("payment_status", "next_status")
-            .agg(F.count("*"), F.count_if(F.col("act_month_usd") > 0))
-            .collect()
-        )
+    def fit(cls, by_account: DataFrame) -> "StatusChain":
+        """Pool all `account_moves`. A status that was never left stays as it is."""
+        pooled = by_account.groupBy("payment_status", "next_status")
+        counts = pooled.agg(*totals("months", "payments")).collect()
         statuses = sorted({row.payment_status for row in counts})
         moves = np.zeros((len(statuses), len(statuses)))
         accounts_now, paid_months = np.zeros((2, len(statuses)))
@@ -68,13 +81,15 @@ class StatusChain:
         return dict(zip(self.statuses, value.tolist()))
 
 
-def payment_status_outlook(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+def payment_status_outlook(
+    spark: SparkSession, data_dir: str, months: int = 12, warehouse: str | None = None
+) -> DataFrame:
     """How today's accounts are expected to spread over the payment statuses in coming months.
 
     Starts from the mart's last month and applies past moves between statuses as chances. No new
     accounts are assumed.
     """
-    chain = StatusChain.fit(revenue_history(Tables(spark, data_dir)))
+    chain = StatusChain.fit(account_moves(mart_history(spark, data_dir, warehouse)))
     expected = [
         (ahead, status, accounts)
         for ahead in range(1, months + 1)
@@ -87,17 +102,17 @@ def payment_status_outlook(spark: SparkSession, data_dir: str, months: int = 12)
 
 def value_accounts(history: DataFrame, discount: float) -> DataFrame:
     """Each account's mean payment times the paid months to be expected from its last status."""
+    moves = checkpoint(account_moves(history))
     paying_months = from_values(
         history.sparkSession,
-        list(StatusChain.fit(history).paying_months(discount).items()),
+        list(StatusChain.fit(moves).paying_months(discount).items()),
         "payment_status string, paying_months double",
     )
-    payment = F.when(F.col("act_month_usd") > 0, F.col("act_month_usd"))
     return (
-        history.groupBy("account_id")
+        moves.groupBy("account_id")
         .agg(
-            F.max_by("payment_status", "month").alias("payment_status"),
-            ratio(F.sum(payment), F.count(payment)).alias("mean_payment"),
+            F.max_by("payment_status", F.isnull("next_status")).alias("payment_status"),
+            ratio(F.sum("paid_usd"), F.sum("payments")).alias("mean_payment"),
         )
         .join(F.broadcast(paying_months), "payment_status")
         .select("account_id", "payment_status", "paying_months", "mean_payment")
@@ -106,11 +121,14 @@ def value_accounts(history: DataFrame, discount: float) -> DataFrame:
 
 
 def lifetime_value(
-    spark: SparkSession, data_dir: str, discount: float = MONTHLY_DISCOUNT
+    spark: SparkSession,
+    data_dir: str,
+    discount: float = MONTHLY_DISCOUNT,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """The discounted revenue still to be expected from each account, given its payment status.
 
     It is the account's mean payment times the paid months that lie ahead of its last status, going
     by how all accounts have moved between statuses so far.
     """
-    return value_accounts(revenue_history(Tables(spark, data_dir)), discount)
+    return value_accounts(mart_history(spark, data_dir, warehouse), discount)

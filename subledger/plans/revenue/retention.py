@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import month_date
 from subledger.functions.measures import money_total, money_totals, ratio
-from subledger.plans.models.account_months import revenue_history
-from subledger.sources.tables import Tables
+from subledger.plans.models.stored_marts import mart_history
 
 
 def revenue_retention(history: DataFrame, months: int = 12) -> DataFrame:
@@ -31,13 +30,15 @@ def revenue_retention(history: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
-def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_retention(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
     """Year-over-year net and gross revenue retention for each month.
 
     Follows the accounts that paid twelve months earlier. The net figure takes what they pay now;
     the gross one counts at most what each paid then, and at least 0.
     """
-    return revenue_retention(revenue_history(Tables(spark, data_dir)))
+    return revenue_retention(mart_history(spark, data_dir, warehouse))
 
 
 def retention_triangle(history: DataFrame) -> DataFrame:
@@ -58,10 +59,10 @@ def retention_triangle(history: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """The retention triangle: accounts still paying, and their revenue, by cohort and age.
 
     A cohort is the accounts whose first positive revenue fell in the same month. An account that
     paused counts again in every month in which it pays.
     """
-    return retention_triangle(revenue_history(Tables(spark, data_dir)))
+    return retention_triangle(mart_history(spark, data_dir, warehouse))

@@ -87,3 +87,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = warehouse_folder(rows.sparkSession, None)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the enclosed work. Lost parts are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

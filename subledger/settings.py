@@ -11,6 +11,9 @@ AUDIT_START = date(2023, 1, 1)
 # What the marts show as the end of a subscription that is still running.
 OPEN_END = date(2999, 1, 1)
 
+# What the marts show as the status of a row that fits no rule. The data tests reject it.
+NO_STATUS = "Others"
+
 # Usage loaded before this moment is the initial load; incremental jobs apply the rest.
 INITIAL_LOAD_END = datetime(2024, 12, 1)
 

@@ -24,6 +24,10 @@ class Folder:
         entries = (entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def address_of(self, name: str) -> str:
+        """The full address of an entry, which means the same in any session."""
+        return self._files.makeQualified(self._path(name)).toString()
+
     def size_of(self, name: str) -> int:
         """The bytes in a file or subfolder."""
         return self._files.getContentSummary(self._path(name)).getLength()

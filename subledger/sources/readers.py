@@ -39,6 +39,15 @@ def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     return _from_parquet(spark, f"{location}/{table}.parquet", table)
 
 
+def sql_name(spark: SparkSession, location: str, table: str) -> str | None:
+    """How a lasting view can refer to `table`. CSV files have no such name."""
+    if location.startswith(_CATALOG):
+        return f"{location.removeprefix(_CATALOG)}.{table}"
+    folder, name = Folder(spark, location), f"{table}.parquet"
+    address = folder.address_of(name).replace("`", "``")
+    return f"parquet.`{address}`" if folder.exists(name) else None
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files of `table` as they arrive."""
     schema = _from_parquet(spark, f"{folder}/{table}.parquet", table).schema

@@ -8,6 +8,7 @@ _BIGINT = T.LongType()
 _DOUBLE = T.DoubleType()
 _BOOLEAN = T.BooleanType()
 _MONEY = T.DecimalType(18, 2)
+_DATE = T.DateType()
 _TIMESTAMP = T.TimestampNTZType()
 
 
@@ -79,7 +80,7 @@ RAW_SCHEMAS = {
         satisfaction_score=_DOUBLE,
         escalation_flag=_BOOLEAN,
     ),
-    "calendar": _schema(cl_year=_INT, cl_month=_INT, cl_day=_INT, cl_date=T.DateType()),
+    "calendar": _schema(cl_year=_INT, cl_month=_INT, cl_day=_INT, cl_date=_DATE),
     "plan_features": _schema(plan_tier=_TEXT, feature_name=_TEXT),
     "subscription_changes": _schema(
         change_id=_BIGINT, op=_TEXT, changed_at=_TIMESTAMP, **_SUBSCRIPTION_COLUMNS
@@ -98,6 +99,32 @@ RAW_SCHEMAS = {
     "landing_archives": _schema(
         archive_id=_BIGINT, archive_name=_TEXT, landed_at=_TIMESTAMP, content=T.BinaryType()
     ),
+    "invoices": _schema(
+        invoice_id=_BIGINT,
+        subscription_id=_TEXT,
+        issued_on=_DATE,
+        due_on=_DATE,
+        period_start=_DATE,
+        period_end=_DATE,
+        amount=_MONEY,
+    ),
+    "payments": _schema(
+        payment_id=_BIGINT,
+        invoice_id=_BIGINT,
+        attempted_at=_TIMESTAMP,
+        amount=_MONEY,
+        status=_TEXT,
+        method=_TEXT,
+        failure_code=_TEXT,
+    ),
+    "list_prices": _schema(
+        price_id=_BIGINT,
+        plan_tier=_TEXT,
+        billing_frequency=_TEXT,
+        valid_from=_DATE,
+        valid_to=_DATE,
+        seat_price=_MONEY,
+    ),
 }
 
 # The tables that the business systems export, and that archives may deliver.

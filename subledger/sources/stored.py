@@ -7,18 +7,33 @@ table. Nothing is ever removed, so a reader keeps the version that it opened.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subledger.session import using_settings
+from subledger.session import persisted, shuffle_partitions, using_settings
 from subledger.sources.folders import Folder
 
 # With a writer per partition, Spark need not sort the rows, and files keep their order.
 _KEEP_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": str(2**31 - 1)}
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BUCKET = "bucket"
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _partition_of(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])
+
 
 def _version_file(number: int) -> str:
     return f"versions/{number:012}.json"
@@ -64,12 +79,25 @@ class StoredTable:
         """The highest batch number written, or -1."""
         return self._current().last_batch
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished write."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows as of the last finished write: all, or those with these partition values."""
         version = self._current()
         if version.number == 0:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self._scan(version.schema, version.folders)
+        folders = version.folders if partitions is None else self._within(partitions)
+        return self._scan(version.schema, folders)
+
+    def schema(self) -> StructType:
+        """The columns of the last finished write."""
+        return StructType.fromJson(self._current().schema)
+
+    def locations(self) -> list[str]:
+        """The folders that hold the current rows as plain Parquet."""
+        return [f"{self.path}/{name}" for name in self._current().folders]
+
+    def is_partitioned(self) -> bool:
+        """Whether all current rows were written in partitions."""
+        return all(map(_partition_of, self._current().folders))
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make `rows` the whole table."""
@@ -79,16 +107,12 @@ class StoredTable:
         """Add `rows` to the table."""
         self._write(rows, batch, lambda old, new: old + new)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`. The files of all others stay in use."""
-        if self.partition_by is None:
-            raise ValueError(f"{self.path} is not partitioned")
-
-        def swap(old: list[str], new: list[str]) -> list[str]:
-            by_partition = {folder.rpartition("/")[2]: folder for folder in old + new}
-            return [by_partition[partition] for partition in sorted(by_partition)]
-
-        self._write(rows, None, swap)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection, batch: int | None = None
+    ) -> None:
+        """Make `rows` the content of these partitions. The files of all others stay in use."""
+        gone = set(self._within(partitions))
+        self._write(rows, batch, lambda old, new: [name for name in old if name not in gone] + new)
 
     def unused_folders(self) -> list[str]:
         """Data of earlier versions and of stopped writes, for a retention policy to clear."""
@@ -96,6 +120,12 @@ class StoredTable:
         unused = [name for name in self._folder.names_in("data") if name not in in_use]
         return [f"{self.path}/data/{name}" for name in unused]
 
+    def _within(self, partitions: Collection) -> list[str]:
+        if self.partition_by is None or not self.is_partitioned():
+            raise ValueError(f"{self.path} is not partitioned")
+        wanted = {f"{self.partition_by}={_NULL_PARTITION if v is None else v}" for v in partitions}
+        return [name for name in self._current().folders if _partition_of(name) in wanted]
+
     def _current(self) -> _Version:
         """The last version. Streams write many, so they are listed only if there is a newer."""
         if self._seen.number == 0 or self._folder.exists(_version_file(self._seen.number + 1)):
@@ -134,28 +164,24 @@ class StoredTable:
         self._seen = version
 
 
-class MergedTable(StoredTable):
-    """A keyed table whose updates cost as much as the update, not as much as the table.
-
-    `combine` reduces any rows of the table to their current state, for instance the latest row
-    or the sum for each key. It must give the same result however its input was combined before.
-    Updates are appended and combined on reading, and are folded together once they pile up.
+class RunningTable(StoredTable):
+    """The many small batches of a stream, such as new rows or partial sums.
 
-    If `combine` works within each value of a `key` that is never null, naming that key keeps the
-    bulk of the table out of it: rows whose key no update has are read as they are.
+    `combine` adds up any rows of the table, and must give the same result however its input was
+    added up before. Batches are appended and combined on reading, and where they pile up in a
+    partition, they are rewritten as one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        combine: Callable[[DataFrame], DataFrame],
-        key: Sequence[str] = (),
+        combine: Transform = unchanged,
+        partition_by: str | None = None,
         max_folders: int = 16,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by)
         self.combine = combine
-        self.key = list(key)
         self.max_folders = max_folders
 
     def merge(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -165,32 +191,89 @@ class MergedTable(StoredTable):
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Like `merge`, for `rows` that are already combined among themselves."""
         super().append(rows, batch)
-        folders = self._current().folders
-        if len(folders) > self.max_folders:
-            # A folder is rewritten only once those after it have outgrown it, so a row is
-            # rewritten about as often as the table doubles.
-            sizes = [self._folder.size_of(name) for name in folders]
-            outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
-            self._fold(keep=next(outgrown, len(folders) - 2))
-
-    def compact(self) -> None:
-        """Fold all updates in, so that reading the table is a plain scan."""
-        self._fold(keep=0)
-
-    def _fold(self, keep: int) -> None:
-        version = self._current()
-        if len(version.folders) > keep + 1:
-            folded = self._scan(version.schema, version.folders[keep:])
-            self._write(folded, None, lambda old, new: old[:keep] + new)
+        by_partition = defaultdict(list)
+        for name in self._current().folders:
+            by_partition[_partition_of(name)].append(name)
+        piles = [own for own in by_partition.values() if len(own) > self.max_folders]
+        if small := {name for pile in piles for name in self._small_end(pile)}:
+            folded = self._scan(self._current().schema, sorted(small))
+            self._write(folded, None, lambda old, new: [n for n in old if n not in small] + new)
+
+    def _small_end(self, folders: list[str]) -> list[str]:
+        # A folder is rewritten only once those after it have outgrown it, so a row is rewritten
+        # about as often as its partition doubles.
+        sizes = [self._folder.size_of(name) for name in folders]
+        outgrown = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+        return folders[next(outgrown, len(folders) - 2) :]
 
     def _scan(self, schema_json: dict, folders: list[str]) -> DataFrame:
-        if len(folders) == 1:
-            return super()._scan(schema_json, folders)
-        if not self.key:
-            rows = super()._scan(schema_json, folders)
-            return self.combine(rows).select(rows.columns)
-
-        bulk = super()._scan(schema_json, folders[:1])
-        updates = super()._scan(schema_json, folders[1:])
-        changed = self.combine(bulk.join(updates, self.key, "left_semi").unionByName(updates))
-        return bulk.join(updates, self.key, "left_anti").unionByName(changed).select(bulk.columns)
+        rows = super()._scan(schema_json, folders)
+        return rows if len(folders) == 1 else self.combine(rows).select(rows.columns)
+
+
+class KeyedTable:
+    """A table cut into buckets by the hash of its `key`, and merged as it is written.
+
+    Reading it is a plain scan. An update or lookup opens only the buckets of its own keys. The
+    number of buckets is the session's number of shuffle partitions at the first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.key = list(key)
+        self._stored = RunningTable(spark, path, partition_by=_BUCKET)
+        self._buckets = shuffle_partitions(spark)
+        if self.exists():
+            self._buckets = self._stored.schema()[_BUCKET].metadata["buckets"]
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return self._stored.exists()
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._stored.read().drop(_BUCKET)
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the buckets of the keys of `rows`, to be joined with them."""
+        return self._stored.read(self._buckets_of(rows)).drop(_BUCKET)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in `rows`."""
+        return self.near(rows).join(rows.select(self.key).distinct(), self.key, "left_semi")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._stored.replace(self._bucketed(rows).hint("rebalance", _BUCKET))
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add `rows` beside any others of their keys."""
+        self._stored.append(self._bucketed(rows).hint("rebalance", _BUCKET), batch)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
+        """Make `rows` all that the table has for the keys that occur in `keys`."""
+        if self.exists():
+            others = self.near(keys).join(keys.select(self.key).distinct(), self.key, "left_anti")
+            rows = rows.unionByName(others)
+        content = self._bucketed(rows).hint("rebalance", _BUCKET)
+        self._stored.replace_partitions(content, self._buckets_of(keys), batch)
+
+    def merge(self, rows: DataFrame, combine: Transform, batch: int | None = None) -> None:
+        """Rewrite the buckets of `rows`, with `combine` reducing each key to one row or a few.
+
+        `rows` are first combined among themselves, so a frequent key does not burden its bucket.
+        """
+        with persisted(combine(rows)) as updates:
+            touched = self._buckets_of(updates)
+            if self.exists():
+                updates = self._stored.read(touched).drop(_BUCKET).unionByName(updates)
+            # This deals rows exactly as the buckets do, so `combine` needs no further shuffle.
+            merged = combine(updates.repartition(self._buckets, *self.key))
+            self._stored.replace_partitions(self._bucketed(merged), touched, batch)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.hash(*self.key), F.lit(self._buckets))
+        return rows.select("*", bucket.alias(_BUCKET, metadata={"buckets": self._buckets}))
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        buckets = self._bucketed(rows.select(self.key)).select(_BUCKET).distinct()
+        return {bucket for (bucket,) in buckets.collect()}

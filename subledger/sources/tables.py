@@ -9,7 +9,6 @@ from subledger.functions import day_sets
 from subledger.functions.dates import month_date, month_number
 from subledger.session import materialize
 from subledger.sources.calendar import Calendar
-from subledger.sources.price_list import PriceList
 from subledger.sources.readers import read_table, stream_table
 from subledger.sources.schemas import RAW_SCHEMAS
 from subledger.sources.staging import stage
@@ -113,5 +112,5 @@ class Tables:
         return Calendar.from_table(self.raw("calendar"))
 
     @cached_property
-    def price_list(self) -> PriceList:
-        return PriceList.from_table(self.raw("plan_features"))
+    def plan_features(self) -> DataFrame:
+        return self.raw("plan_features")

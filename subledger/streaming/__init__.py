@@ -2,6 +2,7 @@
 
 from subledger.streaming.alerts import stream_leakage_alerts, stream_use_after_churn
 from subledger.streaming.billing import stream_account_mrr, stream_credit_cost
+from subledger.streaming.payments import stream_failed_payments
 from subledger.streaming.usage import (
     stream_usage_by_month,
     stream_usage_checks,
@@ -12,6 +13,7 @@ from subledger.streaming.usage import (
 __all__ = [
     "stream_account_mrr",
     "stream_credit_cost",
+    "stream_failed_payments",
     "stream_leakage_alerts",
     "stream_usage_by_month",
     "stream_usage_checks",

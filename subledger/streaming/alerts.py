@@ -3,10 +3,9 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.functions.dates import date_literal
 from subledger.functions.measures import totals
 from subledger.operators.rows import stack
 from subledger.operators.spines import expand_days
@@ -14,10 +13,10 @@ from subledger.operators.timelines import days_around
 from subledger.plans.leakage.improper_use import leaking_months
 from subledger.plans.models.activity import account_usage_by_day
 from subledger.plans.models.usage_audit import UsageAudit, usage_status
-from subledger.session import checkpoint, materialize
+from subledger.session import persisted
 from subledger.settings import AUDIT_START
 from subledger.sources.tables import Tables
-from subledger.streaming.runner import CATCH_UP, Pace, StreamJob
+from subledger.streaming.runner import CATCH_UP, DatedTable, Pace, StreamJob
 
 WATCH_DAYS = 30
 
@@ -32,24 +31,6 @@ def leakage_alerts(audit: UsageAudit, usage: DataFrame) -> DataFrame:
     )
 
 
-def _in_span(rows: DataFrame, day: str, days_after: int = 0) -> Column:
-    """Whether `day` lies from the earliest such date in `rows` to `days_after` the latest.
-
-    The bounds are literals, so a scan can skip the files of all other days.
-    """
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(day).between(date_literal(first), F.date_add(date_literal(last), days_after))
-
-
-def not_yet_raised(alerts: DataFrame, raised: DataFrame) -> DataFrame:
-    """The `alerts` whose subscription and day are not among those `raised` before."""
-    alerts = checkpoint(alerts)
-    same_days = raised.where(_in_span(alerts, "usage_date"))
-    return alerts.join(same_days, ["subscription_id", "usage_date"], "left_anti")
-
-
 def stream_leakage_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -60,19 +41,21 @@ def stream_leakage_alerts(
     """Raise one alert per subscription and day used before the start, after churn or expiry.
 
     Usage is held against subscriptions and churn as they are when the job starts. The stored
-    alerts are all that the job remembers; proper use leaves no state behind.
+    alerts are all that the job remembers; proper use leaves no state behind. A batch reads the
+    terms of its own subscriptions and the alerts of its own days.
     """
     job = StreamJob("stream_leakage_alerts", Tables(spark, data_dir), warehouse, pace)
     audit = UsageAudit.of(job.tables, audit_start)
-    audit = replace(audit, terms=materialize(audit.terms.drop("repeats")))
-    raised = job.table("alerts")
+    terms = job.keyed_table("terms", "subscription_id")
+    terms.replace(audit.terms.drop("repeats"))
+    raised = job.dated_table("alerts", "usage_date")
 
-    def new_alerts(usage: DataFrame) -> DataFrame:
-        alerts = leakage_alerts(audit, usage)
-        return not_yet_raised(alerts, raised.read()) if raised.exists() else alerts
+    def store(usage: DataFrame, batch: int) -> None:
+        alerts = leakage_alerts(replace(audit, terms=terms.near(usage)), usage)
+        raised.append_new(alerts, ["subscription_id", "usage_date"], batch)
 
-    usage = job.source("feature_usage").select("subscription_id", "usage_date")
-    return job.run_into(usage, raised, new_alerts)
+    job.run(job.source("feature_usage").select("subscription_id", "usage_date"), store)
+    return raised.read()
 
 
 def usage_after(churns: DataFrame, usage_days: DataFrame) -> DataFrame:
@@ -105,22 +88,16 @@ def _add_up_matches(matches: DataFrame) -> DataFrame:
     )
 
 
-def new_matches(churns: DataFrame, usage_days: DataFrame, batch: int) -> DataFrame:
-    """What `batch` adds: its usage after any churn, and earlier usage after its own churns.
-
-    Earlier usage is read only for the days that the new churns watch.
-    """
-    is_new = F.col("batch") == batch
-    matches = [usage_after(churns, usage_days.where(is_new))]
-    if batch > 0:
-        watched = _in_span(churns.where(is_new), "day", WATCH_DAYS)
-        earlier = (
-            usage_days.where(~is_new & watched)
-            .groupBy("account_id", "day")
-            .agg(*totals("usage_rows", "usage_count"))
-        )
-        matches.append(usage_after(churns.where(is_new), earlier))
-    return stack(matches)
+def _earlier_usage(churns: DataFrame, usage_days: DatedTable, batch: int) -> DataFrame:
+    """The usage of the batches before `batch` on the days that `churns` watch."""
+    watched = F.explode(F.array(*(F.date_add("day", n) for n in range(1, WATCH_DAYS + 1))))
+    return (
+        usage_days.on_days_of(churns.select("day").distinct().select(watched.alias("day")))
+        .where(F.col("batch") < batch)
+        .join(churns, "account_id", "left_semi")
+        .groupBy("account_id", "day")
+        .agg(*totals("usage_rows", "usage_count"))
+    )
 
 
 def stream_use_after_churn(
@@ -129,20 +106,30 @@ def stream_use_after_churn(
     """Match arriving churn notices with arriving usage, to see who goes on using the service.
 
     Either may arrive first. A stream-to-stream join would have to keep every usage row in its
-    state for ever; this job keeps daily sums per account in a table.
+    state for ever; this job keeps daily sums per account in a table. New usage meets the churns of
+    its own accounts, and a new churn meets the stored usage of the days that it watches.
     """
     job = StreamJob("stream_use_after_churn", Tables(spark, data_dir), warehouse, pace)
-    subscriptions = job.tables.subscriptions
-    churns, usage_days = job.table("churns", _first_notice), job.table("usage_days")
+    owners = job.keyed_table("owners", "subscription_id")
+    owners.replace(job.tables.subscriptions.select("subscription_id", "account_id"))
+    churns = job.keyed_table("churns", "account_id")
+    usage_days = job.dated_table("usage_days", "day")
     result = job.table("use_after_churn", _add_up_matches)
 
     def store(arrived: DataFrame, batch: int) -> None:
         number = F.lit(batch).cast("bigint")
         notices = arrived.select("account_id", F.col("churn_date").alias("day")).dropna()
-        usage = account_usage_by_day(arrived, subscriptions)
-        churns.merge(notices.withColumn("batch", number), batch)
-        usage_days.append(usage.withColumn("batch", number), batch)
-        result.merge(new_matches(churns.read(), usage_days.read(), batch), batch)
+        with (
+            persisted(notices.distinct()) as notices,
+            persisted(account_usage_by_day(arrived, owners.near(arrived))) as usage,
+        ):
+            churns.merge(notices.withColumn("batch", number), _first_notice, batch)
+            usage_days.append(usage.withColumn("batch", number), batch)
+            matches = [usage_after(churns.matching(usage), usage)]
+            if batch > 0:
+                new = churns.near(notices).where(F.col("batch") == batch)
+                matches.append(usage_after(new, _earlier_usage(new, usage_days, batch)))
+            result.merge(stack(matches), batch)
 
     streams = [
         job.source("churn_events").select("account_id", "churn_date"),

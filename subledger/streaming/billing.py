@@ -7,6 +7,7 @@ from subledger.functions.dates import hour_start
 from subledger.functions.measures import money_totals, totals
 from subledger.plans.cost.credits import BILLING_COLUMNS, as_credits, credit_seconds
 from subledger.plans.loading.subscription_changes import as_states, is_present, latest_states
+from subledger.session import persisted
 from subledger.sources.tables import Tables
 from subledger.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
 
@@ -42,11 +43,9 @@ def _corrections(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             *((F.col(f"{side}.{name}") * sign).alias(name) for name in ("seats", "mrr_amount")),
         )
 
-    # Spark can push the semi join below the table's own aggregate, unlike the outer join.
-    affected = stored.join(arrived, "subscription_id", "left_semi")
     return (
         arrived.alias("new")
-        .join(affected.alias("old"), "subscription_id", "left")
+        .join(stored.alias("old"), "subscription_id", "left")
         .where(F.isnull("old.change_id") | (F.col("new.change_id") > F.col("old.change_id")))
         .select(F.inline(F.array(signed("new", 1), signed("old", -1))))
     )
@@ -62,16 +61,17 @@ def stream_account_mrr(
     """
     job = StreamJob("stream_account_mrr", Tables(spark, data_dir), warehouse, pace)
     feed = job.source("subscription_changes")
-    holdings, accounts = job.table("holdings", latest_states), job.table("totals", _add_up_accounts)
+    holdings = job.keyed_table("holdings", "subscription_id")
+    accounts = job.table("totals", _add_up_accounts)
     if not accounts.exists():
         holdings.replace(_holdings(as_states(job.tables.subscriptions, feed)))
         accounts.merge(holdings.read().withColumn("open_subscriptions", F.lit(1)))
 
     def store(changes: DataFrame, batch: int) -> None:
-        arrived = latest_states(changes)
-        # Totals go first: a replay needs the old holdings for as long as they lack this batch.
-        accounts.merge(_corrections(holdings.read(), arrived), batch)
-        holdings.append(arrived, batch)
+        with persisted(latest_states(changes)) as arrived:
+            # Totals go first: a replay needs the old holdings for as long as they lack this batch.
+            accounts.merge(_corrections(holdings.matching(arrived), arrived), batch)
+            holdings.merge(arrived, latest_states, batch)
 
     job.run(_holdings(feed), store)
     return accounts.read()

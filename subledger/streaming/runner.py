@@ -4,15 +4,16 @@ Spark's checkpoint replays an unfinished batch under the same number, and stored
 batch numbers that they already hold. No job has a watermark: no row may be dropped as late.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.session import using_settings, warehouse_folder
+from subledger.functions.dates import month_number
+from subledger.session import persisted, using_settings, warehouse_folder
 from subledger.sources.staging import stage
-from subledger.sources.stored import MergedTable
+from subledger.sources.stored import KeyedTable, RunningTable, Transform, unchanged
 from subledger.sources.tables import Tables
 
 # State that is never evicted has to live on disk, and be checkpointed as changes.
@@ -24,8 +25,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -42,8 +41,40 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+class DatedTable:
+    """Rows that a stream appends, partitioned by the month of their `day` and sorted by it."""
+
+    def __init__(self, spark: SparkSession, path: str, day: str):
+        self._stored, self._day = RunningTable(spark, path, partition_by="month"), day
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._stored.read().drop("month")
+
+    def on_days_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the days in `rows`, null included. Other months are not opened."""
+        days = rows.select(month_number(self._day), F.col(self._day).cast("string")).distinct()
+        days = days.collect()
+        wanted = F.col(self._day).isin([F.lit(day).cast("date") for _, day in days if day])
+        stored = self._stored.read({month for month, _ in days})
+        return stored.where(wanted | F.isnull(self._day)).drop("month")
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of a batch."""
+        dated = rows.withColumn("month", month_number(self._day)).hint("rebalance", "month")
+        self._stored.append(dated.sortWithinPartitions("month", self._day), batch)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], batch: int) -> None:
+        """Add the rows whose `key`, which includes the day, is not stored yet. Nulls are equal."""
+        if not self._stored.exists():
+            self.append(rows, batch)
+            return
+        with persisted(rows):
+            keyed = rows.withColumn("_key", F.struct(*key))
+            stored = self.on_days_of(rows).select(F.struct(*key).alias("_key"))
+            # In this order a small batch can be broadcast, and the stored rows stay where they are.
+            seen = stored.join(keyed, "_key", "left_semi")
+            self.append(keyed.join(seen, "_key", "left_anti").drop("_key"), batch)
 
 
 class StreamJob:
@@ -62,9 +93,17 @@ class StreamJob:
         """`raw_source`, staged."""
         return stage(table, self.raw_source(table))
 
-    def table(self, name: str, combine: Transform = unchanged) -> MergedTable:
+    def table(self, name: str, combine: Transform = unchanged) -> RunningTable:
         """One of the job's stored tables. Without `combine`, it simply keeps all rows."""
-        return MergedTable(self.tables.spark, f"{self.folder}/{name}", combine)
+        return RunningTable(self.tables.spark, f"{self.folder}/{name}", combine)
+
+    def dated_table(self, name: str, day: str) -> DatedTable:
+        """A stored table of which a batch needs only certain days."""
+        return DatedTable(self.tables.spark, f"{self.folder}/{name}", day)
+
+    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+        """A stored table of which a batch needs only certain keys."""
+        return KeyedTable(self.tables.spark, f"{self.folder}/{name}", key)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new or updated rows and its number to `store`."""
@@ -81,7 +120,7 @@ class StreamJob:
             query.stop()
 
     def run_into(
-        self, stream: DataFrame, table: MergedTable, prepare: Transform = unchanged
+        self, stream: DataFrame, table: RunningTable, prepare: Transform = unchanged
     ) -> DataFrame:
         """Append what `prepare` makes of each batch to `table`, and return the table's rows."""
 

@@ -5,37 +5,39 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import month_start
 from subledger.functions.measures import totals
-from subledger.operators.rows import greatest_per_key
-from subledger.operators.skew import lookup_join, scan_position
+from subledger.operators.skew import measured_join, scan_position
 from subledger.operators.timelines import merge_intervals
 from subledger.plans.quality.suite import RECENT_DAYS
+from subledger.session import persisted
 from subledger.sources.staging import stage
 from subledger.sources.tables import Tables
-from subledger.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
+from subledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 SPELL_PAUSE_DAYS = 14
 FAULTS = ("null_key", "bad_date", "unknown")
 
 
+def _add_up_months(months: DataFrame) -> DataFrame:
+    return months.groupBy("subscription_id", "usage_month").agg(
+        F.sum("usage_count").alias("usage_count"),
+        *totals("usage_rows"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )
+
+
 def stream_usage_by_month(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep monthly usage per subscription current. A batch stores only the totals it changes."""
+    """Keep monthly usage per subscription current. A batch stores only its own sums."""
     job = StreamJob("stream_usage_by_month", Tables(spark, data_dir), warehouse, pace)
-    key = ["subscription_id", "usage_month"]
-    months = (
-        job.source("feature_usage")
-        .withColumn("usage_month", month_start("usage_date"))
-        .groupBy(key)
-        .agg(
-            F.sum("usage_count").alias("usage_count"),
-            F.count("*").alias("usage_rows"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    usage = job.source("feature_usage").select(
+        "subscription_id",
+        month_start("usage_date").alias("usage_month"),
+        "usage_count",
+        F.lit(1).alias("usage_rows"),
+        F.col("loaded_at").alias("last_loaded_at"),
     )
-    # A month only gains rows, so its newest total is the one with the most.
-    stored = job.table("totals", lambda rows: greatest_per_key(rows, key, ["usage_rows"]))
-    return job.run_into(months, stored)
+    return job.run_into(usage, job.table("totals", _add_up_months), _add_up_months)
 
 
 def stream_usage_dedup(
@@ -44,11 +46,16 @@ def stream_usage_dedup(
     """Stage arriving usage so that a row is stored once, however often and late it is resent.
 
     Rows are the same if they are equal in all but the loader's stamp, so a corrected row is kept
-    beside the original.
+    beside the original. A batch is held against the stored rows of its own usage days only.
     """
     job = StreamJob("stream_usage_dedup", Tables(spark, data_dir), warehouse, pace)
-    deliveries = first_arrivals(job.source("feature_usage").drop("loaded_at"))
-    return job.run_into(deliveries, job.table("deliveries"))
+    deliveries = job.dated_table("deliveries", "usage_date")
+
+    def store(usage: DataFrame, batch: int) -> None:
+        deliveries.append_new(usage.distinct(), usage.columns, batch)
+
+    job.run(job.source("feature_usage").drop("loaded_at"), store)
+    return deliveries.read()
 
 
 def unite_spells(spells: DataFrame) -> DataFrame:
@@ -86,24 +93,19 @@ def stream_usage_spells(
     return job.run_into(usage, job.table("spells", unite_spells), usage_spells)
 
 
-def with_fault(raw_usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def with_fault(raw_usage: DataFrame, unknown_ids: DataFrame) -> DataFrame:
     """Stage usage read from files, keep its `raw_date` and add the first of `FAULTS` as `reason`.
 
-    Only the distinct ids are looked up. As long as few are unknown, no usage row is shuffled.
+    As long as there are few `unknown_ids`, no usage row is shuffled.
     """
     usage = stage("feature_usage", raw_usage.withColumn("raw_date", F.col("usage_date")))
-    strangers = (
-        usage.select("subscription_id")
-        .distinct()
-        .join(subscriptions, "subscription_id", "left_anti")
-        .withColumn("unknown", F.lit(True))
-    )
+    strangers = unknown_ids.withColumn("unknown", F.lit(True))
     reason = (
         F.when(F.isnull("usage_id") | F.isnull("subscription_id"), "null_key")
         .when(F.isnull("usage_date"), "bad_date")
         .when(F.col("unknown"), "unknown")
     )
-    joined = lookup_join(usage, strangers, ["subscription_id"], "left", scan_position())
+    joined = measured_join(usage, strangers, ["subscription_id"], "left", scan_position())
     return joined.select(*usage.columns, reason.alias("reason"))
 
 
@@ -130,15 +132,20 @@ def stream_usage_checks(
     Late rows pass, but are counted because the batch tests on recent days would miss them.
     """
     job = StreamJob("stream_usage_checks", Tables(spark, data_dir), warehouse, pace)
-    subscriptions = job.tables.subscriptions
+    known = job.keyed_table("known_ids", "subscription_id")
+    known.replace(job.tables.subscriptions.select("subscription_id"))
     passed, quarantine = job.table("passed"), job.table("quarantine")
     counts = job.table("counts", _add_up_days)
 
     def store(usage: DataFrame, batch: int) -> None:
-        checked = with_fault(usage, subscriptions)
-        passed.append(checked.where(F.isnull("reason")).drop("raw_date", "reason"), batch)
-        quarantine.append(checked.where(F.isnotnull("reason")), batch)
-        counts.append(count_faults(checked), batch)
+        with (
+            persisted(usage.select("subscription_id").distinct()) as ids,
+            persisted(ids.join(known.matching(ids), "subscription_id", "left_anti")) as unknown_ids,
+            persisted(with_fault(usage, unknown_ids)) as checked,
+        ):
+            passed.append(checked.where(F.isnull("reason")).drop("raw_date", "reason"), batch)
+            quarantine.append(checked.where(F.isnotnull("reason")), batch)
+            counts.append(count_faults(checked), batch)
 
     job.run(job.raw_source("feature_usage"), store)
     return counts.read()

@@ -41,6 +41,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert left.equals(right), _difference(actual, expected)
 
 
+def as_lines(rows: DataFrame, *columns: str) -> list[str]:
+    """Each row's values joined by blanks, sorted, to compare with a case worked out by hand."""
+    return sorted(" ".join(map(str, row)) for row in rows.select(*columns or "*").collect())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

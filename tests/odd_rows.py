@@ -71,6 +71,9 @@ class OddRows:
             "subscription_changes": self._with_copies([self._change(n) for n in change_ids]),
             "query_history": self._with_copies([self._query(number) for number in range(200)]),
             "landing_archives": [self._archive(number) for number in range(6)],
+            "invoices": self._with_copies([self._invoice(number) for number in range(150)]),
+            "payments": self._with_copies([self._payment(number) for number in range(900)]),
+            "list_prices": [self._list_price(number) for number in range(40)],
         }
 
     def _pick(self, values):
@@ -210,3 +213,41 @@ class OddRows:
             "landed_at": datetime(2025, 1, 1 + number),
             "content": content[:-9] if number == 5 else content,
         }
+
+    def _invoice(self, number: int) -> dict:
+        start = self._date()
+        length = self.random.choice([-1, 0, 20, 30, 70, 364])
+        return {
+            "invoice_id": 2**40 + number,
+            "subscription_id": self._skewed(self.subscription_ids),
+            "issued_on": start + timedelta(self.random.choice([-20, 0, 0, 90])),
+            "due_on": self._pick([start + timedelta(days) for days in (-1, 0, 1, 29, 30)]),
+            "period_start": self._pick([start]),
+            "period_end": self._pick([start + timedelta(length)]),
+            "amount": self._money(),
+        }
+
+    def _payment(self, number: int) -> dict:
+        invoice = 0 if self.random.random() < 1 / 3 else self._pick(range(160))
+        day = date(2024, 3, 31) if self.random.random() < 0.5 else self._date()
+        minutes = self.random.choice([0, 1, 59, 60, 150, 1439, 1440])
+        return {
+            "payment_id": 2**41 + number * 7 % 900,
+            "invoice_id": None if invoice is None else 2**40 + invoice,
+            "attempted_at": datetime.combine(day, datetime.min.time()) + timedelta(minutes=minutes),
+            "amount": self._money(),
+            "status": self._pick([*["succeeded", "failed"] * 4, "pending", "Succeeded"]),
+            "method": self._pick(["card", "transfer"]),
+            "failure_code": self._pick(["declined", "expired"]),
+        }
+
+    def _list_price(self, number: int) -> dict:
+        start = date(2022, 9, 1) + timedelta(self.random.randrange(4) * 225)
+        return {
+            "price_id": number,
+            "plan_tier": self.random.choice(TIERS[:4]),
+            "billing_frequency": self.random.choice(["monthly", "annual"]),
+            "valid_from": start,
+            "valid_to": self.random.choice([None, start, start + timedelta(300)]),
+            "seat_price": Decimal(self.random.choice(PRICES[:6])),
+        }

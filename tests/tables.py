@@ -52,3 +52,15 @@ def churn(account: str | None, day: str, refund=0, **more) -> dict:
 def usage(subscription_id: str | None, day: str | None, count: int = 1, **more) -> dict:
     ids = {"usage_id": f"{subscription_id}-{day}", "subscription_id": subscription_id}
     return ids | {"usage_date": day, "usage_count": count, "loaded_at": datetime(2024, 1, 1)} | more
+
+
+def invoice(number: int, owner: str | None, first: str, last: str, amount, **more) -> dict:
+    """An invoice that is issued on the first day of its period."""
+    period = {"period_start": date.fromisoformat(first), "period_end": date.fromisoformat(last)}
+    ids = {"invoice_id": number, "subscription_id": owner}
+    return ids | period | {"issued_on": period["period_start"], "amount": Decimal(amount)} | more
+
+
+def payment(number: int, invoice_id: int | None, at: str, amount, status="succeeded") -> dict:
+    ids = {"payment_id": number, "invoice_id": invoice_id, "status": status}
+    return ids | {"attempted_at": datetime.fromisoformat(at), "amount": Decimal(amount)}

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from subledger.functions.dates import date_literal, month_date, month_number, parse_date
+from subledger.functions.dates import month_date, month_number, parse_date
 from subledger.functions.text import as_written, words
 from subledger.operators.rows import from_values
 
@@ -39,7 +39,8 @@ def test_only_real_days_in_the_exact_form_are_read(spark):
 
 @pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date(1969, 12, 31), date.max])
 def test_month_numbers_cover_all_years(spark, day):
-    (month,) = spark.range(1).select(month_date(month_number(date_literal(day)))).first()
+    literal = F.lit(day.isoformat()).cast("date")
+    (month,) = spark.range(1).select(month_date(month_number(literal))).first()
     assert month == day.replace(day=1)
 
 

@@ -1,7 +1,7 @@
 """The learned models: accuracy on held-out rows, no use of the future, and repeatability."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,8 @@ import pytest
 from subledger.catalog import JOBS
 from subledger.definitions import definition
 from subledger.plans import learning
+from subledger.plans.learning.churn_risk import churn_examples
+from subledger.sources.tables import Tables
 from tests.compare import assert_same_rows, connect
 from tests.tables import churn, subscription, usage, write_tables
 
@@ -145,9 +147,33 @@ def test_themes_unite_wordings_and_count_each_departure_once(spark, tmp_path):
             notice("c", "It is not for us"),
         ],
     )
-    assert learning.churn_feedback_themes(spark, data).collect() == [
-        ("custom reports", "no custom reports", 4, 2, 120, 15, "missing_feature", 2 / 3)
+    (theme,) = learning.churn_feedback_themes(spark, data).collect()
+    assert theme[:-1] == ("no custom reports", 4, 2, 120, 15, "missing_feature", 2 / 3)
+    assert "we needed custom reports" in theme.wordings
+
+
+def test_themes_join_complaints_without_a_common_word_and_set_a_sign_off_aside(spark, tmp_path):
+    complaints = {"price": ("Quote was steep", "Zu teuer"), "speed": ("Pages time out", "とても遅い")}
+    notices = [
+        churn(f"{reason}{number}", "2024-05-10", feedback_text=text, reason_code=reason)
+        for reason, (one, other) in complaints.items()
+        for number, text in enumerate([f"{one}. Kind regards", f"{one}, {other}", one, other] * 3)
     ]
+    themes = learning.churn_feedback_themes(spark, write_tables(tmp_path, churn_events=notices))
+    assert sorted(themes.select("theme", "wordings", "notices").collect()) == [
+        ("pages time out", "pages time out; とても遅い", 12),
+        ("quote was steep", "quote was steep; zu teuer", 12),
+    ]
+
+
+def test_churn_risk_learns_from_every_quarter_since_the_first_start(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        subscriptions=[subscription("s", "a", "2021-09-30")],
+        churn_events=[churn("a", "2021-12-31")],
+    )
+    examples = churn_examples(Tables(spark, data), date(2024, 9, 30)).select("quarter", "churned")
+    assert sorted(examples.collect()) == [(-12, 1), *((quarter, 0) for quarter in range(-11, 1))]
 
 
 def with_rows(rows: dict[str, list[dict]], **more: list[dict]) -> dict[str, list[dict]]:

@@ -174,6 +174,15 @@ def test_an_archive_with_a_lower_id_may_land_later(spark, tmp_path, warehouse):
     assert sorted(rows.select("usage_id", "archive_id").collect()) == [("u2", 2), ("u5", 5)]
 
 
+def test_a_loaded_archive_stays_loaded_when_its_copy_has_a_lower_id(spark, tmp_path, warehouse):
+    data = write_tables(tmp_path)
+    for number in (5, 2):
+        deliver(data, "landing_archives", archives({number: usage_file("u,s,,,,,,")}))
+        ledger = loading.load_raw_archives(spark, data, warehouse)
+    statuses = ledger.select("archive_id", "status", "usage_rows").collect()
+    assert sorted(statuses) == [(2, "duplicate", 0), (5, "loaded", 1)]
+
+
 def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path, warehouse):
     def merged(folder: str, *changes: tuple[int, str, str]) -> list[tuple]:
         feed = [

@@ -6,12 +6,21 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from subledger.definitions import definition
+from subledger.operators.checks import WEIGHT
 from subledger.plans import marts
 from subledger.plans.marts.publish import Marts
+from subledger.plans.models.usage_audit import (
+    BY_MONTH,
+    audited_months,
+    daily_mart_rows,
+    weighted_mart_rows,
+)
+from subledger.plans.quality.suite import check_models
 from subledger.sources.tables import Tables
-from tests.compare import assert_same_rows, connect, defined_result
+from tests.compare import as_lines, assert_same_rows, connect, defined_result
 from tests.stops import stopped_at
 from tests.tables import calendar, churn, deliver, subscription, usage, write_tables
 
@@ -157,6 +166,43 @@ def test_each_stored_month_is_in_order(spark, as_if_large, odd_tables, warehouse
         assert min(day for _, day in keys) >= date(2024, 9, 17)
 
 
+def test_the_files_of_the_full_mart_are_in_one_order_across_months(spark, as_if_large, odd_tables):
+    files = sorted(marts.daily_usage_mart(spark, odd_tables).inputFiles())
+    rows = [row for name in files for row in pq.ParquetFile(urlparse(name).path).read().to_pylist()]
+    keys = [(row["subscription_id"], row["cl_date"]) for row in rows]
+    assert len(files) > 1 and keys == sorted(keys)
+
+
+def test_the_data_tests_neither_repeat_days_nor_expand_old_months(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        calendar=calendar("2024-01-01", "2024-12-31"),
+        subscriptions=[subscription("s", "a", "2024-01-01")],
+        churn_events=[churn("a", "2024-12-30")] * 50_000,
+    )
+    rows = weighted_mart_rows(audited_months(Tables(spark, data)), date(2024, 12, 29))
+    assert rows.agg(F.count("*"), F.sum(WEIGHT)).first() == (11 + 31, 365 + 50_000)
+    report = check_models({"daily_usage_mart": rows}).select("test", "violations")
+    assert dict(report.collect()) == {"grain": 1, "accepted_values": 0}
+
+
+def test_a_day_in_no_phase_is_labelled_others_and_fails_the_test(spark, tmp_path):
+    months = audited_months(Tables(spark, write_audit_cases(tmp_path)))
+    broken = months.withColumn("served_days", F.lit(0).cast("bigint"))
+    for rows in (daily_mart_rows(broken, BY_MONTH), weighted_mart_rows(broken, date(2025, 1, 1))):
+        assert set(as_lines(rows, "usage_status")) == {
+            "Others",
+            "Correct Not Used Before Start",
+            "Correct Not Used After Churn",
+            "Correct Not Used After Expiration",
+            "Incorrect Used Before Start",
+            "Incorrect Used After Churn",
+            "Incorrect Used After Expiration",
+        }
+        report = check_models({"daily_usage_mart": rows}).select("test", "violations")
+        assert dict(report.collect())["accepted_values"] == 1
+
+
 def test_a_flood_of_notices_on_one_day_is_written_evenly_and_in_order(spark, tmp_path, warehouse):
     data = write_tables(
         tmp_path,
@@ -201,13 +247,15 @@ def test_a_refresh_rewrites_only_changed_months_and_equals_a_rebuild(spark, tmp_
         marts.refresh_daily_mart(spark, data, warehouse)
     assert files_by_month(stored) == before
 
+    with stopped_at("daily_usage_mart", committed=True):
+        marts.refresh_daily_mart(spark, data, warehouse)
     (change,) = marts.refresh_daily_mart(spark, data, warehouse).collect()
     assert (change.subscription_id, change.cl_date) == ("short", date(2023, 3, 5))
     after = files_by_month(stored)
     assert [month for month in before if before[month] != after[month]] == ["2023-03"]
     assert_same_rows(stored.read_daily(), defined_result("daily_usage_mart", data))
 
-    assert marts.refresh_daily_mart(spark, data, warehouse).collect() == []
+    assert marts.refresh_daily_mart(spark, data, warehouse).collect() == [change]
     assert files_by_month(stored) == after
 
 
@@ -235,8 +283,8 @@ def test_a_restatement_lists_what_differs_and_equals_a_rebuild(spark, odd_tables
         for key in sorted(was.keys() | now.keys())
         if was.get(key) != now.get(key)
     ]
+    with stopped_at("account_monthly_mart", committed=True):
+        marts.monthly_mart_restatement(spark, odd_tables, warehouse)
     listed = marts.monthly_mart_restatement(spark, odd_tables, warehouse).collect()
     assert expected and sorted(map(tuple, listed)) == expected
-
-    assert marts.monthly_mart_restatement(spark, odd_tables, warehouse).collect() == []
     assert_same_rows(Marts(Tables(spark, odd_tables), warehouse).monthly.read(), new)

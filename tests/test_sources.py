@@ -11,11 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.plans import models, revenue, staging
-from subledger.session import shared_folder, warehouse_folder
+from subledger.session import shared_folder, using_settings, warehouse_folder
 from subledger.sources.folders import Folder
-from subledger.sources.price_list import MAX_ENTRIES, PriceList
 from subledger.sources.readers import MissingColumnsError
-from subledger.sources.stored import MergedTable, StoredTable
+from subledger.sources.stored import KeyedTable, RunningTable, StoredTable
 from subledger.sources.tables import Tables
 from tests.compare import assert_same_rows, defined_result
 from tests.odd_rows import UNREADABLE_DAYS
@@ -66,12 +65,6 @@ def test_models_of_a_summarized_input_do_not_read_usage_again(spark, small_sampl
     assert unused.usage_months.isEmpty()
 
 
-def test_a_table_too_large_to_be_a_price_list_is_refused(spark):
-    columns = ["'Team' AS plan_tier", "string(id) AS feature_name"]
-    with pytest.raises(ValueError, match="plan_features"):
-        PriceList.from_table(spark.range(MAX_ENTRIES + 1).selectExpr(*columns))
-
-
 def test_unreadable_dates_become_null_and_are_reported(spark, tmp_path, caplog):
     rows = [usage("s", day) for day in (*UNREADABLE_DAYS, None, "2024-02-29")]
     with caplog.at_level(logging.INFO, "subledger"):
@@ -134,12 +127,12 @@ def test_two_runs_cannot_commit_the_same_version(spark, warehouse):
     assert (folder.names_in("versions"), folder.read_text("versions/1")) == (["1"], "first")
 
 
-@pytest.mark.parametrize("key", [[], ["id"]])
-def test_small_updates_are_folded_without_rewriting_the_bulk(spark, warehouse, key):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("amount").alias("amount"))
+
 
-    table = MergedTable(spark, warehouse, add_up, key, max_folders=3)
+def test_small_batches_are_folded_without_rewriting_the_bulk(spark, warehouse):
+    table = RunningTable(spark, warehouse, add_up, max_folders=3)
     table.merge(spark.range(50_000).withColumn("amount", F.lit(1)))
     bulk = set(table.read().inputFiles())
     for batch in range(6):
@@ -147,9 +140,30 @@ def test_small_updates_are_folded_without_rewriting_the_bulk(spark, warehouse, k
 
     files = set(table.read().inputFiles())
     assert bulk <= files and len({name.rpartition("/")[0] for name in files}) <= 3
-    expected = [(1, 49_998), (61, 2)]
-    assert sorted(table.read().groupBy("amount").count().collect()) == expected
-    table.compact()
-    assert not bulk & set(table.read().inputFiles())
-    assert sorted(table.read().groupBy("amount").count().collect()) == expected
+    assert sorted(table.read().groupBy("amount").count().collect()) == [(1, 49_998), (61, 2)]
     assert table.last_batch() == 5
+
+
+def test_only_the_partition_in_which_batches_pile_up_is_folded(spark, warehouse):
+    table = RunningTable(spark, warehouse, partition_by="part", max_folders=2)
+    table.append(spark.range(1).withColumn("part", F.lit(None).cast("int")))
+    quiet = table.read([None]).inputFiles()
+    for batch in range(1, 6):
+        table.append(spark.range(batch, batch + 1).withColumn("part", F.lit(7)), batch)
+    assert ids(table) == list(range(6)) and len(table.locations()) <= 3
+    assert table.read([None]).inputFiles() == quiet and table.read([8]).isEmpty()
+
+
+def test_a_merge_rewrites_only_its_buckets_and_leaves_a_plain_scan(spark, warehouse, capsys):
+    table = KeyedTable(spark, warehouse, ["id"])
+    table.merge(spark.range(1000).withColumn("amount", F.lit(1)), add_up)
+    before = set(table.read().inputFiles())
+
+    update = spark.range(1).withColumn("amount", F.lit(10))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        KeyedTable(spark, warehouse, ["id"]).merge(update, add_up)
+    assert len(before) == 4 and len(before & set(table.read().inputFiles())) == 3
+    assert table.matching(update).collect() == [(0, 11)] and table.read().count() == 1000
+    assert len(table.matching(update).inputFiles()) == 1
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out

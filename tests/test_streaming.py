@@ -1,14 +1,17 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
+from pathlib import Path
+
 import pytest
 
 from subledger.catalog import JOBS
+from subledger.session import shared_folder
 from subledger.sources.stored import StoredTable
 from subledger.streaming import stream_usage_checks
 from subledger.streaming.runner import Pace
 from tests.compare import assert_same_rows, defined_result
 from tests.stops import stopped_at
-from tests.tables import deliver, write_tables
+from tests.tables import deliver, usage, write_tables
 
 # Each job with the tables that it reads as streams, and the stored table after which it dies.
 STOPS = [
@@ -20,6 +23,7 @@ STOPS = [
     ("stream_use_after_churn", ["feature_usage", "churn_events"], "usage_days"),
     ("stream_account_mrr", ["subscription_changes"], "totals"),
     ("stream_credit_cost", ["query_history"], "totals"),
+    ("stream_failed_payments", ["payments"], "cases"),
 ]
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -47,6 +51,36 @@ def test_a_stopped_stream_resumes_without_loss_or_double_counting(
     assert spark.streams.active == []
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_usage_dedup", "deliveries"),
+        ("stream_leakage_alerts", "terms"),
+        ("stream_usage_checks", "known_ids"),
+        ("stream_use_after_churn", "owners"),
+    ],
+)
+def test_a_small_late_batch_opens_one_partition_and_leaves_nothing_behind(
+    spark, odd_rows, tmp_path, warehouse, monkeypatch, name, table
+):
+    data, opened, read = write_tables(tmp_path, **odd_rows), [], StoredTable.read
+    shared = set(Path(shared_folder(spark)).rglob("*"))
+    JOBS[name](spark, data, warehouse)
+
+    def note_and_read(self, partitions=None):
+        rows = read(self, partitions)
+        if partitions is not None and self.path.endswith(table):
+            opened.extend(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", note_and_read)
+    deliver(data, "feature_usage", [usage("s1", "2023-02-14")])
+    JOBS[name](spark, data, warehouse)
+    assert len(set(opened)) == 1
+    assert not Path(warehouse, name, "checkpoint", "state").exists()
+    assert set(Path(shared_folder(spark)).rglob("*")) == shared
+
+
 def test_checked_rows_are_either_passed_or_quarantined(spark, odd_tables, warehouse):
     with stopped_at("passed", committed=True):
         stream_usage_checks(spark, odd_tables, warehouse)
