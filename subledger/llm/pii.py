@@ -184,8 +184,7 @@ def _completed(text: str, matched: list[Span], tagged: list[Span]) -> list[Span]
     added = [
         span
         for span in tagged
-        if not covered[span.start : span.end].all()
-        and is_plausible(span.kind, text[span.start : span.end])
+        if not covered[span.start : span.end].all() and is_plausible(span, text)
     ]
     return sorted(matched + added, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
 

@@ -56,9 +56,11 @@ def pattern_spans(text: str, check_digits: bool = True) -> list[Span]:
     ]
 
 
-def is_plausible(kind: str, value: str) -> bool:
-    """Whether `value` has the outline of its kind, in the usual spelling or a disguised one."""
-    return bool(_OUTLINES[kind].fullmatch(value))
+def is_plausible(span: Span, text: str) -> bool:
+    """Whether a span has the usual or a disguised outline of its kind, and cuts no word apart."""
+    beside = text[max(span.start - 1, 0) : span.start] + text[span.end : span.end + 1]
+    is_whole = not any(sign.isascii() and sign.isalnum() for sign in beside)
+    return is_whole and bool(_OUTLINES[span.kind].fullmatch(text, span.start, span.end))
 
 
 def _is_valid(kind: str, value: str, check_digits: bool) -> bool:

@@ -72,7 +72,7 @@ class Tagger:
         return self._emit(self._states(symbols))
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
-        """The mean negative log likelihood of the windows' tags, by backpropagation through time."""
+        """The mean negative log likelihood of the tags, and its slopes by backpropagation."""
         size, weights, tape = self._hidden, self.weights, []
         states = self._states(symbols, tape)
         loss, d_scores, d_transition = _crf_loss(self._emit(states), weights.transition, tags)

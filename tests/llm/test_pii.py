@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from subledger.llm import jobs
 from subledger.llm.pii import find_personal_data, reconcile, redact, tag_texts, train_tagger
 from subledger.llm.pii_examples import weakly_labelled
-from subledger.llm.pii_patterns import Span, pattern_spans
+from subledger.llm.pii_patterns import Span, is_plausible, pattern_spans
 from subledger.llm.tagger import Tagger
 from tests.llm.rows import ODD_TEXTS, by_id, documents, prose, with_ids
 
@@ -22,6 +22,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a@.._+ -(é0", "b.c", "255.", "256.", "1.2.", "4111", "1111" * 3]
 BEYOND_PATTERNS = [
     ("phone", "(415) 555-0132"),
     ("phone", "415-555-0199"),
@@ -46,7 +47,7 @@ def plainly_valid(kind: str, value: str) -> bool:
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.sampled_from([*"a@.._+ -(é0", "b.c", "255.", "256.", "1.2.", "4111", "1111" * 3])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_patterns_match_like_their_plain_forms(parts):
     text = "".join(parts)
     assert pattern_spans(text) == [
@@ -62,6 +63,11 @@ def test_long_runs_take_no_quadratic_time():
     assert pattern_spans(text) == [("ip", 1_000_004, len(text))]
 
 
+def test_digits_inside_a_longer_key_are_no_card_number():
+    span, digits = Span("card", 1, 17), "1234567812345678"
+    assert is_plausible(span, f" {digits}.") and not is_plausible(span, f"a{digits}f")
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     model = Tagger(np.eye(5), tags=3, hidden=2, inputs=2)
