@@ -78,7 +78,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     hit = find_contamination(docs, benchmark, window_words).where("n_hit > 0")
     hit = hit.select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return lookup_join(rows, hit.toDF("key").distinct(), ["key"], "left_anti", "key").select("row.*")
+    clean = lookup_join(rows, hit.toDF("key").distinct(), ["key"], "left_anti", "key")
+    return clean.select("row.*")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

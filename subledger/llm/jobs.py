@@ -68,7 +68,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the certain spans, and all spans."""
+    """Personal data per document: counts and a digest of the certain spans, and all spans."""
     docs = read(spark, data_dir, "documents")
     found = find_personal_data(docs, train_tagger(weakly_labelled(docs)))
     kinds = F.col("pattern_spans.kind")

@@ -134,7 +134,11 @@ def _given_sections(sections: pa.Array, origins: np.ndarray) -> tuple:
 
 
 def _allocate(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each section's tokens and crossing tokens, and whether each token touches any section."""
     first = np.searchsorted(token_ends, starts, "right")

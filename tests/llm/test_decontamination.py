@@ -84,7 +84,8 @@ def test_merged_spans_are_cut_out_by_code_points(spark):
 
 
 def test_rows_are_dropped_by_their_own_text(spark):
-    docs = with_ids(spark, [(1, "x x"), (1, "clean"), (None, "x x"), (None, None), (2, "y"), (2, "y")])
+    given_rows = [(1, "x x"), (1, "clean"), (None, "x x"), (None, None), (2, "y"), (2, "y")]
+    docs = with_ids(spark, given_rows)
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns
     rows = kept.select("doc_id", "text").orderBy("doc_id").collect()

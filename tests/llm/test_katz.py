@@ -76,7 +76,8 @@ def test_every_distribution_adds_up_to_one():
     model = PlainKatz(TRAINING[:20] + TRAINING[-10:], 3)
     words = [*model.followers[()], b"unknown"]
     for context in [(END, END), (b"w1", b"w1"), (b"pair", b"hot"), (b"new", b"same"), (b"x", b"y")]:
-        assert sum(model.probability(context, word) for word in words) == pytest.approx(1, abs=1e-12)
+        total = sum(model.probability(context, word) for word in words)
+        assert total == pytest.approx(1, abs=1e-12)
 
 
 @pytest.mark.parametrize(("order", "frequent_words"), [(1, 5), (2, 0), (3, 20)])

@@ -27,7 +27,8 @@ def plain_profile(texts: list[str]) -> dict[str, int]:
     counts = Counter()
     for word in "".join(c.lower()[0] if c.isalpha() else " " for c in " ".join(texts)).split():
         padded = f" {word} "
-        counts.update([*word, *(padded[i : i + n] for n in (2, 3) for i in range(len(word) + 3 - n))])
+        counts.update(word)
+        counts.update(padded[at : at + n] for n in (2, 3) for at in range(len(padded) - n + 1))
     ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))[:SIZE]
     return {gram: rank for rank, gram in enumerate(ranked)}
 

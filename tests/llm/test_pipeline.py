@@ -19,8 +19,9 @@ PERSONAL = {400: f"{prose(400, 200)} write to some.one@example.org {prose(401, 2
 
 def write_corpus(spark, folder, texts: dict) -> str:
     labels = [(n, int(n in CLEAN)) for n in texts if n in CLEAN or n in JUNK]
+    docs = [(n, text, None, None, None, "extra") for n, text in texts.items()]
     tables = {
-        "documents": ([(n, text, None, None, None, "extra") for n, text in texts.items()], DOCUMENTS),
+        "documents": (docs, DOCUMENTS),
         "labels": (labels, "doc_id long, quality int"),
         "benchmark": ([(1, QUESTION)] if texts else [], "item_id long, text string"),
     }

@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.llm import jobs
-from subledger.llm.quality import STATISTICS, keep_good, learn_quality, score_quality, text_statistics
+from subledger.llm.quality import (
+    STATISTICS,
+    keep_good,
+    learn_quality,
+    score_quality,
+    text_statistics,
+)
 from subledger.llm.rule_ensemble import fit_rules, lasso_logistic
 from subledger.llm.sampling import bounded_sample
 from subledger.operators.rows import from_values

@@ -24,7 +24,7 @@ def rank_lines() -> str:
 @pytest.fixture(scope="module")
 def encoding(rank_lines) -> tiktoken.Encoding:
     ranks = {base64.b64decode(a): int(b) for a, b in map(str.split, rank_lines.splitlines())}
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def plain_counts(encoding, text: str, sections: list[dict], rule: str) -> Counter:
@@ -56,7 +56,8 @@ def test_counts_follow_the_rule_and_add_up(spark, encoding, rule):
         ]
         counts = plain_counts(encoding, text or "", sections, rule)
         expected |= {(n, name): counts[name] for name in [None, *(s["name"] for s in sections)]}
-        rows.append((n, text, [*sections, None, {"name": "open", "start": 0}] if sections else None))
+        with_broken = [*sections, None, {"name": "open", "start": 0}]
+        rows.append((n, text, with_broken if sections else None))
 
     found = count_tokens(from_values(spark, rows, SECTIONED), "parts", rule).collect()
     assert {(row.doc_id, row.name): row.n_tokens for row in found} == pytest.approx(expected)
@@ -79,7 +80,8 @@ def test_lines_are_the_default_sections(spark):
 
 
 def test_a_token_across_two_fields_goes_to_the_one_with_most_of_it(spark):
-    rows = from_values(spark, [(1, "in", None, "formation")], "doc_id long, a string, b string, c string")
+    columns = "doc_id long, a string, b string, c string"
+    rows = from_values(spark, [(1, "in", None, "formation")], columns)
     counts = count_tokens(join_fields(rows, ["a", "b", "c"], ""), "sections").orderBy("section")
     assert counts.select("name", "n_tokens", "n_crossing").collect() == [
         (None, 0, 0),

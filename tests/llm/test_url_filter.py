@@ -26,7 +26,8 @@ CASES = {
 
 
 def pages(spark, rows):
-    return from_values(spark, [(*row, "extra") for row in rows], "page_id long, url string, rule string")
+    columns = "page_id long, url string, rule string"
+    return from_values(spark, [(*row, "extra") for row in rows], columns)
 
 
 def plain_rules(labelled: dict[str, str], needed: int) -> dict[tuple, int]:
@@ -53,7 +54,7 @@ def test_the_longest_written_rule_decides(spark, tmp_path, capsys):
 def test_mined_rules_are_the_smallest_confident_ones_and_catch_new_urls(spark, as_if_large):
     sites = {"free-bets": 1, "free-books": 0, "safe-bets": 0, "casino": 1, "news": 0}
     labelled = {
-        f"http://{site}.{end}/{topic}/{n}": "block" if bad or (end, topic) == ("net", "ads") else "allow"
+        f"http://{site}.{end}/{topic}/{n}": "block" if bad or end + topic == "netads" else "allow"
         for site, bad in sites.items()
         for end in ("com", "net")
         for topic in ("ads", "page")
@@ -76,7 +77,8 @@ def test_mined_rules_are_the_smallest_confident_ones_and_catch_new_urls(spark, a
 
 def test_a_frequent_long_url_does_not_flood_the_mining(spark):
     path = "/".join(f"part{n}" for n in range(60))
-    rows = [(f"http://spam.com/{path}/{n}", "block") for n in range(20)] + [("http://a.com/", "allow")]
+    rows = [(f"http://spam.com/{path}/{n}", "block") for n in range(20)]
+    rows.append(("http://a.com/", "allow"))
     rules = mine_block_rules(from_values(spark, rows, "url string, verdict string"), mined_tokens=6)
     assert [len(row["items"]) for row in rules.collect()] == [1] * 6
 
