@@ -29,7 +29,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark, since the rest of one may give the answer away."""
+    """Drop the documents that quote the benchmark, as their rest may give the answer away."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
