@@ -29,6 +29,19 @@ from subledger.llm.url_filter import (
     mine_block_rules,
 )
 
+__all__ = [
+    "benchmark_overlap",
+    "embedding_groups",
+    "languages",
+    "likelihoods",
+    "line_tokens",
+    "packing_plan",
+    "personal_data",
+    "quality_scores",
+    "simhash_groups",
+    "url_verdicts",
+]
+
 SITE_RULES = (
     SiteRule(ALLOW, "org", "/"),
     SiteRule(BLOCK, "example.org", "/es/"),

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from subledger.llm.__main__ import main
 from subledger.operators.rows import from_values
 from subledger.session import materialize
 from tests.llm.rows import ODD_TEXTS, by_id, prose
@@ -58,3 +59,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, corpus):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect() == []
+
+
+def test_the_command_line_writes_the_rows_of_a_job(spark, corpus, tmp_path):
+    main(["benchmark_overlap", "--data", corpus, "--output", f"{tmp_path}/overlap"])
+    assert by_id(spark.read.parquet(f"{tmp_path}/overlap").where("contaminated")).keys() == {300}
