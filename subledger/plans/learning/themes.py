@@ -31,7 +31,7 @@ _FILLER_NOTICES = 5
 _MIN_LEANING = 0.3
 
 _WORD_BUCKETS = 1024
-_STARTS = 3
+_STARTS = 8
 _SHOWN_WORDINGS = 5
 
 
