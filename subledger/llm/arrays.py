@@ -40,7 +40,7 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     """For each distinct key in ascending order, one of its rows and the sum of its values."""
     order = np.argsort(keys)
     starts, _ = runs(keys[order])
-    return order[starts], np.add.reduceat(values[order], starts)
+    return order[starts], np.add.reduceat(values.take(order, axis=-1), starts, axis=-1)
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,26 +15,17 @@ shard, and hands those that are not found down to the next shorter order.
 
 import json
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm.arrays import find, ranges, sum_by_key
-from subledger.llm.lexicon import (
-    MAX_DISCOUNTED,
-    TOKENIZED_AT_ONCE,
-    Lexicon,
-    count_words,
-    good_turing_discounts,
-)
-from subledger.llm.packets import PACKETS, by_shard, pack, scatter, unpack
-from subledger.llm.texts import bounded_batches
-from subledger.session import materialize, shuffle_partitions, warehouse_folder
+from subledger.llm import katz_shards
+from subledger.llm.katz_shards import QUESTIONS, Measure, Sharding
+from subledger.llm.lexicon import MAX_DISCOUNTED, Lexicon, count_words, good_turing_discounts
+from subledger.llm.packets import PACKETS, by_shard
+from subledger.session import shuffle_partitions, using_settings, warehouse_folder
 from subledger.sources.folders import Folder
 
 _MANIFEST = "model.json"
@@ -42,33 +33,8 @@ _MANIFEST = "model.json"
 # Stands for a null document id inside packets.
 _NO_ID = -(1 << 63)
 
-_MERGED_AT_ONCE = 1 << 20
-
-
-class _Sharding(NamedTuple):
-    """Which shard holds an n-gram."""
-
-    lexicon: Lexicon
-    shards: int
-
-    def packets(self, grams: np.ndarray, *extras: np.ndarray) -> pa.RecordBatch:
-        """The columns of `grams` and their `extras`, addressed to their shards."""
-        shards = self._shard(grams[0], _key(grams) % self._spread(grams[0]))
-        return scatter(shards, np.vstack([grams, *extras]))
-
-    def to_all_shards_of(self, firsts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-        """Each record, addressed to all shards with n-grams that could start with its word."""
-        spreads = self._spread(firsts)
-        shards = self._shard(np.repeat(firsts, spreads), ranges(np.zeros_like(spreads), spreads))
-        return scatter(shards, np.repeat(records, spreads, axis=1))
-
-    def _spread(self, firsts: np.ndarray) -> np.ndarray:
-        portion = max(1, self.lexicon.tokens // (16 * self.shards))
-        spreads = np.minimum(self.lexicon.counts // portion + 1, self.shards)
-        return np.append(spreads, 1)[np.maximum(firsts, -1)]
-
-    def _shard(self, firsts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        return (_key([firsts]) % self.shards + steps) % self.shards
+# Once a table is written, the shuffles that made it are of no more use.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class KatzModel:
@@ -78,11 +44,10 @@ class KatzModel:
         """Open the model that `train` has stored in `folder`."""
         self._spark, self.folder = spark, folder
         self._manifest = manifest or json.loads(Folder(spark, folder).read_text(_MANIFEST))
-        self._words = spark.read.parquet(f"{folder}/words")
-        self.lexicon = Lexicon(self._words, self._manifest["frequent_words"])
+        self.lexicon = Lexicon(self._read("words"), self._manifest["frequent_words"])
         tasks, shard_tokens = self._manifest["tasks"], self._manifest["shard_tokens"]
         waves = max(1, math.ceil(self.lexicon.tokens / (tasks * shard_tokens)))
-        self._sharding = _Sharding(self.lexicon, tasks * waves)
+        self._sharding = Sharding(self.lexicon, tasks * waves)
 
     @classmethod
     def train(
@@ -101,12 +66,16 @@ class KatzModel:
         """
         spark, texts = docs.sparkSession, docs.select("text")
         folder = warehouse_folder(spark, folder)
-        count_words(texts).write.parquet(f"{folder}/words")
         sizes = {"shard_tokens": shard_tokens, "frequent_words": frequent_words}
-        model = cls(spark, folder, sizes | {"tasks": shuffle_partitions(spark), "levels": []})
-        for length in range(2, order + 1):
-            model._store_counts(texts, length)
-            model._store_weights(length)
+        with using_settings(spark, _RELEASE_SHUFFLES):
+            count_words(texts).write.parquet(f"{folder}/words")
+            model = cls(spark, folder, sizes | {"tasks": shuffle_partitions(spark), "levels": []})
+            address = partial(katz_shards.address_rare_words, sharding=model._sharding)
+            model._store_counts(model._read("words").mapInArrow(address, PACKETS), 1)
+            for length in range(2, order + 1):
+                count = partial(katz_shards.count_ngrams, sharding=model._sharding, order=length)
+                model._store_counts(texts.mapInArrow(count, PACKETS), length)
+                model._store_weights(length)
         Folder(spark, folder).create_text(_MANIFEST, json.dumps(model._manifest))
         return model
 
@@ -116,53 +85,36 @@ class KatzModel:
         Null counts as empty. Rows that share an id, or a null id, are one document, and their
         scores add up. Other columns are ignored; no rows give no rows.
         """
-        order, sharding = len(self._manifest["levels"]) + 1, self._sharding
-        ask = partial(_ask_for_texts, sharding=sharding, order=order)
-        asked = _owned_texts(docs).mapInArrow(ask, _questions_schema(order))
-        return _by_document(self._evaluate(asked, order, logs=True)).toDF("doc_id", "score")
+        lexicon, order = self.lexicon, len(self._manifest["levels"])
+        logs = Measure(["score"], lambda counts: np.log10(lexicon.probabilities(counts)), np.log10)
+        return self._sum_over_tokens(docs, order, logs)
 
     def word_scores(self, docs: DataFrame, added: float = 0.5) -> DataFrame:
         """A baseline for `score`, from the word counts alone with `added` to each.
 
         Returns `doc_id`, `n_tokens`, `n_known` (those seen in training) and `base_score`.
         """
-        lexicon = self.lexicon
-        total = lexicon.tokens + added * (lexicon.distinct + 1)
-        by_rank = np.log10((lexicon.counts + added) / total)
-
-        def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for (words,), owners in _grams_of_texts(batches, lexicon, 1):
-                known = words >= 0
-                rows, sums = sum_by_key(owners[known], by_rank[words[known]])
-                _, sizes = sum_by_key(owners[known], np.ones(known.sum(), np.int64))
-                yield _answers(owners[known][rows], sums, [None], sizes)
-                rare = np.count_nonzero(~known)
-                yield _answers(owners[~known], np.zeros(rare), [words[~known]], np.ones(rare, int))
-
-        rows = self._with_word_counts(_owned_texts(docs).mapInArrow(tally, _answers_schema(1)))
-        is_rare, count = F.isnotnull("word0"), F.coalesce("count", F.lit(0))
-        value = F.when(is_rare, F.col("n") * F.log10((count + added) / total))
-        sums = rows.groupBy("owner").agg(
-            F.sum("n").alias("n_tokens"),
-            F.sum(F.when(is_rare & (count == 0), 0).otherwise(F.col("n"))).alias("n_known"),
-            F.sum(F.coalesce(value, "value")).alias("base_score"),
+        total = self.lexicon.tokens + added * (self.lexicon.distinct + 1)
+        baseline = Measure(
+            ["n_tokens", "n_known", "base_score"],
+            lambda counts: np.stack([counts >= 0, counts > 0, np.log10((counts + added) / total)]),
         )
-        return _by_document(sums)
+        sums = self._sum_over_tokens(docs, 1, baseline)
+        return sums.withColumns({name: F.col(name).cast("long") for name in baseline.names[:2]})
 
-    def _table(self, name: str, order: int) -> DataFrame:
-        return self._spark.read.parquet(f"{self.folder}/{name}/order={order}")
+    def _read(self, table: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self.folder}/{table}")
 
-    def _store_counts(self, texts: DataFrame, order: int) -> None:
-        """Store a page of n-gram counts per shard, and note the order's discounts and busy shards."""
-        counted = texts.mapInArrow(partial(_count, sharding=self._sharding, order=order), PACKETS)
-        counted = self._to_every_shard(counted, order + 1)
-        pages = by_shard(counted, _merge_counts, f"{PACKETS}, tokens long, rare array<long>")
+    def _store_counts(self, packets: DataFrame, order: int) -> None:
+        """Store a page of counts per shard, and note the order's discounts and busy shards."""
+        schema = f"{PACKETS}, tokens long, rare array<long>"
+        pages = by_shard(packets, katz_shards.merge_counts, schema)
         pages.write.parquet(f"{self.folder}/ngrams/order={order}")
 
-        pages = self._table("ngrams", order)
+        pages = self._read(f"ngrams/order={order}")
         rare = pages.select([F.sum(F.col("rare")[r]) for r in range(MAX_DISCOUNTED + 1)]).first()
-        # One n-gram cannot be spread, so its shard is served by several tasks. At most 1,000 are.
-        load = self.lexicon.tokens / min(self._sharding.shards / 2, 1000)
+        # One n-gram cannot be spread, so its shard is served by several tasks.
+        load = 2 * self.lexicon.tokens / self._manifest["tasks"]
         busy = pages.where(F.col("tokens") > load).select("shard", "tokens").collect()
         self._manifest["levels"].append(
             {
@@ -173,266 +125,63 @@ class KatzModel:
 
     def _store_weights(self, order: int) -> None:
         """Store for each shard the totals and backoff weights of the contexts that it serves."""
-        pages, sharding = self._table("ngrams", order).select("packet"), self._sharding
-        discounts = self._manifest["levels"][order - 2]["discounts"]
+        pages, sharding = self._read(f"ngrams/order={order}").select("packet"), self._sharding
+        discounts = self._manifest["levels"][order - 1]["discounts"]
         sums = (
             pages.mapInArrow(
-                partial(_sum_contexts, discounts=discounts),
+                partial(katz_shards.sum_contexts, discounts=discounts),
                 "owner long, first long, total long, spared double",
             )
             .groupBy("owner")
             .agg(F.max("first"), F.sum("total"), F.sum("spared"))
             .toDF("owner", "first", "total", "spared")
         )
-        ask = partial(_ask_for_suffixes, sharding=sharding)
-        seen = self._evaluate(pages.mapInArrow(ask, _questions_schema(order - 1)), order - 1, False)
+        mass = Measure(["covered"], self.lexicon.probabilities)
+        ask = partial(katz_shards.ask_for_suffixes, sharding=sharding, measure=mass)
+        covered = self._evaluate(pages.mapInArrow(ask, PACKETS), order - 1, mass)
+
         reserve = (F.col("spared") == 0).cast("long")
         total = F.col("total") + reserve
-        weight = (F.col("spared") + reserve) / total / (1 - F.col("value"))
-        contexts = sums.join(seen, "owner").select("first", "owner", total, weight)
-        packets = contexts.toDF("first", "key", "total", "weight").mapInArrow(
-            partial(_address_contexts, sharding=sharding), PACKETS
+        weight = (F.col("spared") + reserve) / total / (1 - F.col("covered"))
+        packets = (
+            sums.join(covered, "owner")
+            .select("first", "owner", total.alias("total"), weight.alias("weight"))
+            .mapInArrow(partial(katz_shards.address_contexts, sharding=sharding), PACKETS)
         )
-        pages = by_shard(self._to_every_shard(packets, 3), _join_packets, PACKETS)
-        pages.write.parquet(f"{self.folder}/contexts/order={order}")
-
-    def _to_every_shard(self, packets: DataFrame, width: int) -> DataFrame:
-        """Add an empty packet for each shard, so that all of them get a page."""
-        empty = F.lit(pack(np.zeros((width, 0), np.int64)))
-        shards = self._spark.range(self._sharding.shards, numPartitions=1)
-        return packets.union(shards.select(F.col("id").cast("int"), empty))
-
-    def _evaluate(self, asked: DataFrame, order: int, logs: bool) -> DataFrame:
-        """Per `owner`, the sum of the probabilities of its n-grams, or of their logs, as `value`."""
-        return self._terms(asked, order, logs).groupBy("owner").agg(F.sum("value").alias("value"))
+        contexts = by_shard(packets, katz_shards.join_contexts, PACKETS)
+        contexts.write.parquet(f"{self.folder}/contexts/order={order}")
 
-    def _terms(self, asked: DataFrame, order: int, logs: bool) -> DataFrame:
-        """The recursion of the model: answer at this order, and ask the next for the rest."""
-        if order == 1:
-            probability = self.lexicon.probability(F.col("count"))
-            value = F.col("value") + F.col("n") * (F.log10(probability) if logs else probability)
-            return self._with_word_counts(asked).select("owner", value.alias("value"))
+    def _sum_over_tokens(self, docs: DataFrame, order: int, measure: Measure) -> DataFrame:
+        texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("owner"), "text")
+        ask = partial(katz_shards.ask_for_texts, self._sharding, order, measure)
+        sums = self._evaluate(texts.mapInArrow(ask, PACKETS), order, measure)
+        return sums.select(F.nullif("owner", F.lit(_NO_ID)).alias("doc_id"), *measure.names)
 
-        level, sharding = self._manifest["levels"][order - 2], self._sharding
-        answer = partial(_answer, lexicon=self.lexicon, discounts=level["discounts"], logs=logs)
-        served = self._beside_pages(asked, order, level["replicas"])
-        answers = by_shard(served, answer, _answers_schema(order - 1), "turn")
-        if order == 2:
-            return self._terms(answers, 1, logs)
-        answers = materialize(answers)
-        rest = answers.where("n > 0").mapInArrow(partial(_ask_again, sharding=sharding), PACKETS)
-        settled = answers.where("n = 0").select("owner", "value")
-        return settled.union(self._terms(rest, order - 1, logs))
+    def _evaluate(self, packets: DataFrame, order: int, measure: Measure) -> DataFrame:
+        """The recursion: answer the questions of this order, and hand the rest down to the next.
 
-    def _beside_pages(self, asked: DataFrame, order: int, busy: list[tuple[int, int]]) -> DataFrame:
-        """Questions and pages by shard and `turn`, with the copies of a busy shard as new shards."""
+        Returns each `owner` of questions with the sum of the `measure` over them.
+        """
+        if order == 0:
+            schema = ", ".join(["owner long", *(f"{name} double" for name in measure.names)])
+            return by_shard(packets, partial(katz_shards.total_sums, measure=measure), schema)
+        level = self._manifest["levels"][order - 1]
+        answer = partial(katz_shards.answer, self._sharding, level["discounts"], measure)
+        served = self._beside_pages(packets, order, level["replicas"])
+        return self._evaluate(by_shard(served, answer, PACKETS), order - 1, measure)
+
+    def _beside_pages(self, packets: DataFrame, order: int, busy: list) -> DataFrame:
+        """Add the pages of an order. The copies of a busy shard become shards of their own."""
         replicas = F.lit(1)
         if busy:
             listed = F.create_map(*(F.lit(number) for entry in busy for number in entry))
             replicas = F.coalesce(F.try_element_at(listed, "shard"), replicas)
-        pages = self._table("ngrams", order).select("shard", "packet", F.lit(0).alias("turn"))
-        pages = pages.union(self._table("contexts", order).withColumn("turn", F.lit(1)))
-        pages = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), replicas - 1)))
-        rows = pages.union(asked.select("*", F.lit(2), F.pmod(F.hash("packet"), replicas)))
-        return rows.withColumn("shard", F.col("shard") + F.col("copy") * (self._sharding.shards + 1))
-
-    def _with_word_counts(self, answers: DataFrame) -> DataFrame:
-        """Answers with the `count` of their open word. Those without one are spread by owner."""
-        word = F.coalesce("word0", F.shiftrightunsigned("owner", 1))
-        merged = answers.groupBy("owner", "word0").agg(F.sum("value"), F.sum("n"))
-        merged = merged.toDF("owner", "word0", "value", "n").withColumn("word", word)
-        return merged.join(self._words, "word", "left")
-
-
-def _owned_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("owner"), "text")
-
-
-def _by_document(sums: DataFrame) -> DataFrame:
-    owner = F.nullif("owner", F.lit(_NO_ID))
-    return sums.withColumn("owner", owner).withColumnRenamed("owner", "doc_id")
-
-
-def _answers_schema(width: int) -> str:
-    """A term of an owner's sum: a `value`, and `n` times that of a shorter n-gram still open."""
-    return f"owner long, value double, {', '.join(f'word{i} long' for i in range(width))}, n long"
-
-
-def _questions_schema(order: int) -> str:
-    return PACKETS if order > 1 else _answers_schema(1)
-
-
-def _answers(owners: np.ndarray, values: np.ndarray, words, n: np.ndarray) -> pa.RecordBatch:
-    absent = pa.nulls(len(owners), pa.int64())
-    open_words = {f"word{i}": absent if word is None else word for i, word in enumerate(words)}
-    return pa.record_batch({"owner": owners, "value": values, **open_words, "n": n})
-
-
-def _key(columns: Iterable[np.ndarray]) -> np.ndarray:
-    """A 64-bit hash of each n-gram."""
-    key = np.uint64(1)
-    for column in columns:
-        key = (key + column.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(29)
-    return key.view(np.int64)
-
-
-def _grams(tokens: np.ndarray, sizes: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends at each token, as a column. End tokens pad the start of a text."""
-    places = ranges(np.zeros_like(sizes), sizes)
-    earlier = [np.where(places < back, tokens[-1], np.roll(tokens, back)) for back in range(order)]
-    return np.stack(earlier[::-1])
-
-
-def _grams_of_texts(
-    batches: Iterable[pa.RecordBatch], lexicon: Lexicon, order: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in bounded_batches(batches, TOKENIZED_AT_ONCE):
-        tokens, sizes = lexicon.encode(batch["text"])
-        yield _grams(tokens, sizes, order), np.repeat(batch["owner"].to_numpy(), sizes)
-
-
-def _tallied(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The distinct n-grams above their summed counts, with equal contexts side by side."""
-    rows, sums = sum_by_key(_key(grams), counts)
-    order = _compressible_order(grams[:, rows])
-    return np.vstack([grams.take(rows[order], axis=1), sums[order]])
-
-
-def _compressible_order(grams: np.ndarray) -> np.ndarray:
-    return np.argsort(grams[0] << 24 | np.maximum(grams[1], -1) + 1)
-
-
-def _count(
-    batches: Iterable[pa.RecordBatch], sharding: _Sharding, order: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_batches(batches, TOKENIZED_AT_ONCE):
-        tokens, sizes = sharding.lexicon.encode(batch["text"])
-        tallied = _tallied(_grams(tokens, sizes, order), np.ones_like(tokens))
-        yield sharding.packets(tallied[:-1], tallied[-1])
-
-
-def _gathered(packets: Iterable[bytes]) -> Iterator[np.ndarray]:
-    """The records of many packets in few matrices of a bounded size."""
-    held, size = [], 0
-    for packet in packets:
-        held.append(unpack(packet))
-        size += held[-1].shape[1]
-        if size >= _MERGED_AT_ONCE:
-            joined, held, size = np.hstack(held), [], 0
-            yield joined
-    if held:
-        yield np.hstack(held)
-
-
-def _merge_counts(shard: int, packets: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    page = None
-    for records in _gathered(packets):
-        page = records if page is None else np.hstack([page, records])
-        page = _tallied(page[:-1], page[-1])
-    rare = [np.count_nonzero(page[-1] == count) for count in range(1, MAX_DISCOUNTED + 2)]
-    columns = {"packet": [pack(page)], "tokens": [page[-1].sum()], "rare": [rare]}
-    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **columns})
-
-
-def _join_packets(shard: int, packets: Iterator[bytes]) -> Iterator[pa.RecordBatch]:
-    page = np.hstack(list(_gathered(packets)))
-    page = page.take(np.argsort(page[0]), axis=1)
-    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "packet": [pack(page)]})
-
-
-def _pages(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (unpack(packet.as_py()) for batch in batches for packet in batch["packet"])
-
-
-def _sum_contexts(
-    batches: Iterable[pa.RecordBatch], discounts: list[float]
-) -> Iterator[pa.RecordBatch]:
-    for page in _pages(batches):
-        contexts, counts = _key(page[:-2]), page[-1]
-        rows, totals = sum_by_key(contexts, counts)
-        _, spared = sum_by_key(contexts, np.take(discounts, counts, mode="clip"))
-        columns = [contexts[rows], page[0, rows], totals, spared]
-        yield pa.record_batch(columns, ["owner", "first", "total", "spared"])
-
-
-def _address_contexts(
-    batches: Iterable[pa.RecordBatch], sharding: _Sharding
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        firsts, *records = (column.to_numpy().view(np.int64) for column in batch.columns)
-        yield sharding.to_all_shards_of(firsts, np.stack(records))
-
-
-def _ask(
-    sharding: _Sharding, grams: np.ndarray, owners: np.ndarray, logs: bool
-) -> Iterator[pa.RecordBatch]:
-    if len(grams) == 1:
-        yield from _hand_down(sharding.lexicon, owners, np.zeros(len(owners)), grams, ..., logs)
-    else:
-        order = _compressible_order(grams)
-        yield sharding.packets(grams.take(order, axis=1), owners[order])
-
-
-def _ask_for_texts(
-    batches: Iterable[pa.RecordBatch], sharding: _Sharding, order: int
-) -> Iterator[pa.RecordBatch]:
-    for grams, owners in _grams_of_texts(batches, sharding.lexicon, order):
-        yield from _ask(sharding, grams, owners, logs=True)
-
-
-def _ask_for_suffixes(
-    batches: Iterable[pa.RecordBatch], sharding: _Sharding
-) -> Iterator[pa.RecordBatch]:
-    for page in _pages(batches):
-        yield from _ask(sharding, page[1:-1], _key(page[:-2]), logs=False)
-
-
-def _ask_again(batches: Iterable[pa.RecordBatch], sharding: _Sharding) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owners, _, *words, _ = (column.to_numpy() for column in batch.columns)
-        yield sharding.packets(np.stack(words), owners)
-
-
-def _answer(
-    _shard: int, packets: Iterator[bytes], lexicon: Lexicon, discounts: list[float], logs: bool
-) -> Iterator[pa.RecordBatch]:
-    """Serve one shard, whose first two packets are its n-grams and its contexts."""
-    keys, contexts, weights, probabilities = _opened(next(packets), next(packets), discounts)
-    found_values = np.log10(probabilities) if logs else probabilities
-    for records in _gathered(packets):
-        asked = _key(records[:-1])
-        order = np.argsort(asked)
-        seen, places = find(keys, asked[order])
-        values, unseen = np.zeros(len(asked)), order[~seen]
-        values[order[seen]] = found_values[places]
-        # Only logs are ever asked of unseen n-grams. An unseen context has weight 1.
-        has_weight, places = find(contexts, _key(records[:-2, unseen]))
-        values[unseen[has_weight]] = np.log10(weights[places])
-        yield from _hand_down(lexicon, records[-1], values, records[1:-1], unseen, logs)
-
-
-def _opened(ngrams: bytes, contexts: bytes, discounts: list[float]) -> tuple[np.ndarray, ...]:
-    page, (context_keys, totals, weights) = unpack(ngrams), unpack(contexts)
-    kept = page[-1] - np.take(discounts, page[-1], mode="clip")
-    probabilities = kept / totals[np.searchsorted(context_keys, _key(page[:-2]))]
-    keys = _key(page[:-1])
-    order = np.argsort(keys)
-    return keys[order], context_keys, weights.view(float), probabilities[order]
-
-
-def _hand_down(
-    lexicon: Lexicon, owners: np.ndarray, values: np.ndarray, shorter: np.ndarray, left, logs: bool
-) -> Iterator[pa.RecordBatch]:
-    """Answers: the sums of `values`, and the `shorter` n-grams of the rows that are `left` open.
-
-    Frequent single words are settled on the spot.
-    """
-    left = np.arange(len(owners))[left]
-    if len(shorter) == 1:
-        frequent, left = left[shorter[0, left] >= 0], left[shorter[0, left] < 0]
-        probabilities = lexicon.probabilities(shorter[0, frequent])
-        values[frequent] += np.log10(probabilities) if logs else probabilities
-    rows, sums = sum_by_key(owners, values)
-    yield _answers(owners[rows], sums, [None] * len(shorter), np.zeros_like(rows))
-    yield _answers(owners[left], np.zeros(len(left)), shorter.take(left, 1), np.ones_like(left))
+        pages = self._read(f"ngrams/order={order}").select(packets.columns)
+        if order > 1:
+            pages = pages.union(self._read(f"contexts/order={order}"))
+        chosen = F.when(F.col("kind") == QUESTIONS, F.pmod(F.hash("packet"), replicas)).otherwise(0)
+        rows = packets.withColumn("copy", chosen).union(
+            pages.withColumn("copy", F.explode(F.sequence(F.lit(0), replicas - 1)))
+        )
+        shard = F.col("shard") + F.col("copy") * (self._sharding.shards + 1)
+        return rows.withColumn("shard", shard).drop("copy")

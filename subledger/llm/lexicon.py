@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -54,7 +54,7 @@ class Lexicon:
     """The totals of a table of word counts, and at most `max_words` of its most frequent words.
 
     Every task gets a copy. Frequent words are coded by their rank, which keeps packets small, and
-    never have to be looked up, which keeps the joins with the full table even.
+    never have to be looked up, which keeps the load on the shards even.
     """
 
     def __init__(self, words: DataFrame, max_words: int):
@@ -76,22 +76,22 @@ class Lexicon:
         self.counts, hashes = frequent["count"].to_numpy(), frequent["word"].to_numpy()
         self._hashes, self._ranks = np.sort(hashes), np.argsort(hashes)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, as ranks or else as hashes, and how many each text has."""
-        codes, ids, sizes = _tokenize(texts)
-        is_frequent, places = find(self._hashes, codes)
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The ranks of the frequent ones among these words, and the hashes of the others."""
+        is_frequent, places = find(self._hashes, hashes)
+        codes = hashes.copy()
         codes[is_frequent] = self._ranks[places]
-        return codes.take(ids), sizes
-
-    def probabilities(self, ranks: np.ndarray) -> np.ndarray:
-        """The discounted probabilities of frequent words."""
-        counts = self.counts[ranks]
-        return (counts - np.take(self.discounts, counts, mode="clip")) / self._total
+        return codes
 
-    def probability(self, count: Column) -> Column:
-        """The probability of a word with this count. An unseen one (null) gets all that is spared."""
-        discount = F.get(F.lit(self.discounts), F.least(count, F.lit(len(self.discounts) - 1)))
-        return F.coalesce(count - discount, F.lit(self._spared)) / self._total
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The `codes` of the tokens of all texts, and how many each text has."""
+        hashes, ids, sizes = _tokenize(texts)
+        return self.codes(hashes).take(ids), sizes
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these counts. An unseen one gets all that is spared."""
+        kept = counts - np.take(self.discounts, counts, mode="clip")
+        return np.where(counts > 0, kept, self._spared) / self._total
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame
 from subledger.llm.arrays import runs
 from subledger.session import shuffle_partitions
 
-PACKETS = "shard int, packet binary"
+PACKETS = "shard int, kind int, packet binary"
+
+_UNPACKED_AT_ONCE = 1 << 20
+
+# What a shard receives: matrices of records, each with the kind of its packets.
+Deliveries = Iterator[tuple[int, np.ndarray]]
 
 
 def pack(columns: np.ndarray) -> bytes:
-    """Compress a matrix of longs. Values that fit in 31 bits are stored byte plane by byte plane."""
+    """Compress a matrix of longs. Values that fit in 31 bits are stored as planes of bytes."""
     is_wide = columns >> 31 != 0
     narrow = np.where(is_wide, -1, columns).astype("<i4", order="C")
     planes = narrow.view(np.uint8).reshape(*columns.shape, 4).swapaxes(1, 2)
@@ -40,33 +45,49 @@ def unpack(packet: bytes) -> np.ndarray:
     return columns
 
 
-def scatter(shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+def scatter(shards: np.ndarray, kind: int, columns: np.ndarray) -> pa.RecordBatch:
     """One packet for each shard that has records, which keep their order."""
     order = np.sort(shards << 32 | np.arange(len(shards)))
     shards, columns = order >> 32, columns.take(order & 0xFFFFFFFF, axis=1)
     starts, sizes = runs(shards)
     packets = [pack(columns[:, start : start + size]) for start, size in zip(starts, sizes)]
     return pa.record_batch(
-        {"shard": shards[starts].astype(np.int32), "packet": pa.array(packets, pa.binary())}
+        {
+            "shard": shards[starts].astype(np.int32),
+            "kind": np.full(len(starts), kind, np.int32),
+            "packet": pa.array(packets, pa.binary()),
+        }
     )
 
 
 def by_shard(
-    rows: DataFrame,
-    handle: Callable[[int, Iterator[bytes]], Iterable[pa.RecordBatch]],
-    schema: str,
-    *order: str,
+    rows: DataFrame, handle: Callable[[int, Deliveries], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Deal the shards evenly over the tasks, and stream the packets of each through `handle`."""
+    """Deal the shards evenly over the tasks, and stream the records of each through `handle`.
+
+    They come in the order of their kinds, and in portions of a bounded size.
+    """
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets = (
-            (shard, packet.as_py())
+            row
             for batch in batches
-            for shard, packet in zip(batch["shard"].to_pylist(), batch["packet"])
+            for row in zip(batch["shard"].to_pylist(), batch["kind"].to_pylist(), batch["packet"])
         )
         for shard, own in groupby(packets, itemgetter(0)):
-            yield from handle(shard, map(itemgetter(1), own))
+            yield from handle(shard, _unpacked(own))
 
     dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard")
-    return dealt.sortWithinPartitions("shard", *order).mapInArrow(stream, schema)
+    return dealt.sortWithinPartitions("shard", "kind").mapInArrow(stream, schema)
+
+
+def _unpacked(packets: Iterable[tuple[int, int, pa.Scalar]]) -> Deliveries:
+    for kind, own in groupby(packets, itemgetter(1)):
+        held, size = [], 0
+        for _, _, packet in own:
+            if size >= _UNPACKED_AT_ONCE:
+                joined, held, size = np.hstack(held), [], 0
+                yield kind, joined
+            held.append(unpack(packet.as_py()))
+            size += held[-1].shape[1]
+        yield kind, np.hstack(held)
