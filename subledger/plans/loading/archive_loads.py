@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subledger.operators.rows import stack
-from subledger.operators.spines import spread_for_expansion
-from subledger.session import checkpoint, using_settings, warehouse_folder
+from subledger.operators.skew import lookup_join
+from subledger.session import using_settings, warehouse_folder
 from subledger.sources.archives import unpack_archives
 from subledger.sources.schemas import EXPORTED_TABLES, exported_columns, exported_fields
 from subledger.sources.staging import stage
@@ -85,10 +85,9 @@ class ArchiveLoader:
         digests = archives.select("archive_id", F.sha2("content", 256).alias("digest"))
         arrived = self._not_in_ledger(digests, "archive_id")
         originals = arrived.groupBy("digest").agg(F.min("archive_id").alias("archive_id"))
-        contents = (
-            spread_for_expansion(archives, "archive_id")
-            .join(self._not_in_ledger(checkpoint(originals), "digest"), "archive_id")
-            .select("archive_id", "digest", F.col("landed_at").alias("loaded_at"), "content")
+        new = self._not_in_ledger(originals, "digest")
+        contents = lookup_join(archives, new, ["archive_id"], "inner", "archive_id").select(
+            "archive_id", "digest", F.col("landed_at").alias("loaded_at"), "content"
         )
         records = unpack_archives(contents, {name: exported_columns(name) for name in self.tables})
         is_record = F.col("table_name").isNotNull()
