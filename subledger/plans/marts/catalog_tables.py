@@ -35,7 +35,9 @@ def publish(marts: Marts, schema: str) -> None:
     spark = marts.tables.spark
     marts.build_monthly()
     marts.build_daily(by_month=False)
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_address(spark, marts.warehouse)}")
+    # Dropping a schema removes its folder, so that folder must not hold the stored tables.
+    home = _address(spark, f"{marts.warehouse}/catalog/{schema}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {home}")
     _point_at(marts.monthly, f"{schema}.{MONTHLY_MART}", marts.monthly.read())
     _point_at(marts.daily, f"{schema}.{DAILY_MART}", marts.read_daily())
 
