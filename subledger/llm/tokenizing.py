@@ -2,8 +2,11 @@
 
 import base64
 import os
+import re
+import string
+from array import array
 from functools import cached_property
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +26,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Shows whether a tokenizer drops white space and encodes each word regardless of its neighbours.
 _PROBE = " It's  a\ttest,\r\nof 12 Wörter\x0b...\x0cto end "
 
+# Most words are Latin letters, and perhaps marks that start no contraction or special token.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = string.punctuation.translate(dict.fromkeys(b"'<"))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+
 _REMEMBERED_WORDS = 1_000_000
 
 
@@ -56,14 +64,16 @@ class ByteEncoder:
         return self._encoding(r"(?s).+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 class IdEncoder:
     """The ids that a `tokenizers` definition gives a text, without added special tokens.
 
-    Where the tokenizer treats each word by itself, a word is encoded once and then remembered,
-    which gives the same ids several times faster.
+    Where the tokenizer treats each word by itself, a word is encoded once and then remembered.
+    Plain words also skip its normaliser and splitter, if a probe shows that this changes no id.
     """
 
     def __init__(self, definition: str):
@@ -75,7 +85,9 @@ class IdEncoder:
         whole, *words = self._ids_of([_PROBE, *_PROBE.split()])
         self._by_word = whole == list(chain.from_iterable(words))
         self._known: dict[bytes, bytes] = {}
+        self._model, self._spelling = self._tokenizer.model, None
         if self._by_word:
+            self._try_plain_words()
             # No word holds a line break, so as a token of its own it tells words apart.
             self._tokenizer.add_special_tokens(["\n"])
 
@@ -88,11 +100,44 @@ class IdEncoder:
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        self._learn([word for word in vocabulary if word not in self._known])
-        encoded = pa.array(map(self._known.get, vocabulary), pa.large_binary(), size=len(vocabulary))
+        known, others = self._known, []
+        for word in filterfalse(known.__contains__, vocabulary):
+            if ids := self._plain_ids(word):
+                known[word] = ids
+            else:
+                others.append(word)
+        self._learn(others)
+        encoded = pa.array(list(map(known.get, vocabulary)), pa.large_binary())
         data, offsets = utf8_bytes(encoded.take(words.ids))
         return data.view(TOKEN_ID), offsets[words.offsets] // TOKEN_ID.itemsize
 
+    def _try_plain_words(self) -> None:
+        """Learn how the model sees each plain character, and forget it if a probe differs."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if normalizer is None or splitter is None or not all("<" in token for token in added):
+            return
+        self._spelling = {
+            ord(sign): "".join(part for part, _ in splitter.pre_tokenize_str(normalized))
+            for sign in _LETTERS + _MARKS
+            if (normalized := normalizer.normalize_str(sign))
+        }
+        probes = [_LETTERS + _MARKS, *(f"Word{mark}{mark}" for mark in _MARKS)]
+        plain = [array("I", self._plain_ids(probe.encode())).tolist() for probe in probes]
+        if plain != self._ids_of(probes):
+            self._known, self._spelling = {}, None
+
+    def _plain_ids(self, word: bytes) -> bytes | None:
+        match = self._spelling and _PLAIN_WORD.fullmatch(word.decode())
+        return self._model_ids(match[1]) + self._model_ids(match[2]) if match else None
+
+    def _model_ids(self, piece: str) -> bytes:
+        key = piece.encode()
+        if (ids := self._known.get(key)) is None:
+            tokens = self._model.tokenize(piece.translate(self._spelling))
+            ids = self._known[key] = array("I", [token.id for token in tokens]).tobytes()
+        return ids
+
     def _learn(self, words: list[bytes], words_per_text: int = 64) -> None:
         texts = [
             b"\n".join(words[start : start + words_per_text]).decode() + "\n"

@@ -27,7 +27,8 @@ def tokenizer(name: str = "word_bpe_49k.json") -> Tokenizer:
 def test_remembered_words_give_the_ids_of_whole_texts(name):
     plain = tokenizer(name)
     encoder = IdEncoder(plain.to_str())
-    tricky = st.sampled_from([*"ΣJa'sİ.1 \n\x0b\x1c\x85 ̌́", "<|endoftext|>"])
+    signs = "ΣJa'sİÍßµª.,#1 \n\x0b\x1c\x85\xa0\u030c\u0301"
+    tricky = st.sampled_from([*signs, "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=150)
     @given(st.lists(st.text() | st.lists(tricky).map("".join), min_size=1))
@@ -83,7 +84,8 @@ def test_sequences_hold_every_document_exactly(spark, as_if_large):
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, small_sample):
     rows = jobs.packing_plan(spark, small_sample).collect()
     assert len({row.sequence_id for row in rows}) <= 1.02 * sum(row.length for row in rows) / 2048
-    texts, plain = dict(jobs.read(spark, small_sample, "documents")["doc_id", "text"].collect()), tokenizer()
+    docs, plain = jobs.read(spark, small_sample, "documents"), tokenizer()
+    texts = dict(docs.select("doc_id", "text").collect())
     for row in rows:
         ids = [*plain.encode(texts[row.doc_id], add_special_tokens=False).ids, 0]
         assert row.ids_crc32 == zlib.crc32(np.array(ids[row.start : row.start + 2048], "<u4"))
@@ -91,5 +93,6 @@ def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, smal
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
     packed = pack_pieces(cut_pieces(with_ids(spark, [(None, "a"), (None, "a")])))
-    assert sorted(packed.select("offset", "length", "doc_id").collect()) == [(0, 2, None), (2, 2, None)]
+    places = packed.select("offset", "length", "doc_id").collect()
+    assert sorted(places) == [(0, 2, None), (2, 2, None)]
     assert pack_pieces(cut_pieces(documents(spark, []))).collect() == []
