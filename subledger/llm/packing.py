@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from subledger.llm.arrays import offsets_of, owners_of, ranges
 from subledger.llm.texts import bounded_batches
 from subledger.llm.tokenizing import TOKEN_ID, IdEncoder, read_vocabulary
-from subledger.operators.skew import scan_position
+from subledger.operators.skew import lookup_join
 from subledger.session import materialize
 
 _ENCODED_AT_ONCE = 4 << 20
+_PLACES = "number long, sequence_id long, offset long"
 
 
 def cut_pieces(
@@ -44,15 +44,21 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_size: int = 20_000) -> DataFrame:
     """Add to every row a `sequence_id` and its gapless `offset` there, replacing any it has.
 
-    Each `length` must be from 1 to `capacity`. Pieces of equal length are interchangeable. A pool
-    holds about `pool_size` pieces, drawn evenly from the whole table whatever their ids.
+    Each `length` must be from 1 to `capacity`. A pool holds about `pool_size` pieces, drawn evenly
+    from the whole table whatever their ids. Only their lengths go there, not their other columns.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    pools = max(1, math.ceil(pieces.count() / pool_size))
-    first_id_of_pool = F.shiftleft(F.pmod(F.xxhash64(scan_position()), F.lit(pools)), 32)
-    pooled = pieces.withColumn("sequence_id", first_id_of_pool)
-    schema = StructType(list(pooled.schema)).add("offset", LongType())
-    return pooled.groupBy("sequence_id").applyInArrow(lambda pool: _pack(pool, capacity), schema)
+    pieces = pieces.drop("sequence_id", "offset")
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = materialize(pieces.select(number, "length", F.struct("*").alias("row")))
+    pools = max(1, math.ceil(numbered.count() / pool_size))
+    places = (
+        numbered.select("number", "length")
+        .withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
+        .groupBy("pool")
+        .applyInArrow(lambda pool: _pack(pool, capacity), _PLACES)
+    )
+    placed = lookup_join(numbered, places, ["number"], "inner", "number")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -179,14 +185,13 @@ def _cut(
 
 
 def _pack(pool: pa.Table, capacity: int) -> pa.Table:
-    pool = pool.sort_by("length")
+    pool = pool.sort_by([("length", "ascending"), ("number", "ascending")])
     sequences = plan_sequences(pool["length"].to_numpy(), capacity)
     sizes, planned = np.array([len(own) for own in sequences]), np.concatenate(sequences)
     numbers, starts = owners_of(sizes), offsets_of(planned)
     offsets = starts[:-1] - starts[offsets_of(sizes)[numbers]]
     places = np.argsort(planned, kind="stable")
-    return (
-        pool.drop_columns("sequence_id")
-        .append_column("sequence_id", pa.array(pool["sequence_id"].to_numpy() + numbers[places]))
-        .append_column("offset", pa.array(offsets[places]))
+    sequence_ids = pool["pool"].to_numpy() << 32 | numbers[places]
+    return pa.table(
+        {"number": pool["number"], "sequence_id": sequence_ids, "offset": offsets[places]}
     )
