@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from subledger.llm import katz_shards
 from subledger.llm.katz_shards import QUESTIONS, Measure, Sharding
 from subledger.llm.lexicon import MAX_DISCOUNTED, Lexicon, count_words, good_turing_discounts
-from subledger.llm.packets import PACKETS, by_shard
+from subledger.llm.packets import PACKETS, Routing, by_shard
 from subledger.session import shuffle_partitions, using_settings, warehouse_folder
 from subledger.sources.folders import Folder
 
@@ -47,7 +47,10 @@ class KatzModel:
         self.lexicon = Lexicon(self._read("words"), self._manifest["frequent_words"])
         tasks, shard_tokens = self._manifest["tasks"], self._manifest["shard_tokens"]
         waves = max(1, math.ceil(self.lexicon.tokens / (tasks * shard_tokens)))
-        self._sharding = Sharding(self.lexicon, tasks * waves)
+        # Each task gets as many shards as any other, unless that would make them tiny.
+        shards = min(tasks * waves, 16 * self.lexicon.tokens // shard_tokens + 1)
+        self._routing = Routing(shards, self._manifest["fan_out"])
+        self._sharding = Sharding(self.lexicon, self._routing)
 
     @classmethod
     def train(
@@ -57,16 +60,17 @@ class KatzModel:
         folder: str | None = None,
         shard_tokens: int = 2_500_000,
         frequent_words: int = 1 << 18,
+        fan_out: int = 4096,
     ) -> "KatzModel":
         """Count all n-grams up to `order` in all texts, and store the model in a new `folder`.
 
         A-Z are lower-cased, words end at ASCII white space, and one end token follows each text.
         Null counts as empty, and repeated rows count each time. A model of no rows gives every
-        token probability 1. The last two parameters size the work and do not change any score.
+        token probability 1. The last three parameters size the work and change no score.
         """
         spark, texts = docs.sparkSession, docs.select("text")
         folder = warehouse_folder(spark, folder)
-        sizes = {"shard_tokens": shard_tokens, "frequent_words": frequent_words}
+        sizes = {"shard_tokens": shard_tokens, "frequent_words": frequent_words, "fan_out": fan_out}
         with using_settings(spark, _RELEASE_SHUFFLES):
             count_words(texts).write.parquet(f"{folder}/words")
             model = cls(spark, folder, sizes | {"tasks": shuffle_partitions(spark), "levels": []})
@@ -108,7 +112,7 @@ class KatzModel:
     def _store_counts(self, packets: DataFrame, order: int) -> None:
         """Store a page of counts per shard, and note the order's discounts and busy shards."""
         schema = f"{PACKETS}, tokens long, rare array<long>"
-        pages = by_shard(packets, katz_shards.merge_counts, schema)
+        pages = by_shard(self._routing.deliver(packets), katz_shards.merge_counts, schema)
         pages.write.parquet(f"{self.folder}/ngrams/order={order}")
 
         pages = self._read(f"ngrams/order={order}")
@@ -146,9 +150,10 @@ class KatzModel:
         packets = (
             sums.join(covered, "owner")
             .select("first", "owner", total.alias("total"), weight.alias("weight"))
+            .sortWithinPartitions("owner")
             .mapInArrow(partial(katz_shards.address_contexts, sharding=sharding), PACKETS)
         )
-        contexts = by_shard(packets, katz_shards.join_contexts, PACKETS)
+        contexts = by_shard(self._routing.deliver(packets), katz_shards.join_contexts, PACKETS)
         contexts.write.parquet(f"{self.folder}/contexts/order={order}")
 
     def _sum_over_tokens(self, docs: DataFrame, order: int, measure: Measure) -> DataFrame:
@@ -162,6 +167,7 @@ class KatzModel:
 
         Returns each `owner` of questions with the sum of the `measure` over them.
         """
+        packets = self._routing.deliver(packets)
         if order == 0:
             schema = ", ".join(["owner long", *(f"{name} double" for name in measure.names)])
             return by_shard(packets, partial(katz_shards.total_sums, measure=measure), schema)
@@ -183,5 +189,5 @@ class KatzModel:
         rows = packets.withColumn("copy", chosen).union(
             pages.withColumn("copy", F.explode(F.sequence(F.lit(0), replicas - 1)))
         )
-        shard = F.col("shard") + F.col("copy") * (self._sharding.shards + 1)
+        shard = F.col("shard") + F.col("copy") * (self._routing.shards + 1)
         return rows.withColumn("shard", shard).drop("copy")

@@ -12,7 +12,7 @@ import pyarrow as pa
 
 from subledger.llm.arrays import find, ranges, runs, sum_by_key
 from subledger.llm.lexicon import MAX_DISCOUNTED, TOKENIZED_AT_ONCE, Lexicon
-from subledger.llm.packets import Deliveries, scatter, unpack
+from subledger.llm.packets import Deliveries, Routing, scatter, unpack
 from subledger.llm.texts import bounded_batches
 
 # The kinds of packets, in the order in which a shard needs them.
@@ -36,32 +36,32 @@ class Sharding(NamedTuple):
     """Which shard holds an n-gram."""
 
     lexicon: Lexicon
-    shards: int
+    routing: Routing
 
     def packets(self, kind: int, grams: np.ndarray, *extras: np.ndarray) -> pa.RecordBatch:
         """The columns of `grams` and their `extras`, addressed to their shards."""
         shards = self._shard(grams[0], _key(grams) % self._spread(grams[0]))
-        return scatter(shards, kind, np.vstack([grams, *extras]))
+        return self.routing.send(shards, kind, np.vstack([grams, *extras]))
 
     def contexts(self, firsts: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
         """Each context, addressed to all shards with n-grams that start with its first word."""
         spreads = self._spread(firsts)
         shards = self._shard(np.repeat(firsts, spreads), ranges(np.zeros_like(spreads), spreads))
-        return scatter(shards, CONTEXTS, np.repeat(records, spreads, axis=1))
+        return self.routing.send(shards, CONTEXTS, np.repeat(records, spreads, axis=1))
 
     def sums(self, owners: np.ndarray, figures: np.ndarray) -> pa.RecordBatch:
         """The figures added up by owner, addressed to the shard that keeps the owner's total."""
         rows, sums = sum_by_key(owners, figures)
         records = np.vstack([owners[rows], sums.view(np.int64)])
-        return scatter(_key(records[:1]) % self.shards, SUMS, records)
+        return self.routing.send(_key(records[:1]) % self.routing.shards, SUMS, records)
 
     def _spread(self, firsts: np.ndarray) -> np.ndarray:
-        portion = max(1, self.lexicon.tokens // (16 * self.shards))
-        spreads = np.minimum(self.lexicon.counts // portion + 1, self.shards)
+        portion = max(1, self.lexicon.tokens // (16 * self.routing.shards))
+        spreads = np.minimum(self.lexicon.counts // portion + 1, self.routing.shards)
         return np.append(spreads, 1)[np.maximum(firsts, -1)]
 
     def _shard(self, firsts: np.ndarray, steps: np.ndarray) -> np.ndarray:
-        return (_key([firsts]) % self.shards + steps) % self.shards
+        return (_key([firsts]) % self.routing.shards + steps) % self.routing.shards
 
 
 def address_rare_words(batches: Batches, sharding: Sharding) -> Batches:

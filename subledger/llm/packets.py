@@ -5,8 +5,10 @@ each shard one packet with all its records for it, at a few bytes apiece.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +67,8 @@ def by_shard(
 ) -> DataFrame:
     """Deal the shards evenly over the tasks, and stream the records of each through `handle`.
 
-    They come in the order of their kinds, and in portions of a bounded size.
+    They come in the order of their kinds, and in portions of a bounded size. That order is total,
+    so a task that is run again after the loss of an executor sends the very same packets.
     """
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +81,46 @@ def by_shard(
             yield from handle(shard, _unpacked(own))
 
     dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard")
-    return dealt.sortWithinPartitions("shard", "kind").mapInArrow(stream, schema)
+    return dealt.sortWithinPartitions("shard", "kind", "packet").mapInArrow(stream, schema)
+
+
+class Routing(NamedTuple):
+    """Keeps packets large however many `shards` there are.
+
+    A sender addresses at most `fan_out` packets at a time. With more shards than that, a packet
+    holds the records of a range of them, and goes to a relay that divides them further.
+    """
+
+    shards: int
+    fan_out: int
+
+    def send(self, shards: np.ndarray, kind: int, columns: np.ndarray) -> pa.RecordBatch:
+        """The first packets of records for these shards."""
+        return _towards(shards, kind, columns, self._range_sizes()[0])
+
+    def deliver(self, packets: DataFrame) -> DataFrame:
+        """Relay what was sent until every packet is for a single shard."""
+        for size in self._range_sizes()[1:]:
+            packets = by_shard(packets, partial(_relay, range_size=size), PACKETS)
+        return packets
+
+    def _range_sizes(self) -> list[int]:
+        sizes = [1]
+        while sizes[0] * self.fan_out < self.shards:
+            sizes.insert(0, sizes[0] * self.fan_out)
+        return sizes
+
+
+def _towards(shards: np.ndarray, kind: int, columns: np.ndarray, range_size: int) -> pa.RecordBatch:
+    if range_size == 1:
+        return scatter(shards, kind, columns)
+    # Any shard of a range can relay for it, so each sender picks another and the load stays even.
+    relays = shards - shards % range_size + shards.sum() % range_size
+    return scatter(relays, kind, np.vstack([columns, shards]))
+
+
+def _relay(_: int, deliveries: Deliveries, range_size: int) -> Iterator[pa.RecordBatch]:
+    return (_towards(records[-1], kind, records[:-1], range_size) for kind, records in deliveries)
 
 
 def _unpacked(packets: Iterable[tuple[int, int, pa.Scalar]]) -> Deliveries:

@@ -1,9 +1,11 @@
 """The language model against a direct recursion over dictionaries."""
 
+import json
 import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -80,15 +82,23 @@ def test_every_distribution_adds_up_to_one():
         assert total == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize(("order", "frequent_words"), [(1, 5), (2, 0), (3, 20)])
-def test_a_stored_model_scores_like_the_recursion(spark, warehouse, order, frequent_words):
-    sizes = {"shard_tokens": 150, "frequent_words": frequent_words}
+@pytest.mark.parametrize(("order", "frequent", "fan_out"), [(1, 5, 3), (2, 0, 5), (3, 20, 99)])
+def test_a_stored_model_scores_like_the_recursion(spark, warehouse, order, frequent, fan_out):
+    sizes = {"shard_tokens": 150, "frequent_words": frequent, "fan_out": fan_out}
     KatzModel.train(documents(spark, TRAINING), order, warehouse, **sizes)
     texts, plain = TRAINING[:12] + TRAINING[-10:] + UNSEEN, PlainKatz(TRAINING, order)
     scores = dict(KatzModel(spark, warehouse).score(documents(spark, texts)).collect())
     assert scores == pytest.approx({n: plain.score(text) for n, text in enumerate(texts)})
 
 
+def test_the_shard_of_a_dominant_ngram_is_copied_without_changing_scores(spark, warehouse):
+    texts = [*["ha " * 500] * 8, *TRAINING[:20]]
+    model = KatzModel.train(documents(spark, texts), 2, warehouse, shard_tokens=2000)
+    assert json.loads(Path(warehouse, "model.json").read_text())["levels"][1]["replicas"]
+    scores, plain = dict(model.score(documents(spark, texts)).collect()), PlainKatz(texts, 2)
+    assert scores == pytest.approx({n: plain.score(text) for n, text in enumerate(texts)})
+
+
 def test_held_out_documents_teach_nothing(spark, tmp_path):
     texts = dict(enumerate(TRAINING + UNSEEN, start=-5))
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
