@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.llm.components import connected_components, unite
-from subledger.session import materialize
+from subledger.session import materialize, shuffle_partitions
 
 _LEVELS = 127
 
@@ -41,12 +41,12 @@ class Quantised(NamedTuple):
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, block_values: int = 1 << 19
+    vectors: DataFrame, threshold: float = 0.9, block_values: int = 1 << 22
 ) -> DataFrame:
     """Link the rows whose `embedding`s have a cosine of at least `threshold`.
 
     Returns each row's `vec_id`, its `n_links` to other rows, its `component_id` (the smallest id
-    that links reach) and whether it is `kept` as that smallest one. A block holds about
+    that links reach) and whether it is `kept` as that smallest one. A block holds at most about
     `block_values` vector components.
 
     A vector that is null, empty or zero, or holds a null or non-finite component, links with
@@ -117,7 +117,10 @@ def _has_direction(vector: Column) -> Column:
 def _link_in_tiles(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """Per tile and linked `node`: its `partners` there, and an `other` node of its component."""
     (values,) = distinct.agg(F.sum(F.size("embedding"))).first()
-    blocks = math.ceil((values or 1) / block_values)
+    # Large blocks shuffle least. They are made smaller, within reason, to give every task a tile.
+    fewest = (values or 1) / block_values
+    enough = math.sqrt(2 * shuffle_partitions(distinct.sparkSession))
+    blocks = math.ceil(max(fewest, min(enough, 128 * fewest)))
     dealt = distinct.select(
         "*",
         F.size("embedding").alias("dimensions"),
