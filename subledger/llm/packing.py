@@ -19,11 +19,14 @@ from subledger.llm.arrays import offsets_of, owners_of, ranges
 from subledger.llm.texts import bounded_batches
 from subledger.llm.tokenizing import TOKEN_ID, IdEncoder, read_vocabulary
 from subledger.operators.skew import lookup_join
-from subledger.session import materialize
+from subledger.session import materialize, using_settings
 
-_ENCODED_AT_ONCE = 4 << 20
+_ENCODED_AT_ONCE = 2 << 20
 _PLACES = "number long, sequence_id long, offset long"
 
+# A worker that holds a tokenizer and its words should not hold a whole split of text besides.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * _ENCODED_AT_ONCE)}
+
 
 def cut_pieces(
     docs: DataFrame, capacity: int = 2048, end_id: int = 0, tokenizer_file: str | None = None
@@ -49,7 +52,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_size: int = 20_000
     """
     pieces = pieces.drop("sequence_id", "offset")
     number = F.monotonically_increasing_id().alias("number")
-    numbered = materialize(pieces.select(number, "length", F.struct("*").alias("row")))
+    with using_settings(pieces.sparkSession, _SMALL_BATCHES):
+        numbered = materialize(pieces.select(number, "length", F.struct("*").alias("row")))
     pools = max(1, math.ceil(numbered.count() / pool_size))
     places = (
         numbered.select("number", "length")
@@ -164,6 +168,8 @@ def _best_fit(descending: list[int], capacity: int) -> list[list[int]]:
 def _cut(
     batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # Workers are reused, and Arrow would keep the buffers of their earlier tasks.
+    pa.default_memory_pool().release_unused()
     encoder = IdEncoder(definition)
     for batch in bounded_batches(batches, _ENCODED_AT_ONCE):
         ids, offsets = encoder.encode(batch["text"])
