@@ -7,13 +7,15 @@ rule under its rarest token. Everything runs as DataFrame operations, without Py
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.operators.rows import stack
 from subledger.operators.skew import lookup_join
 from subledger.session import materialize
 
@@ -85,41 +87,33 @@ def mine_block_rules(
     `min_confidence` of its labelled URLs are blocked, and no part of it is a rule already. Returns
     its sorted `items`, its rarest one as `anchor`, its `blocked` URLs and its `confidence`.
 
-    A URL with n frequent tokens holds 2^n combinations, so each proposes those of its
-    `mined_tokens` most telling ones. Support and confidence are then counted on all tokens of all
-    URLs. Repeated rows count once, and those with a null are left out.
+    FP-growth lists all 2^n combinations of a URL's n frequent tokens, so it takes the URLs with up
+    to `mined_tokens` of them. The combinations of longer URLs are grown token by token, for as long
+    as they can still become a rule. The rules are the same for any `mined_tokens`, and are counted
+    on all URLs. Repeated rows count once, and those with a null are left out.
     """
     is_blocked = (F.col("verdict") == BLOCK).cast("long").alias("blocked")
     urls = materialize(labelled.select("url", is_blocked).dropna().distinct())
     needed = max(min_urls, math.ceil(min_support * urls.where("blocked = 1").count()))
-    sums = F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls")
 
     tokens = urls.select("*", F.lit(1).alias("urls"), F.explode(url_tokens("url")).alias("token"))
-    confidence = (F.col("blocked") / F.col("urls")).alias("confidence")
-    frequent = tokens.groupBy("token").agg(*sums).where(F.col("blocked") >= needed)
-    frequent = materialize(frequent.select("token", F.col("urls").alias("reach"), confidence))
-    most_telling_first = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
+    frequent = _add_up(tokens, "token").where(F.col("blocked") >= needed)
+    frequent = materialize(frequent.select("token", F.col("urls").alias("reach")))
     baskets = materialize(
         lookup_join(tokens, frequent, ["token"], "inner", "url")
         .groupBy("url", "blocked", "urls")
-        .agg(most_telling_first["token"].alias("tokens"))
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .drop("url")
     )
-    proposals = baskets.where("blocked = 1").select(F.slice("tokens", 1, mined_tokens))
-    candidates = (
-        _frequent_sets(proposals.toDF("items"), needed)
-        .select("items", F.explode("items").alias("token"))
-        .join(frequent, "token")
-        .groupBy("items")
-        .agg(F.min_by("token", F.struct("reach", "token")).alias("anchor"))
-    )
-    confident = materialize(
-        _matches(baskets.groupBy("tokens").agg(*sums), candidates)
-        .groupBy("items", "anchor")
-        .agg(*sums)
-        .select("items", "anchor", "blocked", confidence)
-        .where(F.col("confidence") >= min_confidence)
-    )
+    supported = partial(_supported, baskets=baskets, frequent=frequent, needed=needed)
+    blocked = baskets.where("blocked = 1").select("tokens")
+    is_short, is_confident = F.size("tokens") <= mined_tokens, F.col("confidence") >= min_confidence
+    sets = [
+        supported(_frequent_sets(blocked.where(is_short).toDF("items"), needed)),
+        *_grown_sets(blocked.where(~is_short).distinct(), supported, is_confident),
+    ]
+    confident = stack(sets).where(is_confident).select("items", "anchor", "blocked", "confidence")
+    confident = materialize(confident.distinct())
     within = _matches(confident.select(F.col("items").alias("tokens")), confident)
     redundant = within.where("items != tokens").select(F.col("tokens").alias("items"))
     return confident.join(redundant, "items", "left_anti")
@@ -157,6 +151,51 @@ def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
     return found.select(F.sort_array("items").alias("items"))
 
 
+def _grown_sets(
+    baskets: DataFrame, supported: Callable[[DataFrame], DataFrame], is_confident: Column
+) -> Iterator[DataFrame]:
+    """Size by size, `supported` sets among which is every smallest confident one in `baskets`.
+
+    A set grows only if it is not confident yet and holds in fewer allowed URLs than each of its
+    parts. A token that rules out no allowed URL cannot raise the confidence of any larger set.
+    """
+    allowed = (F.col("urls") - F.col("blocked")).alias("allowed")
+    singles = baskets.select(F.explode("tokens").alias("token")).distinct()
+    sets = singles.select(F.array("token").alias("items"), F.lit(math.inf).alias("to_beat"))
+    while not sets.isEmpty():
+        counted = materialize(supported(sets))
+        yield counted
+        growing = counted.where(~is_confident & (allowed < F.col("to_beat")))
+        sets = materialize(
+            _matches(baskets, growing.select("items", "anchor", allowed))
+            .select("items", "allowed", F.explode(F.array_except("tokens", "items")).alias("token"))
+            .distinct()
+            .groupBy(F.sort_array(F.array_append("items", F.col("token"))).alias("items"))
+            .agg(F.min("allowed").alias("to_beat"), F.count("*").alias("growing_parts"))
+            .where(F.col("growing_parts") == F.size("items"))
+            .drop("growing_parts")
+        )
+
+
+def _supported(sets: DataFrame, baskets: DataFrame, frequent: DataFrame, needed: int) -> DataFrame:
+    """The `sets` that `needed` blocked baskets hold, with their anchor, counts and confidence."""
+    anchored = (
+        sets.withColumn("token", F.explode("items"))
+        .join(frequent, "token")
+        .groupBy(sets.columns)
+        .agg(F.min_by("token", F.struct("reach", "token")).alias("anchor"))
+    )
+    return (
+        _add_up(_matches(_add_up(baskets, "tokens"), anchored), *anchored.columns)
+        .where(F.col("blocked") >= needed)
+        .withColumn("confidence", F.col("blocked") / F.col("urls"))
+    )
+
+
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("blocked").alias("blocked"), F.sum("urls").alias("urls"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row beside every rule whose `items` are all among its `tokens`."""
     probes = rows.withColumn("anchor", F.explode("tokens"))

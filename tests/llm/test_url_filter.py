@@ -1,9 +1,12 @@
 """Written rules by hand, and mined rules against trying every combination of tokens."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from subledger.llm import jobs
 from subledger.llm.url_filter import apply_site_rules, judge_urls, mine_block_rules
 from subledger.operators.rows import from_values
@@ -75,12 +78,27 @@ def test_mined_rules_are_the_smallest_confident_ones_and_catch_new_urls(spark, a
     ]
 
 
-def test_a_frequent_long_url_does_not_flood_the_mining(spark):
-    path = "/".join(f"part{n}" for n in range(60))
-    rows = [(f"http://spam.com/{path}/{n}", "block") for n in range(20)]
-    rows.append(("http://a.com/", "allow"))
+def test_frequent_long_urls_neither_flood_the_mining_nor_lose_rules(spark):
+    telling, idle = ([f"{stem}{n}" for n in range(60)] for stem in ("part", "menu"))
+    rows = [(f"http://spam.com/{'/'.join(telling + idle)}/{n}", "block") for n in range(20)]
+    rows += [(f"http://a.com/{'/'.join(idle)}/{n}", "allow") for n in range(20)]
     rules = mine_block_rules(from_values(spark, rows, "url string, verdict string"), mined_tokens=6)
-    assert [len(row["items"]) for row in rules.collect()] == [1] * 6
+    expected = [["host:spam"], *([f"path:{word}"] for word in sorted(telling))]
+    assert sorted(row["items"] for row in rules.collect()) == expected
+
+
+@pytest.mark.parametrize("mined_tokens", [0, 7])
+def test_rules_do_not_depend_on_which_urls_count_as_long(spark, mined_tokens):
+    chance, labelled = random.Random(0), {}
+    for n in range(300):
+        words = chance.sample("abcdefghi", chance.randint(1, 8))
+        is_bad = {*"abc"} <= {*words} or {*"de"} <= {*words} or chance.random() < 0.1
+        labelled[f"http://site.com/{'/'.join(words)}/{n}"] = "block" if is_bad else "allow"
+    rows = from_values(spark, list(labelled.items()), "url string, verdict string")
+    rules = mine_block_rules(rows, mined_tokens=mined_tokens).collect()
+    expected = plain_rules(labelled, 10)
+    assert {len(items) for items in expected} >= {2, 3, 4}
+    assert sorted((tuple(row["items"]), row.blocked) for row in rules) == sorted(expected.items())
 
 
 def test_no_rows_give_no_rows(spark):
