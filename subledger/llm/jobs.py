@@ -104,7 +104,7 @@ def likelihoods(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame
     """Each document's log10 probability under a model of four fifths of the corpus."""
     docs, held_out = read(spark, data_dir, "documents"), is_held_out(5)
     model = KatzModel.train(docs.where(~held_out), order)
-    scores = model.word_scores(docs).join(model.score(docs), "doc_id")
+    scores = model.score_rows(docs)
     train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
     counts = "n_tokens", "n_known", train_tokens
     return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")

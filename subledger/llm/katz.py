@@ -25,7 +25,8 @@ from subledger.llm import katz_shards
 from subledger.llm.katz_shards import QUESTIONS, Measure, Sharding
 from subledger.llm.lexicon import MAX_DISCOUNTED, Lexicon, count_words, good_turing_discounts
 from subledger.llm.packets import PACKETS, Routing, by_shard
-from subledger.session import shuffle_partitions, using_settings, warehouse_folder
+from subledger.operators.skew import lookup_join, salted_join, scan_position
+from subledger.session import materialize, shuffle_partitions, using_settings, warehouse_folder
 from subledger.sources.folders import Folder
 
 _MANIFEST = "model.json"
@@ -106,6 +107,26 @@ class KatzModel:
         sums = self._sum_over_tokens(docs, 1, baseline)
         return sums.withColumns({name: F.col(name).cast("long") for name in baseline.names[:2]})
 
+    def score_rows(self, docs: DataFrame) -> DataFrame:
+        """The columns of `word_scores` and `score` for each row, by its own text alone.
+
+        Rows with a null or repeated id are each returned. Their distinct texts are scored under a
+        hash that stands in for the id.
+        """
+        rows = docs.select(F.col("doc_id").cast("long"), "text").fillna("", "text")
+        repeated = rows.groupBy("doc_id").count().where("count > 1")
+        rows = lookup_join(rows, repeated, ["doc_id"], "left", "text")
+        is_unique = F.isnotnull("doc_id") & F.isnull("count")
+        key = F.when(is_unique, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+        odd_text = F.when(~is_unique, F.col("text"))
+        keys = materialize(rows.select("doc_id", key.alias("key"), odd_text.alias("text")))
+
+        stand_ins = keys.select("key", "text").dropna().distinct()
+        texts = rows.where(is_unique).select("doc_id", "text").union(stand_ins)
+        scores = self.word_scores(texts).join(self.score(texts), "doc_id")
+        scores = scores.withColumnRenamed("doc_id", "key")
+        return salted_join(keys.drop("text"), scores, ["key"], "inner", scan_position()).drop("key")
+
     def _read(self, table: str) -> DataFrame:
         return self._spark.read.parquet(f"{self.folder}/{table}")
 

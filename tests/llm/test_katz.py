@@ -99,21 +99,25 @@ def test_the_shard_of_a_dominant_ngram_is_copied_without_changing_scores(spark,
     assert scores == pytest.approx({n: plain.score(text) for n, text in enumerate(texts)})
 
 
-def test_held_out_documents_teach_nothing(spark, tmp_path):
-    texts = dict(enumerate(TRAINING + UNSEEN, start=-5))
-    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
-    held_out = {n: zlib.crc32(str(n).encode()) % 5 == 1 for n in texts}
-    plain = PlainKatz([text for n, text in texts.items() if not held_out[n]], 2)
+def test_every_row_is_scored_alone_and_held_out_ones_teach_nothing(spark, tmp_path):
+    def held_out(doc_id: int | None) -> bool:
+        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
+
+    docs = [*enumerate(TRAINING + UNSEEN, start=-5), (None, None), (None, "w1 w2"), (42, "same")]
+    docs += [(2**62, "hot pair")] * 3
+    with_ids(spark, docs).write.parquet(f"{tmp_path}/documents.parquet")
+    plain = PlainKatz([text for n, text in docs if not held_out(n)], 2)
     counts = plain.followers[()]
     total = counts.total() + 0.5 * (len(counts) + 1)
 
-    rows = by_id(jobs.likelihoods(spark, str(tmp_path)))
-    assert rows.keys() == texts.keys()
-    for n, text in texts.items():
+    rows = jobs.likelihoods(spark, str(tmp_path)).collect()
+    rows.sort(key=lambda row: (str(row.doc_id), row.n_tokens))
+    docs.sort(key=lambda doc: (str(doc[0]), len(tokens(doc[1]))))
+    for row, (n, text) in zip(rows, docs, strict=True):
         own = [counts[token] for token in tokens(text)]
-        assert rows[n][1:5] == (held_out[n], len(own), np.count_nonzero(own), counts.total())
-        assert rows[n].base_score == pytest.approx(sum(math.log10((c + 0.5) / total) for c in own))
-        assert rows[n].score == pytest.approx(plain.score(text))
+        assert row[:5] == (n, held_out(n), len(own), np.count_nonzero(own), counts.total())
+        assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / total) for c in own))
+        assert row.score == pytest.approx(plain.score(text))
 
 
 def test_a_model_of_no_rows_and_rows_that_share_an_id(spark):
