@@ -9,7 +9,7 @@ from subledger.plans.cost.credits import BILLING_COLUMNS, as_credits, credit_sec
 from subledger.plans.loading.subscription_changes import as_states, is_present, latest_states
 from subledger.session import persisted
 from subledger.sources.tables import Tables
-from subledger.streaming.runner import CATCH_UP, Pace, StreamJob, first_arrivals
+from subledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
 
 def _holdings(states: DataFrame) -> DataFrame:
@@ -89,8 +89,23 @@ def _hourly_cost(queries: DataFrame) -> DataFrame:
 def stream_credit_cost(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Credit use per starting hour and user as queries are logged. A query counts only once."""
+    """Credit use per starting hour and user as queries are logged. A query counts only once.
+
+    A batch is held against the ids of the counted queries that started on its own days.
+    """
     job = StreamJob("stream_credit_cost", Tables(spark, data_dir), warehouse, pace)
-    queries = first_arrivals(job.source("query_history").select(*BILLING_COLUMNS, "user_name"))
-    hours = job.run_into(queries, job.table("totals", _add_up_hours), _hourly_cost)
-    return hours.withColumn("credits", as_credits(F.col("cost"))).drop("cost")
+    hours, counted = job.table("totals", _add_up_hours), job.dated_table("counted", "start_date")
+    key = ["query_id", "start_date"]
+
+    def store(queries: DataFrame, batch: int) -> None:
+        with (
+            persisted(queries.distinct()) as arrived,
+            persisted(counted.unseen(arrived, key)) as new,
+        ):
+            # Totals go first: for as long as they lack this batch, a replay must find it uncounted.
+            hours.append(_hourly_cost(new), batch)
+            counted.append(new.select(key), batch)
+
+    log = job.source("query_history").select(*BILLING_COLUMNS, "user_name")
+    job.run(log.withColumn("start_date", F.col("start_time").cast("date")), store)
+    return hours.read().withColumn("credits", as_credits(F.col("cost"))).drop("cost")

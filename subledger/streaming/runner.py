@@ -1,7 +1,8 @@
 """Running a stream into stored tables so that every row takes effect exactly once.
 
 Spark's checkpoint replays an unfinished batch under the same number, and stored tables skip
-batch numbers that they already hold. No job has a watermark: no row may be dropped as late.
+batch numbers that they already hold. No row may be dropped as late, so no job has a watermark,
+and none keeps stream state, which could then never be evicted.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,20 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.dates import month_number
-from subledger.session import persisted, using_settings, warehouse_folder
+from subledger.session import persisted, warehouse_folder
 from subledger.sources.staging import stage
 from subledger.sources.stored import KeyedTable, RunningTable, Transform, unchanged
 from subledger.sources.tables import Tables
 
-# State that is never evicted has to live on disk, and be checkpointed as changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -64,17 +56,26 @@ class DatedTable:
         dated = rows.withColumn("month", month_number(self._day)).hint("rebalance", "month")
         self._stored.append(dated.sortWithinPartitions("month", self._day), batch)
 
+    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose `key`, which includes the day, is not stored yet. Nulls are equal.
+
+        `rows` are read three times, so they should be persisted.
+        """
+        if not self._stored.exists():
+            return rows
+        keyed = rows.withColumn("_key", F.struct(*key))
+        stored = self.on_days_of(rows).select(F.struct(*key).alias("_key"))
+        # In this order a small batch can be broadcast, and the stored rows stay where they are.
+        seen = stored.join(keyed, "_key", "left_semi")
+        return keyed.join(seen, "_key", "left_anti").drop("_key")
+
     def append_new(self, rows: DataFrame, key: Sequence[str], batch: int) -> None:
-        """Add the rows whose `key`, which includes the day, is not stored yet. Nulls are equal."""
+        """Add the `unseen` rows of a batch."""
         if not self._stored.exists():
             self.append(rows, batch)
             return
         with persisted(rows):
-            keyed = rows.withColumn("_key", F.struct(*key))
-            stored = self.on_days_of(rows).select(F.struct(*key).alias("_key"))
-            # In this order a small batch can be broadcast, and the stored rows stay where they are.
-            seen = stored.join(keyed, "_key", "left_semi")
-            self.append(keyed.join(seen, "_key", "left_anti").drop("_key"), batch)
+            self.append(self.unseen(rows, key), batch)
 
 
 class StreamJob:
@@ -106,14 +107,11 @@ class StreamJob:
         return KeyedTable(self.tables.spark, f"{self.folder}/{name}", key)
 
     def run(self, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch's new or updated rows and its number to `store`."""
-        spark, interval = self.tables.spark, self.pace.interval
+        """Pass each batch's rows and its number to `store`."""
+        interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        # The session's own choices win. A stream copies the settings as it starts.
-        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        with using_settings(spark, settings):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
@@ -123,29 +121,5 @@ class StreamJob:
         self, stream: DataFrame, table: RunningTable, prepare: Transform = unchanged
     ) -> DataFrame:
         """Append what `prepare` makes of each batch to `table`, and return the table's rows."""
-
-        def store(rows: DataFrame, batch: int) -> None:
-            if batch > table.last_batch():
-                table.append(prepare(rows), batch)
-            else:
-                # The table has this batch, but the stream's state still has to take it in.
-                rows.write.format("noop").mode("append").save()
-
-        self.run(stream, store)
+        self.run(stream, lambda rows, batch: table.append(prepare(rows), batch))
         return table.read()
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first arrives.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle. It remembers the first and last batch time, which Spark logs and replays, and a
-    row is new as long as the two are equal.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )

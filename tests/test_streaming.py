@@ -23,6 +23,7 @@ STOPS = [
     ("stream_use_after_churn", ["feature_usage", "churn_events"], "usage_days"),
     ("stream_account_mrr", ["subscription_changes"], "totals"),
     ("stream_credit_cost", ["query_history"], "totals"),
+    ("stream_credit_cost", ["query_history"], "counted"),
     ("stream_failed_payments", ["payments"], "cases"),
 ]
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -58,6 +59,7 @@ def test_a_stopped_stream_resumes_without_loss_or_double_counting(
         ("stream_leakage_alerts", "terms"),
         ("stream_usage_checks", "known_ids"),
         ("stream_use_after_churn", "owners"),
+        ("stream_credit_cost", "counted"),
     ],
 )
 def test_a_small_late_batch_opens_one_partition_and_leaves_nothing_behind(
@@ -75,6 +77,7 @@ def test_a_small_late_batch_opens_one_partition_and_leaves_nothing_behind(
 
     monkeypatch.setattr(StoredTable, "read", note_and_read)
     deliver(data, "feature_usage", [usage("s1", "2023-02-14")])
+    deliver(data, "query_history", odd_rows["query_history"][:1])
     JOBS[name](spark, data, warehouse)
     assert len(set(opened)) == 1
     assert not Path(warehouse, name, "checkpoint", "state").exists()
