@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from subledger.llm import katz_shards
 from subledger.llm.katz_shards import QUESTIONS, Measure, Sharding
 from subledger.llm.lexicon import MAX_DISCOUNTED, Lexicon, count_words, good_turing_discounts
-from subledger.llm.packets import PACKETS, Routing, by_shard
+from subledger.llm.packets import PACKETS, Routing, by_shard, deliver
 from subledger.operators.skew import lookup_join, salted_join, scan_position
 from subledger.session import materialize, shuffle_partitions, using_settings, warehouse_folder
 from subledger.sources.folders import Folder
@@ -133,7 +133,7 @@ class KatzModel:
     def _store_counts(self, packets: DataFrame, order: int) -> None:
         """Store a page of counts per shard, and note the order's discounts and busy shards."""
         schema = f"{PACKETS}, tokens long, rare array<long>"
-        pages = by_shard(self._routing.deliver(packets), katz_shards.merge_counts, schema)
+        pages = by_shard(deliver(packets, self._routing), katz_shards.merge_counts, schema)
         pages.write.parquet(f"{self.folder}/ngrams/order={order}")
 
         pages = self._read(f"ngrams/order={order}")
@@ -174,7 +174,7 @@ class KatzModel:
             .sortWithinPartitions("owner")
             .mapInArrow(partial(katz_shards.address_contexts, sharding=sharding), PACKETS)
         )
-        contexts = by_shard(self._routing.deliver(packets), katz_shards.join_contexts, PACKETS)
+        contexts = by_shard(deliver(packets, self._routing), katz_shards.join_contexts, PACKETS)
         contexts.write.parquet(f"{self.folder}/contexts/order={order}")
 
     def _sum_over_tokens(self, docs: DataFrame, order: int, measure: Measure) -> DataFrame:
@@ -188,7 +188,7 @@ class KatzModel:
 
         Returns each `owner` of questions with the sum of the `measure` over them.
         """
-        packets = self._routing.deliver(packets)
+        packets = deliver(packets, self._routing)
         if order == 0:
             schema = ", ".join(["owner long", *(f"{name} double" for name in measure.names)])
             return by_shard(packets, partial(katz_shards.total_sums, measure=measure), schema)

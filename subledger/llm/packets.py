@@ -96,21 +96,23 @@ class Routing(NamedTuple):
 
     def send(self, shards: np.ndarray, kind: int, columns: np.ndarray) -> pa.RecordBatch:
         """The first packets of records for these shards."""
-        return _towards(shards, kind, columns, self._range_sizes()[0])
+        return _towards(shards, kind, columns, self.range_sizes()[0])
 
-    def deliver(self, packets: DataFrame) -> DataFrame:
-        """Relay what was sent until every packet is for a single shard."""
-        for size in self._range_sizes()[1:]:
-            packets = by_shard(packets, partial(_relay, range_size=size), PACKETS)
-        return packets
-
-    def _range_sizes(self) -> list[int]:
+    def range_sizes(self) -> list[int]:
+        """How many shards a packet is for on each of its hops."""
         sizes = [1]
         while sizes[0] * self.fan_out < self.shards:
             sizes.insert(0, sizes[0] * self.fan_out)
         return sizes
 
 
+def deliver(packets: DataFrame, routing: Routing) -> DataFrame:
+    """Relay what `routing` has sent until every packet is for a single shard."""
+    for size in routing.range_sizes()[1:]:
+        packets = by_shard(packets, partial(_relay, range_size=size), PACKETS)
+    return packets
+
+
 def _towards(shards: np.ndarray, kind: int, columns: np.ndarray, range_size: int) -> pa.RecordBatch:
     if range_size == 1:
         return scatter(shards, kind, columns)
