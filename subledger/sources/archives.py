@@ -23,6 +23,9 @@ from pyspark.sql.types import StructType
 # Tasks carry these few functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# So much of an archive stays unpacked after its check. The rest is unpacked again to be read.
+_KEPT_BYTES = 32 << 20
+
 _RECORDS_PER_BATCH = 10_000
 _RECORD_SCHEMA = pa.schema(
     {
@@ -56,7 +59,7 @@ def unpack_archives(archives: DataFrame, columns: Columns) -> DataFrame:
     `columns` names the wanted tables and the order of their `fields`. A record that cannot be
     matched to its header keeps its fields as they came and has a `problem`. Each archive also gets
     one row without a `table_name`, whose problem is 'unreadable' if the archive is not intact.
-    Members are streamed, so memory use does not depend on their unpacked size.
+    Large members are streamed, so memory use is bounded whatever their unpacked size.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,31 +82,33 @@ def unpack_archives(archives: DataFrame, columns: Columns) -> DataFrame:
     return archives.mapInArrow(unpack, StructType(fields))
 
 
-def _is_intact(content: bytes) -> bool:
-    """Whether every member can be unpacked and matches its checksum."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
-                with archive.open(member) as data:
-                    while data.read(1 << 20):
-                        pass
-    except _ZIP_ERRORS:
-        return False
-    return True
+def _verify(archive: zipfile.ZipFile) -> dict[zipfile.ZipInfo, bytes]:
+    """Raise unless every member matches its checksum, and return those that fit `_KEPT_BYTES`."""
+    kept, room = {}, _KEPT_BYTES
+    for member in archive.infolist():
+        with archive.open(member) as data:
+            if member.file_size <= room:
+                kept[member] = data.read(member.file_size)
+                room -= member.file_size
+            while data.read(1 << 20):
+                pass
+    return kept
 
 
 def _archive_records(content: bytes, columns: Columns) -> Iterator[tuple]:
-    intact = _is_intact(content)
-    yield None, None, None, None, None if intact else "unreadable"
-    if not intact:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        kept = _verify(archive)
+    except _ZIP_ERRORS:
+        yield None, None, None, None, "unreadable"
         return
+    yield None, None, None, None, None
     table_of = {f"{table}.csv": table for table in columns}
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member in archive.infolist():
-            if table := table_of.get(member.filename.rpartition("/")[2]):
-                with archive.open(member) as data:
-                    for record in _csv_records(data, columns[table]):
-                        yield table, member.filename, *record
+    for member in archive.infolist():
+        if table := table_of.get(member.filename.rpartition("/")[2]):
+            with io.BytesIO(kept[member]) if member in kept else archive.open(member) as data:
+                for record in _csv_records(data, columns[table]):
+                    yield table, member.filename, *record
 
 
 def _csv_records(data: io.BufferedIOBase, columns: Sequence[str]) -> Iterator[tuple]:

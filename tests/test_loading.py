@@ -132,6 +132,14 @@ def test_fields_are_typed_strictly_and_rejects_are_quarantined(spark, tmp_path,
     ]
 
 
+def test_a_member_too_large_to_keep_unpacked_loads_like_a_small_one(spark, tmp_path):
+    record = f"u,s,,{'f' * (1 << 20)},,,,\n"
+    members = {f"{n}/feature_usage.csv": f"{USAGE_HEADER}\n{record * n}" for n in (1, 33, 2)}
+    data = write_tables(tmp_path, landing_archives=archives({1: zipped(members)}))
+    sizes = loading.load_usage_archives(spark, data).select(F.length("feature_name")).collect()
+    assert sizes == [(1 << 20,)] * 36
+
+
 def test_damaged_and_repeated_archives_load_nothing(spark, tmp_path):
     good = usage_file("u,s,,,,,,")
     two_members = zipped({"feature_usage.csv": f"{USAGE_HEADER}\nu,s,,,,,,", "note": "hello"})
