@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import month_date, month_start
 from subledger.functions.measures import ratio, totals
+from subledger.operators.rows import stack
 from subledger.operators.spines import expand_days
 from subledger.operators.timelines import days_around, level_changes, levels_on
 from subledger.plans.models.activity import usage_by_day, with_account
@@ -12,19 +13,23 @@ from subledger.plans.models.usage_audit import used_days_by_month
 from subledger.sources.tables import Tables
 
 
-def adoption_by_month(usage: DataFrame) -> DataFrame:
-    """Per month and feature: its subscriptions, the first-time ones, its reach and its volume."""
-    volumes = totals("usage_count", "usage_duration_secs", "error_count", "beta_rows")
+def _count_users(usage: DataFrame) -> DataFrame:
+    """The subscriptions and the new ones per month and feature.
+
+    `first_of_month` counts each under only one of its features, so it adds up to a month's active
+    ones. A subscription's months with a feature are shuffled as the bits of one number per year.
+    """
+    year = F.trunc("usage_date", "year").alias("year")
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("usage_date") - 1)
     first_month = F.min("usage_month").over(Window.partitionBy("subscription_id", "feature_name"))
     in_month = Window.partitionBy("subscription_id", "usage_month").orderBy("feature_name")
-    active = F.sum("first_of_month").over(Window.partitionBy("usage_month"))
     return (
-        usage.withColumn("usage_month", month_start("usage_date"))
-        .withColumn("beta_rows", F.col("is_beta_feature").cast("int"))
-        .dropna(subset=["subscription_id", "usage_month"])
-        .groupBy("subscription_id", "usage_month", "feature_name")
-        .agg(*volumes)
+        usage.groupBy("subscription_id", "feature_name", year)
+        .agg(F.bit_or(month_bit).alias("months"))
         .repartition("subscription_id")
+        .withColumn("offset", F.explode(F.lit(list(range(12)))))
+        .where(F.bit_get("months", "offset") == 1)
+        .withColumn("usage_month", F.add_months("year", F.col("offset")))
         .withColumn("is_new", F.col("usage_month") == first_month)
         .withColumn("first_of_month", F.row_number().over(in_month) == 1)
         .groupBy("usage_month", "feature_name")
@@ -32,8 +37,29 @@ def adoption_by_month(usage: DataFrame) -> DataFrame:
             F.count("*").alias("subscriptions"),
             F.count_if("is_new").alias("new_subscriptions"),
             F.count_if("first_of_month").alias("first_of_month"),
-            *volumes,
         )
+    )
+
+
+def adoption_by_month(usage: DataFrame) -> DataFrame:
+    """Per month and feature: its subscriptions, the first-time ones, its reach and its volume.
+
+    Volumes are added up in a scan of their own, which spares shuffling them by subscription.
+    """
+    usage = usage.dropna(subset=["subscription_id", "usage_date"])
+    volumes = usage.select(
+        month_start("usage_date").alias("usage_month"),
+        "feature_name",
+        "usage_count",
+        "usage_duration_secs",
+        "error_count",
+        F.col("is_beta_feature").cast("int").alias("beta_rows"),
+    )
+    figures, key = stack([_count_users(usage), volumes]), ["usage_month", "feature_name"]
+    active = F.sum("first_of_month").over(Window.partitionBy("usage_month"))
+    return (
+        figures.groupBy(key)
+        .agg(*totals(*figures.drop(*key).columns))
         .withColumn("first_of_month", ratio(F.col("subscriptions"), active))
         .withColumnRenamed("first_of_month", "reach")
     )
