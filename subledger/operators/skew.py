@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from subledger.functions.measures import total, totals
 from subledger.session import checkpoint, shuffle_partitions
 
-MAX_BROADCAST_BYTES = 32 << 20
+# The session setting for the largest lookup that is broadcast, in bytes. With -1, none is.
+BROADCAST_LIMIT = "spark.subledger.maxBroadcastBytes"
+_DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 # Portions of a hot key reach the tasks by hash. Many small ones even out their collisions.
 _PORTIONS_PER_TASK = 32
@@ -59,7 +61,7 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in on):
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise TypeError(f"{', '.join(on)} must have the same type on both sides to hash alike")
     is_whole = reduce(operator.and_, map(F.isnotnull, on))
     salts, spread = _salts_needed(rows.where(is_whole), F.xxhash64(*on)), F.hash(spread_by)
@@ -95,13 +97,13 @@ def lookup_join(
     on: Sequence[str],
     how: str,
     spread_by: Column | str,
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a computed `lookup` that is usually small, but need not be.
 
     Spark learns the size of such a lookup only after it has begun to shuffle `rows`. Here the
     lookup is computed and measured first. It is broadcast if its rows take at most `max_bytes` as
-    JSON; otherwise this is a `salted_join`.
+    JSON, by default the session's `BROADCAST_LIMIT`; otherwise this is a `salted_join`.
     """
     return measured_join(rows, checkpoint(lookup), on, how, spread_by, max_bytes)
 
@@ -112,9 +114,11 @@ def measured_join(
     on: Sequence[str],
     how: str,
     spread_by: Column | str,
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """`lookup_join` for a lookup that is already stored or persisted."""
+    if max_bytes is None:
+        max_bytes = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
     (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
     if size <= max_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)

@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from subledger.operators.skew import BROADCAST_LIMIT
 from subledger.session import build_session
 from tests.odd_rows import OddRows
 from tests.tables import write_tables
 
 # What makes a few rows take the path that a large table would: no broadcast and no merged tasks.
 AS_IF_LARGE = {
+    BROADCAST_LIMIT: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

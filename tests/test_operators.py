@@ -25,12 +25,13 @@ from subledger.operators.rows import (
     repeat_rows,
     split_copies,
 )
-from subledger.operators.skew import heavy_hitters, lookup_join, salted_join
+from subledger.operators.skew import BROADCAST_LIMIT, heavy_hitters, lookup_join, salted_join
 from subledger.operators.spines import expand_days, expand_runs
 from subledger.operators.timelines import join_nearest, level_changes, levels, merge_intervals
 from subledger.plans.customers.plan_changes import trace_renewals
-from subledger.session import checkpoint
+from subledger.session import checkpoint, materialize, using_settings
 from tests.compare import assert_same_rows
+from tests.tasks import largest_task_share
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -39,11 +40,6 @@ def march(day: int) -> date:
     return date(2024, 3, 1) + timedelta(day - 1)
 
 
-def largest_task_share(rows) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have one key and a quarter have none."""
@@ -61,8 +57,8 @@ def test_a_salted_join_equals_the_plain_join(spark, skewed, how):
 
 def test_a_salted_join_spreads_hot_and_null_keys(skewed):
     lookup = skewed.groupBy("key").agg(F.count("*").alias("rows"))
-    assert largest_task_share(checkpoint(skewed.join(lookup, "key", "left"))) >= 0.5
-    assert largest_task_share(checkpoint(salted_join(skewed, lookup, ["key"], "left", "id"))) < 0.4
+    assert largest_task_share(skewed.join(lookup, "key", "left")) >= 0.5
+    assert largest_task_share(salted_join(skewed, lookup, ["key"], "left", "id")) < 0.4
 
 
 def test_a_salted_join_takes_keys_of_several_columns_with_equal_types(skewed):
@@ -74,6 +70,21 @@ def test_a_salted_join_takes_keys_of_several_columns_with_equal_types(skewed):
         salted_join(skewed, lookup.withColumn("value", F.col("rows")), key, "left", "id")
 
 
+def test_a_salted_join_takes_nested_keys_that_storage_made_nullable(skewed):
+    rows = skewed.select("id", F.struct("key", F.array(F.hash("key")).alias("hashes")).alias("key"))
+    lookup = materialize(rows.groupBy("key").count())
+    salted = salted_join(rows, lookup, ["key"], "left", "id")
+    assert_same_rows(salted.drop("key"), rows.join(lookup, "key", "left").drop("key"))
+
+
+def test_the_session_sets_the_limit_for_broadcast_lookups(spark, skewed, capsys):
+    lookup = from_values(spark, [("hot", 1)], "key string, found int")
+    for limit, is_broadcast in (("1000", True), ("-1", False)):
+        with using_settings(spark, {BROADCAST_LIMIT: limit}):
+            lookup_join(skewed, lookup, ["key"], "left", "id").explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_no_rows_have_no_heavy_hitters(skewed):
     for none in ("false", "id < 0"):
         assert heavy_hitters(skewed.where(none), "key", 0.1).collect() == []
@@ -91,7 +102,7 @@ def test_a_lookup_is_broadcast_only_while_it_fits(spark, skewed, capsys, max_byt
     joined.explain()
     assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
     assert_same_rows(joined, skewed.join(lookup, "key", "left"))
-    assert largest_task_share(checkpoint(joined)) < 0.4
+    assert largest_task_share(joined) < 0.4
 
 
 @pytest.mark.parametrize("tasks", [4, 300])
