@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.operators.skew import salted_join, scan_position
 from subledger.session import materialize
 
 
@@ -26,13 +27,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Returns `node` and `root`, with no row for a node that is its own root. In each step a node
     takes its smallest neighbour as its parent, skips on to the grandparent, and hands its other
     links over to the parents of their ends (Liu and Tarjan, 2019). Links never multiply, and the
-    steps grow with the logarithm of a component's size. The members of a large component meet
-    only in a join of two stored tables, which adaptive execution splits.
+    steps grow with the logarithm of a component's size. The links that end in the root of a large
+    component are spread over the tasks.
     """
     edges = _stored_edges(links, F.col("node"), F.col("other"), F.lit(True))
     while not edges.where("moved").isEmpty():
         parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        placed = edges.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
+        placed = with_labels(edges, parents.toDF("low", "above"), "low", "left")
+        placed = placed.join(parents, "high")
         to_parent = F.col("low") == F.col("parent")
         edges = _stored_edges(
             placed,
@@ -43,6 +45,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
+def with_labels(members: DataFrame, labels: DataFrame, group: str, how: str = "inner") -> DataFrame:
+    """Join stored `members` to the one row of `labels` for their `group`, however large it is."""
+    return salted_join(members, labels, [group], how, scan_position())
+
+
 def _stored_edges(rows: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
     edges = rows.where(one != other).select(*ends, moved.alias("moved"))

@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.llm.components import connected_components, unite
+from subledger.llm.components import connected_components, unite, with_labels
+from subledger.operators.skew import salted_join
 from subledger.session import materialize, shuffle_partitions
 
 _LEVELS = 127
@@ -66,20 +67,21 @@ def near_duplicate_vectors(
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     classes = materialize(
         distinct.join(partners, "node", "left")
+        .withColumn("n_links", F.coalesce("partners", F.lit(0)) + F.col("copies") - 1)
+        .where("n_links > 0")
         .join(connected_components(links), "node", "left")
-        .select(
-            "embedding",
-            "first_id",
-            (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root", "node").alias("root"),
-        )
+        .select("embedding", "first_id", "n_links", F.coalesce("root", "node").alias("root"))
     )
     firsts = materialize(classes.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    classes = classes.join(firsts, "root").select("embedding", "n_links", "component_id")
-    alone = rows.where(~takes_part).select("vec_id", F.lit(0), F.col("vec_id").alias("own_id"))
-    linked = rows.where(takes_part).join(classes, "embedding").drop("embedding")
+    classes = with_labels(classes, firsts, "root").select("embedding", "n_links", "component_id")
+    rows = rows.withColumn("embedding", F.when(takes_part, F.col("embedding")))
+    labelled = salted_join(rows, classes, ["embedding"], "left", "vec_id").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
     is_first = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-    return linked.union(alone).withColumn("kept", is_first)
+    return labelled.withColumn("kept", is_first)
 
 
 def quantise(units: np.ndarray) -> Quantised:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from subledger.llm.arrays import offsets_of, owners_of, portions, ranges, runs
-from subledger.llm.components import connected_components, unite
+from subledger.llm.components import connected_components, unite, with_labels
 from subledger.operators.skew import lookup_join
 from subledger.session import materialize
 
@@ -58,8 +58,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     grouped = _with_roots(prints, max_distance)
-    firsts = materialize(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    return grouped.join(firsts, "root").select("doc_id", "fingerprint", "component_id")
+    firsts = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return with_labels(grouped, firsts, "root").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -73,7 +73,7 @@ def drop_near_duplicates(
     prints = docs.select(row_key, fingerprint("text", shingle_words).alias("fingerprint"))
     grouped = _with_roots(prints, max_distance)
     crowded = materialize(grouped.groupBy("root").count().where("count > 1").select("root"))
-    rivals = grouped.join(crowded, "root").select("row_key", "root").distinct()
+    rivals = with_labels(grouped, crowded, "root", "left_semi").select("row_key", "root").distinct()
     rows = docs.select(row_key, F.struct("*").alias("row"))
     rows = lookup_join(rows, rivals, ["row_key"], "left", "row_key")
     preference = F.struct(F.isnull("row_key.doc_id"), "row_key")
@@ -120,7 +120,7 @@ def _with_roots(prints: DataFrame, max_distance: int) -> DataFrame:
     """Store `prints` with the `root` of each row: the smallest fingerprint of its group."""
     prints = materialize(prints)
     roots = connected_components(link_fingerprints(prints, max_distance))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = with_labels(prints, roots.toDF("fingerprint", "root"), "fingerprint", "left")
     return materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 

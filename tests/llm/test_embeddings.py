@@ -8,6 +8,7 @@ from subledger.definitions import definition
 from subledger.llm.embeddings import near_duplicate_vectors, possible_pairs, quantise
 from subledger.operators.rows import from_values
 from tests.compare import assert_same_rows
+from tests.tasks import largest_task_share
 
 ODD_VECTORS = [None, [], [0.0] * 8, [0.0] * 8, [1.0, None] * 4, [np.nan] * 8, [np.inf, 1.0] * 4]
 SCHEMA = "vec_id long, embedding array<float>, node string"
@@ -48,5 +49,14 @@ def test_repeated_rows_link_and_null_ids_stand_aside(spark):
     assert found.collect() == [(None, 0, None, False), (2, 0, 2, True), *[(2, 1, 2, True)] * 2]
 
 
+def test_many_copies_are_spread_over_the_tasks_whatever_the_sign_of_their_zeros(spark, as_if_large):
+    copies = [[1.0, zero] * 16 for zero in (0.0, -0.0)] * 300
+    vectors = [*copies, *np.random.default_rng(2).normal(size=(600, 32)).tolist()]
+    rows = spark.createDataFrame(enumerate(vectors), "vec_id long, embedding array<float>")
+    found = near_duplicate_vectors(rows)
+    assert found.where("component_id = 0 AND n_links = 599").count() == len(copies)
+    assert largest_task_share(found) < 0.4
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_vectors(from_values(spark, [], SCHEMA)).collect() == []

@@ -57,7 +57,7 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", jobs.__all__)
-def test_every_input_row_is_answered_once(spark, odd_corpus, name):
+def test_every_input_row_is_answered_once(spark, as_if_large, odd_corpus, name):
     rows = getattr(jobs, name)(spark, odd_corpus).where(LEADING_ROW.get(name, "true")).collect()
     assert Counter(row[0] for row in rows) == Counter(IDS)
 

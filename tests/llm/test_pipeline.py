@@ -37,7 +37,7 @@ def corpus(spark, tmp_path_factory) -> str:
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
 
 
-def test_each_stage_acts_on_its_own_cases_only(spark, corpus):
+def test_each_stage_acts_on_its_own_cases_only(spark, as_if_large, corpus):
     docs, after = spark.read.parquet(f"{corpus}/documents.parquet"), {}
     columns = docs.dtypes
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -12,6 +12,7 @@ from subledger.llm.components import connected_components
 from subledger.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicates
 from subledger.operators.rows import from_values
 from tests.llm.rows import ODD_TEXTS, by_id, documents, prose, smallest_reachable, with_ids
+from tests.tasks import largest_task_share
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -66,7 +67,7 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
     assert sorted(roots.collect()) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
-def test_one_row_of_each_group_stays_also_with_null_and_repeated_ids(spark):
+def test_one_row_of_each_group_stays_also_with_null_and_repeated_ids(spark, as_if_large):
     a, b, c, d = (prose(seed, 40) for seed in range(4))
     rows = [(5, a), (3, a), (None, a), (7, b), (7, b), (None, c), (3, d), (9, None), (8, "")]
     docs = with_ids(spark, rows)
@@ -77,5 +78,10 @@ def test_one_row_of_each_group_stays_also_with_null_and_repeated_ids(spark):
     )
 
 
+def test_a_large_group_of_copies_is_spread_over_the_tasks(spark, as_if_large):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "string(id % 2 * id) AS text")
+    assert largest_task_share(near_duplicates(docs)) < 0.4
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
