@@ -18,8 +18,14 @@ from pyspark.sql import functions as F
 
 from subledger.llm.arrays import owners_of, ranges, runs
 from subledger.llm.fm_index import FmIndex
-from subledger.llm.texts import Words, bounded_batches, code_point_offsets, split_words, utf8_bytes
-from subledger.operators.skew import lookup_join
+from subledger.llm.texts import (
+    Words,
+    bounded_batches,
+    code_point_offsets,
+    split_words,
+    text_portions,
+    utf8_bytes,
+)
 from subledger.session import materialize
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
@@ -30,13 +36,15 @@ _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>
 # In the index, this symbol follows every document, and words are numbered after it.
 _BOUNDARY = 1
 
+_SHARD_BYTES, _BENCHMARK_BYTES = 2 << 20, 8 << 20
+
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    shard_bytes: int = 2 << 20,
-    benchmark_bytes: int = 8 << 20,
+    shard_bytes: int = _SHARD_BYTES,
+    benchmark_bytes: int = _BENCHMARK_BYTES,
 ) -> DataFrame:
     """Where each document repeats `window_words` consecutive words of a benchmark item.
 
@@ -50,18 +58,18 @@ def find_contamination(
     but is not listed. Repeated documents and null document ids each get their row. Other columns
     are ignored. No documents give no rows, and an empty benchmark hits nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
-    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
-    parts = math.ceil((size or 1) / benchmark_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
     schema = f"doc_id long, text_hash long, n_words long, spans {_SPANS}, item_ids array<string>"
 
-    def search(part: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        windows = _Windows(own.distinct().toArrow(), window_words)
+    def search(items: DataFrame) -> DataFrame:
+        windows = _Windows(items.toArrow(), window_words)
         return texts.mapInArrow(partial(_search, windows=windows, shard_bytes=shard_bytes), schema)
 
-    found = search(0) if parts == 1 else _combined([materialize(search(p)) for p in range(parts)])
+    parts = _benchmark_parts(benchmark, benchmark_bytes)
+    if len(parts) == 1:
+        found = search(parts[0])
+    else:
+        found = _combined([materialize(search(items)) for items in parts])
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.first_word)
     item_ids = F.array_sort(F.array_distinct(F.array_compact("item_ids")))
     return found.select(
@@ -69,17 +77,22 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows in which `find_contamination` hits no word, with all their columns.
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    shard_bytes: int = _SHARD_BYTES,
+    benchmark_bytes: int = _BENCHMARK_BYTES,
+) -> DataFrame:
+    """The rows in which `find_contamination` would hit no word, with all their columns.
 
-    Each row is judged by its own text, also where ids are null or repeated.
+    Each row is judged by its own text in the task that reads it, so nothing is shuffled, and ids
+    may be null or repeated. Each further part of a large benchmark takes a pass over what is left.
     """
-    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
-    hit = find_contamination(docs, benchmark, window_words).where("n_hit > 0")
-    hit = hit.select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    clean = lookup_join(rows, hit.toDF("key").distinct(), ["key"], "left_anti", "key")
-    return clean.select("row.*")
+    for number, items in enumerate(_benchmark_parts(benchmark, benchmark_bytes)):
+        is_clean = _is_clean(_Windows(items.toArrow(), window_words), shard_bytes)
+        docs = (materialize(docs) if number else docs).where(is_clean)
+    return docs
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -110,33 +123,53 @@ class _Windows:
         return symbols[self.word_ids]
 
 
+def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The distinct items with a text, dealt into parts of about `part_bytes` or less."""
+    items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
+    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
+    parts = math.ceil((size or 1) / part_bytes)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return [items.where(part == number).distinct() for number in range(parts)]
+
+
 def _search(
     batches: Iterable[pa.RecordBatch], windows: _Windows, shard_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     for shard in bounded_batches(batches, shard_bytes):
-        words = split_words(shard["text"], _SEPARATORS)
-        index = FmIndex(np.insert(words.ids + _BOUNDARY + 1, words.offsets[1:], _BOUNDARY))
-        symbols = windows.symbols_in(words.vocabulary)
-        rows, counts = index.search(symbols, windows.ends, windows.lengths)
-
-        # Windows with the same words are one phrase, and are located once.
-        found = np.flatnonzero(counts)
-        found = found[np.lexsort((rows[found], windows.lengths[found]))]
-        firsts, sharing = runs(rows[found], windows.lengths[found])
-        distinct = found[firsts]
-        phrases = owners_of(counts[distinct])
-        positions = index.locate(ranges(rows[distinct], counts[distinct]))
-        docs = np.searchsorted(words.offsets + np.arange(len(shard) + 1), positions, "right") - 1
-        spans = _spans(shard["text"], words, positions - docs, windows.lengths[distinct][phrases])
-
-        docs, phrases = _distinct_pairs(docs, phrases)
-        items = windows.items[found[ranges(firsts[phrases], sharing[phrases])]]
-        docs, items = _distinct_pairs(np.repeat(docs, sharing[phrases]), items)
-        item_ids = _lists(docs, windows.item_ids.take(items), len(shard))
-        yield pa.record_batch(
-            [shard["doc_id"], shard["text_hash"], np.diff(words.offsets), spans, item_ids],
-            ["doc_id", "text_hash", "n_words", "spans", "item_ids"],
-        )
+        keys = {name: shard[name] for name in ("doc_id", "text_hash")}
+        yield pa.record_batch(keys | _search_shard(shard["text"], windows))
+
+
+def _is_clean(windows: _Windows, shard_bytes: int) -> Column:
+    @F.arrow_udf("int")
+    def count_spans(texts: pa.Array) -> pa.Array:
+        found = (_search_shard(texts[part], windows) for part in text_portions(texts, shard_bytes))
+        return pa.concat_arrays([pc.list_value_length(shard["spans"]) for shard in found])
+
+    return count_spans("text") == 0
+
+
+def _search_shard(texts: pa.Array, windows: _Windows) -> dict[str, pa.Array]:
+    """Index some texts, and find the `n_words`, `spans` and `item_ids` of each."""
+    words = split_words(texts, _SEPARATORS)
+    index = FmIndex(np.insert(words.ids + _BOUNDARY + 1, words.offsets[1:], _BOUNDARY))
+    rows, counts = index.search(windows.symbols_in(words.vocabulary), windows.ends, windows.lengths)
+
+    # Windows with the same words are one phrase, and are located once.
+    found = np.flatnonzero(counts)
+    found = found[np.lexsort((rows[found], windows.lengths[found]))]
+    firsts, sharing = runs(rows[found], windows.lengths[found])
+    distinct = found[firsts]
+    phrases = owners_of(counts[distinct])
+    positions = index.locate(ranges(rows[distinct], counts[distinct]))
+    docs = np.searchsorted(words.offsets + np.arange(len(texts) + 1), positions, "right") - 1
+    spans = _spans(texts, words, positions - docs, windows.lengths[distinct][phrases])
+
+    docs, phrases = _distinct_pairs(docs, phrases)
+    items = windows.items[found[ranges(firsts[phrases], sharing[phrases])]]
+    docs, items = _distinct_pairs(np.repeat(docs, sharing[phrases]), items)
+    item_ids = _lists(docs, windows.item_ids.take(items), len(texts))
+    return {"n_words": pa.array(np.diff(words.offsets)), "spans": spans, "item_ids": item_ids}
 
 
 def _spans(texts: pa.Array, words: Words, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:

@@ -92,6 +92,16 @@ def test_rows_are_dropped_by_their_own_text(spark):
     assert rows == [(None, None), (1, "clean"), (2, "y"), (2, "y")]
 
 
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "benchmark_bytes": 100}])
+def test_exactly_the_hit_rows_are_dropped_where_they_are_read(spark, capsys, sizes):
+    docs = documents(spark, TEXTS)
+    kept = drop_contaminated(docs, benchmark(spark), **sizes)
+    kept.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    clean = find_contamination(docs, benchmark(spark)).where("n_hit = 0")
+    assert by_id(kept).keys() == by_id(clean).keys()
+
+
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), benchmark(spark)).collect() == []
     (row,) = find_contamination(documents(spark, ["x x"]), benchmark(spark, [])).collect()
