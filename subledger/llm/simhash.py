@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from subledger.llm.arrays import offsets_of, owners_of, portions, ranges, runs
 from subledger.llm.components import connected_components, unite, with_labels
-from subledger.operators.skew import lookup_join
+from subledger.operators.skew import lookup_join, measured_join
 from subledger.session import materialize
 
 _BYTES = 8
@@ -67,19 +67,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicates`, with all its columns: that of the smallest id.
 
-    One of several repeated rows stays, and a null id is taken last.
+    One of several repeated rows stays, and a null id is taken last. Groups are settled by keys
+    alone, so only the texts of such repeated rows ever meet each other.
     """
     row_key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
     prints = docs.select(row_key, fingerprint("text", shingle_words).alias("fingerprint"))
     grouped = _with_roots(prints, max_distance)
-    crowded = materialize(grouped.groupBy("root").count().where("count > 1").select("root"))
-    rivals = with_labels(grouped, crowded, "root", "left_semi").select("row_key", "root").distinct()
+    winner = F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key")).alias("winner")
+    crowded = grouped.groupBy("root").agg(winner, F.count("*").alias("rows")).where("rows > 1")
+    surplus = materialize(
+        with_labels(grouped, crowded, "root")
+        .groupBy("row_key", (F.col("row_key") == F.col("winner")).alias("wins"))
+        .count()
+        .where("NOT wins OR count > 1")
+    )
+
     rows = docs.select(row_key, F.struct("*").alias("row"))
-    rows = lookup_join(rows, rivals, ["row_key"], "left", "row_key")
-    preference = F.struct(F.isnull("row_key.doc_id"), "row_key")
-    winners = rows.where("root IS NOT NULL").groupBy("root")
-    winners = winners.agg(F.min_by("row", preference).alias("row"))
-    return rows.where("root IS NULL").select("row.*").union(winners.select("row.*"))
+    kept = measured_join(rows, surplus.select("row_key"), ["row_key"], "left_anti", "row_key")
+    repeated = surplus.where("wins").select("row_key")
+    if not repeated.isEmpty():
+        repeats = measured_join(rows, repeated, ["row_key"], "left_semi", "row_key")
+        kept = kept.union(repeats.dropDuplicates(["row_key"]))
+    return kept.select("row.*")
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int, block_size: int = 512) -> DataFrame:

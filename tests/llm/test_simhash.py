@@ -59,6 +59,17 @@ def test_no_link_is_lost_wherever_the_bits_differ(spark, as_if_large, max_distan
     assert smallest_reachable(prints, links) == smallest_reachable(prints, near)
 
 
+def test_no_link_is_lost_among_so_many_fingerprints_that_shards_take_three_bytes(spark):
+    chance, pairs = random.Random(1), set()
+    for positions in [*combinations(range(8), 4)] * 5:
+        bits = chance.getrandbits(64)
+        flipped = bits ^ sum(1 << 8 * position + chance.randrange(8) for position in positions)
+        pairs.add(tuple(sorted([bits - 2**63, flipped - 2**63], reverse=True)))
+    planted = spark.createDataFrame([(bits,) for pair in pairs for bits in pair], ["fingerprint"])
+    rows = planted.union(spark.range(33_000).selectExpr("xxhash64(id)"))
+    assert set(link_fingerprints(rows, 4, block_size=1).collect()) == pairs
+
+
 def test_components_of_a_shuffled_chain_and_a_star(spark):
     chain = random.Random(0).sample(range(-30, 30), 60)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (900, 900)]
