@@ -14,7 +14,8 @@ from subledger.llm.pii import redact, train_tagger
 from subledger.llm.pii_examples import weakly_labelled
 from subledger.llm.quality import keep_good, learn_quality
 from subledger.llm.simhash import drop_near_duplicates
-from subledger.session import materialize
+from subledger.session import warehouse_folder
+from subledger.sources.stored import StoredTable
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +54,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`, writing each result as Parquet to `folder`.
+
+    That is by default a new one in the shared folder. Given the folder of a stopped run on the same
+    documents, it goes on after the last stage that finished.
+    """
+    docs, folder = read(spark, sf_dir, "documents"), warehouse_folder(spark, folder)
+    for name, stage in STAGES:
+        result = StoredTable(spark, f"{folder}/{name}")
+        if not result.exists():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = spark.read.schema(result.schema()).parquet(*result.locations())
     return docs

@@ -61,6 +61,19 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect() == []
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, corpus, warehouse, monkeypatch):
+    def stop(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    first, second = corpus_pipeline.decontaminate, corpus_pipeline.filter_quality
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", stop)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, corpus, warehouse)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", second)])
+    kept = corpus_pipeline.run(spark, corpus, warehouse).where("doc_id < 500")
+    assert by_id(kept).keys() == (CLEAN | COPIES | PERSONAL).keys()
+
+
 def test_the_command_line_writes_the_rows_of_a_job(spark, corpus, tmp_path):
     main(["benchmark_overlap", "--data", corpus, "--output", f"{tmp_path}/overlap"])
     assert by_id(spark.read.parquet(f"{tmp_path}/overlap").where("contaminated")).keys() == {300}
