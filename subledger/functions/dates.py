@@ -39,8 +39,12 @@ def parse_timestamp_day(text: Column) -> Column:
 
 # The parsers in Spark SQL, for views that other sessions read. `{0}` stands for the text.
 _TIMESTAMP_SQL = f"if({{0}} RLIKE r'{_TIMESTAMP}', try_cast({{0}} AS TIMESTAMP_NTZ), NULL)"
+_DATE_SHAPE_SQL = (
+    "octet_length({0}) = 10 AND locate('-', {0}) = 5 AND locate('-', {0}, 6) = 8"
+    " AND substr({0}, 10, 1) >= '0' AND substr({0}, 10, 1) <= '9' AND {0} >= '0001'"
+)
 SQL_FORMS = {
-    parse_date: f"if(length({{0}}) = 10, CAST({_TIMESTAMP_SQL} AS DATE), NULL)",
+    parse_date: f"if({_DATE_SHAPE_SQL}, try_cast({{0}} AS DATE), NULL)",
     parse_timestamp: _TIMESTAMP_SQL,
     parse_timestamp_day: f"CAST({_TIMESTAMP_SQL} AS DATE)",
 }

@@ -29,6 +29,9 @@ _INTERMEDIATE_MODELS = ("usage_by_month", "actual_revenue", "subscription_month_
 
 MODELS = (*STAGED_MODELS, *_INTERMEDIATE_MODELS, MONTHLY_MART, DAILY_MART)
 
+# The long models of which a column can be read without reading or computing the others.
+_READ_BY_COLUMN = ("feature_usage", MONTHLY_MART, DAILY_MART)
+
 
 def publish(marts: Marts, schema: str) -> None:
     """Rebuild both marts, and create or replace all `MODELS` in `schema`."""
@@ -51,9 +54,18 @@ def publish(marts: Marts, schema: str) -> None:
 
 
 def describe_model(spark: SparkSession, schema: str, model: str) -> DataFrame:
-    """The type, nulls and exact distinct values of each column, as found by name, in one scan."""
+    """The type, nulls and exact distinct values of each column, as found by name.
+
+    To count the values of several columns in one scan, Spark copies each row once per column, at
+    full width. The `_READ_BY_COLUMN` models get a narrow scan for each column instead.
+    """
     rows = spark.table(f"{schema}.{model}")
     kind = "view" if spark.catalog.getTable(f"{schema}.{model}").tableType == "VIEW" else "table"
+    scans = map(rows.select, rows.columns) if model in _READ_BY_COLUMN else [rows]
+    return stack(_describe_columns(scan, model, kind) for scan in scans)
+
+
+def _describe_columns(rows: DataFrame, model: str, kind: str) -> DataFrame:
     columns = [
         F.struct(
             F.lit(model).alias("model"),

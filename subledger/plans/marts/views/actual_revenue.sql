@@ -29,16 +29,24 @@ WITH span AS (
     WHERE usage_month IS NOT NULL
     GROUP BY subscription_id
 ), terms AS (
-    SELECT *, filter(all_months, month -> month >= trunc(start_date, 'month')) AS months
-    FROM (SELECT *, (SELECT months FROM observed) AS all_months FROM {schema}.subscriptions)
+    SELECT *, trunc(start_date, 'month') AS start_month, (SELECT months FROM observed) AS months
+    FROM {schema}.subscriptions
     LEFT JOIN churn USING (account_id)
     LEFT JOIN used USING (subscription_id)
+), churned_terms AS (
+    SELECT *,
+        array_min(
+            filter(map_keys(refunds), m -> m >= start_month AND array_contains(months, m))
+        ) AS first_churn
+    FROM terms
 ), expanded AS (
     SELECT *,
         if(month_trunc > end_date, 0, coalesce(mrr_amount, 0)) AS billed,
         coalesce(try_element_at(refunds, month_trunc), 0) AS refund
-    FROM (SELECT *, array_min(array_intersect(months, map_keys(refunds))) AS first_churn FROM terms)
-    LATERAL VIEW explode(months) AS month_trunc
+    FROM churned_terms
+    -- Without OUTER, Spark would copy the expression for the months into a filter at the scan.
+    LATERAL VIEW OUTER explode(months) AS month_trunc
+    WHERE month_trunc >= start_month
 )
 SELECT subscription_id, account_id, month_trunc, start_date,
     coalesce(end_date, DATE '{open_end}') AS end_date,

@@ -267,7 +267,8 @@ def daily_mart_rows(months: DataFrame, layout: tuple[str, str]) -> DataFrame:
 
     day = F.col("day")
     is_used = day_sets.overlaps(day, F.col("used_days"))
-    return repeat_rows(expand_days(parts, "cal_month", F.col("days")), "copies").select(
+    # Only single days have several copies, so repeating whole parts keeps the days in order.
+    return expand_days(repeat_rows(parts, "copies"), "cal_month", F.col("days")).select(
         "subscription_id",
         "account_id",
         "cl_date",

@@ -1,12 +1,26 @@
-"""How evenly rows are spread over tasks."""
+"""How many rows the steps of a query handle, and how evenly they are spread over tasks."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.session import checkpoint
+from subledger.session import checkpoint, using_settings
 
 
 def largest_task_share(rows: DataFrame) -> float:
     tasks = checkpoint(rows).select(F.spark_partition_id().alias("task"))
     sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def step_metrics(rows: DataFrame, metric: str) -> list[int]:
+    """Compute `rows`, and return Spark's `metric` for each step of the plan that reports it."""
+    with using_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    steps, values = [rows._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+        if step.metrics().contains(metric):
+            values.append(step.metrics().apply(metric).value())
+    return values

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from subledger.functions.dates import month_date, month_number, parse_date
+from subledger.functions.dates import SQL_FORMS, month_date, month_number, parse_date
 from subledger.functions.text import as_written, words
 from subledger.operators.rows import from_values
 
@@ -35,6 +35,8 @@ def test_only_real_days_in_the_exact_form_are_read(spark):
     rows = from_values(spark, [(text,) for text in texts], "text string")
     parsed = dict(rows.select("text", parse_date(F.col("text"))).collect())
     assert [text for text in texts if parsed[text] != read_date(text)] == []
+    in_views = dict(rows.selectExpr("text", SQL_FORMS[parse_date].format("text")).collect())
+    assert [text for text in texts if in_views[text] != read_date(text)] == []
 
 
 @pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date(1969, 12, 31), date.max])

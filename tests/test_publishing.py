@@ -6,7 +6,7 @@ import pytest
 
 from subledger.catalog import JOBS
 from subledger.plans import marts
-from subledger.plans.marts.catalog_tables import MODELS
+from subledger.plans.marts.catalog_tables import MODELS, describe_model
 from subledger.plans.marts.publish import Marts
 from subledger.sources.stored import StoredTable
 from subledger.sources.tables import Tables
@@ -14,6 +14,7 @@ from tests.compare import as_lines, assert_same_rows, connect, defined_result
 from tests.odd_rows import zipped
 from tests.stops import stopped_at
 from tests.tables import calendar, deliver, subscription, usage, write_tables
+from tests.tasks import step_metrics
 
 MART_REPORTS = [
     *("mrr_movements", "starts_and_churns", "payment_status_transitions", "cohort_retention"),
@@ -59,6 +60,19 @@ def test_another_session_finds_every_model_as_it_is_described(spark, odd_tables)
     assert sorted(described) == sorted(expected)
 
 
+def test_describing_a_mart_does_not_multiply_its_rows(spark, tmp_path, warehouse):
+    data = write_tables(
+        tmp_path,
+        calendar=calendar("2023-01-01", "2023-01-31"),
+        subscriptions=[subscription("s", "a", "2023-01-01"), subscription("t", None, "2023-01-01")],
+    )
+    marts.publish_catalog(spark, data, warehouse, schema="narrow")
+    described = describe_model(spark, "narrow", "daily_usage_mart")
+    counts = as_lines(described, "column_name", "row_count", "null_count", "distinct_count")
+    assert counts[:3] == ["account_id 62 31 1", "cl_date 62 0 31", "end_date 62 0 1"]
+    assert max(step_metrics(described, "numOutputRows")) == 62
+
+
 def test_publishing_again_shows_only_the_last_finished_build(spark, tmp_path, warehouse):
     def publish():
         return marts.publish_catalog(spark, data, warehouse, schema="again")
