@@ -3,6 +3,8 @@
 Every test comes down to counting rows by some key. Each model therefore emits the key of each row
 that concerns a test, the keys of all tests are counted in one aggregate, and a rule of the test
 turns the counts into violations. Rows that concern no test are dropped at the scan.
+
+Only `daily_grain` has a scan and a shuffle of its own, which leave just the keys that repeat.
 """
 
 import operator
@@ -13,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.functions.dates import month_start
+from subledger.functions.day_sets import MAX_DAYS
 from subledger.functions.measures import flag, or_zero, total
 from subledger.operators.rows import from_values, stack
 
@@ -22,11 +26,15 @@ WEIGHT = "_weight"
 
 @dataclass(frozen=True)
 class Selection:
-    """The rows of `model` that satisfy `where`, to be counted by the columns in `key`."""
+    """The rows of `model` that satisfy `where`, to be counted by the columns in `key`.
+
+    With `repeated_days`, the key ends with a date, and keys that occur only once are left out.
+    """
 
     model: str
     key: Sequence[str]
     where: Column
+    repeated_days: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,6 +74,12 @@ def grain(model: str, *columns: str) -> Check:
     return Check("grain", "*", combinations, lambda rows, parents: flag(rows > 1))
 
 
+def daily_grain(model: str, *columns: str, day: str) -> Check:
+    """`grain` of `columns` and the date `day`, for a model that has rows for most days."""
+    check = grain(model, *columns, day)
+    return replace(check, rows=replace(check.rows, repeated_days=True))
+
+
 def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
     """Counts the distinct values of `column` that are not `accepted`. Nulls pass."""
     strangers = Selection(model, [column], ~F.col(column).isin(*accepted))
@@ -85,10 +99,16 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     """One row per check with its number of violations and whether it passed."""
     selections = [(number, False, check.rows) for number, check in enumerate(checks)]
     selections += [(n, True, check.parents) for n, check in enumerate(checks) if check.parents]
-    keys = stack(
-        _selected_keys(models[model], [entry for entry in selections if entry[2].model == model])
-        for model in dict.fromkeys(selection.model for _, _, selection in selections)
-    )
+    plain = [entry for entry in selections if not entry[2].repeated_days]
+    scans = [
+        (models[model], [entry for entry in plain if entry[2].model == model])
+        for model in dict.fromkeys(selection.model for _, _, selection in plain)
+    ]
+    for number, is_parent, selection in selections:
+        if selection.repeated_days:
+            repeats = _repeated_days(models[selection.model].where(selection.where), selection.key)
+            scans.append((repeats, [(number, is_parent, replace(selection, where=F.lit(True)))]))
+    keys = stack(_selected_keys(*scan) for scan in scans)
     is_parent, weight = F.col("is_parent"), F.col(WEIGHT)
     counts = keys.groupBy(keys.drop("is_parent", WEIGHT).columns).agg(
         total(F.when(~is_parent, weight)).alias("rows"),
@@ -110,6 +130,29 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
+def _weight(model: DataFrame) -> Column:
+    return F.col(WEIGHT) if WEIGHT in model.columns else F.lit(1).alias(WEIGHT)
+
+
+def _repeated_days(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each `key` that occurs more than once, with its count as weight. It ends with a date.
+
+    The days of a month are counted side by side in one row, so a task keeps and shuffles a key per
+    month instead of one per day. A null date is the first day of a null month.
+    """
+    *owner, day = key
+    offset, weight = F.col("_offset"), F.col(WEIGHT)
+    counts = [F.sum(F.when(offset == at, weight).otherwise(0)) for at in range(MAX_DAYS)]
+    return (
+        rows.select(*key, or_zero(F.dayofmonth(day) - 1).alias("_offset"), _weight(rows))
+        .groupBy(*owner, month_start(day).alias("_month"))
+        .agg(F.array(*counts).alias("_counts"))
+        .select(*owner, "_month", F.posexplode("_counts").alias("_offset", WEIGHT))
+        .where(weight > 1)
+        .select(*owner, F.date_add("_month", offset).alias(day), weight)
+    )
+
+
 def _selected_keys(model: DataFrame, selections: list[tuple[int, bool, Selection]]) -> DataFrame:
     """A row of check number, role and key for each row of `model` and selection it falls in.
 
@@ -131,6 +174,5 @@ def _selected_keys(model: DataFrame, selections: list[tuple[int, bool, Selection
         for (number, is_parent, selection), key in zip(selections, keys)
     ]
     concerned = reduce(operator.or_, (selection.where for _, _, selection in selections))
-    weight = F.col(WEIGHT) if WEIGHT in model.columns else F.lit(1).alias(WEIGHT)
-    listed = model.where(concerned).select(F.inline(F.array(*entries)), weight)
+    listed = model.where(concerned).select(F.inline(F.array(*entries)), _weight(model))
     return listed.where("selected").drop("selected")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subledger.operators.checks import (
     Check,
     accepted_values,
+    daily_grain,
     grain,
     not_null,
     relationship,
@@ -75,7 +76,7 @@ def declared_checks(today: date = TODAY) -> list[Check]:
         grain("feature_usage", "usage_id", "subscription_id").where(
             is_recent_day("usage_date", today)
         ),
-        grain(DAILY_MART, "subscription_id", "account_id", "cl_date").where(
+        daily_grain(DAILY_MART, "subscription_id", "account_id", day="cl_date").where(
             is_recent_day("cl_date", today)
         ),
         relationship("churn_events", "account_id", "subscriptions", "account_id").where(
