@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from subledger.functions.dates import hour_start
 from subledger.functions.measures import flag, totals
-from subledger.session import persisted
+from subledger.session import persisted, shuffle_partitions
 from subledger.sources.tables import Tables
 from subledger.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -33,20 +33,24 @@ def failure_cases(charges: DataFrame) -> DataFrame:
     """
     failed = F.col("status") == "failed"
     details = F.struct("attempted_at", "payment_id", "method", "failure_code", "amount")
-    singles = charges.distinct().select(
+    # Adaptive execution would merge tasks by their shuffled size, a fraction of what they sort.
+    by_hour = charges.withColumn("hour", hour_start("attempted_at")).repartition(
+        shuffle_partitions(charges.sparkSession), "invoice_id", "hour"
+    )
+    singles = by_hour.distinct().select(
         "invoice_id",
-        hour_start("attempted_at").alias("hour"),
+        "hour",
         F.struct("attempted_at", "payment_id").alias("begins"),
         F.when(failed, details).alias("first_failure"),
         F.when(~failed, F.struct("attempted_at", "amount")).alias("recovery"),
         flag(failed).alias("failures"),
         F.when(failed, F.col("attempted_at")).alias("last_failed_at"),
     )
-    hourly = _join_runs(singles, "hour").drop("hour")
     at_edge = (F.col("number") == 0) | F.isnull("recovery")
+    # The other runs keep their hour. Each ends with a recovery, so none is joined to another.
+    hourly = _join_runs(singles, "hour").withColumn("hour", F.when(~at_edge, F.col("hour")))
     return (
-        _join_runs(hourly.where(at_edge))
-        .unionByName(hourly.where(~at_edge))
+        _join_runs(hourly, "hour")
         .where(F.col("failures") > 0)
         .select(
             F.col("first_failure.payment_id").alias("case_id"),
@@ -69,7 +73,8 @@ def stream_failed_payments(
     """Keep a case for every run of failed charges of an invoice, with its recovery if it has one.
 
     A late event may extend, split or close a case, so the cases of the invoices in a batch are
-    worked out again from their stored charges. Refunds and pending attempts play no part.
+    worked out again from their stored charges. Refunds and pending attempts play no part, and the
+    charges of an invoice are not put in order until one of them has failed.
     """
     job = StreamJob("stream_failed_payments", Tables(spark, data_dir), warehouse, pace)
     charges, cases = (job.keyed_table(name, "invoice_id") for name in ("charges", "cases"))
@@ -77,7 +82,9 @@ def stream_failed_payments(
     def store(arrived: DataFrame, batch: int) -> None:
         with persisted(arrived.distinct()) as arrived:
             charges.append(arrived, batch)
-            cases.replace_keys(arrived, failure_cases(charges.matching(arrived)), batch)
+            failures = charges.matching(arrived).where(F.col("status") == "failed")
+            with persisted(failures.select("invoice_id").distinct()) as troubled:
+                cases.replace_keys(arrived, failure_cases(charges.matching(troubled)), batch)
 
     is_charge = F.isnotnull("invoice_id") & (F.col("amount") > 0)
     is_decided = F.col("status").isin("failed", "succeeded")

@@ -6,8 +6,10 @@ from decimal import Decimal
 from subledger.plans import billing
 from subledger.sources.stored import StoredTable
 from subledger.streaming import stream_failed_payments
+from subledger.streaming.payments import failure_cases
 from tests.compare import as_lines
 from tests.tables import deliver, invoice, payment, subscription, write_tables
+from tests.tasks import step_metrics
 
 
 def test_amounts_are_cut_toward_zero_and_the_last_month_takes_the_rest(spark, tmp_path, warehouse):
@@ -101,3 +103,35 @@ def test_late_events_extend_and_split_a_case(spark, tmp_path, warehouse):
     assert cases_after(failed[2], failed[4], other) == ["2 2 None", "9 1 None"]
     late = failed[1], failed[4], payment(3, 1, "2024-05-04", 7), payment(5, 1, "2024-05-05", -7)
     assert cases_after(*late) == ["1 2 7.00", "4 1 None", "9 1 None"]
+
+
+def test_only_invoices_with_a_failure_are_ordered_and_only_once(
+    spark, as_if_large, tmp_path, warehouse, monkeypatch
+):
+    def note_and_find(charges):
+        ordered.append(spark.createDataFrame(charges.toArrow(), charges.schema))
+        return failure_cases(charges)
+
+    ordered = []
+    monkeypatch.setattr("subledger.streaming.payments.failure_cases", note_and_find)
+    paid = [payment(100 + n, n, "2024-05-02", 10) for n in range(1, 51)]
+    data = write_tables(tmp_path, payments=paid)
+    assert stream_failed_payments(spark, data, warehouse).count() == 0
+
+    # Runs that end in the next hour, lie within it twice, and last until the next day.
+    times = ["09:59", "10:00", "10:01", "10:02", "10:03", "10:04", "10:05", "10:06", "11:00"]
+    late = [
+        payment(n, 1, f"2024-05-01 {time}", n, "succeeded" if n in (3, 5, 7) else "failed")
+        for n, time in enumerate(times, 1)
+    ]
+    deliver(data, "payments", late)
+    cases = stream_failed_payments(spark, data, warehouse)
+    assert as_lines(cases, "case_id", "failures", "recovered_usd") == [
+        "1 2 3.00",
+        "4 1 5.00",
+        "6 1 7.00",
+        "8 2 10.00",
+    ]
+    assert [charges.count() for charges in ordered] == [0, 10]
+    sorts = step_metrics(failure_cases(ordered[-1]), "sortTime")
+    assert len(sorts) <= 4
