refresh_daily_mart: order the audit in spans of months

Symptom: A refresh over 0.05 GB wrote 113 MB of shuffle and read 132 MB.
Evidence: 74 MB of that put the mart in order, as 1,781,209 monthly rows that each repeated their subscription's terms and carried all phases.
Fix: Shuffle and sort up to six months of a subscription as one row, and work out months and phases afterwards; days with many churn notices are still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1432 s, shuffle 1.36 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 6669 -> 5982 s, shuffle 8.04 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 3.23 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1382 -> 1452 s, shuffle 1.35 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -1,5 +1,8 @@
 """Expanding rows into months and days inside their own task, without a join or a shuffle."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +45,23 @@ def expand_months(
     return rows.withColumn("month", F.explode(months)).where(calendar.lists_month(F.col("month")))
 
 
+def expand_spans(rows: DataFrame, calendar: Calendar, first: Column, most: int) -> DataFrame:
+    """A row for each span of months that ends in or after `first`: `span_start` to `span_end`.
+
+    The listed months are cut into spans of about equal length, with at most `most` in each.
+    """
+    listed = sorted(calendar.days_by_month)
+    count = math.ceil(len(listed) / most)
+    cuts = [*(number * len(listed) // count for number in range(count)), len(listed)]
+    spans = [[listed[start], listed[end - 1]] for start, end in pairwise(cuts)]
+    return (
+        rows.withColumn("_span", F.explode(F.lit(spans).cast("array<array<int>>")))
+        .withColumns({"span_start": F.col("_span")[0], "span_end": F.col("_span")[1]})
+        .where(F.col("span_end") >= first)
+        .drop("_span")
+    )
+
+
 def months_through(first_day: str, last_day: str, horizon: int) -> Column:
     """A generator of the month numbers from one day's through another's, and at most `horizon`.
 

@@ -75,9 +75,10 @@ class Marts:
 
         `by_month` gives each month a partition with that order, which a refresh can replace.
         """
-        months = self.audit.all_months(self.tables.usage_months)
+        layout = BY_MONTH if by_month else BY_SUBSCRIPTION
+        months = self.audit.all_months(self.tables.usage_months, layout)
         table = self.daily if by_month else StoredTable(self.tables.spark, self.daily.path)
-        table.replace(daily_mart_rows(months, BY_MONTH if by_month else BY_SUBSCRIPTION))
+        table.replace(daily_mart_rows(months, layout))
 
     def read_daily(self) -> DataFrame:
         """The stored usage audit without its partition column."""

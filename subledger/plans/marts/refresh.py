@@ -64,7 +64,8 @@ def add_usage_to_mart(
     changes.append(listed)
 
     if months := _months_in(changed):
-        rebuilt = replace(audit, calendar=audit.calendar.only_months(months)).all_months(used)
+        affected = replace(audit, calendar=audit.calendar.only_months(months))
+        rebuilt = affected.all_months(used, BY_MONTH)
         mart.replace_partitions(daily_mart_rows(rebuilt, BY_MONTH), set(map(month_date_of, months)))
 
 

@@ -22,7 +22,13 @@ from subledger.functions.measures import flag, or_zero
 from subledger.operators.checks import WEIGHT
 from subledger.operators.rows import FIRST_COPY, repeat_rows, split_copies
 from subledger.operators.skew import salted_join, scan_position
-from subledger.operators.spines import expand_days, expand_months, pack_months, spread_for_expansion
+from subledger.operators.spines import (
+    expand_days,
+    expand_months,
+    expand_spans,
+    pack_months,
+    spread_for_expansion,
+)
 from subledger.session import shuffle_partitions
 from subledger.settings import AUDIT_START, NO_STATUS, OPEN_END
 from subledger.sources.calendar import Calendar
@@ -41,6 +47,10 @@ USAGE_STATUSES = (SERVED, *(label for pair in UNSERVED_LABELS.values() for label
 BY_SUBSCRIPTION = ("subscription_id", "cal_month")
 BY_MONTH = ("cal_month", "subscription_id")
 
+# Up to so many months of a subscription are put in order as one row. Longer spans shuffle less,
+# but `BY_MONTH`, a task writes a file for each month of its span.
+_SPAN_MONTHS = 6
+
 
 def used_days_by_month(usage: DataFrame, day: str = "usage_date") -> DataFrame:
     """The set of `used_days` of each subscription and `month`. Any row counts as use."""
@@ -74,13 +84,20 @@ class UsageAudit:
         churned_on = F.array_min(F.filter("churn_dates", lambda day: day >= lead_in))
         return cls(calendar, terms.withColumn("churned_on", churned_on).drop("churn_dates"))
 
-    def all_months(self, used: DataFrame) -> DataFrame:
-        """Every audited subscription month with its phases and its `used_days` from `used`."""
+    def all_months(self, used: DataFrame, layout: tuple[str, str] | None = None) -> DataFrame:
+        """Every audited subscription month with its phases and its `used_days` from `used`.
+
+        With a `layout`, the months come as the ordered parts that `daily_mart_rows` expands. Only
+        spans of several months are shuffled and sorted for that, before they have their phases.
+        """
         usage = pack_months(used, "subscription_id", "used_days", "usage")
         terms = spread_for_expansion(self.terms, "subscription_id").join(
             usage, "subscription_id", "left"
         )
-        months = expand_months(terms, self.calendar, F.col("lead_in_month"))
+        if layout is None:
+            months = expand_months(terms, self.calendar, F.col("lead_in_month"))
+        else:
+            months = self._ordered_months(terms, layout)
         used_days = or_zero(F.try_element_at("usage", F.col("month")))
         return self._with_phases(months.withColumn("used_days", used_days).drop("usage"))
 
@@ -98,6 +115,34 @@ class UsageAudit:
         dated = {"month": month_number("usage_date"), "used_days": day_sets.of_day("usage_date")}
         return self._with_phases(rows.withColumns(dated))
 
+    def _ordered_months(self, terms: DataFrame, layout: tuple[str, str]) -> DataFrame:
+        """Put spans of months in order, and only then expand them to their months.
+
+        A span is one part, unless it has a day with several churn notices; then each of its months
+        is cut into parts by itself. Until it is expanded, a part goes by its span's first month.
+        """
+        first, last = F.greatest("span_start", "lead_in_month"), F.col("span_end")
+        month, last_month, is_cut = F.col("month"), F.col("last_month"), F.col("is_cut")
+        has_repeats = F.exists(F.map_keys("repeats"), lambda key: key.between(first, last))
+        starts = F.when(is_cut, F.sequence(first, last)).otherwise(F.array(first))
+        spans = (
+            expand_spans(terms, self.calendar, F.col("lead_in_month"), _SPAN_MONTHS)
+            .withColumn("is_cut", has_repeats)
+            .withColumn("month", F.explode(starts))
+            .withColumn("last_month", F.when(is_cut, month).otherwise(last))
+            .withColumns(
+                {
+                    "usage": F.map_filter("usage", lambda key, _: key.between(month, last_month)),
+                    "cal_month": month_date("span_start"),
+                    "listed_days": F.lit(day_sets.ALL_DAYS).cast("bigint"),
+                }
+            )
+            .drop("span_start", "span_end", "is_cut")
+        )
+        longest = min(_SPAN_MONTHS, len(self.calendar.days_by_month)) or 1
+        parts = _ordered_parts(spans, layout, longest * day_sets.MAX_DAYS)
+        return expand_months(parts, self.calendar, month, last_month).drop("last_month")
+
     def _with_phases(self, rows: DataFrame) -> DataFrame:
         month = F.col("month")
         audited = F.when(month >= F.col("lead_in_month"), self.calendar.days_of(month)).otherwise(0)
@@ -215,6 +260,15 @@ def _mart_parts(months: DataFrame) -> DataFrame:
     )
 
 
+def _ordered_parts(rows: DataFrame, layout: tuple[str, str], most_days: int) -> DataFrame:
+    """The `_mart_parts` of `rows`, which stand for up to `most_days` days, in order of `layout`."""
+    # No part yields more rows than that, so even ranges of parts are even in rows.
+    parts = split_copies(_mart_parts(rows), "copies", most_days)
+    # The number of tasks is fixed, since the shuffled rows are yet to grow thirtyfold or more.
+    tasks, order = shuffle_partitions(rows.sparkSession), [*layout, "month", "days", FIRST_COPY]
+    return parts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+
 def count_mart_statuses(months: DataFrame) -> DataFrame:
     """The `row_count` of each `usage_status` in `daily_mart_rows`, without making those rows."""
     counts = [
@@ -256,19 +310,17 @@ def weighted_mart_rows(months: DataFrame, daily_from: date) -> DataFrame:
 def daily_mart_rows(months: DataFrame, layout: tuple[str, str]) -> DataFrame:
     """Expand audited months to days. A day appears once for each churn notice it has, if any.
 
-    The rows have `cal_month` too, and the order `BY_SUBSCRIPTION` or `BY_MONTH`. Only the monthly
-    rows are shuffled and sorted for that; the daily ones come out in order.
+    The rows have `cal_month` too. They are in order of subscription and day: all of them
+    `BY_SUBSCRIPTION`, and those of each month `BY_MONTH`. The monthly rows are shuffled and sorted
+    for that, unless `all_months` was given the same `layout`; the daily ones come out in order.
     """
-    # No part yields more rows than a month has days, so even ranges of parts are even in rows.
-    parts = split_copies(_mart_parts(months), "copies", day_sets.MAX_DAYS)
-    # The number of tasks is fixed, since the shuffled rows are yet to grow thirtyfold.
-    tasks, order = shuffle_partitions(months.sparkSession), [*layout, "days", FIRST_COPY]
-    parts = parts.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    is_ordered = FIRST_COPY in months.columns
+    parts = months if is_ordered else _ordered_parts(months, layout, day_sets.MAX_DAYS)
 
-    day = F.col("day")
+    day, days = F.col("day"), day_sets.common(F.col("days"), F.col("listed_days"))
     is_used = day_sets.overlaps(day, F.col("used_days"))
     # Only single days have several copies, so repeating whole parts keeps the days in order.
-    return expand_days(repeat_rows(parts, "copies"), "cal_month", F.col("days")).select(
+    return expand_days(repeat_rows(parts, "copies"), "cal_month", days).select(
         "subscription_id",
         "account_id",
         "cl_date",
