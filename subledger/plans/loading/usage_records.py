upsert_usage: pass over each load once

Symptom: Upserting 4,000,000 usage rows read 23,660,555 rows in 17 stages.
Evidence: Each of the two loads scanned usage for the quarantine and again for the records; the whole history was then cached, searched for its buckets, reduced again and sorted again to be written.
Fix: One scan, kept on disk, finds the new load and all rows for the quarantine; the history is reduced once, straight into its buckets, and a task that holds one bucket writes it without another sort.
Effect: at 1 GB of input CPU 1223 -> 932 s, shuffle 4.26 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 8.70 -> 3.82 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5662 -> 3789 s, shuffle 25.40 -> 25.40 GB, spill 0.00 -> 0.00 GB, read 49.83 -> 22.56 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1272 -> 1000 s, shuffle 4.19 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 8.60 -> 3.71 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.functions.dates import timestamp_literal
 from subledger.operators.rows import greatest_per_key
-from subledger.session import warehouse_folder
+from subledger.session import kept_on_disk, warehouse_folder
 from subledger.settings import INITIAL_LOAD_END
 from subledger.sources.stored import KeyedTable, RunningTable
 from subledger.sources.tables import Tables
@@ -34,12 +34,25 @@ class UsageRecords:
         self.current = KeyedTable(spark, f"{warehouse}/usage_records", RECORD_KEY)
         self.quarantine = RunningTable(spark, f"{warehouse}/usage_records_quarantine", _most_copies)
 
-    def upsert(self, load: DataFrame) -> None:
-        """Merge a load of staged usage rows."""
+    def upsert(self, usage: DataFrame, is_new: Column | None = None) -> None:
+        """Merge a load of staged `usage` rows: those for which `is_new` holds, by default all.
+
+        If there are no records yet, the other rows are stored first. That history is read straight
+        into the table, while one scan finds both the load and all rows for the quarantine.
+        """
         reason = F.coalesce(*(F.when(F.isnull(name), f"null_{name}") for name in RECORD_KEY))
-        keyless = load.where(reason.isNotNull()).withColumn("reason", reason)
-        self.quarantine.append(keyless.groupBy(keyless.columns).agg(F.count("*").alias("copies")))
-        self.current.merge(load.dropna(subset=RECORD_KEY), latest_records)
+        needs_history = is_new is not None and not self.current.exists()
+        wanted = F.lit(True) if is_new is None else is_new
+        if needs_history:
+            wanted |= ~is_new & reason.isNotNull()
+        with kept_on_disk(usage.where(wanted)) as load:
+            # The quarantine goes first, since a restart skips the history once that is stored.
+            keyless = load.where(reason.isNotNull()).withColumn("reason", reason)
+            counted = keyless.groupBy(keyless.columns).agg(F.count("*").alias("copies"))
+            self.quarantine.append(counted)
+            if needs_history:
+                self.current.merge(usage.where(~is_new).dropna(subset=RECORD_KEY), latest_records)
+            self.current.merge(load.dropna(subset=RECORD_KEY), latest_records)
 
 
 def upsert_usage(
@@ -55,7 +68,5 @@ def upsert_usage(
     usage = Tables(spark, data_dir).feature_usage
     records = UsageRecords(spark, warehouse_folder(spark, warehouse))
     is_new = F.col("loaded_at") >= timestamp_literal(loaded_since)
-    if not records.current.exists():
-        records.upsert(usage.where(~is_new))
-    records.upsert(usage.where(is_new))
+    records.upsert(usage, is_new)
     return records.current.read()

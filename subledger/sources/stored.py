@@ -21,6 +21,9 @@ from subledger.sources.folders import Folder
 # With a writer per partition, Spark need not sort the rows, and files keep their order.
 _KEEP_ORDER = {"spark.sql.maxConcurrentOutputFileWriters": str(2**31 - 1)}
 
+# A task that holds one bucket writes it without a sort. Only a second bucket makes Spark sort.
+_ONE_BUCKET_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BUCKET = "bucket"
 
@@ -261,14 +264,23 @@ class KeyedTable:
         """Rewrite the buckets of `rows`, with `combine` reducing each key to one row or a few.
 
         `rows` are first combined among themselves, so a frequent key does not burden its bucket.
+        The first rows of a table need nothing more, and are written as they are combined.
         """
+        if not self.exists():
+            self._write_buckets(self._by_bucket(combine(rows)), set(), batch)
+            return
         with persisted(combine(rows)) as updates:
             touched = self._buckets_of(updates)
-            if self.exists():
-                updates = self._stored.read(touched).drop(_BUCKET).unionByName(updates)
-            # This deals rows exactly as the buckets do, so `combine` needs no further shuffle.
-            merged = combine(updates.repartition(self._buckets, *self.key))
-            self._stored.replace_partitions(self._bucketed(merged), touched, batch)
+            both = self._stored.read(touched).drop(_BUCKET).unionByName(updates)
+            self._write_buckets(combine(self._by_bucket(both)), touched, batch)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Deal `rows` exactly as the buckets do. An aggregate by the key shares this shuffle."""
+        return rows.repartition(self._buckets, *self.key)
+
+    def _write_buckets(self, rows: DataFrame, replaced: set[int], batch: int | None) -> None:
+        with using_settings(rows.sparkSession, _ONE_BUCKET_UNSORTED):
+            self._stored.replace_partitions(self._bucketed(rows), replaced, batch)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.hash(*self.key), F.lit(self._buckets))

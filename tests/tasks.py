@@ -1,9 +1,12 @@
 """How many rows the steps of a query handle, and how evenly they are spread over tasks."""
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.session import checkpoint, using_settings
+from subledger.sources.readers import read_table
 
 
 def largest_task_share(rows: DataFrame) -> float:
@@ -24,3 +27,19 @@ def step_metrics(rows: DataFrame, metric: str) -> list[int]:
         if step.metrics().contains(metric):
             values.append(step.metrics().apply(metric).value())
     return values
+
+
+def count_rows_read(spark: SparkSession, patch: pytest.MonkeyPatch, table: str) -> Accumulator:
+    """A running count of the rows that jobs read from the raw `table` from now on."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    def read_and_count(spark: SparkSession, location: str, name: str) -> DataFrame:
+        rows = read_table(spark, location, name)
+        return rows.rdd.map(count).toDF(rows.schema) if name == table else rows
+
+    patch.setattr("subledger.sources.tables.read_table", read_and_count)
+    return read
