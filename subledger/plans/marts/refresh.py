refresh_daily_mart: shuffle the subscriptions' terms once

Symptom: A refresh over 0.05 GB still wrote 66 MB of shuffle and read 84 MB, in 47 stages.
Evidence: Subscriptions were joined with churn and shuffled by id four times: for the first mart, the list of changes, the changed months and their rewrite.
Fix: Work out the terms once per refresh and keep them on the executors' disks, partitioned by subscription, so that all four joins use them where they lie; no broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1432 s, shuffle 1.36 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.56 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 108 -> 108 MB; at 6 GB of input CPU 6669 -> 5982 s, shuffle 8.04 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 3.23 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1382 -> 1452 s, shuffle 1.35 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.55 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subledger.functions import day_sets
 from subledger.functions.dates import month_date_of, timestamp_literal
 from subledger.functions.measures import or_zero
-from subledger.operators.spines import expand_days
+from subledger.operators.spines import expand_days, spread_for_expansion
 from subledger.plans.loading.subscription_changes import apply_changes
 from subledger.plans.marts.publish import Marts
 from subledger.plans.models.account_months import monthly_mart_rows
@@ -21,7 +21,7 @@ from subledger.plans.models.usage_audit import (
     usage_status,
     used_days_by_month,
 )
-from subledger.session import checkpoint, materialize
+from subledger.session import checkpoint, kept_on_disk, materialize
 from subledger.settings import AUDIT_START, INITIAL_LOAD_END
 from subledger.sources.stored import StoredTable
 from subledger.sources.tables import Tables
@@ -95,10 +95,14 @@ def refresh_daily_mart(
     is_new = F.col("loaded_at") >= timestamp_literal(loaded_since)
     earlier = tables.replacing(feature_usage=tables.raw("feature_usage").where(~is_new))
     marts = Marts(earlier, warehouse, audit_start)
-    if not (marts.daily.exists() and marts.daily.is_partitioned()):
-        marts.build_daily()
     changes = StoredTable(spark, f"{marts.daily.path}_changes/{loaded_since:%Y%m%dT%H%M%S%f}")
-    add_usage_to_mart(marts.daily, changes, marts.audit, tables.feature_usage.where(is_new))
+    # Every step joins the terms by subscription, so they are worked out and shuffled only once.
+    by_subscription = spread_for_expansion(marts.audit.terms.drop("mrr_amount"), "subscription_id")
+    with kept_on_disk(by_subscription) as terms:
+        marts.audit = replace(marts.audit, terms=terms)
+        if not (marts.daily.exists() and marts.daily.is_partitioned()):
+            marts.build_daily()
+        add_usage_to_mart(marts.daily, changes, marts.audit, tables.feature_usage.where(is_new))
     return changes.read()
 
 

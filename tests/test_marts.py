@@ -23,6 +23,7 @@ from subledger.sources.tables import Tables
 from tests.compare import as_lines, assert_same_rows, connect, defined_result
 from tests.stops import stopped_at
 from tests.tables import calendar, churn, deliver, subscription, usage, write_tables
+from tests.tasks import count_rows_read
 
 
 @pytest.fixture(scope="module")
@@ -259,6 +260,22 @@ def test_a_refresh_rewrites_only_changed_months_and_equals_a_rebuild(spark, tmp_
     assert files_by_month(stored) == after
 
 
+def test_a_refresh_works_out_the_terms_once(spark, as_if_large, tmp_path, monkeypatch):
+    late = {"loaded_at": datetime(2024, 12, 1)}
+    notices = [churn("a", "2023-01-10"), churn("a", "2023-01-10"), churn(None, "2023-01-10")]
+    data = write_tables(
+        tmp_path,
+        calendar=calendar("2023-01-01", "2023-01-31"),
+        subscriptions=[subscription("s", "a", "2023-01-01"), subscription("t", None, "2023-01-01")],
+        churn_events=notices,
+        feature_usage=[usage(name, "2023-01-10", **late) for name in ("s", "s", "t", None)],
+    )
+    read = count_rows_read(spark, monkeypatch, "churn_events")
+    changes = as_lines(marts.refresh_daily_mart(spark, data), "subscription_id", "new_status")
+    assert changes == ["s Incorrect Used After Churn", "t Correct"]
+    assert read.value == len(notices)
+
+
 def test_a_restatement_lists_what_differs_and_equals_a_rebuild(spark, odd_tables, warehouse):
     old = defined_result("account_monthly_mart", odd_tables)
     with connect(odd_tables) as connection:
